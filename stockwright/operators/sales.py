@@ -61,7 +61,7 @@ def backlog_history(lines: DataFrame, orders: DataFrame, first_day: date, last_d
         .groupBy("order_id", "picked")
         .agg(F.count("*").alias("lines"), total("quantity").alias("units"))
         .withColumn("orders", is_last.cast("bigint"))
-        .join(SALES_ORDERS.read(orders), "order_id")
+        .join(SALES_ORDERS.read(orders).where(F.isnotnull("order_date")), "order_id")
     )
 
     def wait(start: Column, **figures: str) -> list[Column]:

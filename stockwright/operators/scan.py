@@ -128,7 +128,7 @@ def slice_rows(rows: DataFrame) -> int:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
 ) -> DataFrame:
     """Add a column for each measure, taken per key in ascending `order` with nulls first.
 

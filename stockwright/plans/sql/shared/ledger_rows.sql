@@ -18,11 +18,13 @@ numbered AS (
                     order_line_id NULLS FIRST, quantity NULLS FIRST
          ) AS position, *
   FROM entries
+),
+balanced AS (
+  SELECT *, quantity + coalesce(lag(quantity) OVER in_item, 0) AS two_row,
+         CAST(sum(coalesce(quantity, 0)) OVER in_item AS BIGINT) AS running
+  FROM numbered
+  WINDOW in_item AS (PARTITION BY stock_item_id ORDER BY position)
 )
-SELECT numbered.*,
-       quantity + coalesce(lag(quantity) OVER in_item, 0) AS two_row,
-       CAST(sum(coalesce(quantity, 0)) OVER in_item AS BIGINT) AS running,
-       stock_item_name, supplier_id AS stock_supplier_id,
+SELECT balanced.*, stock_item_name, supplier_id AS stock_supplier_id,
        CAST(${whole:lead_time_days} AS INT) AS stock_lead_time_days
-FROM numbered JOIN stock_items USING (stock_item_id)
-WINDOW in_item AS (PARTITION BY stock_item_id ORDER BY position)
+FROM balanced JOIN stock_items USING (stock_item_id)

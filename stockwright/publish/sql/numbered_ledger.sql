@@ -11,7 +11,7 @@ inside AS (
   WINDOW in_block AS (PARTITION BY stock_item_id, block ORDER BY order_id, order_line_id, quantity)
 ),
 blocks AS (
-  SELECT stock_item_id, block, count(*) AS size, bool_or(needs_attention) AS needs_attention,
+  SELECT stock_item_id, block, count(*) AS size,
          max(struct(order_id, order_line_id, quantity)).quantity AS last_quantity
   FROM blocked
   GROUP BY stock_item_id, block
@@ -20,7 +20,7 @@ carried AS (
   SELECT stock_item_id, block,
          (sum(size) OVER in_item) - size AS rows_before,
          lag(last_quantity) OVER in_item AS quantity_carried,
-         bool_or(needs_attention) OVER (PARTITION BY stock_item_id) AS in_ledger
+         bool_or(block.order_type <> 'ON-HAND') OVER (PARTITION BY stock_item_id) AS has_open_lines
   FROM blocks
   WINDOW in_item AS (PARTITION BY stock_item_id ORDER BY block)
 )
@@ -33,4 +33,4 @@ SELECT rows_before + place AS position,
 FROM inside
 JOIN carried USING (stock_item_id, block)
 JOIN ${stock_items} USING (stock_item_id)
-WHERE in_ledger
+WHERE needs_attention OR has_open_lines

@@ -123,7 +123,7 @@ def describe_snapshots(schema: Schema, tables: Sequence[LoadedTable]) -> DataFra
 
 def row_counts(schema: Schema, names: Sequence[str]) -> DataFrame:
     """`table_name` and `row_count` for each of the stored tables, counted in one job."""
-    listed = small_table(schema.spark, [(name,) for name in names], "table_name string")
+    listed = small_table(schema.spark, [(name, None) for name in names], "table_name string, row int")
     rows = (
         schema.table(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("row"))
         for name in names
