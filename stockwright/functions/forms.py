@@ -21,7 +21,7 @@ class Form:
 
     Attributes:
         name: What reports call the form.
-        pattern: The regular expression that the whole value must match.
+        pattern: The regular expression that exactly the readable values match.
         data_type: The Spark type of the value as read.
         normalise: SQL that turns matching text, written `{0}`, into text that Spark can cast.
     """
@@ -33,19 +33,36 @@ class Form:
 
     def sql(self, text: str) -> str:
         """SQL that reads the column or expression `text`."""
-        return (
-            rf"CASE WHEN {text} RLIKE r'^ *{self.pattern} *\z' "
-            f"THEN try_cast({self.normalise.format(text)} AS {self.data_type}) END"
-        )
+        value = f"try_cast({self.normalise.format(text)} AS {self.data_type})"
+        return f"CASE WHEN {self.fits_sql(text)} THEN {value} END"
+
+    def fits_sql(self, text: str) -> str:
+        """SQL that tells whether `text` has this form; null if it is null."""
+        return rf"{text} RLIKE r'^ *{self.pattern} *\z'"
+
+    def fits(self, text: str) -> Column:
+        """Whether the column or expression `text` has this form; null if it is null."""
+        return F.expr(self.fits_sql(text))
 
     def __call__(self, text: str) -> Column:
         """The column or expression `text` as read."""
         return F.expr(self.sql(text))
 
 
-_WHOLE = "-?[0-9]{1,9}"
 _YEAR = "(?:19|20)[0-9]{2}"
-_ISO = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_LEAP_YEAR = "(?:(?:19|20)(?:0[48]|[2468][048]|[13579][26])|2000)"
+
+# The days that exist from 1900 to 2099, as patterns for year, month and day.
+_CALENDAR = (
+    (_YEAR, "(?:0[1-9]|1[0-2])", "(?:0[1-9]|1[0-9]|2[0-8])"),
+    (_YEAR, "(?:0[13-9]|1[0-2])", "(?:29|30)"),
+    (_YEAR, "(?:0[13578]|1[02])", "31"),
+    (_LEAP_YEAR, "02", "29"),
+)
+
+_WHOLE = "-?[0-9]{1,9}"
+_ISO = "(?:" + "|".join(f"{year}-{month}-{day}" for year, month, day in _CALENDAR) + ")"
+_DMY = "(?:" + "|".join(f"{day}/{month}/{year}" for year, month, day in _CALENDAR) + ")"
 _TIME = _ISO + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,7})?"
 
 
@@ -62,7 +79,7 @@ dec7 = _decimal(7)
 iso = Form("iso", _ISO, "date")
 dmy = Form(
     "dmy",
-    "[0-9]{2}/[0-9]{2}/" + _YEAR,
+    _DMY,
     "date",
     "concat_ws('-', substr(trim({0}), 7, 4), substr(trim({0}), 4, 2), substr(trim({0}), 1, 2))",
 )

@@ -35,6 +35,11 @@ def pack_size() -> Column:
     return F.greatest(forms.whole("quantity_per_outer"), F.lit(1))
 
 
+def lead_time_days() -> Column:
+    """The days that an item's supplier needs, as the catalogue gives them."""
+    return forms.whole("lead_time_days").cast("int").alias("lead_time_days")
+
+
 def total_value(units: Column, price: Column) -> Column:
     """The exact sum of units (nine digits at most) times price, nulls counting 0."""
     return total(units.cast("decimal(10,0)") * price).cast(MONEY)

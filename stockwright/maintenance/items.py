@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.operators.edits import overlay
 from stockwright.operators.joins import union_all
 from stockwright.operators.scan import Previous, Total, row_position, scan
 from stockwright.session import checkpoint
 from stockwright.sources import records
-from stockwright.sources.dataset import SCHEMAS
+from stockwright.sources.dataset import LINES_SCHEMA
 from stockwright.sources.layout import ITEM, STOCK_ITEMS
 from stockwright.sources.tables import KeyedTable
 
@@ -20,21 +21,16 @@ class ItemCatalogue:
     def __init__(self, spark: SparkSession, folder: str):
         self.items = KeyedTable(spark, f"{folder}/items", STOCK_ITEMS.schema, [ITEM])
         self.unsound_lines = KeyedTable(
-            spark, f"{folder}/unsound_lines", SCHEMAS["export_lines"], records.EXPORT_ORDER
+            spark, f"{folder}/unsound_lines", LINES_SCHEMA, records.EXPORT_ORDER
         )
 
     def edit(self, edits: DataFrame) -> int:
-        """Set the columns that `edits` has for the ids that it lists; return how many items changed.
+        """Set the columns that `edits` has for the ids that it lists; return how many changed.
 
-        This is `UPDATE ... WHERE id = ...` for many ids at once. Unknown ids do nothing.
+        Unknown ids do nothing, and only the items that change are written.
         """
-        if not edits.groupBy(ITEM).count().where("count > 1").isEmpty():
-            raise ValueError("an item may have only one edit")
-        edited = [column for column in edits.columns if column != ITEM]
-        if unknown := set(edited) - set(STOCK_ITEMS.columns):
-            raise ValueError(f"items have no columns called {sorted(unknown)}")
-        rows = self.items.read().drop(*edited).join(edits, ITEM)
-        return self.items.merge(rows.to(self.items.read().schema))
+        listed = self.items.read().join(edits, ITEM, "semi")
+        return self.items.merge(overlay(listed, edits, ITEM))
 
     def apply_export(self, lines: DataFrame) -> int:
         """Let each id's newest sound record replace or add its row; return how many changed."""
@@ -57,7 +53,7 @@ def compare_items(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def version_history(items: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per version of an item's name, colour, lead time and price, with the files it spans."""
+    """One row per version of an item's name, colour, lead time and price, with its files."""
     tracked = F.struct(
         "stock_item_name",
         "color_id",
@@ -65,9 +61,8 @@ def version_history(items: DataFrame, lines: DataFrame) -> DataFrame:
         "unit_price",
     )
     # A stored item has no file, so it sorts before all its exported states.
-    states = STOCK_ITEMS.read(union_all([items, records.sound_records(lines, STOCK_ITEMS)])).select(
-        ITEM, *records.EXPORT_ORDER, tracked.alias("tracked")
-    )
+    rows = union_all([items, records.sound_records(lines, STOCK_ITEMS)])
+    states = STOCK_ITEMS.read(rows).select(ITEM, *records.EXPORT_ORDER, tracked.alias("tracked"))
     changes = (
         scan(states, [ITEM], records.EXPORT_ORDER, state=row_position(), before=Previous("tracked"))
         .where(~F.col("tracked").eqNullSafe(F.col("before")))

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators.joins import union_all
-from stockwright.operators.ledger import ITEM_TABLES, LEDGER_SCHEMA, running_ledger
+from stockwright.operators.joins import broadcast_if_small, union_all
+from stockwright.operators.ledger import ITEM_TABLES, LEDGER_SCHEMA, of_items, running_ledger
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.session import checkpoint, checkpoint_and_count, run_concurrently
 from stockwright.sources import layout, records
@@ -49,20 +49,18 @@ class StoredLedger:
             exported = checkpoint(records.current_rows(lines, table))
             return checkpoint_and_count(self.inputs[table].differing(exported))
 
-        found = zip(LEDGER_TABLES, run_concurrently(self.spark, differences, LEDGER_TABLES))
-        changes = {table: rows for table, (rows, count) in found if count}
+        found = run_concurrently(self.spark, differences, LEDGER_TABLES)
+        changes = {t: rows for t, (rows, count) in zip(LEDGER_TABLES, found, strict=True) if count}
         if not changes:
             return 0
 
         before = {table: stored.read() for table, stored in self.inputs.items()}
         touched, count = checkpoint_and_count(_touched_items(before, changes))
-        after = {}
-        for table, rows in before.items():
-            if table in changes:
-                rows = rows.join(changes[table], table.key, "anti").unionByName(changes[table])
-            after[table.name] = rows.join(touched, ITEM, "semi") if table in ITEM_TABLES else rows
-
-        self.ledger.replace(touched, self._ledger_of(Dataset.of(**after)))
+        after = Dataset.of(
+            **{t.name: _merged(rows, changes.get(t), t) for t, rows in before.items()}
+        )
+        redone = self._ledger_of(of_items(after, broadcast_if_small(touched)))
+        self.ledger.replace(touched, redone)
         run_concurrently(self.spark, lambda t: self.inputs[t].upsert(changes[t]), changes)
         return count
 
@@ -74,10 +72,16 @@ class StoredLedger:
         return running_ledger(data, self.policy).drop("position")
 
 
+def _merged(rows: DataFrame, changed: DataFrame | None, table: Table) -> DataFrame:
+    if changed is None:
+        return rows
+    return rows.join(changed, table.key, "anti").unionByName(changed)
+
+
 def _touched_items(
     before: Mapping[Table, DataFrame], changes: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    """The items that a changed row names, that a changed line named before, or in changed orders."""
+    """The items that a changed row names or named before, and those in changed orders."""
     touched = [rows for table, rows in changes.items() if table in ITEM_TABLES]
     for lines, header in HEADER_OF_LINES.items():
         for table in (lines, header):

@@ -60,7 +60,8 @@ class MovementStore:
         month = F.coalesce(month_of(F.col("day")), F.lit(UNKNOWN_MONTH))
         new = rows.join(self.read(), MOVEMENT, "anti").withColumn("month", month).drop("day")
         # Rebalancing gives few, well-sized files per month and splits a large month over tasks.
-        new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self.folder)
+        balanced = new.hint("rebalance", "month")
+        balanced.write.mode("append").partitionBy("month").parquet(self.folder)
 
 
 def _typed(movements: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ RATE_SPANS = {
 }
 TRAINING_ORIGINS = 4
 MIN_EXAMPLES = 500
+# A first issue last week does not mean one every week.
+MIN_AGE_WEEKS = 4
 
 
 def forecast_demand(issues: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
@@ -67,7 +69,8 @@ def _examples(issues: DataFrame, first_week: date, weeks: int) -> DataFrame:
 
     def rate(first: int, last: int) -> Column:
         """An item too young for a span takes its rate since its first issue instead."""
-        since_launch = total(F.when(offset < 0, F.col("units"))) / F.greatest(-F.min(offset), F.lit(4))
+        age = F.greatest(-F.min(offset), F.lit(MIN_AGE_WEEKS))
+        since_launch = total(F.when(offset < 0, F.col("units"))) / age
         in_span = units_between(first, last) / (last - first + 1)
         return F.when(F.min(offset) <= first, in_span).otherwise(since_launch)
 

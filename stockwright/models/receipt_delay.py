@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import forms
-from stockwright.functions.quantities import at_least_zero
+from stockwright.functions.quantities import at_least_zero, lead_time_days
 from stockwright.operators.joins import join_summary
 from stockwright.operators.purchasing import lines_with_orders
 from stockwright.operators.quantiles import MEDIAN, exact_quantiles
@@ -19,7 +18,9 @@ from stockwright.sources.layout import ITEM, PURCHASE_LINES
 PRIOR_LINES = 2
 
 
-def forecast_delays(lines: DataFrame, orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
+def forecast_delays(
+    lines: DataFrame, orders: DataFrame, items: DataFrame, cutoff: date
+) -> DataFrame:
     """The predicted and actual delay of each line ordered on or after the cut-off.
 
     The median minimises absolute error, so the model is each supplier's median delay on lines that
@@ -27,13 +28,9 @@ def forecast_delays(lines: DataFrame, orders: DataFrame, items: DataFrame, cutof
     few. An order without a supplier is put down to the item's usual one. An order expected before
     it was placed cannot be met, so the gap until the item's lead time has passed is added.
     """
-    catalogue = items.select(
-        ITEM,
-        F.col("supplier_id").alias("usual_supplier"),
-        forms.whole("lead_time_days").alias("lead_time"),
-    )
+    catalogue = items.select(ITEM, F.col("supplier_id").alias("usual_supplier"), lead_time_days())
     backdated = F.datediff("order_date", "expected_delivery_date")
-    gap = F.when(backdated > 0, backdated + at_least_zero("lead_time")).otherwise(0)
+    gap = F.when(backdated > 0, backdated + at_least_zero("lead_time_days")).otherwise(0)
     examples = checkpoint(
         lines_with_orders(lines, orders)
         .where(backdated.isNotNull())
@@ -60,6 +57,7 @@ def forecast_delays(lines: DataFrame, orders: DataFrame, items: DataFrame, cutof
         "delivered_by", (own_weight * (F.col("median") - overall)).alias("habit")
     )
     predicted = F.col("gap") + overall + F.zeroifnull("habit")
-    return join_summary(examples.where("NOT ordered_before"), habits, "delivered_by", "left").select(
+    recent = examples.where("NOT ordered_before")
+    return join_summary(recent, habits, "delivered_by", "left").select(
         PURCHASE_LINES.key, "supplier_id", predicted.alias("predicted_delay"), "actual_delay"
     )

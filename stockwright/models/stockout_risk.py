@@ -39,7 +39,8 @@ def stockout_risk(history: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     past = snapshots.where(F.col("origin") < cutoff)
     outcomes = past.select(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
     if min(outcomes) >= MIN_EXAMPLES_PER_OUTCOME:
-        training = past.select(feature_vector(features), F.col("ran_out").cast("int").alias("label"))
+        label = F.col("ran_out").cast("int").alias("label")
+        training = past.select(feature_vector(features), label)
         model = LogisticRegression(regParam=0.001, maxIter=30).fit(training)
         risk = 1 / (1 + F.exp(-linear_score(model, features)))
     return snapshots.where(F.col("origin") == cutoff).select(
@@ -62,7 +63,7 @@ def _snapshots(history: DataFrame, cutoff: date, horizon_days: int) -> DataFrame
         .groupBy(ITEM, "origin")
         .agg(
             F.sum(F.when(age >= 0, F.col("units_in") - units_out)).alias("balance"),
-            *(total(F.when(within(days), units_out)).alias(f"out_{days}") for days in OUTFLOW_SPANS),
+            *(total(F.when(within(n), units_out)).alias(f"out_{n}") for n in OUTFLOW_SPANS),
             F.zeroifnull(F.max(F.when(year, units_out))).alias("largest_out"),
             F.count_if(year & (units_out > 0)).alias("selling_days"),
             F.count_if(year & is_empty).alias("empty_days"),

@@ -17,8 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import forms
-from stockwright.functions.quantities import at_least_zero
+from stockwright.functions.quantities import at_least_zero, lead_time_days
 from stockwright.operators import ledger, pegging, projection, shortages
 from stockwright.operators.joins import join_summary
 from stockwright.operators.scan import RunningSum, scan
@@ -47,9 +46,10 @@ def shortage_advice(data: Dataset, policy: Policy = DEFAULT_POLICY, choices: int
 
 def _with_rush_date(late: DataFrame, items: DataFrame, today: date) -> DataFrame:
     """Add the day to ask the supplier for, where that is earlier than the purchase's own date."""
-    lead_time = forms.whole("lead_time_days").cast("int")
-    soonest = items.where(lead_time.between(0, MAX_LEAD_DAYS)).select(
-        ITEM, F.date_add(F.lit(today), lead_time).alias("soonest")
+    soonest = (
+        items.select(ITEM, lead_time_days())
+        .where(F.col("lead_time_days").between(0, MAX_LEAD_DAYS))
+        .select(ITEM, F.date_add(F.lit(today), "lead_time_days").alias("soonest"))
     )
     gains_time = F.isnull("supply_date") | (F.col("soonest") < F.col("supply_date"))
     can_rush = (F.col("source") == ledger.PURCHASE) & F.isnotnull("soonest") & gains_time

@@ -85,7 +85,8 @@ def orphan_keys(data: Dataset, columns: Checklist = FOREIGN_KEYS) -> DataFrame:
 
     used = _cells(data, columns, tagged_id).groupBy("check", "owner", "id").count()
     known = union_all(data.table(t.name).select(*tagged_id(t, t.key)) for t in KEY_OWNERS)
-    looked_up = used.join(known.distinct().withColumn("known", F.lit(True)), ["owner", "id"], "left")
+    marked = known.distinct().withColumn("known", F.lit(True))
+    looked_up = used.join(marked, ["owner", "id"], "left")
     orphan, count = F.when(F.isnull("known"), F.col("id")), F.col("count")
     return _per_column(looked_up, columns).agg(
         total(count).alias("row_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import divide_up
@@ -49,9 +49,11 @@ def items_ordered_together(
     shared = _add_orders_set_aside(candidates, in_large).where(F.col("shared_orders") >= min_orders)
 
     for side in "ab":
-        shared = join_summary(shared, frequent.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
+        order_counts = frequent.toDF(f"item_{side}", f"orders_{side}")
+        shared = join_summary(shared, order_counts, f"item_{side}")
     all_orders = sizes.select(F.count("*").cast("double")).scalar()
-    lift = F.col("shared_orders") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("shared_orders") * all_orders / by_chance
     return shared.select(
         "item_a", "item_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
     )
@@ -62,13 +64,17 @@ def _count_pairs(kept: DataFrame, tile_items: int) -> DataFrame:
     tiles = divide_up(F.coalesce("size", F.lit(1)), F.lit(tile_items))
     own_tile = F.pmod(F.xxhash64(ITEM), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    a = kept.select("order_id", own_tile, ITEM, "aside").toDF("order_id", "tile", "item_a", "of_a")
-    b = kept.select("order_id", every_tile, ITEM, "aside").toDF("order_id", "tile", "item_b", "of_b")
+
+    def side(name: str, tile: Column) -> DataFrame:
+        placed = kept.select("order_id", tile, ITEM, "aside")
+        return placed.toDF("order_id", "tile", f"item_{name}", f"of_{name}")
+
     # An explicit number keeps Spark from merging partitions that are small only before the join.
     tasks = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        a.repartition(tasks, "order_id", "tile")
-        .join(b, ["order_id", "tile"])
+        side("a", own_tile)
+        .repartition(tasks, "order_id", "tile")
+        .join(side("b", every_tile), ["order_id", "tile"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b", F.array_union("of_a", "of_b").alias("aside"))
         .agg(F.count("*").alias("met"))

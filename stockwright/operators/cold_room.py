@@ -18,7 +18,7 @@ WINDOW_STEP = timedelta(minutes=5)
 
 
 def readings(records: DataFrame) -> DataFrame:
-    """Sensor, `recorded_at` and `temperature` of the records where all are readable, repeats too."""
+    """Sensor, `recorded_at` and `temperature` where all three are readable, repeats included."""
     return (
         COLD_ROOM_READINGS.read(records)
         .select(

@@ -7,8 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import forms
-from stockwright.functions.quantities import at_least_zero
+from stockwright.functions.quantities import at_least_zero, lead_time_days
 from stockwright.operators.daily import all_days, by_day
 from stockwright.operators.joins import join_summary
 from stockwright.operators.movements import MOVEMENT
@@ -25,10 +24,6 @@ def daily_demand(issues: DataFrame) -> DataFrame:
     return issues.groupBy(ITEM, "day").agg(F.sum("units").alias("units"))
 
 
-def _lead_times(items: DataFrame) -> DataFrame:
-    return items.select(ITEM, forms.whole("lead_time_days").cast("int").alias("lead_time_days"))
-
-
 def days_of_cover(
     issues: DataFrame, holdings: DataFrame, items: DataFrame, today: date, days: int = 90
 ) -> DataFrame:
@@ -54,7 +49,7 @@ def days_of_cover(
         STOCK_HOLDINGS.read(holdings)
         .where(on_hand.isNotNull())
         .join(sold, ITEM, "left")
-        .join(_lead_times(items), ITEM, "left")
+        .join(items.select(ITEM, lead_time_days()), ITEM, "left")
         .select(
             ITEM,
             on_hand,
@@ -88,7 +83,7 @@ def safety_stock(
     lead_time, mean, sd = F.col("lead_time_days"), F.zeroifnull("mean"), F.zeroifnull("sd")
     safety = service_factor * sd * F.sqrt(lead_time)
     return (
-        _lead_times(items)
+        items.select(ITEM, lead_time_days())
         .where(lead_time >= 0)
         .join(moments, ITEM, "left")
         .select(

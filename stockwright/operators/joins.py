@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.session import checkpoint
+from stockwright.session import checkpoint_and_measure
 
 BROADCAST_BYTES = 128 << 20
 
@@ -19,10 +19,8 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     This is for a side that is nearly always tiny but that Spark cannot know to be. Left to itself,
     Spark would find out only after it has begun to shuffle the large side.
     """
-    seen = Observation()
-    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-    stored = checkpoint(rows.observe(seen, size))
-    return F.broadcast(stored) if (seen.get["bytes"] or 0) <= limit else stored
+    stored, size = checkpoint_and_measure(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(stored) if size <= limit else stored
 
 
 def join_summary(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
-from stockwright.functions.quantities import pack_size
+from stockwright.functions.quantities import lead_time_days, pack_size
 from stockwright.operators import open_orders
-from stockwright.operators.joins import join_summary, union_all
+from stockwright.operators.joins import union_all
 from stockwright.operators.scan import Measure, Previous, RunningSum, Total, row_position, scan
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.sources.dataset import Dataset
@@ -44,19 +44,21 @@ def is_type(order_type: str) -> Column:
     return F.col("order_type") == order_type
 
 
+def open_purchases(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The purchase lines that are still expected: not received, and not of an excluded order."""
+    unfilled = open_orders.purchase_unfilled(data.purchase_order_lines, data.purchase_orders)
+    return unfilled.where(~F.col("purchase_order_id").isin(*policy.excluded_orders))
+
+
 def open_changes(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per open sales or purchase line, copies included. The lines may be streams."""
     sales = open_orders.sales_unfilled(data.sales_order_lines, data.sales_orders, policy.today)
-    purchases = (
-        open_orders.purchase_unfilled(data.purchase_order_lines, data.purchase_orders)
-        .where(~F.col("purchase_order_id").isin(*policy.excluded_orders))
-        .withColumnsRenamed(
-            {
-                "purchase_order_id": "order_id",
-                "purchase_order_line_id": "order_line_id",
-                "expected_delivery_date": "inventory_impact_date",
-            }
-        )
+    purchases = open_purchases(data, policy).withColumnsRenamed(
+        {
+            "purchase_order_id": "order_id",
+            "purchase_order_line_id": "order_line_id",
+            "expected_delivery_date": "inventory_impact_date",
+        }
     )
     tagged = [
         sales.withColumn("order_type", F.lit(SALES)),
@@ -90,20 +92,48 @@ def ledger_item_ids(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return stock_changes(data, policy).where(needs_attention(policy)).select(ITEM).distinct()
 
 
-def two_row_ledger(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ledger whose expected quantity is the row's own plus that of the one row before it.
+def of_items(data: Dataset, item_ids: DataFrame) -> Dataset:
+    """The dataset narrowed to some items, before any line is joined with its order."""
+    narrowed = {t.name: data.table(t.name).join(item_ids, ITEM, "semi") for t in ITEM_TABLES}
+    return data.replacing(**narrowed)
+
+
+def two_row_entries(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Numbered stock changes whose expected quantity is their own plus that of the one before.
 
     This is the figure that the published views show. It is not a running total: any two sales in
-    a row give a negative number. `running_ledger` has the true balance.
+    a row give a negative number. `running_entries` has the true balance.
     """
     scanned = _scan_items(stock_changes(data, policy), policy, before=Previous("quantity"))
-    return _with_item_columns(scanned.withColumn(BALANCE, _two_row_sum()), data.stock_items)
+    return scanned.withColumn(BALANCE, _two_row_sum())
+
+
+def running_entries(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Numbered stock changes whose expected quantity is the sum of the item's quantities so far."""
+    return _scan_items(stock_changes(data, policy), policy, **{BALANCE: RunningSum("quantity")})
+
+
+def as_ledger(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """The entries of the given items, each with its item's name, supplier and lead time."""
+    attributes = items.select(
+        ITEM,
+        "stock_item_name",
+        F.col("supplier_id").alias("stock_supplier_id"),
+        lead_time_days().alias("stock_lead_time_days"),
+    )
+    return entries.join(attributes, ITEM).select(
+        "position", *CHANGE_COLUMNS, BALANCE, *ITEM_COLUMNS
+    )
+
+
+def two_row_ledger(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ledger with the two-row expected quantity."""
+    return as_ledger(two_row_entries(data, policy), data.stock_items)
 
 
 def running_ledger(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ledger whose expected quantity is the sum of all the item's quantities so far."""
-    scanned = _scan_items(stock_changes(data, policy), policy, **{BALANCE: RunningSum("quantity")})
-    return _with_item_columns(scanned, data.stock_items)
+    """The ledger with the true running balance."""
+    return as_ledger(running_entries(data, policy), data.stock_items)
 
 
 def item_inventory(data: Dataset, item_id: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -112,10 +142,13 @@ def item_inventory(data: Dataset, item_id: int, policy: Policy = DEFAULT_POLICY)
     return two_row_ledger(data.replacing(**of_item), policy).orderBy("position")
 
 
-def at_risk(ledger: DataFrame) -> DataFrame:
-    """All ledger rows of each item whose expected quantity ever falls below zero."""
-    short_items = ledger.where(F.col(BALANCE) < 0).select(ITEM).distinct()
-    return join_summary(ledger, short_items, ITEM, "semi").select(*ledger.columns)
+def at_risk(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """The whole ledger of each item whose expected quantity ever falls below zero.
+
+    The catalogue is narrowed rather than the ledger, so the entries go through a single join.
+    """
+    short_ids = entries.where(F.col(BALANCE) < 0).select(ITEM).distinct()
+    return as_ledger(entries, items.join(short_ids, ITEM, "semi").hint("rebalance"))
 
 
 def compare_risk_methods(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -161,14 +194,3 @@ def _scan_items(changes: DataFrame, policy: Policy, **measures: Measure) -> Data
 
 def _two_row_sum() -> Column:
     return F.col("quantity") + F.zeroifnull("before")
-
-
-def _with_item_columns(scanned: DataFrame, items: DataFrame) -> DataFrame:
-    attributes = items.select(
-        ITEM,
-        "stock_item_name",
-        F.col("supplier_id").alias("stock_supplier_id"),
-        forms.whole("lead_time_days").cast("int").alias("stock_lead_time_days"),
-    )
-    described = scanned.join(attributes, ITEM)
-    return described.select("position", *CHANGE_COLUMNS, BALANCE, *ITEM_COLUMNS)

@@ -64,8 +64,9 @@ def with_names(movements: DataFrame, data: Dataset) -> DataFrame:
     Only the type list has a fixed size, so Spark is left to choose each join from measured sizes.
     The long item names are attached last and travel through no other join.
     """
+    suppliers = data.purchasing_suppliers.select("supplier_id", "supplier_name")
     return (
-        movements.join(data.purchasing_suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+        movements.join(suppliers, "supplier_id", "left")
         .join(data.sales_customers.select("customer_id", "customer_name"), "customer_id", "left")
         .join(data.stock_items.select(ITEM, "stock_item_name"), ITEM, "left")
         .join(data.transaction_types, "transaction_type_id", "left")
@@ -78,8 +79,8 @@ def enriched(data: Dataset) -> DataFrame:
 
     Purchase order ids are unique, so matching them could change nothing and is left out.
     """
-    invoiced = data.stock_movements.join(data.sales_invoices.select("invoice_id"), "invoice_id", "left")
-    return with_names(invoiced, data)
+    invoice_ids = data.sales_invoices.select("invoice_id")
+    return with_names(data.stock_movements.join(invoice_ids, "invoice_id", "left"), data)
 
 
 def rollup(movements: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import forms
 from stockwright.functions.dates import days_of
-from stockwright.functions.quantities import at_least_zero, divide_up, pack_size, total
+from stockwright.functions.quantities import (
+    at_least_zero,
+    divide_up,
+    lead_time_days,
+    pack_size,
+    total,
+)
 from stockwright.operators import ledger
 from stockwright.operators.daily import all_days, by_day, days_before, days_so_far, with_recurrence
 from stockwright.policy import DEFAULT_POLICY, Policy
@@ -134,7 +140,6 @@ def replenishment_plan(
 ) -> DataFrame:
     """The orders that lift an item to its target each time it falls below its reorder level."""
     levels = _stock_levels(holdings).where(F.col("reorder_level").between(0, F.col("target")))
-    lead_times = items.select(ITEM, forms.whole("lead_time_days").cast("int").alias("lead_time"))
 
     # Only a day on which the unaided balance reaches a new low can call for an order.
     new_lows = (
@@ -153,12 +158,12 @@ def replenishment_plan(
         .withColumn("planned_units", F.col("ordered") - F.lag("ordered", 1, 0).over(by_day()))
         .where(F.col("planned_units") > 0)
     )
-    return planned.join(lead_times, ITEM).select(
+    return planned.join(items.select(ITEM, lead_time_days()), ITEM).select(
         ITEM,
         F.col("day").alias("need_date"),
         (F.col("target") - F.col("planned_units")).alias("balance_before"),
         "planned_units",
-        (F.datediff("day", F.lit(today)) - F.col("lead_time")).alias("slack_days"),
+        (F.datediff("day", F.lit(today)) - F.col("lead_time_days")).alias("slack_days"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import forms
 from stockwright.functions.dates import day_interval
-from stockwright.functions.quantities import pack_size, total, total_value
+from stockwright.functions.quantities import lead_time_days, pack_size, total, total_value
 from stockwright.operators.joins import union_all
 from stockwright.operators.quantiles import MEDIAN, exact_quantiles
 from stockwright.operators.scan import sort_and_number
@@ -142,7 +142,7 @@ def lead_time_drift(
         median_days=MEDIAN,
         p90_days=Fraction(9, 10),
     )
-    promised = items.select(ITEM, forms.whole("lead_time_days").cast("int").alias("lead_time_days"))
+    promised = items.select(ITEM, lead_time_days())
     return (
         actual.where(F.col("count") >= min_receipts)
         .withColumnRenamed("count", "receipt_count")

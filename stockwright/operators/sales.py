@@ -22,7 +22,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     """Items ranked by the revenue of their picked lines, classed by the share of those before."""
     quantity, price = F.col("quantity"), F.col("unit_price")
     revenues = (
-        SALES_LINES.read_once(lines.where(F.isnotnull(ITEM) & forms.day_of_time(PICKED).isNotNull()))
+        SALES_LINES.read_once(lines.where(F.isnotnull(ITEM) & forms.time.fits(PICKED)))
         .where((quantity > 0) & (price > 0))
         .groupBy(ITEM)
         .agg(total_value(quantity, price).alias("revenue"))
@@ -46,7 +46,9 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
 
-def backlog_history(lines: DataFrame, orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def backlog_history(
+    lines: DataFrame, orders: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """For every day of the span, the lines, units and orders that were waiting to be picked.
 
     A wait adds to the figures on its first day and takes the same away on the day it ends, so the
@@ -78,7 +80,7 @@ def backlog_history(lines: DataFrame, orders: DataFrame, first_day: date, last_d
         *wait(F.col("order_date"), open_lines="lines", open_units="units", open_orders="orders"),
         *wait(overdue_from, overdue_lines="lines"),
     )
-    calendar = lines.sparkSession.range(1).select(F.explode(days_of(first_day, last_day)).alias("day"))
+    calendar = lines.sparkSession.tvf.explode(days_of(first_day, last_day)).toDF("day")
     daily = (
         union_all([waits.select(F.inline(changes)), calendar])
         .where(F.col("day") <= last_day)

@@ -1,8 +1,8 @@
 """Running sums, previous values and positions that stay parallel when one key is huge.
 
-A window partitioned by a key sends all rows of that key to one task. `scan` instead cuts the
-sorted rows into slices of about equal size, runs the window inside each slice, and carries the
-results across the few keys that a cut runs through.
+A window partitioned by a key sends all rows of that key to one task. `scan` cuts the sorted rows
+of each such hot key into slices of about equal size, runs the window inside each slice, and
+carries the results from slice to slice. All other keys get an ordinary window.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from stockwright.session import checkpoint, checkpoint_and_count
+from stockwright.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 SLICE_ROWS_SETTING = "spark.stockwright.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
-MAX_CUTS = 16_383
+MAX_CUTS = 16_384
 SAMPLES_PER_CUT = 8
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -134,88 +133,94 @@ def scan(
 
     Without keys, all rows form one sequence. Tied rows follow each other in some fixed order, so
     even a mass of identical rows is spread over many slices. The rows are checkpointed and then
-    shuffled once; what is carried between slices has at most two rows per cut.
+    shuffled once. Only the cuts and one summary per slice are broadcast, and MAX_CUTS bounds both.
     """
     numbered, count = checkpoint_and_count(
         rows.withColumns({"_all": F.lit(True), "_row": F.monotonically_increasing_id()})
     )
     keys, order = list(keys) or ["_all"], [*order, "_row"]
-    cuts = _sample_cuts(numbered, keys, order, count)
 
-    sliced = numbered.withColumn("_slice", cuts.slice_number if cuts else F.lit(0))
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    scanned = sliced.withColumns({f"_{name}": m.inside(inside) for name, m in measures.items()})
-    if cuts:
-        carries = _carries(sliced.where(cuts.splits_key), keys, order, measures)
-        same_piece = F.struct(*keys, "_slice") == F.col("_piece")
-        scanned = scanned.join(F.broadcast(carries), same_piece, "left")
+    sliced = _slice_hot_keys(numbered, keys, order, count)
+    if sliced is None:
+        scanned = _measure_inside(numbered, keys, order, measures).withColumns(
+            {f"_carry_{name}": F.lit(None) for name in measures}
+        )
+    else:
+        carries = _carries(sliced.where("_is_hot"), keys, order, measures)
+        scanned = _measure_inside(sliced, [*keys, "_slice"], order, measures).join(
+            F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_piece"), "left"
+        )
+    results = (
+        measure.combine(F.col(f"_{name}"), F.col(f"_carry_{name}")).alias(name)
+        for name, measure in measures.items()
+    )
+    return scanned.select(*rows.columns, *results)
 
-    def result(name: str) -> Column:
-        carry = F.col(f"_carry_{name}") if cuts else F.lit(None)
-        return measures[name].combine(F.col(f"_{name}"), carry).alias(name)
 
-    return scanned.select(*rows.columns, *map(result, measures))
+def _measure_inside(
+    rows: DataFrame, groups: list[str], order: list[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumns({f"_{name}": m.inside(in_order) for name, m in measures.items()})
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    splits_key: Column
-    slice_number: Column
+def _slice_hot_keys(
+    rows: DataFrame, keys: list[str], order: list[str], count: int
+) -> DataFrame | None:
+    """The rows with the `_slice` of their key that they fall into; None if no key needs slicing."""
+    if count <= slice_rows(rows):
+        return None
+    key, place = F.struct(*keys), F.struct(*order)
+    cuts, most_cuts = checkpoint_and_measure(
+        _sample_cuts(rows.select(key.alias("_key"), place.alias("place")), count),
+        F.max(F.size("_cuts")),
+    )
+    if not most_cuts:
+        return None
 
+    sliced = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").withColumns(
+        {"_is_hot": F.isnotnull("_cuts"), "_place": place, "_slice": F.lit(0)}
+    )
+    # A binary search for the number of cuts passed. As one projection per step it is compiled;
+    # as a higher-order function it would be interpreted and cost more than the shuffle.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_passed = F.get("_cuts", further - 1) <= F.col("_place")
+        sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    return sliced.drop("_key", "_cuts", "_place")
 
-def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str], count: int) -> _Cuts | None:
-    """Choose at most MAX_CUTS rows at which slices start; none if all rows fit one slice.
+
+def _sample_cuts(places: DataFrame, count: int) -> DataFrame:
+    """For each key with more rows than fit a slice, the sorted `_cuts` at which slices start.
 
     The sample decides only how even the slices are, never the result of the scan.
     """
-    wanted = min((count - 1) // slice_rows(rows), MAX_CUTS)
-    if wanted < 1:
-        return None
-    places = rows.select(F.struct(*keys, *order).alias("place"))
-    sample_size = (wanted + 1) * SAMPLES_PER_CUT
+    sample_size = min(count // slice_rows(places), MAX_CUTS) * SAMPLES_PER_CUT
     in_order = F.sort_array(F.collect_list("place"))
-    chosen = (
+    spaced = F.filter(in_order, lambda _, i: (i > 0) & (i % SAMPLES_PER_CUT == 0))
+    return (
         places.sample(min(1.0, sample_size / count), seed=0)
-        .limit(sample_size)
-        .agg(F.filter(in_order, lambda _, i: (i > 0) & (i % SAMPLES_PER_CUT == 0)).alias("cuts"))
-        .select(
-            F.to_json("cuts").alias("json"),
-            F.transform("cuts", lambda cut: F.xxhash64(*(cut[k] for k in keys))).alias("hashes"),
-        )
-        .first()
+        .limit(MAX_CUTS * SAMPLES_PER_CUT)
+        .groupBy("_key")
+        .agg(spaced.alias("_cuts"))
+        .where(F.size("_cuts") > 0)
     )
-    if not chosen.hashes:
-        return None
-    cuts = F.from_json(F.lit(chosen.json), ArrayType(places.schema["place"].dataType))
-    splits_key = F.xxhash64(*keys).isin(*set(chosen.hashes))
-    cuts_passed = _bisect(cuts, len(chosen.hashes), F.struct(*keys, *order))
-    return _Cuts(splits_key, F.when(splits_key, cuts_passed).otherwise(0))
-
-
-def _bisect(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the sorted values are at most `value`, found by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(sorted_values, passed + step - 1) <= value
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _carries(
     sliced: DataFrame, keys: list[str], order: list[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """One row per piece of a split key, with what the key's other pieces contribute."""
+    """One row per slice, with what the other slices of its key contribute."""
     place = F.struct(*order)
-    pieces = sliced.groupBy(*keys, "_slice").agg(
-        *(m.summary(place).alias(f"_{name}") for name, m in measures.items())
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(measure.summary(place).alias(f"_{name}") for name, measure in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    return pieces.select(
-        F.struct(*keys, "_slice").alias("_piece"),
-        *(m.carry(F.col(f"_{name}"), slices).alias(f"_carry_{name}") for name, m in measures.items()),
+    carried = (
+        measure.carry(F.col(f"_{name}"), slices).alias(f"_carry_{name}")
+        for name, measure in measures.items()
     )
+    return summaries.select(F.struct(*keys, "_slice").alias("_piece"), *carried)
 
 
 def sort_and_number(rows: DataFrame, *order: Column | str) -> DataFrame:

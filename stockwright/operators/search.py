@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import text
 from stockwright.operators import ledger
+from stockwright.operators.joins import broadcast_if_small
 from stockwright.operators.scan import sort_and_number
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.sources.dataset import Dataset
@@ -18,7 +19,7 @@ NAME = "stock_item_name"
 
 
 def find_item(data: Dataset, fragment: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Items of the ledger whose name holds the fragment, numbered in the text order of their ids."""
+    """Items of the ledger whose name holds the fragment, numbered in text order of their ids."""
     found = _ledger_items(data, text.contains_fragment(F.col(NAME), F.lit(fragment)), policy)
     return sort_and_number(found, F.col(ITEM).cast("string"))
 
@@ -29,9 +30,10 @@ def find_by_pattern(data: Dataset, pattern: str, policy: Policy = DEFAULT_POLICY
 
 
 def _ledger_items(data: Dataset, matches: Column, policy: Policy) -> DataFrame:
-    """Being in the ledger takes no balances, so only the distinct item ids are worked out."""
+    """Being in the ledger takes no balances, and only the lines of matching items are looked at."""
     named = data.stock_items.where(matches).select(ITEM, NAME)
-    return named.join(ledger.ledger_item_ids(data, policy), ITEM, "semi")
+    of_named = ledger.of_items(data, broadcast_if_small(named.select(ITEM)))
+    return named.join(ledger.ledger_item_ids(of_named, policy), ITEM, "semi")
 
 
 def find_misspelt(items: DataFrame, search_words: Sequence[str], max_edits: int = 2) -> DataFrame:

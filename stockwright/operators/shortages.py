@@ -2,52 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
+from stockwright.functions.quantities import lead_time_days
 from stockwright.functions.text import product_of
 from stockwright.operators import ledger
 from stockwright.operators.components import connected_components
 from stockwright.operators.joins import join_summary, top_per_key, union_all
 from stockwright.operators.scan import RunningSum, scan
+from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.session import checkpoint
+from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 
 
-def rush_candidates(running_ledger: DataFrame, today: date) -> DataFrame:
+def rush_candidates(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Purchase lines due after their item runs short that its lead time lets arrive before."""
-    lead_time = F.col("stock_lead_time_days").alias("lead_time_days")
-    days_left = F.datediff("first_short_date", F.lit(today))
+    today = F.lit(policy.today)
     savable = (
-        running_ledger.where(F.col(ledger.BALANCE) < 0)
-        .groupBy(ITEM, lead_time)
+        ledger.running_entries(data, policy)
+        .where(F.col(ledger.BALANCE) < 0)
+        .groupBy(ITEM)
         .agg(F.min("inventory_impact_date").alias("first_short_date"))
-        .where(F.col("lead_time_days").between(0, days_left))
-    )
-    purchases = (
-        running_ledger.where(ledger.is_type(ledger.PURCHASE))
-        .select(
-            F.col("order_line_id").alias("purchase_order_line_id"),
-            F.col("order_id").alias("purchase_order_id"),
-            ITEM,
-            "quantity",
-            F.col("inventory_impact_date").alias("expected_delivery_date"),
-        )
-        .dropDuplicates(["purchase_order_line_id"])
+        .join(data.stock_items.select(ITEM, lead_time_days()), ITEM)
+        .where(F.col("lead_time_days").between(0, F.datediff("first_short_date", today)))
     )
+    purchases = ledger.open_purchases(data, policy)
     return (
         join_summary(purchases, savable, ITEM)
         .where(F.col("expected_delivery_date") > F.col("first_short_date"))
         .select(
-            *purchases.columns,
+            "purchase_order_line_id",
+            "purchase_order_id",
+            ITEM,
+            "quantity",
+            "expected_delivery_date",
             "first_short_date",
             "lead_time_days",
-            F.date_add(F.lit(today), "lead_time_days").alias("earliest_date"),
+            F.date_add(today, "lead_time_days").alias("earliest_date"),
             F.datediff("expected_delivery_date", "first_short_date").alias("days_to_advance"),
         )
+        .distinct()
     )
 
 
@@ -57,8 +54,9 @@ def substitutes(
     """For each short item, the `count` variants of its product in stock that are nearest in price.
 
     An item is compared with a few variants only, however many its product has: those at the
-    nearest prices on both sides, and those with the lowest ids, which win where a price is unknown.
+    nearest prices on both sides, and those with the lowest ids, which win where a price is null.
     """
+    on_hand = holdings.select(ITEM, forms.whole("quantity_on_hand").alias("on_hand"))
     variants = checkpoint(
         items.select(
             ITEM,
@@ -66,7 +64,7 @@ def substitutes(
             forms.dec2("unit_price").alias("price"),
         )
         .where(F.isnotnull("product"))
-        .join(holdings.select(ITEM, forms.whole("quantity_on_hand").alias("on_hand")), ITEM, "left")
+        .join(on_hand, ITEM, "left")
         .join(short_items.select(ITEM, F.lit(True).alias("short")), ITEM, "left")
         .where(F.col("short") | (F.col("on_hand") > 0))
     )
@@ -109,12 +107,14 @@ def _at_nearest_prices(wanted: DataFrame, offered: DataFrame, count: int) -> Dat
     )
 
 
-def shortage_clusters(running_ledger: DataFrame) -> DataFrame:
+def shortage_clusters(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Group the short items that are linked, however indirectly, by the orders they hold up."""
     short_lines = checkpoint(
-        running_ledger.where(ledger.is_type(ledger.SALES) & (F.col(ledger.BALANCE) < 0)).select(
-            "order_id", ITEM
-        )
+        ledger.running_entries(data, policy)
+        .where(ledger.is_type(ledger.SALES) & (F.col(ledger.BALANCE) < 0))
+        .select("order_id", ITEM)
+        .distinct()
+        .join(data.stock_items, ITEM, "semi")
     )
     # Linking each item to its order's lowest one connects the same items as linking all pairs.
     anchors = short_lines.groupBy("order_id").agg(F.min(ITEM).alias("node"))

@@ -50,7 +50,8 @@ def similar_names(
         .join(bearers.toDF("name_a", "a"), "name_a")
         .join(bearers.toDF("name_b", "b"), "name_b")
         .where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "similarity")
+        .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
+        .toDF("item_a", "item_b", "similarity")
     )
 
 
@@ -119,7 +120,8 @@ def _sharing_a_rare_piece(crowded: DataFrame, names: DataFrame, threshold: Fract
         prefixes(2 * threshold / (1 + threshold), "smaller")
         .join(prefixes(threshold, "larger"), ["bucket", "piece"])
         .where(F.col("smaller") < F.col("larger"))
-        .select(F.least(smaller, larger).alias("name_a"), F.greatest(smaller, larger).alias("name_b"))
+        .select(F.least(smaller, larger), F.greatest(smaller, larger))
+        .toDF("name_a", "name_b")
     )
 
 

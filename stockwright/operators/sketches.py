@@ -20,7 +20,7 @@ HEAVY_KEY_COLUMNS = (ITEM, "customer_id", "supplier_id")
 
 
 def _sales(movements: DataFrame) -> DataFrame:
-    """Copies do not change a distinct count, so they are left in and no shuffle is spent on them."""
+    """Copies do not change a distinct count, so no shuffle is spent on removing them."""
     return movements.where(F.isnotnull("customer_id") & (forms.whole("quantity") < 0))
 
 

@@ -18,7 +18,8 @@ _TO_DECIMAL = "CAST(replace({}, ',', '.') AS DECIMAL(18, %d))"
 def _reader(pattern: str, conversion: str) -> Callable[[str], str]:
     def read(text: str) -> str:
         trimmed = f"trim({text}, ' ')"
-        return f"if(regexp_full_match({trimmed}, '{pattern}'), TRY({conversion.format(trimmed)}), NULL)"
+        fits = f"regexp_full_match({trimmed}, '{pattern}')"
+        return f"if({fits}, TRY({conversion.format(trimmed)}), NULL)"
 
     return read
 

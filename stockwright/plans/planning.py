@@ -27,7 +27,9 @@ def _end_of_next_month(today: date) -> date:
     return (today.replace(day=1) + timedelta(days=62)).replace(day=1) - timedelta(days=1)
 
 
-def first_shortage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def first_shortage(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """For each item that will run short: when, how deeply and until when."""
     return projection.first_shortage(_balances(spark, data_dir, policy))
 
@@ -107,8 +109,7 @@ def rush_candidates(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The purchase lines that come too late for a shortage but could be rushed in time."""
-    entries = ledger.running_ledger(Dataset.from_parquet(spark, data_dir), policy)
-    return shortages.rush_candidates(entries, policy.today)
+    return shortages.rush_candidates(Dataset.from_parquet(spark, data_dir), policy)
 
 
 def substitute_items(
@@ -124,8 +125,7 @@ def shortage_clusters(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Groups of short items that hold up the same sales orders and are best resolved together."""
-    entries = ledger.running_ledger(Dataset.from_parquet(spark, data_dir), policy)
-    return shortages.shortage_clusters(entries)
+    return shortages.shortage_clusters(Dataset.from_parquet(spark, data_dir), policy)
 
 
 def ship_complete_allocation(
@@ -140,5 +140,5 @@ def ship_complete_allocation(
 def shortage_advice(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """For every unit that would be late: rush, substitute, postpone or escalate, and whom to call."""
+    """For every late unit: rush, substitute, postpone or escalate, and whom to call."""
     return advice.shortage_advice(Dataset.from_parquet(spark, data_dir), policy)

@@ -21,7 +21,8 @@ def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How long each item's stock lasts at its recent rate of sale, and which stock is dead."""
     data = Dataset.from_parquet(spark, data_dir)
-    return demand.days_of_cover(_issues(spark, data_dir), data.stock_holdings, data.stock_items, today)
+    issues = movements.issues(data.stock_movements)
+    return demand.days_of_cover(issues, data.stock_holdings, data.stock_items, today)
 
 
 def safety_stock(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

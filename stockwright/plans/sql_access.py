@@ -7,38 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.plans.stock import EXAMPLE_FRAGMENT, EXAMPLE_ITEM
+from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
 from stockwright.session import small_table
 from stockwright.sources.catalog import Schema
 from stockwright.sources.layout import LEDGER_TABLES
 
 
-def _with_item_lookups(spark: SparkSession, data_dir: str) -> Schema:
+def _with_item_lookups(spark: SparkSession, data_dir: str, policy: Policy) -> Schema:
     schema = Schema.for_one_run(spark, "lookups")
     sources = objects.attach_parquet(schema, data_dir, LEDGER_TABLES)
-    objects.publish(schema, sources, only=objects.ITEM_LOOKUPS)
+    objects.publish(schema, sources, policy, only=objects.ITEM_LOOKUPS)
     return schema
 
 
 def publish_sql_objects(
-    spark: SparkSession, data_dir: str, schema_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema_name: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish the six views and four functions in a schema, and use each of them once by name."""
     schema = Schema(spark, schema_name) if schema_name else Schema.for_one_run(spark, "stock")
-    objects.publish(schema, objects.attach_parquet(schema, data_dir))
+    objects.publish(schema, objects.attach_parquet(schema, data_dir), policy)
     return objects.smoke_test(schema, EXAMPLE_FRAGMENT, EXAMPLE_ITEM)
 
 
-def find_item_sql(spark: SparkSession, data_dir: str, fragment: str = EXAMPLE_FRAGMENT) -> DataFrame:
+def find_item_sql(
+    spark: SparkSession,
+    data_dir: str,
+    fragment: str = EXAMPLE_FRAGMENT,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
     """Look up a name fragment the way an SQL user does, by calling the table function."""
-    return _with_item_lookups(spark, data_dir).sql("SELECT * FROM find_item(?)", args=[fragment])
+    schema = _with_item_lookups(spark, data_dir, policy)
+    return schema.sql("SELECT * FROM find_item(?)", args=[fragment])
 
 
 def find_item_inventory_sql(
     spark: SparkSession,
     data_dir: str,
     fragments: Sequence[str] = (EXAMPLE_FRAGMENT, "LANTERN", "crème", "rust", "no such thing"),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Answer a batch of availability questions in SQL: the ledger of every item that each finds."""
     asked = small_table(spark, [(f,) for f in dict.fromkeys(fragments)], "fragment string")
-    return objects.inventories_by_fragment(_with_item_lookups(spark, data_dir), asked)
+    return objects.inventories_by_fragment(_with_item_lookups(spark, data_dir, policy), asked)

@@ -22,7 +22,9 @@ def purchase_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_orders.purchase_unfilled(data.purchase_order_lines, data.purchase_orders)
 
 
-def sales_unfilled(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sales_unfilled(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The unpicked sales lines due after today, as negative changes of stock."""
     data = Dataset.from_parquet(spark, data_dir)
     return open_orders.sales_unfilled(data.sales_order_lines, data.sales_orders, policy.today)
@@ -42,15 +44,17 @@ def stock_ledger_running(
 
 def stock_at_risk(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ledger of each item whose two-row quantity goes negative, sorted by its id as text."""
-    entries = ledger.two_row_ledger(Dataset.from_parquet(spark, data_dir), policy)
-    return ledger.at_risk(entries).orderBy(F.col(ITEM).cast("string"), "position")
+    data = Dataset.from_parquet(spark, data_dir)
+    at_risk = ledger.at_risk(ledger.two_row_entries(data, policy), data.stock_items)
+    return at_risk.orderBy(F.col(ITEM).cast("string"), "position")
 
 
 def stock_at_risk_running(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The ledger of each item whose running balance goes negative."""
-    return ledger.at_risk(ledger.running_ledger(Dataset.from_parquet(spark, data_dir), policy))
+    data = Dataset.from_parquet(spark, data_dir)
+    return ledger.at_risk(ledger.running_entries(data, policy), data.stock_items)
 
 
 def risk_method_comparison(

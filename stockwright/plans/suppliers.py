@@ -84,4 +84,6 @@ def receipt_delay_forecast(
 ) -> DataFrame:
     """The predicted delay of each line ordered since the cut-off, learnt from those before it."""
     data = Dataset.from_parquet(spark, data_dir)
-    return forecast_delays(data.purchase_order_lines, data.purchase_orders, data.stock_items, cutoff)
+    return forecast_delays(
+        data.purchase_order_lines, data.purchase_orders, data.stock_items, cutoff
+    )

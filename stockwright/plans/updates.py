@@ -19,6 +19,7 @@ from stockwright.sources.layout import ITEM, SUPPLIERS
 
 # Item id, new name and new colour id of the two demonstration items.
 EXAMPLE_EDITS = ((204, "Wheat Thins", 18), (98, "Free Range Eggs", 18))
+EDITS_SCHEMA = "stock_item_id bigint, stock_item_name string, color_id bigint"
 
 
 def item_overlay(
@@ -30,7 +31,7 @@ def item_overlay(
     """The stored catalogue after renaming items by id and setting their colour."""
     catalogue = ItemCatalogue(spark, folder or work_folder(spark, "catalogue"))
     catalogue.items.initialise(Dataset.from_parquet(spark, data_dir).stock_items)
-    catalogue.edit(small_table(spark, edits, f"{ITEM} bigint, stock_item_name string, color_id bigint"))
+    catalogue.edit(small_table(spark, edits, EDITS_SCHEMA))
     return catalogue.items.read().select(
         ITEM, "stock_item_name", "color_id", "supplier_id", "unit_price"
     )
@@ -53,7 +54,8 @@ def item_version_history(
     """Store as `item_versions` the history of each item's name, colour, lead time and price."""
     data = Dataset.from_parquet(spark, data_dir)
     schema = schema or Schema.for_one_run(spark, "history")
-    return schema.replace_table("item_versions", version_history(data.stock_items, data.export_lines))
+    versions = version_history(data.stock_items, data.export_lines)
+    return schema.replace_table("item_versions", versions)
 
 
 def ledger_incremental_refresh(
@@ -81,7 +83,7 @@ def movement_monthly_store(
 def supplier_typed_load(
     spark: SparkSession, data_dir: str, schema: Schema | None = None
 ) -> DataFrame:
-    """Store as `suppliers` the newest exported record of each supplier, typed; show its main columns."""
+    """Store as `suppliers` each supplier's newest exported record, typed; show its main columns."""
     schema = schema or Schema.for_one_run(spark, "suppliers")
     exported = records.current_rows(Dataset.from_parquet(spark, data_dir).export_lines, SUPPLIERS)
     return schema.replace_table("suppliers", typed_load.typed(exported, SUPPLIERS)).select(

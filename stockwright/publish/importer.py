@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions import forms
+from stockwright.operators.edits import overlay
 from stockwright.operators.joins import union_all
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
@@ -32,7 +33,8 @@ def import_folder(
     Returns a lazy report with the row count of each table, each view and `stock_at_risk()`.
     """
     schema = Schema(spark, schema_name, location)
-    loaded = {t.name: t.headers for t in raw_load.load_folder(ExportFolder(spark, folder), schema)}
+    stored = raw_load.load_folder(ExportFolder(spark, folder), schema)
+    loaded = {table.name: table.headers for table in stored}
     sources = {
         table.name: f"({_as_core_table(schema, table, loaded.get(table.loaded_name, ()))})"
         for table in CORE_TABLES
@@ -46,6 +48,15 @@ def import_folder(
     return union_all([tables, *published]).withColumnRenamed("result", "row_count")
 
 
+def update_table(schema: Schema, table_name: str, edits: DataFrame) -> DataFrame:
+    """Edit rows of an imported table by its id, the first column; the views follow at once.
+
+    `edits` has that column and those to set, under their header names. Returns the stored table.
+    """
+    rows = schema.table(table_name)
+    return schema.replace_table(table_name, overlay(rows, edits, rows.columns[0]))
+
+
 def imported_dataset(schema: Schema) -> Dataset:
     """The tables of an imported schema in the shape that the operators take.
 

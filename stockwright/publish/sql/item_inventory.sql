@@ -4,4 +4,7 @@ CREATE OR REPLACE FUNCTION ${object:item_inventory}(
 RETURNS TABLE (${ledger_columns})
 COMMENT 'The stock on hand and the expected sales and purchases of one item, in date order.'
 RETURN
-  SELECT * FROM (${numbered_ledger}) WHERE stock_item_id = item_id ORDER BY position
+  SELECT * EXCEPT (is_short)
+  FROM (${numbered_ledger})
+  WHERE stock_item_id = item_id
+  ORDER BY position

@@ -1,36 +1,48 @@
--- The ledger with each row's position. A stored definition cannot sample its input, so an item's
--- rows are cut into fixed blocks, by day, type and range of order ids. Windows run inside the
--- blocks, and only one summary row per block is gathered per item.
-WITH blocked AS (
-  SELECT *, struct(inventory_impact_date, order_type, shiftright(order_id, 16) AS orders) AS block
-  FROM (${stock_changes})
-),
-inside AS (
+-- The ledger with each row's position, and whether its item is ever short. A stored definition
+-- cannot sample its input, so an item's rows are cut into fixed blocks: by day, type and range of
+-- order ids. Windows run inside the blocks, and only one summary per block is gathered per item.
+WITH inside AS (
   SELECT *, row_number() OVER in_block AS place, lag(quantity) OVER in_block AS quantity_before
-  FROM blocked
+  FROM (
+    SELECT stock_item_id, order_id, order_line_id, quantity,
+           struct(inventory_impact_date, order_type, shiftright(order_id, 16) AS orders) AS block
+    FROM (${stock_changes})
+  )
   WINDOW in_block AS (PARTITION BY stock_item_id, block ORDER BY order_id, order_line_id, quantity)
 ),
 blocks AS (
-  SELECT stock_item_id, block, count(*) AS size,
-         max(struct(order_id, order_line_id, quantity)).quantity AS last_quantity
-  FROM blocked
+  SELECT stock_item_id, block, count(*) AS size, count_if(quantity IS NULL) AS blanks,
+         min_by(quantity, place) AS first_quantity, max_by(quantity, place) AS last_quantity,
+         min(if(place > 1, quantity + zeroifnull(quantity_before), NULL)) AS lowest_after_first
+  FROM inside
   GROUP BY stock_item_id, block
 ),
 carried AS (
-  SELECT stock_item_id, block,
-         (sum(size) OVER in_item) - size AS rows_before,
-         lag(last_quantity) OVER in_item AS quantity_carried,
-         bool_or(block.order_type <> 'ON-HAND') OVER (PARTITION BY stock_item_id) AS has_open_lines
+  SELECT *, (sum(size) OVER in_item) - size AS rows_before,
+         lag(last_quantity) OVER in_item AS quantity_carried
   FROM blocks
   WINDOW in_item AS (PARTITION BY stock_item_id ORDER BY block)
+),
+described AS (
+  SELECT stock_item_id, block, blanks, rows_before, quantity_carried, has_open_lines, is_short,
+         stock_item_name, supplier_id AS stock_supplier_id,
+         int(${whole:lead_time_days}) AS stock_lead_time_days
+  FROM (
+    SELECT *, bool_or(block.order_type <> 'ON-HAND') OVER of_item AS has_open_lines,
+           bool_or(least(first_quantity + zeroifnull(quantity_carried), lowest_after_first) < 0)
+             OVER of_item AS is_short
+    FROM carried
+    WINDOW of_item AS (PARTITION BY stock_item_id)
+  )
+  JOIN ${stock_items} USING (stock_item_id)
 )
-SELECT rows_before + place AS position,
-       order_type, order_id, order_line_id, stock_item_id, quantity, inventory_impact_date,
+-- Without open lines only low holdings stay; those without a quantity sort first and drop out.
+SELECT place + if(has_open_lines, rows_before, -blanks) AS position,
+       block.order_type, order_id, order_line_id, stock_item_id, quantity,
+       block.inventory_impact_date,
        quantity + zeroifnull(if(place = 1, quantity_carried, quantity_before))
          AS expected_quantity_on_hand,
-       stock_item_name, supplier_id AS stock_supplier_id,
-       int(${whole:lead_time_days}) AS stock_lead_time_days
+       stock_item_name, stock_supplier_id, stock_lead_time_days, is_short
 FROM inside
-JOIN carried USING (stock_item_id, block)
-JOIN ${stock_items} USING (stock_item_id)
-WHERE needs_attention OR has_open_lines
+JOIN described USING (stock_item_id, block)
+WHERE has_open_lines OR quantity < ${low_stock}

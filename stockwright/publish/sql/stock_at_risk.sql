@@ -2,10 +2,7 @@ CREATE OR REPLACE FUNCTION ${object:stock_at_risk}()
 RETURNS TABLE (${ledger_columns})
 COMMENT 'The whole ledger of every item whose expected quantity ever falls below zero.'
 RETURN
-  WITH entries AS (${numbered_ledger}),
-  short_items AS (SELECT DISTINCT stock_item_id FROM entries WHERE expected_quantity_on_hand < 0)
-  SELECT entries.*
-  FROM entries
-  SEMI JOIN (SELECT /*+ REBALANCE */ stock_item_id AS short_id FROM short_items)
-    ON stock_item_id = short_id
+  SELECT * EXCEPT (is_short)
+  FROM (${numbered_ledger})
+  WHERE is_short
   ORDER BY string(stock_item_id), position

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,11 +73,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and work out a whole-number aggregate in the same pass; 0 if it is null."""
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"] or 0
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows` and count them in the same pass."""
-    seen = Observation()
-    stored = checkpoint(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return stored, seen.get["rows"]
+    return checkpoint_and_measure(rows, F.count(F.lit(1)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.sources.layout import CORE_TABLES
 
-SCHEMAS = {
-    **{table.name: table.schema for table in CORE_TABLES},
-    "export_lines": "file_path string, line_no bigint, line_text string",
-}
+EXPORT_LINES = "export_lines"
+LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
+SCHEMAS = {**{table.name: table.schema for table in CORE_TABLES}, EXPORT_LINES: LINES_SCHEMA}
 
 
 class Dataset:
@@ -23,7 +22,11 @@ class Dataset:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Dataset:
         """The tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(parquet_path(folder, name)))
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.schema(SCHEMAS[name]).parquet(parquet_path(folder, name))
+
+        return cls(open_table)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Dataset:

@@ -20,8 +20,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
         F.min("file_path").alias("baseline_path"), F.min_by("header", "file_path").alias("baseline")
     )
     widths = (
-        records.split_records(lines)
-        .groupBy("file_path", F.size("fields").alias("width"))
+        records.record_lines(lines)
+        .groupBy("file_path", F.size(records.split_line(F.col("line_text"))).alias("width"))
         .count()
         .join(files, "file_path")
         .groupBy("file_path")
@@ -65,7 +65,7 @@ def infer_forms(lines: DataFrame, min_percent: int = 95) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(
             F.count("value").alias("text"),
-            *(F.count(form("value")).alias(form.name) for form in INFERRED_FORMS),
+            *(F.count_if(form.fits("value")).alias(form.name) for form in INFERRED_FORMS),
         )
     )
     present = F.col("text")

@@ -42,7 +42,7 @@ def files_by_table(paths: Iterable[str]) -> dict[str, list[str]]:
 def column_names(headers: Iterable[Sequence[str]]) -> dict[str, str]:
     """A column name for each header name, in order of first appearance.
 
-    Spark ignores case in names, so a name that differs from an earlier one only in case is numbered.
+    Spark ignores case in names, so one that differs from an earlier one only in case is numbered.
     """
     seen: Counter[str] = Counter()
     names = {}
@@ -123,7 +123,7 @@ def describe_snapshots(schema: Schema, tables: Sequence[LoadedTable]) -> DataFra
 
 def row_counts(schema: Schema, names: Sequence[str]) -> DataFrame:
     """`table_name` and `row_count` for each of the stored tables, counted in one job."""
-    listed = small_table(schema.spark, [(name, None) for name in names], "table_name string, row int")
+    listed = small_table(schema.spark, [(n, None) for n in names], "table_name string, row int")
     rows = (
         schema.table(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("row"))
         for name in names

@@ -16,7 +16,7 @@ from stockwright.sources.layout import CSV_SUFFIX, Table, header_of
 
 DELIMITER = ";"
 QUOTE = '"'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Later in this order means newer.
 EXPORT_ORDER = ("file_path", "line_no")
@@ -69,17 +69,19 @@ def headers(lines: DataFrame) -> DataFrame:
     return _of_csv_files(lines).where("line_no = 1").select("file_path", table_name(), names)
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """The lines of `.csv` files that are neither header nor blank, with their `fields`."""
-    fields = once(split_line(F.col("line_text")))
-    is_record = (F.col("line_no") > 1) & (F.trim("line_text") != "")
-    return _of_csv_files(lines).where(is_record).withColumn("fields", fields)
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines of `.csv` files that are neither header nor blank."""
+    return _of_csv_files(lines).where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
 
 
 def records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The split records with the columns of their file's row in `files`, by default `headers`."""
+    """Each record with its `fields` and its file's row in `files`, by default `headers`."""
     files = headers(lines) if files is None else files
-    return split_records(lines).join(broadcast_if_small(files), "file_path")
+    return (
+        record_lines(lines)
+        .join(broadcast_if_small(files), "file_path")
+        .withColumn("fields", once(split_line(F.col("line_text"))))
+    )
 
 
 def has_right_width() -> Column:
@@ -89,7 +91,7 @@ def has_right_width() -> Column:
 
 def has_readable_key() -> Column:
     """Whether a record's first field is an id."""
-    return forms.identifier("fields[0]").isNotNull()
+    return forms.identifier.fits("fields[0]")
 
 
 def lines_of(lines: DataFrame, table: Table) -> DataFrame:

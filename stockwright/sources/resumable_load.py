@@ -63,8 +63,9 @@ class ResumableLoad:
 
         files = self.finished.read()
         names = [row.table_name for row in files.select(records.table_name()).distinct().collect()]
+        stored = run_concurrently(self.spark, filled_fields, names)
         return (
-            union_all([files.withColumn("filled", F.lit(None).cast("int")), *run_concurrently(self.spark, filled_fields, names)])
+            union_all([files.withColumn("filled", F.lit(None).cast("int")), *stored])
             .groupBy("file_path")
             .agg(F.count("filled").alias("row_count"), total("filled").alias("filled_count"))
             .select("file_path", records.table_name(), "row_count", "filled_count")

@@ -63,6 +63,11 @@ class AppendTable:
         folders = list(stored.values()) if batch is None else [stored[batch]]
         return _read(self.spark, folders, self.schema)
 
+    def read_before(self, batch: int) -> DataFrame:
+        """The rows of the batches that came before one."""
+        folders = [folder for n, folder in self._batches.by_number().items() if n < batch]
+        return _read(self.spark, folders, self.schema)
+
 
 class KeyedTable:
     """A table whose rows are replaced by key, at a cost that follows the size of the change.
@@ -79,7 +84,8 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 32,
     ):
-        self.spark, self.schema, self.keys, self.max_changes = spark, schema, list(keys), max_changes
+        self.spark, self.schema = spark, schema
+        self.keys, self.max_changes = list(keys), max_changes
         self._snapshots = _Folders(spark, folder, "snapshot")
         self._changes = _Folders(spark, folder, "change")
 
@@ -124,7 +130,7 @@ class KeyedTable:
         return rows.join(same, F.struct(*rows.columns) == F.col("_stored"), "anti")
 
     def merge(self, rows: DataFrame) -> int:
-        """Upsert only the rows that differ and return their number. With none, nothing is written."""
+        """Upsert only the rows that differ and return their number; none means no write."""
         changed, count = checkpoint_and_count(self.differing(rows))
         if count:
             self.upsert(changed)

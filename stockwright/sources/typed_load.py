@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,59 +18,104 @@ from stockwright.sources.layout import ALL_TABLES, TEXT, Table, header_of
 from stockwright.sources.raw_load import column_names
 
 REJECTS_TABLE = "rejected_records"
-REJECT_COLUMNS = ("file_path", "line_no", "table_name", "reason", "column_name", "line_text")
-REJECTS_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in REJECT_COLUMNS)
+REJECTS_SCHEMA = (
+    "file_path string, line_no bigint, table_name string, "
+    "reason string, column_name string, line_text string"
+)
 
+_ANY_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^;]*+)'
 
-def _headers_with_forms(lines: DataFrame) -> DataFrame:
-    """Each file's header with the names of its columns' `forms`, null for plain text."""
-    declared = ", ".join(
-        f"'{table.loaded_name}.{header_of(column)}', '{form.name}'"
+
+def _lookup(values: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit([*values.values()])), key)
+
+
+def _form_names() -> Column:
+    """For each name in `header`, the name of its column's form; null for plain text."""
+    declared = {
+        f"{table.loaded_name}.{header_of(column)}": form.name
         for table in ALL_TABLES
         for column, form in table.columns.items()
         if form not in (TEXT, forms.identifier)
-    )
+    }
 
     def form_name(name: Column, place: Column) -> Column:
-        looked_up = F.try_element_at(F.expr(f"map({declared})"), F.concat_ws(".", "table_name", name))
-        return F.when((place == 0) | name.endswith("ID"), forms.identifier.name).otherwise(looked_up)
+        is_id = (place == 0) | name.endswith("ID")
+        looked_up = _lookup(declared, F.concat_ws(".", "table_name", name))
+        return F.when(is_id, forms.identifier.name).otherwise(looked_up)
+
+    return F.transform("header", form_name)
+
 
-    return records.headers(lines).withColumn("forms", F.transform("header", form_name))
+def _record_pattern() -> Column:
+    """The regular expression that exactly the acceptable records under `header` match."""
+
+    def field(value: str) -> str:
+        return f'(?:{value}|"{value}")'
+
+    key = field(f" *{forms.identifier.pattern} *")
+    optional = {
+        name: field(f"(?: *{form.pattern} *|{forms.NULL_TEXT}|)")
+        for name, form in forms.FORMS.items()
+    }
+
+    def field_pattern(form_name: Column, place: Column) -> Column:
+        other = F.coalesce(_lookup(optional, form_name), F.lit(_ANY_FIELD))
+        return F.when(place == 0, key).otherwise(other)
+
+    fields = F.array_join(F.transform(_form_names(), field_pattern), records.DELIMITER)
+    return F.concat(F.lit("^"), fields, F.lit(r"\z"))
 
 
 def validate(lines: DataFrame) -> DataFrame:
-    """All records with the `reason` to reject them, null if there is none, and the `column_name`.
+    """All records with whether they are `accepted`.
 
-    The reason is the first that applies: `field_count`, `key` for a missing or unreadable id in
-    the first field, and `value` for any other unreadable field. Missing values are allowed.
+    A record must have as many fields as its header, an id in the first, and no unreadable value;
+    missing values are allowed. One match of the whole line settles all of that.
     """
-    misfits = " ".join(
-        f"WHEN '{name}' THEN ({form.sql('value')}) IS NULL" for name, form in forms.FORMS.items()
-    )
-    unreadable = f"value NOT IN ('', '{forms.NULL_TEXT}') AND CASE form {misfits} END"
+    files = records.headers(lines).withColumn("pattern", _record_pattern())
+    # Unlike RLIKE, regexp_instr keeps a pattern compiled from one row to the next.
+    accepted = F.regexp_instr("line_text", F.col("pattern")) > 0
+    return records.records(lines, files).withColumn("accepted", accepted).drop("pattern")
+
+
+def rejects(validated: DataFrame) -> DataFrame:
+    """The rejected records with their place, their unchanged text, and what is wrong with them.
+
+    The `reason` is the first that applies: `field_count`, `key` for a missing or unreadable id in
+    the first field, `value` for any other unreadable field, and `quoting` for a quote left open.
+    """
+    fits = " ".join(f"WHEN '{n}' THEN {form.fits_sql('value')}" for n, form in forms.FORMS.items())
+    unreadable = f"value NOT IN ('', '{forms.NULL_TEXT}') AND NOT CASE form {fits} END"
     first_unreadable = F.expr(
         f"int(array_position(zip_with(fields, forms, (value, form) -> {unreadable}), true))"
     )
     place = F.when(records.has_readable_key(), first_unreadable).otherwise(1)
     bad = F.col("bad_field")
-    reason = F.when(bad.isNull(), "field_count").when(bad == 1, "key").when(bad > 1, "value")
+    reason = (
+        F.when(bad.isNull(), "field_count")
+        .when(bad == 1, "key")
+        .when(bad > 1, "value")
+        .otherwise("quoting")
+    )
     return (
-        records.records(lines, _headers_with_forms(lines))
-        .withColumn("bad_field", records.once(F.when(records.has_right_width(), place)))
-        .withColumns({"reason": reason, "column_name": F.get("header", bad - 1)})
-        .drop("bad_field", "forms")
+        validated.where(~F.col("accepted"))
+        .withColumn("forms", _form_names())
+        .withColumn("bad_field", F.when(records.has_right_width(), place))
+        .select(
+            *records.EXPORT_ORDER,
+            "table_name",
+            reason.alias("reason"),
+            F.get("header", bad - 1).alias("column_name"),
+            "line_text",
+        )
     )
 
 
-def rejects(validated: DataFrame) -> DataFrame:
-    """The rejected records with their place, reason and unchanged text."""
-    return validated.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
-
-
 def typed(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows of a table with all values as read, and the text `NULL` made null in text columns too."""
-    texts = {column: forms.present(column) for column, form in table.columns.items() if form is TEXT}
-    return table.read(rows).withColumns(texts)
+    """Rows of a table with all values as read, and the text `NULL` null in text columns too."""
+    texts = [column for column, form in table.columns.items() if form is TEXT]
+    return table.read(rows).withColumns({column: forms.present(column) for column in texts})
 
 
 def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
@@ -81,7 +126,7 @@ def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
     """
     columns = _columns_by_table(lines)
     target = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("table_name"))
-    accepted = F.isnull("reason")
+    accepted = F.col("accepted")
     sorted_out = validate(lines).withColumns(
         {
             "target": F.when(accepted, target).otherwise(0),
@@ -104,7 +149,8 @@ def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
 def _columns_by_table(lines: DataFrame) -> dict[str, dict[str, Form | None]]:
     """For each table, the header names that any of its files has, with their forms."""
     listed = (
-        _headers_with_forms(lines)
+        records.headers(lines)
+        .withColumn("forms", _form_names())
         .select("table_name", F.posexplode(F.arrays_zip("header", "forms")))
         .groupBy("table_name", "col.header", "col.forms")
         .agg(F.min("pos").alias("place"))

@@ -13,7 +13,7 @@ from stockwright.operators import cold_room
 from stockwright.operators.joins import union_all
 from stockwright.operators.movements import MOVEMENT, OCCURRED
 from stockwright.sources import layout, records, typed_load
-from stockwright.sources.dataset import SCHEMAS
+from stockwright.sources.dataset import LINES_SCHEMA
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.layout import ITEM, Table
 from stockwright.sources.tables import AppendTable, KeyedTable
@@ -70,7 +70,7 @@ class MovementIngest(FileJob):
 
     def _store(self, lines: DataFrame, number: int) -> None:
         validated = typed_load.validate(lines)
-        accepted = records.as_table(validated.where(F.isnull("reason")), self.WATCHED)
+        accepted = records.as_table(validated.where("accepted"), self.WATCHED)
         self.table.append(typed_load.typed(accepted, self.WATCHED), number)
         self.rejects.append(typed_load.rejects(validated), number)
 
@@ -88,7 +88,7 @@ class HoldingsUpsert(FileJob):
 
     @property
     def unsound_lines(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/unsound_lines", SCHEMAS["export_lines"])
+        return AppendTable(self.spark, f"{self.folder}/unsound_lines", LINES_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.WATCHED.read(self.table.read()).withColumnRenamed("file_path", "source_file")
@@ -140,8 +140,9 @@ class ColdRoomMonitor(FileJob):
         if first is None:
             return
         reach = F.lit(cold_room.WINDOW_LENGTH)
-        since, until = F.timestamp_micros(F.lit(first)) - reach, F.timestamp_micros(F.lit(last)) + reach
+        since = F.timestamp_micros(F.lit(first)) - reach
+        until = F.timestamp_micros(F.lit(last)) + reach
         nearby = self.readings.read().where(F.col("recorded_at").between(since, until))
-        touched = new.select(cold_room.SENSOR, cold_room.window_start())
-        windows = cold_room.sliding_windows(nearby).join(touched.distinct(), list(self.KEYS), "semi")
+        touched = new.select(cold_room.SENSOR, cold_room.window_start()).distinct()
+        windows = cold_room.sliding_windows(nearby).join(touched, list(self.KEYS), "semi")
         self.table.upsert(windows, number)

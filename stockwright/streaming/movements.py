@@ -52,7 +52,8 @@ class StockBalances(StreamJob):
 
     def start(self, movements: DataFrame) -> StreamingQuery:
         latest = F.max(F.struct("occurred_at", MOVEMENT, "quantity"))
-        balances = item_movements(movements).groupBy(ITEM).agg(
+        per_item = item_movements(movements).groupBy(ITEM)
+        balances = per_item.agg(
             F.count("*").alias("movement_count"),
             F.sum("quantity").alias("balance"),
             latest["occurred_at"].alias("last_moved_at"),
@@ -78,9 +79,8 @@ class DailyMovements(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/totals", schema, self.KEYS)
 
     def start(self, movements: DataFrame) -> StreamingQuery:
-        totals = dated_movements(movements).groupBy(*self.KEYS).agg(
-            F.count("*").alias("movement_count"), units_in(), units_out()
-        )
+        per_day = dated_movements(movements).groupBy(*self.KEYS)
+        totals = per_day.agg(F.count("*").alias("movement_count"), units_in(), units_out())
         return self._start(totals, self.table.upsert, "update")
 
     def read(self) -> DataFrame:

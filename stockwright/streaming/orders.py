@@ -19,38 +19,46 @@ from stockwright.streaming.job import StreamJob
 
 
 class OpenDemand(StreamJob):
-    """Matches unpicked sales lines with their orders, whichever of the two arrives first."""
+    """Matches unpicked sales lines with their orders, whichever of the two arrives first.
+
+    Open lines and future orders are stored as they arrive, and each batch is joined with what is
+    stored. Unlike a join between streams, these joins can split an order that has a huge number
+    of lines, and they keep no state on the executors.
+    """
+
+    SCHEMA = (
+        "order_line_id bigint, order_id bigint, stock_item_id bigint, "
+        "quantity bigint, inventory_impact_date date"
+    )
+
+    @property
+    def arrivals(self) -> AppendTable:
+        """Lines, which have no date yet, and orders, which have no line id."""
+        return AppendTable(self.spark, f"{self.folder}/arrivals", self.SCHEMA)
 
     @property
     def table(self) -> AppendTable:
-        schema = (
-            "order_line_id bigint, order_id bigint, stock_item_id bigint, "
-            "quantity bigint, inventory_impact_date date"
-        )
-        return AppendTable(self.spark, f"{self.folder}/demand", schema)
-
-    def start(
-        self, lines: DataFrame, orders: DataFrame, today: date = TODAY, salts: int = 8
-    ) -> StreamingQuery:
-        """Only open lines and future orders are kept as state.
-
-        Spark cannot split a hot key of a join between streams, so each order's lines are spread
-        over `salts` keys. The number must stay the same for the life of the job's folder.
-        """
-        salted_lines = (
-            open_orders.unpicked_lines(lines)
-            .dropDuplicates(["order_line_id"])
-            .withColumn("salt", F.pmod(F.hash("order_line_id"), F.lit(salts)))
-        )
-        salted_orders = open_orders.orders_due_after(orders, today).withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-        )
-        demand = salted_lines.join(salted_orders, ["order_id", "salt"]).drop("salt")
-        return self._start(demand, self.table.append)
+        return AppendTable(self.spark, f"{self.folder}/demand", self.SCHEMA)
+
+    def start(self, lines: DataFrame, orders: DataFrame, today: date = TODAY) -> StreamingQuery:
+        relevant = [open_orders.unpicked_lines(lines), open_orders.orders_due_after(orders, today)]
+        return self._start(union_all(relevant), self._store)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _store(self, batch: DataFrame, number: int) -> None:
+        line, due = "order_line_id", "inventory_impact_date"
+
+        def match(lines: DataFrame, orders: DataFrame) -> DataFrame:
+            dates = orders.where(F.isnotnull(due)).select("order_id", due)
+            return lines.where(F.isnotnull(line)).drop(due).join(dates, "order_id")
+
+        self.arrivals.append(batch.distinct(), number)
+        new, earlier = self.arrivals.read(number), self.arrivals.read_before(number)
+        matched = union_all([match(new, self.arrivals.read()), match(earlier, new)])
+        self.table.append(matched.distinct().join(self.table.read(), line, "anti"), number)
+
 
 class ShortageWatch(StreamJob):
     """Keeps the list of items that will run short, as sales and purchase lines stream in.
@@ -60,7 +68,9 @@ class ShortageWatch(StreamJob):
 
     @property
     def flows(self) -> AppendTable:
-        schema = "stock_item_id bigint, order_type string, inventory_impact_date date, quantity bigint"
+        schema = (
+            "stock_item_id bigint, order_type string, inventory_impact_date date, quantity bigint"
+        )
         return AppendTable(self.spark, f"{self.folder}/flows", schema)
 
     @property

@@ -88,7 +88,8 @@ def _value(random: Random, column: str, form: Form | None) -> int | str | None:
         ids = IDS.get(column, range(1, 6))
         return random.choices([ids[0], random.choice(ids), None, 777], [30, 60, 5, 3])[0]
     if form is None:
-        name = f"{random.choice(PRODUCTS)} ({random.choice(['Red', 'Ash'])}) {random.randrange(3)} l"
+        product, colour = random.choice(PRODUCTS), random.choice(["Red", "Ash"])
+        name = f"{product} ({colour}) {random.randrange(3)} l"
         return random.choices([name, random.choice(PRODUCTS), None, "NULL"], [16, 2, 1, 1])[0]
     if column in OPEN_MARKERS and random.random() < 0.5:
         return "NULL"
@@ -117,7 +118,8 @@ def _formed(random: Random, column: str, form: Form) -> str:
 def _day(random: Random, column: str) -> date:
     near = random.randint(-4, 35) if column == "expected_delivery_date" else random.randint(-35, 2)
     boundary = -random.choice([0, 30, 31, 89, 90, 91, 364, 365, 366, 516, 517])
-    return TODAY + timedelta(random.choices([near, random.randint(-600, 0), boundary], [7, 2, 1])[0])
+    offset = random.choices([near, random.randint(-600, 0), boundary], [7, 2, 1])[0]
+    return TODAY + timedelta(offset)
 
 
 def _file(random: Random, table: Table) -> list[str]:
@@ -129,7 +131,8 @@ def _file(random: Random, table: Table) -> list[str]:
     for _ in range(60 if table in (*LINE_COUNTS, layout.COLD_ROOM_READINGS) else 14):
         row = {**_row(random, table), "remark": 'says "a;b"'}
         known = IDS.get(table.key, range(1, 2 * LINE_COUNTS.get(table, 4)))
-        row[table.key] = random.choices([random.choice(known), " 0555 ", "x1", "NULL"], [30, 1, 1, 1])[0]
+        keys = [random.choice(known), " 0555 ", "x1", "NULL"]
+        row[table.key] = random.choices(keys, [30, 1, 1, 1])[0]
         fields = [_field(random, row[column]) for column in columns]
         shapes = [fields, fields[:-1], [*fields, "extra"], ["  "], [""]]
         lines.append(";".join(random.choices(shapes, [50, 1, 1, 1, 1])[0]))

@@ -51,6 +51,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Make a few rows count as too many for one task, so that keys are split as they are at scale."""
+    """Make a few rows too many for one task, so that keys are split as they are at scale."""
     with support.settings(spark, {SLICE_ROWS_SETTING: "12"}):
         yield

@@ -49,7 +49,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 def line_rows(files: Mapping[str, Sequence[str]]) -> list[dict]:
     """Files, each a list of lines, as rows of a table of lines with byte order marks."""
     return [
-        {"file_path": path, "line_no": number, "line_text": "﻿" * (number == 1) + text}
+        {"file_path": path, "line_no": number, "line_text": "\ufeff" * (number == 1) + text}
         for path, lines in files.items()
         for number, text in enumerate(lines, 1)
     ]
@@ -87,7 +87,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
-    """The same rows the same number of times, in any order; floats may differ in their last bits."""
+    """The same rows equally often, in any order; floats may differ in their last bits."""
     exact = [place for place, (_, kind) in enumerate(actual.dtypes) if kind != "double"]
 
     def ordered(rows: Iterable[tuple]) -> list[tuple]:

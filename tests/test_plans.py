@@ -46,4 +46,5 @@ def test_plan_runs_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", SORTED_PLANS)
 def test_listing_arrives_in_order_across_partitions(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert tuples(PLANS[name](spark, awkward_dir)) == in_duckdb(awkward_dir, STATEMENTS[name])[1]
+        delivered = tuples(PLANS[name](spark, awkward_dir))
+    assert delivered == in_duckdb(awkward_dir, STATEMENTS[name])[1]
