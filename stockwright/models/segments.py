@@ -30,8 +30,9 @@ def demand_segments(
     if count:
         shares = F.transform("months", lambda units: units / F.col("year_units"))
         profiles = items.withColumn("features", array_to_vector(shares))
-        k_means = KMeans(k=segments, maxIter=100, tol=1e-3, seed=0, predictionCol="segment")
-        items = k_means.fit(profiles).transform(profiles)
+        # The row solver, unlike the block solver, copes with fewer different profiles than k.
+        k_means = KMeans(k=segments, maxIter=100, tol=1e-3, seed=0, solver="row")
+        items = k_means.fit(profiles).setPredictionCol("segment").transform(profiles)
     else:
         items = items.withColumn("segment", F.lit(0))
     peak_month = F.array_position("months", F.array_max("months")).cast("int")

@@ -5,5 +5,6 @@ FROM (
          count(DISTINCT (order_id, customer_id, invoice_date)) AS versions
   FROM sales_invoices GROUP BY ALL
 )
-LEFT JOIN (SELECT invoice_id, count(*) AS moved FROM stock_movements GROUP BY ALL) USING (invoice_id)
+LEFT JOIN (SELECT invoice_id, count(*) AS moved FROM stock_movements GROUP BY ALL)
+  USING (invoice_id)
 WHERE invoice_rows > 1

@@ -43,6 +43,6 @@ SELECT place + if(has_open_lines, rows_before, -blanks) AS position,
        quantity + zeroifnull(if(place = 1, quantity_carried, quantity_before))
          AS expected_quantity_on_hand,
        stock_item_name, stock_supplier_id, stock_lead_time_days, is_short
-FROM inside
-JOIN described USING (stock_item_id, block)
+FROM described
+JOIN inside USING (stock_item_id, block)
 WHERE has_open_lines OR quantity < ${low_stock}

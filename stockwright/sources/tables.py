@@ -52,9 +52,13 @@ class AppendTable:
         """The numbers of the stored batches."""
         return set(self._batches.by_number())
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is stored."""
+        return batch in self.batches()
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows, unless the batch is stored already."""
-        if batch not in self.batches():
+        if not self.has_batch(batch):
             self._batches.write(rows, batch)
 
     def read(self, batch: int | None = None) -> DataFrame:
@@ -111,6 +115,10 @@ class KeyedTable:
         rows = union_all([base, changed.where("_is_row")])
         return rows.join(replaced, outdated, "anti").select(*base.columns)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
+        return batch < self._current()[2]
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Let each row, one per key, take the place of all stored rows with its key.
 

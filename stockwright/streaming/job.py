@@ -13,6 +13,9 @@ from stockwright.session import unique_name
 from stockwright.sources import storage
 from stockwright.sources.folder import arrival_options
 from stockwright.sources.layout import Table
+from stockwright.sources.tables import AppendTable, KeyedTable
+
+Store = Callable[[DataFrame, int], None]
 
 # Rows may be repeated or late without limit, so no watermark may drop state; it is kept on disk.
 STATE_SETTINGS = {
@@ -47,13 +50,25 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last complete batch."""
 
-    def _start(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _start(self, stream: DataFrame, store: Store, mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+
+    def _start_stateful(
+        self, stream: DataFrame, table: AppendTable | KeyedTable, store: Store, mode: str
+    ) -> StreamingQuery:
+        """Start a stream with state whose batches `store` writes to `table`."""
+
+        def store_or_replay(batch: DataFrame, number: int) -> None:
+            if table.has_batch(number):
+                # The rows are stored, but the state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, number)
+
         with _defaults(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            return self._start(stream, store_or_replay, mode)
 
     @contextmanager
     def _adaptive(self, batch: DataFrame) -> Iterator[DataFrame]:

@@ -33,7 +33,8 @@ class EnrichedMovements(StreamJob):
             with self._adaptive(batch) as new:
                 self.table.append(with_names(new, names), number)
 
-        return self._start(movements.dropDuplicates([MOVEMENT]), store)
+        once = movements.dropDuplicates([MOVEMENT])
+        return self._start_stateful(once, self.table, store, "append")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -59,7 +60,7 @@ class StockBalances(StreamJob):
             latest["occurred_at"].alias("last_moved_at"),
             latest["quantity"].alias("last_quantity"),
         )
-        return self._start(balances, self.table.upsert, "update")
+        return self._start_stateful(balances, self.table, self.table.upsert, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,7 +82,7 @@ class DailyMovements(StreamJob):
     def start(self, movements: DataFrame) -> StreamingQuery:
         per_day = dated_movements(movements).groupBy(*self.KEYS)
         totals = per_day.agg(F.count("*").alias("movement_count"), units_in(), units_out())
-        return self._start(totals, self.table.upsert, "update")
+        return self._start_stateful(totals, self.table, self.table.upsert, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()

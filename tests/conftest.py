@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from stockwright import build_session
+from stockwright import Dataset, build_session
 from stockwright.operators.scan import SLICE_ROWS_SETTING
+from stockwright.session import unique_name
+from stockwright.sources.catalog import Schema
 from tests import awkward_data, support
 
 
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -40,8 +43,24 @@ def sample_dir(sample_dirs) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return support.write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables(seed=1))
+def awkward_rows() -> dict[str, list[dict]]:
+    return awkward_data.tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows) -> str:
+    return support.write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Dataset:
+    return Dataset.from_parquet(spark, awkward_dir)
+
+
+@pytest.fixture
+def schema(spark, tmp_path) -> Schema:
+    """A new, empty schema."""
+    return Schema(spark, unique_name("test"), str(tmp_path / "schema"))
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +73,17 @@ def tiny_slices(spark):
     """Make a few rows too many for one task, so that keys are split as they are at scale."""
     with support.settings(spark, {SLICE_ROWS_SETTING: "12"}):
         yield
+
+
+@pytest.fixture
+def joins_as_at_scale(spark):
+    """Make no table small enough to broadcast, and a few kilobytes a skewed partition."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with support.settings(spark, scaled_down):
+        yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.plans import cross_check
 from stockwright.session import small_table
 from stockwright.sources.dataset import SCHEMAS, Dataset, parquet_path
 
@@ -77,6 +79,12 @@ def in_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def shared_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the SQL pieces that read the tables' text values, such as the issues."""
+    columns, rows = in_duckdb(data_dir, cross_check.statements({"rows": f"${{{name}}}"})["rows"])
+    return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in their order, with times in UTC."""
 
@@ -126,3 +134,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int) -> Iterator[None]:
+    """Let the `call`-th call of a method, counted from 1, and all later ones raise Stop."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stand_in(*arguments, **options):
+        if next(calls) >= call:
+            raise Stop
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stand_in)
+        yield
+
+
+def files_in(folder: Path | str) -> dict[str, int]:
+    """Every file below a folder with the time of its last change."""
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
