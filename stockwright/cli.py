@@ -65,7 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load an export into text tables and publish the stock views and functions over them."""
-    return import_folder(spark, options.export, options.schema, options.location, _policy(options))
+    return import_folder(
+        spark, options.export, options.schema, options.location, _policy(options), options.legacy
+    )
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,7 +114,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _policy(options: argparse.Namespace) -> Policy:
-    return Policy(options.today, options.low_stock, tuple(options.excluded_orders))
+    excluded = tuple(options.excluded_orders)
+    return Policy(options.today, options.low_stock, excluded, options.in_units)
 
 
 def _given_settings(options: argparse.Namespace) -> list[str]:
@@ -150,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     policy.add_argument(
         "--excluded-orders", type=int, nargs="*", default=DEFAULT_POLICY.excluded_orders
     )
+    policy.add_argument("--in-units", action="store_true", help="count purchases in units")
 
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("import", _import, export, schema, policy)
+    add("import", _import, export, schema, policy).add_argument(
+        "--legacy", metavar="SCHEMA", help="a second schema for the objects' legacy names"
+    )
     add("load", _load, export, schema).add_argument(
         "--mode", choices=("text", "snapshots", "typed"), default="text"
     )

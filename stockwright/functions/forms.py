@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 NULL_TEXT = "NULL"
 
+# The number of different days that can be read: those of the years 1900 to 2099.
+READABLE_DAYS = 73_049
+
 
 @dataclass(frozen=True)
 class Form:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockwright.operators.edits import overlay
 from stockwright.operators.joins import union_all
 from stockwright.operators.scan import Previous, Total, row_position, scan
-from stockwright.session import checkpoint
 from stockwright.sources import records
 from stockwright.sources.dataset import LINES_SCHEMA
 from stockwright.sources.layout import ITEM, STOCK_ITEMS
@@ -37,7 +36,7 @@ class ItemCatalogue:
         sound, unsound = records.sort_out(lines, STOCK_ITEMS)
         self.unsound_lines.merge(unsound)
         newest = records.newest(sound, STOCK_ITEMS).select(*STOCK_ITEMS.columns)
-        return self.items.merge(checkpoint(newest))
+        return self.items.merge(newest)
 
 
 def compare_items(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.functions import forms
 from stockwright.operators.joins import broadcast_if_small, union_all
-from stockwright.operators.ledger import ITEM_TABLES, LEDGER_SCHEMA, of_items, running_ledger
+from stockwright.operators.ledger import LEDGER_SCHEMA, of_items, running_ledger
 from stockwright.policy import DEFAULT_POLICY, Policy
-from stockwright.session import checkpoint, checkpoint_and_count, run_concurrently
+from stockwright.session import checkpoint_and_count, run_concurrently
 from stockwright.sources import layout, records
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM, LEDGER_TABLES, Table
 from stockwright.sources.tables import KeyedTable
 
-HEADER_OF_LINES = {
-    layout.SALES_LINES: layout.SALES_ORDERS,
-    layout.PURCHASE_LINES: layout.PURCHASE_ORDERS,
+# Each table of lines with the table of its orders and the column that tells whether a line is open.
+ORDER_LINES = {
+    layout.SALES_LINES: (layout.SALES_ORDERS, "picking_completed_when"),
+    layout.PURCHASE_LINES: (layout.PURCHASE_ORDERS, "last_receipt_date"),
 }
 
 
+@dataclass(frozen=True)
+class _Change:
+    """The exported rows that differ from a stored table, and their ids, measured for joins."""
+
+    rows: DataFrame
+    ids: DataFrame
+
+
 class StoredLedger:
     """The running ledger in `folder`, beside copies of the six tables that it is built from."""
 
@@ -44,47 +55,51 @@ class StoredLedger:
         The ledger is written before the copies. If the refresh stops in between, the next one
         still sees the remaining differences and arrives at the same rows.
         """
-
-        def differences(table: Table) -> tuple[DataFrame, int]:
-            exported = checkpoint(records.current_rows(lines, table))
-            return checkpoint_and_count(self.inputs[table].differing(exported))
-
-        found = run_concurrently(self.spark, differences, LEDGER_TABLES)
-        changes = {t: rows for t, (rows, count) in zip(LEDGER_TABLES, found, strict=True) if count}
+        found = run_concurrently(self.spark, lambda t: self._change(t, lines), LEDGER_TABLES)
+        changes = {t: change for t, change in zip(LEDGER_TABLES, found, strict=True) if change}
         if not changes:
             return 0
 
         before = {table: stored.read() for table, stored in self.inputs.items()}
-        touched, count = checkpoint_and_count(_touched_items(before, changes))
+        touched = broadcast_if_small(_touched_items(before, changes))
         after = Dataset.of(
             **{t.name: _merged(rows, changes.get(t), t) for t, rows in before.items()}
         )
-        redone = self._ledger_of(of_items(after, broadcast_if_small(touched)))
-        self.ledger.replace(touched, redone)
-        run_concurrently(self.spark, lambda t: self.inputs[t].upsert(changes[t]), changes)
-        return count
+        self.ledger.replace(touched, self._ledger_of(of_items(after, touched)))
+        run_concurrently(self.spark, lambda t: self.inputs[t].upsert(changes[t].rows), changes)
+        return touched.count()
 
     def read(self) -> DataFrame:
         """The stored ledger."""
         return self.ledger.read()
 
+    def _change(self, table: Table, lines: DataFrame) -> _Change | None:
+        exported = records.current_rows(lines, table)
+        rows, count = checkpoint_and_count(self.inputs[table].differing(exported))
+        return _Change(rows, broadcast_if_small(rows.select(table.key))) if count else None
+
     def _ledger_of(self, data: Dataset) -> DataFrame:
         return running_ledger(data, self.policy).drop("position")
 
 
-def _merged(rows: DataFrame, changed: DataFrame | None, table: Table) -> DataFrame:
-    if changed is None:
+def _merged(rows: DataFrame, change: _Change | None, table: Table) -> DataFrame:
+    if change is None:
         return rows
-    return rows.join(changed, table.key, "anti").unionByName(changed)
+    return rows.join(change.ids, table.key, "anti").unionByName(change.rows)
 
 
 def _touched_items(
-    before: Mapping[Table, DataFrame], changes: Mapping[Table, DataFrame]
+    before: Mapping[Table, DataFrame], changes: Mapping[Table, _Change]
 ) -> DataFrame:
-    """The items that a changed row names or named before, and those in changed orders."""
-    touched = [rows for table, rows in changes.items() if table in ITEM_TABLES]
-    for lines, header in HEADER_OF_LINES.items():
-        for table in (lines, header):
-            if table in changes:
-                touched.append(before[lines].join(changes[table], table.key, "semi"))
+    """Changed items and holdings, and the items of open lines that changed or whose order did.
+
+    A line that is closed both before and after its change was never in the ledger.
+    """
+    touched = [changes[t].rows for t in (layout.STOCK_ITEMS, layout.STOCK_HOLDINGS) if t in changes]
+    for lines, (header, completed_on) in ORDER_LINES.items():
+        is_open = forms.is_open(completed_on)
+        if lines in changes:
+            touched.append(changes[lines].rows.where(is_open))
+        for table in changes.keys() & {lines, header}:
+            touched.append(before[lines].where(is_open).join(changes[table].ids, table.key, "semi"))
     return union_all(rows.select(ITEM) for rows in touched).dropna().distinct()

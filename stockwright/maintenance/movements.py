@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.dates import month_of
 from stockwright.functions.quantities import total
+from stockwright.operators.joins import narrow_to
 from stockwright.operators.movements import MOVEMENT, OCCURRED
-from stockwright.session import small_table
+from stockwright.session import checkpoint, small_table
 from stockwright.sources import records, storage
 from stockwright.sources.layout import ITEM, STOCK_MOVEMENTS
 
@@ -30,12 +31,13 @@ class MovementStore:
     def add_table(self, movements: DataFrame) -> None:
         """Add the rows of a movements table, copies once."""
         once = _typed(movements).dropDuplicates([MOVEMENT])
-        self._add_new(once.withColumn("source_file", F.lit(None).cast("string")))
+        self._add_new(once.withColumn("source_file", F.lit(None).cast("string")), self.read())
 
     def add_export(self, lines: DataFrame) -> None:
         """Add the sound records of an export, of several with one id the first."""
         first = records.oldest(records.sound_records(lines, STOCK_MOVEMENTS), STOCK_MOVEMENTS)
-        self._add_new(_typed(first).drop("line_no").withColumnRenamed("file_path", "source_file"))
+        rows = checkpoint(_typed(first).withColumnRenamed("file_path", "source_file"))
+        self._add_new(rows.drop("line_no"), narrow_to(self.read(), rows.select(MOVEMENT)))
 
     def read(self) -> DataFrame:
         """The stored movements. A filter on `month` reads only that month's folder."""
@@ -56,9 +58,9 @@ class MovementStore:
             )
         )
 
-    def _add_new(self, rows: DataFrame) -> None:
+    def _add_new(self, rows: DataFrame, known: DataFrame) -> None:
         month = F.coalesce(month_of(F.col("day")), F.lit(UNKNOWN_MONTH))
-        new = rows.join(self.read(), MOVEMENT, "anti").withColumn("month", month).drop("day")
+        new = rows.join(known, MOVEMENT, "anti").withColumn("month", month).drop("day")
         # Rebalancing gives few, well-sized files per month and splits a large month over tasks.
         balanced = new.hint("rebalance", "month")
         balanced.write.mode("append").partitionBy("month").parquet(self.folder)

@@ -8,13 +8,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import narrow_to
 from stockwright.operators.scan import Latest, Previous, scan
+from stockwright.session import checkpoint
 from stockwright.sources.layout import COLD_ROOM_READINGS
 
 SENSOR = "sensor_number"
 WARMEST_ALLOWED = Decimal("5.00")
 WINDOW_LENGTH = timedelta(minutes=15)
 WINDOW_STEP = timedelta(minutes=5)
+STEPS_PER_WINDOW = WINDOW_LENGTH // WINDOW_STEP
 
 
 def readings(records: DataFrame) -> DataFrame:
@@ -62,23 +65,54 @@ def excursions(
     )
 
 
-def window_start() -> Column:
-    """The start of each sliding window that holds the reading; gives one row per window."""
-    length, step = (f"{span.seconds} seconds" for span in (WINDOW_LENGTH, WINDOW_STEP))
-    return F.window("recorded_at", length, step)["start"].alias("window_start")
-
-
 def sliding_windows(readings: DataFrame, limit: Decimal = WARMEST_ALLOWED) -> DataFrame:
-    """Figures of the distinct readings per sensor and window; the alarm uses the exact mean."""
-    count, summed = F.count("*"), F.sum("temperature")
-    return (
+    """Figures of the distinct readings per sensor and window; the alarm uses the exact mean.
+
+    The readings are summed per step first, and only these sums go into several windows.
+    """
+    steps = (
         readings.distinct()
-        .select(SENSOR, window_start(), "temperature")
-        .groupBy(SENSOR, "window_start")
+        .groupBy(SENSOR, _step())
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("temperature").alias("sum"),
+            F.max("temperature").alias("max"),
+        )
+    )
+    count, summed = F.sum("count"), F.sum("sum")
+    return (
+        steps.withColumn("step", _steps_around(later=0))
+        .groupBy(SENSOR, _start_of_step())
         .agg(
             count.alias("reading_count"),
             (summed.cast("double") / count).alias("mean_temperature"),
-            F.max("temperature").alias("max_temperature"),
+            F.max("max").alias("max_temperature"),
             (summed > count * limit).alias("alarm"),
         )
     )
+
+
+def windows_touched_by(new: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those sliding windows of the readings that hold one of the `new` ones.
+
+    A reading that comes months late costs its own three windows, not all those in between.
+    """
+    steps = checkpoint(new.select(SENSOR, _step()).distinct())
+    needed = steps.withColumn("step", _steps_around(later=STEPS_PER_WINDOW - 1))
+    touched = steps.withColumn("step", _steps_around(later=0)).select(SENSOR, _start_of_step())
+    nearby = narrow_to(readings.withColumn("step", _step()), needed).drop("step")
+    return sliding_windows(nearby).join(touched, touched.columns, "semi")
+
+
+def _step() -> Column:
+    """The number of the WINDOW_STEP, counted from 1970, that a reading lies in."""
+    return F.floor(F.unix_seconds("recorded_at") / WINDOW_STEP.seconds).alias("step")
+
+
+def _steps_around(later: int) -> Column:
+    """One row for each step at which a window over `step` starts, and for `later` steps more."""
+    return F.explode(F.sequence(F.col("step") - (STEPS_PER_WINDOW - 1), F.col("step") + later))
+
+
+def _start_of_step() -> Column:
+    return F.timestamp_seconds(F.col("step") * WINDOW_STEP.seconds).alias("window_start")

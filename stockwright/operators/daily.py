@@ -1,4 +1,4 @@
-"""Windows and recurrences over tables that have one row per item and day.
+"""Windows, recurrences and as-of joins over tables that have one row per item and day.
 
 Such a series is bounded by the calendar however many rows the item had before it was summed by
 day, so one task can safely work through it.
@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockwright.functions.forms import READABLE_DAYS
+from stockwright.operators.joins import join_summary
+from stockwright.operators.sorted_arrays import count_up_to
 from stockwright.sources.layout import ITEM
 
 
@@ -55,3 +58,16 @@ def with_recurrence(
         .withColumn("values", values)
         .select(ITEM, F.inline(with_values))
     )
+
+
+def join_as_of(rows: DataFrame, days: DataFrame, name: str) -> DataFrame:
+    """Add to each row the column `name` of its item's latest day in `days` up to its own `day`.
+
+    It is null if there is no such day. An item's days travel as one sorted list, so the rows are
+    never sorted by day, meet one partner each, and Spark is free to split a hot item.
+    """
+    series = F.sort_array(F.collect_list(F.struct("day", name)))
+    timelines = days.groupBy(ITEM).agg(series["day"].alias("_days"), series[name].alias("_values"))
+    matched = join_summary(rows, timelines, ITEM, "left")
+    placed = count_up_to(matched, "_passed", "_days", "day", READABLE_DAYS)
+    return placed.select(*rows.columns, F.get("_values", F.col("_passed") - 1).alias(name))

@@ -7,10 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions import forms
 from stockwright.functions.quantities import at_least_zero, lead_time_days
 from stockwright.operators.daily import all_days, by_day
-from stockwright.operators.joins import join_summary
+from stockwright.operators.joins import broadcast_if_small, join_summary
 from stockwright.operators.movements import MOVEMENT
+from stockwright.operators.movements import issues as issues_among
 from stockwright.operators.quantiles import MEDIAN, exact_quantiles
 from stockwright.session import checkpoint
 from stockwright.sources.layout import ITEM, STOCK_HOLDINGS
@@ -126,22 +128,27 @@ def smooth_demand(issues: DataFrame, alpha: float = 0.1) -> DataFrame:
     )
 
 
-def unusual_issues(issues: DataFrame, min_issues: int = 10, spreads: int = 8) -> DataFrame:
+def unusual_issues(movements: DataFrame, min_issues: int = 10, spreads: int = 8) -> DataFrame:
     """Issues more than `spreads` median absolute deviations above their item's median.
 
-    Both medians are exact and come from counts per item and size, not from the issues themselves.
+    Both medians are exact and come from counts per item and size. The second pass over the
+    movements compares quantities first, so only the few suspects are dated and rid of copies.
     """
-    sizes = checkpoint(issues.groupBy(ITEM, "units").count())
+    sizes = checkpoint(issues_among(movements).groupBy(ITEM, "units").count())
     medians = (
         exact_quantiles(sizes, [ITEM], "units", median_units=MEDIAN)
         .where(F.col("count") >= min_issues)
         .drop("count")
     )
-    excess = F.col("units") - F.col("median_units")
-    deviations = join_summary(sizes, medians, ITEM).withColumn("deviation", F.abs(excess))
-    usual = exact_quantiles(deviations, [ITEM, "median_units"], "deviation", spread=MEDIAN)
+    deviation = F.abs(F.col("units") - F.col("median_units"))
+    deviations = join_summary(sizes, medians, ITEM).withColumn("deviation", deviation)
+    usual = broadcast_if_small(
+        exact_quantiles(deviations, [ITEM, "median_units"], "deviation", spread=MEDIAN)
+    )
+    most = F.col("median_units") + spreads * F.greatest("spread", F.lit(1))
+    suspects = movements.join(usual, ITEM).where(-forms.whole("quantity") > most)
     return (
-        join_summary(issues, usual, ITEM)
-        .where(excess > spreads * F.greatest("spread", F.lit(1)))
+        issues_among(suspects)
+        .join(usual, ITEM)
         .select(MOVEMENT, ITEM, "occurred_at", "units", "median_units", "spread")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
-from stockwright.functions.quantities import units_in, units_out
+from stockwright.functions.quantities import at_least_zero, total, units_in, units_out
 from stockwright.operators.daily import by_day, days_so_far
 from stockwright.operators.movements import item_movements
 from stockwright.sources.layout import ITEM, STOCK_HOLDINGS, STOCK_MOVEMENTS
@@ -44,6 +44,40 @@ def stockout_spells(history: DataFrame, today: date) -> DataFrame:
     ).drop("spell")
 
 
+def turnover(movements: DataFrame, today: date, days: int = 365) -> DataFrame:
+    """How often each item's mean stock was issued to customers in the last `days` days.
+
+    A negative balance counts as no stock. Each balance is weighted with the days that it lasted,
+    so quiet days are never listed. `turns` is null for an item that was never in stock.
+    """
+    first_day, quantity = today - timedelta(days - 1), F.col("quantity")
+    is_issue = F.isnotnull("customer_id") & (quantity < 0) & (F.col("day") >= first_day)
+    next_change = F.coalesce(F.lead("day").over(by_day()), F.lit(today + timedelta(1)))
+    lasted = F.datediff(next_change, F.greatest("day", F.lit(first_day)))
+    levels = (
+        item_movements(movements)
+        .where(F.col("day") <= today)
+        .groupBy(ITEM, "day")
+        .agg(F.sum(quantity).alias("net"), total(F.when(is_issue, -quantity)).alias("issued"))
+        .select(
+            ITEM,
+            "issued",
+            at_least_zero(F.sum("net").over(days_so_far())).alias("stock"),
+            at_least_zero(lasted).alias("lasted"),
+        )
+    )
+    stock, mean_stock = F.col("stock"), F.col("mean_stock")
+    return (
+        levels.groupBy(ITEM)
+        .agg(
+            F.sum("issued").alias("issued_units"),
+            (F.sum(stock.cast("double") * F.col("lasted")) / days).alias("mean_stock"),
+            total(F.when(stock > 0, F.col("lasted"))).alias("days_in_stock"),
+        )
+        .withColumn("turns", F.try_divide("issued_units", mean_stock))
+    )
+
+
 def reconcile(movements: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each item's recorded stock on hand beside the sum of its movements."""
     books = (

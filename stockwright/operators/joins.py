@@ -23,6 +23,14 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(stored) if size <= limit else stored
 
 
+def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of the `keys`, such as those of a new batch.
+
+    Unless the keys are very many, the table is only filtered and never shuffled.
+    """
+    return stored.join(broadcast_if_small(keys), keys.columns, "semi")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,12 @@ def is_type(order_type: str) -> Column:
 def open_purchases(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The purchase lines that are still expected: not received, and not of an excluded order."""
     unfilled = open_orders.purchase_unfilled(data.purchase_order_lines, data.purchase_orders)
-    return unfilled.where(~F.col("purchase_order_id").isin(*policy.excluded_orders))
+    expected = unfilled.where(~F.col("purchase_order_id").isin(*policy.excluded_orders))
+    if not policy.in_units:
+        return expected
+    packs = data.stock_items.select(ITEM, pack_size().alias("pack"))
+    units = F.col("quantity") * F.coalesce("pack", F.lit(1))
+    return expected.join(packs, ITEM, "left").withColumn("quantity", units).drop("pack")
 
 
 def open_changes(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -160,7 +167,7 @@ def compare_risk_methods(data: Dataset, policy: Policy = DEFAULT_POLICY) -> Data
     packs = data.stock_items.select(ITEM, pack_size().alias("pack"))
     units = F.col("quantity") * F.when(is_type(PURCHASE), F.col("pack")).otherwise(1)
     scanned = _scan_items(
-        stock_changes(data, policy).join(packs, ITEM),
+        stock_changes(data, replace(policy, in_units=False)).join(packs, ITEM),
         policy,
         before=Previous("quantity"),
         running=RunningSum("quantity"),

@@ -37,6 +37,7 @@ def dated_movements(movements: DataFrame) -> DataFrame:
         MOVEMENT,
         ITEM,
         "transaction_type_id",
+        "customer_id",
         forms.time(OCCURRED).alias("occurred_at"),
         forms.day_of_time(OCCURRED).alias("day"),
         forms.whole("quantity").alias("quantity"),

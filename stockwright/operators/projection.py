@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,6 +80,11 @@ def first_shortage(balances: DataFrame) -> DataFrame:
     )
 
 
+def shortages_of(changes: DataFrame, items: DataFrame, policy: Policy) -> DataFrame:
+    """`first_shortage` for any stock changes, such as a part or a variant of the ledger's."""
+    return first_shortage(with_balances(daily_flows(changes, policy), items))
+
+
 def projected_stock(balances: DataFrame, today: date, last_day: date) -> DataFrame:
     """Every item's flows and balance on every day from today to `last_day`, quiet days too."""
     in_span = F.when(F.col("day") <= last_day, F.struct("day", F.struct("inflow", "outflow")))
@@ -167,8 +173,9 @@ def replenishment_plan(
     )
 
 
-def reorder_proposals(open_changes: DataFrame, holdings: DataFrame, items: DataFrame) -> DataFrame:
+def reorder_proposals(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The whole packs to order now for items whose stock position is down to the reorder level."""
+    open_changes = ledger.open_changes(data, replace(policy, in_units=False))
     on_order = open_changes.groupBy(ITEM).agg(
         F.sum(F.when(ledger.is_type(ledger.PURCHASE), F.col("quantity"))).alias("packs_due"),
         F.sum(F.when(ledger.is_type(ledger.SALES), F.col("quantity"))).alias("sold"),
@@ -176,8 +183,8 @@ def reorder_proposals(open_changes: DataFrame, holdings: DataFrame, items: DataF
     position = F.col("on_hand") + F.col("pack") * F.zeroifnull("packs_due") + F.zeroifnull("sold")
     outers = divide_up(F.col("target") - position, F.col("pack"))
     return (
-        items.select(ITEM, "supplier_id", pack_size().alias("pack"))
-        .join(_stock_levels(holdings), ITEM)
+        data.stock_items.select(ITEM, "supplier_id", pack_size().alias("pack"))
+        .join(_stock_levels(data.stock_holdings), ITEM)
         .join(on_order, ITEM, "left")
         .where((position <= F.col("reorder_level")) & (position < F.col("target")))
         .select(

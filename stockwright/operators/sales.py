@@ -1,4 +1,4 @@
-"""Revenue ranks, backlog and cycle times of sales orders."""
+"""Revenue ranks, backlog, cycle times and shipments of sales orders."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.dates import days_of, month_of
 from stockwright.functions.quantities import total, total_value
-from stockwright.operators.joins import union_all
+from stockwright.operators.joins import join_summary, union_all
 from stockwright.operators.scan import RunningSum, Total, row_position, scan
-from stockwright.sources.layout import INVOICES, ITEM, SALES_LINES, SALES_ORDERS
+from stockwright.sources.layout import INVOICES, ITEM, SALES_LINES, SALES_ORDERS, STOCK_MOVEMENTS
 
 PICKED = "picking_completed_when"
 BACKLOG_FIGURES = ("open_lines", "open_units", "open_orders", "overdue_lines")
@@ -114,3 +114,34 @@ def cycle_times(orders: DataFrame, lines: DataFrame, invoices: DataFrame) -> Dat
             F.avg(F.datediff("invoiced", "order_date")).alias("mean_days_to_invoice"),
         )
     )
+
+
+def shipment_mismatches(lines: DataFrame, invoices: DataFrame, movements: DataFrame) -> DataFrame:
+    """Orders and items whose picked units differ from those that left the stock on an invoice.
+
+    Copies count once, and returns are no shipments. An invoice number that was used for several
+    orders is put down to the lowest, so that no movement counts twice.
+    """
+    order_of_invoice = invoices.groupBy("invoice_id").agg(F.min("order_id").alias("order_id"))
+    picked = SALES_LINES.read_once(lines.where(forms.time.fits(PICKED))).select(
+        "order_id", ITEM, F.col("quantity").alias("picked")
+    )
+    outgoing = STOCK_MOVEMENTS.read_once(movements.dropna(subset=["invoice_id", "customer_id"]))
+    shipped = join_summary(outgoing, order_of_invoice, "invoice_id").select(
+        "order_id", ITEM, (-F.col("quantity")).alias("shipped")
+    )
+    picked_units, shipped_units = F.col("picked_units"), F.col("shipped_units")
+    status = (
+        F.when(shipped_units == 0, "not_shipped")
+        .when(picked_units == 0, "not_picked")
+        .when(shipped_units < picked_units, "short_shipped")
+        .otherwise("over_shipped")
+    )
+    return (
+        union_all([picked.where("picked > 0"), shipped.where("shipped > 0")])
+        .dropna(subset=["order_id", ITEM])
+        .groupBy("order_id", ITEM)
+        .agg(total("picked").alias("picked_units"), total("shipped").alias("shipped_units"))
+        .where(picked_units != shipped_units)
+        .withColumn("status", status)
+    )

@@ -15,7 +15,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockwright.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from stockwright.operators.sorted_arrays import count_up_to
+from stockwright.session import checkpoint_and_count, checkpoint_and_measure
 
 SLICE_ROWS_SETTING = "spark.stockwright.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -178,15 +179,10 @@ def _slice_hot_keys(
     if not most_cuts:
         return None
 
-    sliced = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").withColumns(
-        {"_is_hot": F.isnotnull("_cuts"), "_place": place, "_slice": F.lit(0)}
+    with_cuts = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").withColumns(
+        {"_is_hot": F.isnotnull("_cuts"), "_place": place}
     )
-    # A binary search for the number of cuts passed. As one projection per step it is compiled;
-    # as a higher-order function it would be interpreted and cost more than the shuffle.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_passed = F.get("_cuts", further - 1) <= F.col("_place")
-        sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    sliced = count_up_to(with_cuts, "_slice", "_cuts", "_place", most_cuts)
     return sliced.drop("_key", "_cuts", "_place")
 
 
@@ -229,10 +225,12 @@ def sort_and_number(rows: DataFrame, *order: Column | str) -> DataFrame:
     Each partition of the sort numbers its own rows and adds the sizes of the partitions before it,
     so the sort is the only shuffle and one number per partition is collected.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
     partition = F.shiftright("_row", _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)), partition)
+    ordered, last = checkpoint_and_measure(
+        rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), F.max(partition)
+    )
+    sizes = dict(ordered.groupBy(partition).count().collect()) if last else {}
+    starts = accumulate((sizes.get(p, 0) for p in range(last)), initial=1)
+    start = F.get(F.expr(f"array({', '.join(map(str, starts))})"), partition)
     position = start + F.col("_row") % (1 << _ROW_BITS)
     return ordered.select(position.alias("position"), *rows.columns)

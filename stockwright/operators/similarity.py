@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms, text
+from stockwright.functions.evaluation import once
 from stockwright.functions.quantities import divide_up
 from stockwright.operators.joins import join_summary, union_all
 from stockwright.session import checkpoint, checkpoint_and_count
@@ -126,12 +127,20 @@ def _sharing_a_rare_piece(crowded: DataFrame, names: DataFrame, threshold: Fract
 
 
 def _verified(candidates: DataFrame, names: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that reach the threshold. Sets too unequal in size are not intersected."""
+
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * threshold.denominator >= whole * threshold.numerator
+
     pieces = names.select("name", "pieces")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    similarity = shared / (F.size("of_a") + F.size("of_b") - shared)
+    size_a, size_b = (F.size(side).cast("bigint") for side in ("of_a", "of_b"))
+    shared = F.col("shared").cast("bigint")
+    either = size_a + size_b - shared
     return (
         candidates.join(pieces.toDF("name_a", "of_a"), "name_a")
         .join(pieces.toDF("name_b", "of_b"), "name_b")
-        .select("name_a", "name_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+        .where(reaches(F.least(size_a, size_b), F.greatest(size_a, size_b)))
+        .withColumn("shared", once(F.size(F.array_intersect("of_a", "of_b"))))
+        .where(reaches(shared, either))
+        .select("name_a", "name_b", (shared / either).alias("similarity"))
     )

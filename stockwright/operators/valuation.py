@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import at_least_zero, pack_size, total_value
-from stockwright.operators.daily import days_before, with_recurrence
+from stockwright.operators.daily import days_before, join_as_of, with_recurrence
 from stockwright.operators.joins import join_summary, union_all
 from stockwright.operators.movements import MOVEMENT, item_movements
-from stockwright.operators.scan import Latest, scan
 from stockwright.sources.layout import ITEM, PURCHASE_LINES, STOCK_HOLDINGS
 
 PRICE = "expected_unit_price_per_outer"
@@ -19,22 +18,20 @@ GROUP = "stock_group_id"
 def cost_issues(issues: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Each issue at the price of its item's latest delivery up to that day.
 
-    This as-of join sorts deliveries and issues into one sequence per item and carries the latest
-    price forward, so an issue never meets more than one delivery.
+    Of several deliveries on one day, that with the highest line id counts.
     """
     line_id = PURCHASE_LINES.key
-    price = F.struct(line_id, PRICE, F.coalesce("pack", F.lit(1)).alias("pack"))
-    deliveries = (
+    delivery = F.struct(line_id, PRICE, F.coalesce("pack", F.lit(1)).alias("pack"))
+    prices = (
         PURCHASE_LINES.read(lines)
         .dropna(subset=[ITEM, PRICE, "last_receipt_date"])
+        .groupBy(ITEM, F.col("last_receipt_date").alias("day"))
+        .agg(F.max(line_id).alias(line_id), F.max_by(PRICE, line_id).alias(PRICE))
         .join(items.select(ITEM, pack_size().alias("pack")), ITEM, "left")
-        .select(ITEM, F.col("last_receipt_date").alias("day"), line_id, price.alias("delivery"))
+        .select(ITEM, "day", delivery.alias("latest"))
     )
-    # A delivery has no movement id, so it sorts before the issues of its day.
-    events = union_all([deliveries, issues.drop("occurred_at")])
-    priced = scan(events, [ITEM], ["day", MOVEMENT, line_id], latest=Latest("delivery"))
     latest = F.col("latest")
-    return priced.where(F.isnotnull(MOVEMENT)).select(
+    return join_as_of(issues, prices, "latest").select(
         MOVEMENT,
         ITEM,
         F.col("day").alias("issue_date"),

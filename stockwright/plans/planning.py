@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators import (
     advice,
     allocation,
+    lateness,
     ledger,
     open_orders,
     pegging,
@@ -34,6 +36,20 @@ def first_shortage(
     return projection.first_shortage(_balances(spark, data_dir, policy))
 
 
+def first_shortage_in_units(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The shortages that remain when purchases count in units instead of outer packs."""
+    return first_shortage(spark, data_dir, replace(policy, in_units=True))
+
+
+def late_delivery_shortages(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The items that run short, or sooner or more deeply, if suppliers are as late as before."""
+    return lateness.shortages_if_late(Dataset.from_parquet(spark, data_dir), policy)
+
+
 def projected_stock_daily(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -70,10 +86,7 @@ def reorder_proposals(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """What to order now, in whole packs, for the items at or below their reorder level."""
-    data = Dataset.from_parquet(spark, data_dir)
-    return projection.reorder_proposals(
-        ledger.open_changes(data, policy), data.stock_holdings, data.stock_items
-    )
+    return projection.reorder_proposals(Dataset.from_parquet(spark, data_dir), policy)
 
 
 def supply_demand_pegging(

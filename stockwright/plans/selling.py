@@ -33,7 +33,7 @@ def safety_stock(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 
 def unusual_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues far larger than is usual for their item, such as keying slips."""
-    return demand.unusual_issues(_issues(spark, data_dir))
+    return demand.unusual_issues(Dataset.from_parquet(spark, data_dir).stock_movements)
 
 
 def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,14 @@ def order_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.cycle_times(data.sales_orders, data.sales_order_lines, data.sales_invoices)
 
 
+def shipment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the units picked for a sales order differ from those that left the warehouse."""
+    data = Dataset.from_parquet(spark, data_dir)
+    return sales.shipment_mismatches(
+        data.sales_order_lines, data.sales_invoices, data.stock_movements
+    )
+
+
 def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that share sales orders, so that a shortage of one holds up the other."""
     return baskets.items_ordered_together(Dataset.from_parquet(spark, data_dir).sales_order_lines)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.plans.stock import EXAMPLE_FRAGMENT, EXAMPLE_ITEM
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
+from stockwright.publish.legacy import publish_legacy_names
 from stockwright.session import small_table
 from stockwright.sources.catalog import Schema
 from stockwright.sources.layout import LEDGER_TABLES
@@ -53,3 +54,14 @@ def find_item_inventory_sql(
     """Answer a batch of availability questions in SQL: the ledger of every item that each finds."""
     asked = small_table(spark, [(f,) for f in dict.fromkeys(fragments)], "fragment string")
     return objects.inventories_by_fragment(_with_item_lookups(spark, data_dir, policy), asked)
+
+
+def stock_at_risk_legacy_sql(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Publish the objects under their legacy names too, and ask these for the stock at risk."""
+    schema, legacy = Schema.for_one_run(spark, "stock"), Schema.for_one_run(spark, "legacy")
+    sources = objects.attach_parquet(schema, data_dir)
+    objects.publish(schema, sources, policy)
+    publish_legacy_names(legacy, schema, sources, policy)
+    return legacy.sql("SELECT * FROM stock_at_risk()")

@@ -46,6 +46,11 @@ def stockout_risk_model(
     return stockout_risk(stock_balance_history(spark, data_dir), cutoff)
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How often each item's mean stock was sold in the last year, which shows slow movers."""
+    return history.turnover(Dataset.from_parquet(spark, data_dir).stock_movements, today)
+
+
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's recorded stock on hand against the sum of its movements."""
     data = Dataset.from_parquet(spark, data_dir)

@@ -18,11 +18,14 @@ class Policy:
         today: The day that the stock on hand is valid for. Only sales due after it count.
         low_stock: An item without open orders is in the ledger only if it holds less than this.
         excluded_orders: Purchase orders known to be mistakes, which will never arrive.
+        in_units: Whether purchases count in units, like stock and sales, or in outer packs as they
+            were ordered. Counted in packs, an item can look short although enough is on its way.
     """
 
     today: date = TODAY
     low_stock: int = 1000
     excluded_orders: tuple[int, ...] = (2074,)
+    in_units: bool = False
 
 
 DEFAULT_POLICY = Policy()

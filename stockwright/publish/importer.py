@@ -11,6 +11,7 @@ from stockwright.operators.edits import overlay
 from stockwright.operators.joins import union_all
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
+from stockwright.publish.legacy import publish_legacy_names
 from stockwright.sources import raw_load
 from stockwright.sources.catalog import Schema
 from stockwright.sources.dataset import Dataset
@@ -24,11 +25,13 @@ def import_folder(
     schema_name: str,
     location: str | None = None,
     policy: Policy = DEFAULT_POLICY,
+    legacy_schema_name: str | None = None,
 ) -> DataFrame:
     """Load all `.csv` files below `folder` into a schema and publish the stock objects over them.
 
     Every step replaces what an earlier run left, so the import can be run again at any time, also
     after it stopped halfway. `location` is where a schema that is new keeps its files.
+    With `legacy_schema_name`, that schema gets the same objects under their legacy names.
 
     Returns a lazy report with the row count of each table, each view and `stock_at_risk()`.
     """
@@ -40,6 +43,8 @@ def import_folder(
         for table in CORE_TABLES
     }
     objects.publish(schema, sources, policy)
+    if legacy_schema_name:
+        publish_legacy_names(Schema(spark, legacy_schema_name), schema, sources, policy)
 
     tables = raw_load.row_counts(schema, list(loaded)).selectExpr(
         "'table' AS object_kind", "table_name AS object_name", "row_count AS result"

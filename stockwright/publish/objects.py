@@ -38,6 +38,9 @@ OBJECTS = {
 VIEWS = tuple(name for name, kind in OBJECTS.items() if kind == VIEW)
 ITEM_LOOKUPS = ("purchase_unfilled", "sales_unfilled", "find_item", "item_inventory")
 
+# The most copies of one ledger row that a single task writes out in one go.
+COPIES_PER_RUN = 65_536
+
 
 def attach_parquet(
     schema: Schema, folder: str, tables: Collection[Table] = CORE_TABLES
@@ -55,18 +58,29 @@ def publish(
     only: Collection[str] = tuple(OBJECTS),
 ) -> None:
     """Create or replace the objects. `sources` gives a table name or a subquery for each table."""
-    values = {
+    texts, values = definitions(policy), placeholders(schema, sources, policy)
+    for name in OBJECTS:
+        if name in only:
+            schema.spark.sql(templates.render(name, texts, values))
+
+
+def definitions(policy: Policy) -> dict[str, str]:
+    """The SQL of the objects and of the pieces that they share, by name."""
+    purchased = "${purchased_units}" if policy.in_units else "quantity"
+    return {**templates.sql_files(__package__), "purchased": purchased}
+
+
+def placeholders(schema: Schema, sources: Mapping[str, str], policy: Policy) -> templates.Values:
+    """What fills the definitions: tables, readers of text values, and the policy's settings."""
+    return {
         **sources,
         **{name: form.sql for name, form in FORMS.items()},
         "object": schema.qualified,
+        "copies_per_run": f"{COPIES_PER_RUN:d}",
         "today": f"DATE '{policy.today:%Y-%m-%d}'",
         "low_stock": f"{policy.low_stock:d}",
         "excluded_orders": ", ".join(f"{order:d}L" for order in policy.excluded_orders),
     }
-    definitions = templates.sql_files(__package__)
-    for name in OBJECTS:
-        if name in only:
-            schema.spark.sql(templates.render(name, definitions, values))
 
 
 def count_rows(schema: Schema, name: str, *arguments: object) -> DataFrame:

@@ -7,10 +7,7 @@ RETURN
   -- Ids with the same first digits are numbered together, so no task numbers all matches.
   WITH found AS (
     SELECT stock_item_id, stock_item_name, left(string(stock_item_id), 5) AS block
-    FROM ${stock_items}
-    SEMI JOIN (
-      SELECT DISTINCT stock_item_id FROM (${stock_changes}) WHERE needs_attention
-    ) USING (stock_item_id)
+    FROM (${ledger_items})
     WHERE contains(upper(stock_item_name), upper(fragment))
   )
   SELECT rows_before + row_number() OVER (PARTITION BY block ORDER BY string(stock_item_id))

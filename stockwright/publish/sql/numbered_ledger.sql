@@ -1,19 +1,25 @@
 -- The ledger with each row's position, and whether its item is ever short. A stored definition
--- cannot sample its input, so an item's rows are cut into fixed blocks: by day, type and range of
--- order ids. Windows run inside the blocks, and only one summary per block is gathered per item.
-WITH inside AS (
-  SELECT *, row_number() OVER in_block AS place, lag(quantity) OVER in_block AS quantity_before
-  FROM (
-    SELECT stock_item_id, order_id, order_line_id, quantity,
-           struct(inventory_impact_date, order_type, shiftright(order_id, 16) AS orders) AS block
-    FROM (${stock_changes})
-  )
+-- cannot sample its input, so two fixed rules keep its groups small:
+-- 1. The copies of a row are counted before any shuffle, and written out again in runs at the end.
+-- 2. An item's rows are cut into blocks by day, type and range of order ids. Windows run inside
+--    the blocks, and only one summary per block is gathered per item.
+WITH counted AS (
+  SELECT stock_item_id, order_id, order_line_id, quantity, count(*) AS copies,
+         struct(inventory_impact_date, order_type, shiftright(order_id, 16) AS orders) AS block
+  FROM (${stock_changes})
+  GROUP BY stock_item_id, inventory_impact_date, order_type, order_id, order_line_id, quantity
+),
+inside AS (
+  SELECT *, (sum(copies) OVER in_block) - copies + 1 AS place,
+         lag(quantity) OVER in_block AS quantity_before
+  FROM counted
   WINDOW in_block AS (PARTITION BY stock_item_id, block ORDER BY order_id, order_line_id, quantity)
 ),
 blocks AS (
-  SELECT stock_item_id, block, count(*) AS size, count_if(quantity IS NULL) AS blanks,
+  SELECT stock_item_id, block, sum(copies) AS size, sum(if(quantity IS NULL, copies, 0)) AS blanks,
          min_by(quantity, place) AS first_quantity, max_by(quantity, place) AS last_quantity,
-         min(if(place > 1, quantity + zeroifnull(quantity_before), NULL)) AS lowest_after_first
+         min(quantity + least(if(place > 1, zeroifnull(quantity_before), NULL),
+                              if(copies > 1, quantity, NULL))) AS lowest_after_first
   FROM inside
   GROUP BY stock_item_id, block
 ),
@@ -35,14 +41,22 @@ described AS (
     WINDOW of_item AS (PARTITION BY stock_item_id)
   )
   JOIN ${stock_items} USING (stock_item_id)
-)
+),
 -- Without open lines only low holdings stay; those without a quantity sort first and drop out.
-SELECT place + if(has_open_lines, rows_before, -blanks) AS position,
+runs AS (
+  SELECT *, explode(sequence(0, copies - 1, ${copies_per_run})) AS first_copy
+  FROM described
+  JOIN inside USING (stock_item_id, block)
+  WHERE has_open_lines OR quantity < ${low_stock}
+  DISTRIBUTE BY stock_item_id, order_line_id, first_copy
+)
+SELECT place + copy + if(has_open_lines, rows_before, -blanks) AS position,
        block.order_type, order_id, order_line_id, stock_item_id, quantity,
        block.inventory_impact_date,
-       quantity + zeroifnull(if(place = 1, quantity_carried, quantity_before))
-         AS expected_quantity_on_hand,
+       quantity + zeroifnull(CASE WHEN copy > 0 THEN quantity
+                                  WHEN place > 1 THEN quantity_before
+                                  ELSE quantity_carried END) AS expected_quantity_on_hand,
        stock_item_name, stock_supplier_id, stock_lead_time_days, is_short
-FROM described
-JOIN inside USING (stock_item_id, block)
-WHERE has_open_lines OR quantity < ${low_stock}
+FROM runs
+LATERAL VIEW explode(sequence(first_copy, least(first_copy + ${copies_per_run}, copies) - 1))
+  run AS copy

@@ -63,9 +63,15 @@ class Schema:
         return self.table(name)
 
     def attach_table(self, name: str, location: str, columns: str) -> None:
-        """Point a table name at existing Parquet files."""
+        """Point a table name at existing Parquet files.
+
+        A managed table of that name is refused, since dropping it would delete its files.
+        """
         table, place = self.qualified(name), _location(self.spark, location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if self.has_table(name):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table; drop it or use another schema")
+            self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {place}")
 
     def sql(self, query: str, **arguments) -> DataFrame:

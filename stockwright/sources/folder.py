@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import starmap
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +18,17 @@ from stockwright.session import checkpoint
 from stockwright.sources import records, storage
 from stockwright.sources.layout import CSV_SUFFIX, Table
 
-Headers = Mapping[str, Sequence[str]]
+# Small files are read together until a task has this much text, so that it writes no tiny file.
+MIN_TASK_BYTES = 2 << 20
+
+
+@dataclass(frozen=True)
+class ExportFile:
+    """A file of an export: its relative path, its size in bytes and the names in its header."""
+
+    path: str
+    size: int
+    header: tuple[str, ...]
 
 
 class ExportFolder:
@@ -38,8 +50,7 @@ class ExportFolder:
 
     def paths(self) -> list[str]:
         """The paths of all files, level by level and within a level in code point order."""
-        found = (row.file_path for row in self.files().collect())
-        return sorted(found, key=lambda path: (path.count("/"), path))
+        return sorted((row.file_path for row in self.files().collect()), key=_level_by_level)
 
     def inventory(self) -> DataFrame:
         """The files numbered level by level, with their table and how many files share it."""
@@ -53,37 +64,38 @@ class ExportFolder:
             "file_path", "table_name", "depth", "files_with_name", file_count, "position"
         )
 
-    def headers(self, paths: Sequence[str]) -> Headers:
-        """The names in the header of each given file. They are read by the executors."""
-        if not paths:
-            return {}
+    def describe(self, paths: Sequence[str] | None = None) -> list[ExportFile]:
+        """The given files, or all, level by level. Their headers are read by the executors."""
+        if paths is not None and not paths:
+            return []
+        text = self._all_text() if paths is None else self.spark.read.text(self._full(paths))
         # Records begin with an id, so blanking those lines leaves next to nothing to aggregate.
-        unless_record = F.when(~F.col("line_text").rlike("^[0-9]"), F.col("line_text"))
+        unless_record = F.when(~F.col("value").rlike('^[" ]*[0-9]'), F.col("value"))
         first_lines = (
-            _with_origin(self.spark.read.text(self._full(paths)))
-            .withColumn("row", F.monotonically_increasing_id())
-            .where("block = 0")
-            .groupBy("uri", unless_record.alias("text"))
+            text.select("_metadata.*", "value", F.monotonically_increasing_id().alias("row"))
+            .where("file_block_start = 0")
+            .groupBy("file_path", "file_size", unless_record.alias("text"))
             .agg(F.min("row").alias("row"))
-            .groupBy("uri")
+            .groupBy("file_path", "file_size")
             .agg(F.min_by("text", "row").alias("text"))
+            .select(self._relative("file_path"), "file_size", records.split_line(F.col("text")))
         )
-        found = dict(
-            first_lines.select(self._relative("uri"), records.split_line(F.col("text"))).collect()
-        )
-        if headless := [path for path in paths if not found.get(path)]:
-            raise ValueError(f"these files do not begin with a header: {headless}")
-        return {path: found[path] for path in paths}
-
-    def read(self, files: Headers, names: Mapping[str, str]) -> DataFrame:
+        found = sorted(first_lines.collect(), key=lambda row: _level_by_level(row.file_path))
+        with_header = [ExportFile(path, size, tuple(names)) for path, size, names in found if names]
+        wanted = {row.file_path for row in found} if paths is None else set(paths)
+        if headless := wanted - {file.path for file in with_header}:
+            raise ValueError(f"these files do not begin with a header: {sorted(headless)}")
+        return with_header
+
+    def read(self, files: Sequence[ExportFile], names: Mapping[str, str]) -> DataFrame:
         """The records of the files as text, with their `file_path`; `names` maps header to column.
 
         Files with the same header are read in one scan. Short records are padded with nulls and
         surplus fields are dropped.
         """
         alike = defaultdict(list)
-        for path, header in files.items():
-            alike[tuple(header)].append(path)
+        for file in files:
+            alike[file.header].append(file.path)
 
         def scan(header: Sequence[str], paths: Sequence[str]) -> DataFrame:
             rows = self.spark.read.csv(
@@ -96,12 +108,12 @@ class ExportFolder:
             )
             return rows.select("*", self._relative("_metadata.file_path"))
 
-        return union_all(scan(header, paths) for header, paths in alike.items())
+        most_tasks = sum(file.size for file in files) // MIN_TASK_BYTES + 1
+        return union_all(starmap(scan, alike.items())).coalesce(most_tasks)
 
     def lines(self) -> DataFrame:
         """All lines of all files as `file_path`, `line_no` and `line_text`."""
-        reader = self.spark.read.options(**_search(f"*{CSV_SUFFIX}"))
-        return self.number_lines(_with_origin(reader.text(storage.literal(self.root))))
+        return self.number_lines(_with_origin(self._all_text()))
 
     def watch(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the lines of the table's files; pass each batch to `number_lines`."""
@@ -127,6 +139,9 @@ class ExportFolder:
             "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
         )
 
+    def _all_text(self) -> DataFrame:
+        return self.spark.read.options(**_search(f"*{CSV_SUFFIX}")).text(storage.literal(self.root))
+
     def _full(self, paths: Sequence[str]) -> list[str]:
         return [storage.literal(f"{self.root}/{path}") for path in paths]
 
@@ -143,6 +158,10 @@ def arrival_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
+def _level_by_level(path: str) -> tuple[int, str]:
+    return path.count("/"), path
+
+
 def _search(name_pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
 

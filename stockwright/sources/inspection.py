@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
+from stockwright.functions.forms import Form
+from stockwright.functions.quantities import total
 from stockwright.operators.joins import join_summary, union_all
 from stockwright.sources import records
 
@@ -60,13 +62,17 @@ def infer_forms(lines: DataFrame, min_percent: int = 95) -> DataFrame:
     every_column = records.headers(lines).select(
         "table_name", F.explode("header").alias("column_name")
     )
+
+    def tally(form: Form) -> Column:
+        # Most values are a few digits, and these all fit the same forms as 1 does.
+        fitting = F.when(F.col("few_digits"), form.fits("'1'")).otherwise(form.fits("value"))
+        return total(fitting.cast("int")).alias(form.name)
+
     tallies = (
         union_all([values.where(~F.col("value").isin("", forms.NULL_TEXT)), every_column])
+        .withColumn("few_digits", F.col("value").rlike(r"^[0-9]{1,9}\z"))
         .groupBy("table_name", "column_name")
-        .agg(
-            F.count("value").alias("text"),
-            *(F.count_if(form.fits("value")).alias(form.name) for form in INFERRED_FORMS),
-        )
+        .agg(F.count("value").alias("text"), *map(tally, INFERRED_FORMS))
     )
     present = F.col("text")
 

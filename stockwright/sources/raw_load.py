@@ -15,7 +15,7 @@ from stockwright.functions.quantities import total
 from stockwright.operators.joins import union_all
 from stockwright.session import run_concurrently, small_table
 from stockwright.sources.catalog import Schema, quoted
-from stockwright.sources.folder import ExportFolder
+from stockwright.sources.folder import ExportFile, ExportFolder
 from stockwright.sources.layout import table_name_of
 
 log = logging.getLogger(__name__)
@@ -23,20 +23,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """A stored table: the files that it holds, the files passed over, and its header names."""
+    """A stored table: the files that it holds, how many were passed over, and its header names."""
 
     name: str
     files: Sequence[str]
-    replaced_files: Sequence[str]
+    replaced_files: int
     headers: Sequence[str]
 
 
-def files_by_table(paths: Iterable[str]) -> dict[str, list[str]]:
-    """The paths grouped by the table that they load into, in their given order."""
+def files_by_table(files: Iterable[ExportFile]) -> dict[str, list[ExportFile]]:
+    """The files grouped by the table that they load into. Large tables come first."""
     grouped = defaultdict(list)
-    for path in paths:
-        grouped[table_name_of(path)].append(path)
-    return dict(grouped)
+    for file in files:
+        grouped[table_name_of(file.path)].append(file)
+    return dict(sorted(grouped.items(), key=lambda item: -sum(file.size for file in item[1])))
 
 
 def column_names(headers: Iterable[Sequence[str]]) -> dict[str, str]:
@@ -58,20 +58,22 @@ def load_folder(folder: ExportFolder, schema: Schema, snapshots: bool = False) -
     Files with the same name add up to one table, their columns matched by header name. If they
     are `snapshots`, each holds the whole table, and only the last one, level by level, is read.
     """
-    paths = folder.paths()
-    found = files_by_table(paths)
-    log.info("found %d files for %d tables in %s", len(paths), len(found), folder.root)
-    chosen = {name: files[-1:] if snapshots else files for name, files in found.items()}
-    headers = folder.headers(list(chain.from_iterable(chosen.values())))
+    if snapshots:
+        paths = folder.paths()
+        files = folder.describe(list({table_name_of(path): path for path in paths}.values()))
+    else:
+        files = folder.describe()
+        paths = [file.path for file in files]
+    chosen, found = files_by_table(files), Counter(map(table_name_of, paths))
+    log.info("found %d files for %d tables in %s", len(paths), len(chosen), folder.root)
 
     def load(name: str) -> LoadedTable:
-        files = {path: headers[path] for path in chosen[name]}
-        replaced = [path for path in found[name] if path not in files]
-        if replaced:
-            log.info("%s replaces %d other files of table %s", *files, len(replaced), name)
-        columns = column_names(files.values())
-        schema.replace_table(name, folder.read(files, columns).drop("file_path"))
-        return LoadedTable(name, chosen[name], replaced, list(columns))
+        kept = [file.path for file in chosen[name]]
+        if replaced := found[name] - len(kept):
+            log.info("%s replaces %d other files of table %s", *kept, replaced, name)
+        columns = column_names(file.header for file in chosen[name])
+        schema.replace_table(name, folder.read(chosen[name], columns).drop("file_path"))
+        return LoadedTable(name, kept, replaced, list(columns))
 
     return run_concurrently(folder.spark, load, chosen)
 
@@ -115,7 +117,7 @@ def describe_snapshots(schema: Schema, tables: Sequence[LoadedTable]) -> DataFra
     """Per stored table: the file that survived, how many it replaced, its columns and its rows."""
     described = small_table(
         schema.spark,
-        [(t.name, t.files[-1], len(t.replaced_files), ",".join(t.headers)) for t in tables],
+        [(t.name, t.files[-1], t.replaced_files, ",".join(t.headers)) for t in tables],
         "table_name string, file_path string, replaced_files bigint, column_names string",
     )
     return described.join(row_counts(schema, [table.name for table in tables]), "table_name")

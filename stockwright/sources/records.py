@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
+from stockwright.functions.evaluation import once
 from stockwright.operators.joins import broadcast_if_small, top_per_key
 from stockwright.sources.layout import CSV_SUFFIX, Table, header_of
 
@@ -37,11 +38,6 @@ def table_name() -> Column:
     return F.lower(F.translate(stem, ".", "_")).alias("table_name")
 
 
-def once(costly: Column) -> Column:
-    """The value as the output of a generator, which Spark will not copy into later filters."""
-    return F.explode(F.array(costly))
-
-
 def split_line(line: Column) -> Column:
     """The fields of a line, without outer quotes. Most lines have no quote and are just split."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_FIELD), 1)

@@ -74,12 +74,11 @@ class ResumableLoad:
     def _load_batch(self, number: int, paths: Sequence[str]) -> None:
         entry = small_table(self.spark, [(path,) for path in paths], LOG_SCHEMA).coalesce(1)
         self.started.append(entry, number)
-        headers = self.source.headers(paths)
-        grouped = files_by_table(paths)
+        grouped = files_by_table(self.source.describe(paths))
 
         def store(name: str) -> None:
-            files = {path: headers[path] for path in grouped[name]}
-            self.table(name).append(self.source.read(files, column_names(files.values())), number)
+            columns = column_names(file.header for file in grouped[name])
+            self.table(name).append(self.source.read(grouped[name], columns), number)
 
         run_concurrently(self.spark, store, grouped)
         self.finished.append(entry, number)

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import union_all
-from stockwright.session import checkpoint_and_count, small_table
+from stockwright.operators.joins import narrow_to, union_all
+from stockwright.session import checkpoint, checkpoint_and_count, small_table
 from stockwright.sources import storage
 
 
@@ -133,7 +133,8 @@ class KeyedTable:
 
     def differing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows, one per key, that an upsert would change something with."""
-        stored = self.read().join(rows, self.keys, "semi")
+        rows = checkpoint(rows)
+        stored = narrow_to(self.read(), rows.select(*self.keys))
         same = stored.groupBy(F.struct(*rows.columns).alias("_stored")).count().where("count = 1")
         return rows.join(same, F.struct(*rows.columns) == F.col("_stored"), "anti")
 

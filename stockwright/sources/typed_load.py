@@ -11,7 +11,7 @@ from stockwright.functions import forms
 from stockwright.functions.forms import Form
 from stockwright.functions.quantities import total
 from stockwright.operators.joins import union_all
-from stockwright.session import run_concurrently, small_table, work_folder
+from stockwright.session import checkpoint, run_concurrently, small_table, work_folder
 from stockwright.sources import records
 from stockwright.sources.catalog import Schema, quoted
 from stockwright.sources.layout import ALL_TABLES, TEXT, Table, header_of
@@ -67,13 +67,14 @@ def _record_pattern() -> Column:
     return F.concat(F.lit("^"), fields, F.lit(r"\z"))
 
 
-def validate(lines: DataFrame) -> DataFrame:
-    """All records with whether they are `accepted`.
+def validate(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """All records with whether they are `accepted`. Pass the files' `headers` if they are at hand.
 
     A record must have as many fields as its header, an id in the first, and no unreadable value;
     missing values are allowed. One match of the whole line settles all of that.
     """
-    files = records.headers(lines).withColumn("pattern", _record_pattern())
+    headers = records.headers(lines) if headers is None else headers
+    files = headers.withColumn("pattern", _record_pattern())
     # Unlike RLIKE, regexp_instr keeps a pattern compiled from one row to the next.
     accepted = F.regexp_instr("line_text", F.col("pattern")) > 0
     return records.records(lines, files).withColumn("accepted", accepted).drop("pattern")
@@ -124,10 +125,11 @@ def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
     The export is validated in one pass and sorted into one folder per target table, so that each
     table's job reads only its own records.
     """
-    columns = _columns_by_table(lines)
+    headers = checkpoint(records.headers(lines))
+    columns = _columns_by_table(headers)
     target = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("table_name"))
     accepted = F.col("accepted")
-    sorted_out = validate(lines).withColumns(
+    sorted_out = validate(lines, headers).withColumns(
         {
             "target": F.when(accepted, target).otherwise(0),
             "line_text": F.when(~accepted, F.col("line_text")),
@@ -146,11 +148,10 @@ def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
     return list(columns)
 
 
-def _columns_by_table(lines: DataFrame) -> dict[str, dict[str, Form | None]]:
+def _columns_by_table(headers: DataFrame) -> dict[str, dict[str, Form | None]]:
     """For each table, the header names that any of its files has, with their forms."""
     listed = (
-        records.headers(lines)
-        .withColumn("forms", _form_names())
+        headers.withColumn("forms", _form_names())
         .select("table_name", F.posexplode(F.arrays_zip("header", "forms")))
         .groupBy("table_name", "col.header", "col.forms")
         .agg(F.min("pos").alias("place"))

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.functions.quantities import total
 from stockwright.operators import cold_room
-from stockwright.operators.joins import union_all
+from stockwright.operators.joins import narrow_to, union_all
 from stockwright.operators.movements import MOVEMENT, OCCURRED
+from stockwright.session import checkpoint
 from stockwright.sources import layout, records, typed_load
 from stockwright.sources.dataset import LINES_SCHEMA
 from stockwright.sources.folder import ExportFolder
@@ -96,11 +97,10 @@ class HoldingsUpsert(FileJob):
     def _store(self, lines: DataFrame, number: int) -> None:
         sound, unsound = records.sort_out(lines, self.WATCHED)
         place = F.struct(*records.EXPORT_ORDER)
-        applied = self.table.read().select(ITEM, place.alias("applied"))
-        newer = (
-            records.newest(sound, self.WATCHED)
-            .join(applied.where(F.isnotnull("applied.file_path")), ITEM, "left")
-            .where(F.isnull("applied") | (place > F.col("applied")))
+        recounts = checkpoint(records.newest(sound, self.WATCHED))
+        applied = narrow_to(self.table.read().where("line_no IS NOT NULL"), recounts.select(ITEM))
+        newer = recounts.join(applied.select(ITEM, place.alias("applied")), ITEM, "left").where(
+            F.isnull("applied") | (place > F.col("applied"))
         )
         self.unsound_lines.append(unsound, number)
         self.table.upsert(newer.drop("applied"), number)
@@ -109,7 +109,7 @@ class HoldingsUpsert(FileJob):
 class ColdRoomMonitor(FileJob):
     """Keeps sliding temperature windows per sensor.
 
-    A batch's windows are worked out afresh from the stored readings of that span of time. So late
+    The windows that a batch touches are worked out afresh from the stored readings in them. So late
     and repeated readings are handled exactly, and no state grows with the number of readings.
     """
 
@@ -142,7 +142,5 @@ class ColdRoomMonitor(FileJob):
         reach = F.lit(cold_room.WINDOW_LENGTH)
         since = F.timestamp_micros(F.lit(first)) - reach
         until = F.timestamp_micros(F.lit(last)) + reach
-        nearby = self.readings.read().where(F.col("recorded_at").between(since, until))
-        touched = new.select(cold_room.SENSOR, cold_room.window_start()).distinct()
-        windows = cold_room.sliding_windows(nearby).join(touched, list(self.KEYS), "semi")
-        self.table.upsert(windows, number)
+        in_span = self.readings.read().where(F.col("recorded_at").between(since, until))
+        self.table.upsert(cold_room.windows_touched_by(new, in_span), number)

@@ -10,6 +10,7 @@ from stockwright.functions.quantities import units_in, units_out
 from stockwright.operators.movements import (
     ENRICHED_COLUMNS,
     MOVEMENT,
+    OCCURRED,
     dated_movements,
     item_movements,
     with_names,
@@ -17,6 +18,7 @@ from stockwright.operators.movements import (
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.streaming.copies import thin_copies
 from stockwright.streaming.job import StreamJob
 
 
@@ -33,7 +35,7 @@ class EnrichedMovements(StreamJob):
             with self._adaptive(batch) as new:
                 self.table.append(with_names(new, names), number)
 
-        once = movements.dropDuplicates([MOVEMENT])
+        once = thin_copies(movements, MOVEMENT).dropDuplicates([MOVEMENT])
         return self._start_stateful(once, self.table, store, "append")
 
     def read(self) -> DataFrame:
@@ -53,7 +55,7 @@ class StockBalances(StreamJob):
 
     def start(self, movements: DataFrame) -> StreamingQuery:
         latest = F.max(F.struct("occurred_at", MOVEMENT, "quantity"))
-        per_item = item_movements(movements).groupBy(ITEM)
+        per_item = item_movements(_thinned(movements)).groupBy(ITEM)
         balances = per_item.agg(
             F.count("*").alias("movement_count"),
             F.sum("quantity").alias("balance"),
@@ -80,9 +82,14 @@ class DailyMovements(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/totals", schema, self.KEYS)
 
     def start(self, movements: DataFrame) -> StreamingQuery:
-        per_day = dated_movements(movements).groupBy(*self.KEYS)
+        per_day = dated_movements(_thinned(movements)).groupBy(*self.KEYS)
         totals = per_day.agg(F.count("*").alias("movement_count"), units_in(), units_out())
         return self._start_stateful(totals, self.table, self.table.upsert, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _thinned(movements: DataFrame) -> DataFrame:
+    """The movements without the ids that no total uses, and with most copies gone."""
+    return thin_copies(movements.drop("invoice_id", "supplier_id", "purchase_order_id"), MOVEMENT)

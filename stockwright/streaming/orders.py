@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.operators import ledger, open_orders, projection
-from stockwright.operators.joins import union_all
+from stockwright.operators.joins import broadcast_if_small, narrow_to, union_all
 from stockwright.policy import DEFAULT_POLICY, TODAY, Policy
 from stockwright.session import checkpoint
 from stockwright.sources.dataset import Dataset
@@ -56,8 +56,11 @@ class OpenDemand(StreamJob):
 
         self.arrivals.append(batch.distinct(), number)
         new, earlier = self.arrivals.read(number), self.arrivals.read_before(number)
-        matched = union_all([match(new, self.arrivals.read()), match(earlier, new)])
-        self.table.append(matched.distinct().join(self.table.read(), line, "anti"), number)
+        matched = checkpoint(
+            union_all([match(new, self.arrivals.read()), match(earlier, new)]).distinct()
+        )
+        passed_on = narrow_to(self.table.read(), matched.select(line))
+        self.table.append(matched.join(passed_on, line, "anti"), number)
 
 
 class ShortageWatch(StreamJob):
@@ -84,20 +87,16 @@ class ShortageWatch(StreamJob):
     def start(self, data: Dataset, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
         """In `data`, the sales and purchase lines are streams and the other tables stand still."""
         on_hand = ledger.on_hand_changes(data.stock_holdings, policy)
-        items = data.stock_items
-
-        def shortages(changes: DataFrame) -> DataFrame:
-            flows = projection.daily_flows(changes, policy)
-            return projection.first_shortage(projection.with_balances(flows, items))
 
         def store(batch: DataFrame, number: int) -> None:
             summed = batch.groupBy(ITEM, "order_type", "inventory_impact_date")
             self.flows.append(summed.agg(F.sum("quantity").alias("quantity")), number)
-            touched = checkpoint(self.flows.read(number).select(ITEM).distinct())
+            touched = broadcast_if_small(self.flows.read(number).select(ITEM).distinct())
             changes = union_all([self.flows.read(), on_hand]).join(touched, ITEM, "semi")
-            self.table.replace(touched, shortages(changes), number)
+            items = data.stock_items.join(touched, ITEM, "semi")
+            self.table.replace(touched, projection.shortages_of(changes, items, policy), number)
 
-        self.table.initialise(shortages(on_hand))
+        self.table.initialise(projection.shortages_of(on_hand, data.stock_items, policy))
         return self._start(ledger.open_changes(data, policy), store)
 
     def read(self) -> DataFrame:

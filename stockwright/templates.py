@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable, Mapping
 from importlib.resources import files
 
+Values = Mapping[str, str | Callable[[str], str]]
+
 _PLACEHOLDER = re.compile(r"\$\{(\w+)(?::([^}]+))?\}")
 
 
@@ -18,9 +20,7 @@ def sql_files(package: str, folder: str = "sql") -> dict[str, str]:
     }
 
 
-def render(
-    name: str, texts: Mapping[str, str], values: Mapping[str, str | Callable[[str], str]]
-) -> str:
+def render(name: str, texts: Mapping[str, str], values: Values) -> str:
     """One of the texts with its placeholders filled.
 
     `${key}` stands for `values[key]`, or else for the text of that name.

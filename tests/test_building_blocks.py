@@ -1,19 +1,24 @@
 """Scans, quantiles, joins and components against their one-row-at-a-time definitions."""
 
 import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.functions.forms import READABLE_DAYS
 from stockwright.operators import scan as scans
 from stockwright.operators.components import connected_components
+from stockwright.operators.daily import join_as_of
 from stockwright.operators.edits import overlay
-from stockwright.operators.joins import broadcast_if_small, join_summary
+from stockwright.operators.joins import broadcast_if_small, join_summary, narrow_to
 from stockwright.operators.quantiles import MEDIAN, exact_quantiles
 from stockwright.operators.scan import Latest, Previous, RunningSum, Total, row_position, scan
+from stockwright.operators.sorted_arrays import count_up_to
 from stockwright.session import small_table
 from tests.support import assert_same_rows, final_plan, settings, tuples
 
@@ -123,6 +128,40 @@ def test_quantiles_are_exact(spark, tiny_slices):
     assert_same_rows(exact_quantiles(histogram, ["key"], "value", **shares), expected)
 
 
+def test_a_value_finds_its_place_in_arrays_of_every_length(spark):
+    arrays = [None, *([n // 2 * 2 for n in range(size)] for size in range(10))]
+    rows = [(array, value) for array in arrays for value in (None, *range(-1, 10))]
+    table = small_table(spark, rows, "sorted array<int>, value int")
+    assert tuples(count_up_to(table, "passed", "sorted", "value", longest=9)) == [
+        (array, value, 0 if value is None else bisect_right(array or [], value))
+        for array, value in rows
+    ]
+
+
+def test_as_of_join_looks_only_back_even_over_the_whole_calendar(spark):
+    first, last = date(1900, 1, 1), date(2099, 12, 31)
+    assert first + timedelta(READABLE_DAYS - 1) == last
+    every_day = [(1, first + timedelta(n), n) for n in range(READABLE_DAYS)]
+    sparse = [(2, date(2016, 1, 10), 10), (2, date(2016, 1, 20), 20)]
+    days = small_table(spark, every_day + sparse, "stock_item_id bigint, day date, price int")
+    expected = [
+        (1, first, 0),
+        (1, last, READABLE_DAYS - 1),
+        *((2, date(2016, 1, d), price) for d, price in {9: None, 10: 10, 19: 10, 21: 20}.items()),
+        (2, None, None),
+        (3, last, None),
+        (None, last, None),
+    ]
+    rows = small_table(spark, [row[:2] for row in expected], "stock_item_id bigint, day date")
+    assert_same_rows(join_as_of(rows, days, "price"), expected)
+
+
+def test_narrowing_to_the_keys_of_a_batch_shuffles_nothing(spark, joins_as_at_scale):
+    narrowed = narrow_to(spark.range(1000), small_table(spark, [(7,), (7,), (-1,)], "id bigint"))
+    assert tuples(narrowed) == [(7,)]
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+
+
 def test_a_side_is_broadcast_only_within_its_limit(spark):
     large, small = spark.range(1000), spark.range(100)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -115,6 +115,20 @@ def test_a_failed_write_leaves_the_earlier_table_in_use(spark, schema):
     assert schema.table("numbers").count() == 3
 
 
+def test_a_managed_table_is_never_dropped_with_its_files(spark, schema):
+    spark.range(3).write.saveAsTable(schema.qualified("numbers"))
+    with pytest.raises(ValueError, match="not an external table"):
+        schema.replace_table("numbers", spark.range(5))
+    assert schema.table("numbers").count() == 3
+
+
+def test_many_small_files_make_one_stored_file(export, schema):
+    source = export({f"{n}/Warehouse.Colors.csv": ["ColorID", str(n)] for n in range(20)})
+    raw_load.load_folder(source, schema)
+    stored = schema.table("warehouse_colors")
+    assert (stored.count(), len(stored.inputFiles())) == (20, 1)
+
+
 def test_schema_and_table_names_are_never_taken_as_sql(spark, tmp_path):
     schema = Schema(spark, "select", str(tmp_path / "it's a [place] 100%"))
     schema.replace_table("a`; DROP x", spark.range(2).toDF("odd `name`"))

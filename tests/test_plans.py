@@ -17,6 +17,7 @@ SORTED_PLANS = (
     "find_item_sql",
     "item_inventory",
     "stock_at_risk",
+    "stock_at_risk_legacy_sql",
 )
 ROWS_WITHOUT_DATA = {
     "supplier_count": 1,

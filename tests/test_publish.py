@@ -1,6 +1,9 @@
 """The published views and functions, against the DataFrame operators."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from stockwright import Policy
 from stockwright.operators import ledger, search
@@ -8,8 +11,16 @@ from stockwright.plans.index import all_plans
 from stockwright.publish import importer, objects
 from stockwright.session import small_table, unique_name
 from stockwright.sources.catalog import Schema
-from tests.builders import day
-from tests.support import Stop, assert_same_rows, stopping_at, tuples, write_export
+from tests.builders import day, holding, item, sales
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    settings,
+    stopping_at,
+    tuples,
+    write_export,
+    write_tables,
+)
 
 POLICY = Policy(today=day(-3), low_stock=12, excluded_orders=(5, 2**36))
 
@@ -68,12 +79,27 @@ def test_find_item_takes_any_fragment(published, awkward, fragment):
     assert tuples(called) == tuples(search.find_item(awkward, fragment))
 
 
-def test_views_follow_the_policy(spark, awkward, awkward_dir, tmp_path):
-    schema = published_over(spark, awkward_dir, tmp_path, policy=POLICY)
-    expected = ledger.two_row_ledger(awkward, POLICY).drop("position")
+@pytest.mark.parametrize("policy", [POLICY, replace(POLICY, excluded_orders=(), in_units=True)])
+def test_views_follow_the_policy(spark, awkward, awkward_dir, tmp_path, policy):
+    schema = published_over(spark, awkward_dir, tmp_path, policy=policy)
+    expected = ledger.two_row_ledger(awkward, policy).drop("position")
     assert_same_rows(schema.table("stock_ledger"), expected)
 
 
+def test_a_mass_of_copies_of_one_line_is_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "COPIES_PER_RUN", 50)
+    copies, tables = 20_001, sales((1, 98, 2, 5))
+    tables["sales_order_lines"] *= copies
+    tables.update(stock_items=[item(98)], stock_holdings=[holding(98, 7)])
+    schema = published_over(spark, write_tables(tmp_path / "tables", tables), tmp_path / "schema")
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = tuples(schema.table("stock_ledger").groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < copies / 4
+    at_risk = schema.sql("SELECT position, expected_quantity_on_hand FROM stock_at_risk()")
+    assert tuples(at_risk) == list(enumerate([7, 5, *[-4] * (copies - 1)], 1))
+
+
 def test_an_import_that_stopped_halfway_can_simply_be_run_again(run_import, schema):
     with stopping_at(Schema, "attach_table", 3), pytest.raises(Stop):
         run_import(EXPORT)

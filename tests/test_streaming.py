@@ -1,6 +1,8 @@
 """The streaming jobs against batch results, with rows in any order and a stop inside a batch."""
 
 import os
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +11,14 @@ from pyspark.sql import functions as F
 from stockwright.functions.quantities import units_in, units_out
 from stockwright.operators import cold_room, movements, open_orders, projection
 from stockwright.policy import TODAY
+from stockwright.session import small_table
 from stockwright.sources import layout, records, typed_load
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.layout import ITEM
 from stockwright.sources.tables import AppendTable, KeyedTable
 from stockwright.streaming import files, orders
 from stockwright.streaming import movements as movement_jobs
+from stockwright.streaming.copies import thin_copies
 from stockwright.streaming.job import parquet_stream
 from tests import awkward_data, builders
 from tests.builders import day, holding, item
@@ -195,3 +199,28 @@ def test_cold_room_monitor(spark, awkward, replay_files, folder):
     replay_files(job, (AppendTable, "append"))
     readings = cold_room.readings(records.sound_records(awkward.export_lines, job.WATCHED))
     assert_same_rows(job.read(), cold_room.sliding_windows(readings))
+
+
+def test_a_late_reading_redoes_only_its_own_windows(spark):
+    midnight = datetime(1969, 12, 31)
+
+    def at_minutes(*minutes: float):
+        times = (midnight.replace(tzinfo=UTC) + timedelta(minutes=m) for m in minutes)
+        rows = [(1, time, Decimal("5.01")) for time in times]
+        columns = "sensor_number int, recorded_at timestamp, temperature decimal(18,2)"
+        return small_table(spark, rows, columns)
+
+    stored = at_minutes(-10.01, -10, 4.99, 4.99, 14.99, 15, 600)
+    windows = cold_room.windows_touched_by(at_minutes(4.99), stored)
+    assert_same_rows(
+        windows.select("window_start", "reading_count", "alarm"),
+        [(midnight + timedelta(minutes=m), n, True) for m, n in {-10: 2, -5: 1, 0: 2}.items()],
+    )
+
+
+def test_thinning_keeps_every_key_but_few_of_a_flood_of_copies(spark):
+    key = F.when(F.col("id") % 3 == 0, 2**62 + 1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000, numPartitions=3).select(key, F.lit(None).cast("string").alias("x"))
+    thinned = thin_copies(rows, "key")
+    assert thinned.count() == 20_000 + 3
+    assert rows.subtract(thinned).isEmpty()
