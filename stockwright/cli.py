@@ -21,6 +21,8 @@ from stockwright.sources.prepare import prepare_tables
 from stockwright.sources.resumable_load import ResumableLoad
 from stockwright.streaming import files
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 WATCHERS = {
@@ -65,14 +67,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load an export into text tables and publish the stock views and functions over them."""
-    return import_folder(
-        spark, options.export, options.schema, options.location, _policy(options), options.legacy
-    )
+    _warn_if_catalog_forgets(spark)
+    source, policy = _source(spark, options), _policy(options)
+    return import_folder(spark, source, options.schema, options.location, policy, options.legacy)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load an export into one table per file name."""
-    source = ExportFolder(spark, options.export)
+    _warn_if_catalog_forgets(spark)
+    source = _source(spark, options)
     schema = Schema(spark, options.schema, options.location)
     if options.mode == "typed":
         return typed_load.describe_load(schema, typed_load.load_typed(source.lines(), schema))
@@ -84,14 +87,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load those files of an export that earlier runs have not finished."""
-    load = ResumableLoad(ExportFolder(spark, options.export), options.target)
+    load = ResumableLoad(_source(spark, options), options.target)
     load.run()
     return load.report()
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn a full export into the Parquet tables that the reports read."""
-    source = ExportFolder(spark, options.export)
+    source = _source(spark, options)
     prepare_tables(source, options.data_dir)
     return source.inventory()
 
@@ -109,10 +112,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take in a table's files as they arrive, going on from where the last run stopped."""
     job = WATCHERS[options.job](spark, options.target, options.interval)
-    job.start(ExportFolder(spark, options.export)).awaitTermination()
+    job.start(_source(spark, options)).awaitTermination()
     return job.read()
 
 
+def _warn_if_catalog_forgets(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore: the files will stay, but not their table names")
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> ExportFolder:
+    return ExportFolder(spark, options.export, options.skip_hidden)
+
+
 def _policy(options: argparse.Namespace) -> Policy:
     excluded = tuple(options.excluded_orders)
     return Policy(options.today, options.low_stock, excluded, options.in_units)
@@ -142,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
 
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("export", help="the folder that holds the .csv files, at any depth")
+    export.add_argument(
+        "--skip-hidden", action="store_true", help="leave out names that begin with _ or ."
+    )
 
     schema = argparse.ArgumentParser(add_help=False)
     schema.add_argument("schema", help="the catalog schema to store the tables in")

@@ -8,6 +8,9 @@ are tried in the order in which they trouble the customer:
 3. `rush_and_postpone`: rush the purchase, and agree a later date that is still better than before.
 4. `postpone`: agree the date on which the purchase arrives anyway.
 5. `escalate`: no dated supply is in sight, so a buyer has to decide.
+
+Rushing one purchase takes nothing from another order, but spare stock is scarce. It goes where it
+helps most: first to units that would have no date at all, then to those that would wait longest.
 """
 
 from __future__ import annotations
@@ -73,13 +76,15 @@ def _spare_variants(data: Dataset, policy: Policy, choices: int) -> DataFrame:
 
 
 def _with_substitutes(claims: DataFrame, variants: DataFrame, choices: int) -> DataFrame:
-    """Hand out spare stock, first choices first and earliest due first, into a list of `swaps`."""
-    rushed_in_time = F.col("rush_date").eqNullSafe(F.col("due_date"))
-    claims = claims.withColumn("swaps", F.array().cast(_SWAPS))
+    """Hand out spare stock, first choices first and worst off first, into a list of `swaps`."""
+    # Negative for a claim that has to wait, and null, which sorts first, for one without a date.
+    slack = F.datediff("due_date", F.coalesce("rush_date", "supply_date"))
+    rushed_in_time, in_turn = F.col("slack").eqNullSafe(0), ["slack", "due_date", *_CLAIM]
+    claims = claims.withColumns({"slack": slack, "swaps": F.array().cast(_SWAPS)})
     for choice in range(1, choices + 1):
         asking = claims.join(variants.where(F.col("position") == choice), ITEM, "left")
         asks = F.when(F.isnotnull("substitute_id") & ~rushed_in_time, F.col("units")).otherwise(0)
-        queue = scan(asking, ["substitute_id"], ["due_date", *_CLAIM], asked=RunningSum(asks))
+        queue = scan(asking, ["substitute_id"], in_turn, asked=RunningSum(asks))
         left_at_turn = F.col("spare") - (F.col("asked") - asks)
         served = queue.withColumn("given", F.least(asks, at_least_zero(left_at_turn)))
 
@@ -114,25 +119,31 @@ def _remedies(claims: DataFrame) -> DataFrame:
 
 
 def _with_names(remedies: DataFrame, data: Dataset) -> DataFrame:
-    """Name the customer to tell and, for units on a purchase, the supplier to call."""
+    """Name the items, the customer to tell and, for units on a purchase, the supplier to call."""
+    names = data.stock_items.select(ITEM, "stock_item_name")
     suppliers = data.purchase_orders.select("purchase_order_id", "supplier_id")
     return (
         remedies.join(data.sales_orders.select("order_id", "customer_id"), "order_id")
         .join(suppliers, "purchase_order_id", "left")
         .join(data.sales_customers, "customer_id", "left")
         .join(data.purchasing_suppliers, "supplier_id", "left")
+        .join(names, ITEM)
+        .join(names.toDF("substitute_id", "substitute_name"), "substitute_id", "left")
         .select(
             "order_id",
             "order_line_id",
             "customer_id",
             "customer_name",
             ITEM,
+            "stock_item_name",
             "due_date",
             "action",
             "units",
             "ship_date",
             F.datediff("ship_date", "due_date").alias("days_late"),
             "substitute_id",
+            "substitute_name",
+            "purchase_order_id",
             "purchase_order_line_id",
             "supplier_id",
             "supplier_name",

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import divide_up
-from stockwright.operators.joins import join_summary, top_per_key
-from stockwright.session import checkpoint
+from stockwright.operators.joins import broadcast_if_small, join_summary, top_per_key
+from stockwright.session import checkpoint, checkpoint_and_count
 from stockwright.sources.layout import ITEM
 
 TILE_ITEMS = 256
@@ -24,36 +24,29 @@ def items_ordered_together(
     pairs, only looked up for the pairs found elsewhere.
     """
     members = checkpoint(lines.select("order_id", ITEM).dropna().distinct())
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    frequent = members.groupBy(ITEM).count().where(F.col("count") >= min_orders)
-    sized = checkpoint(
-        join_summary(
-            join_summary(members, frequent, ITEM, "semi"),
-            sizes.where(F.col("size") > tile_items),
-            "order_id",
-            "left",
-        )
-    )
-    in_large = sized.where(F.isnotnull("size"))
-    set_aside = (
+    sizes, all_orders = checkpoint_and_count(members.groupBy("order_id").count())
+    large = broadcast_if_small(sizes.toDF("order_id", "size").where(F.col("size") > tile_items))
+    in_large = checkpoint(members.join(large, "order_id"))
+    set_aside = broadcast_if_small(
         top_per_key(in_large, [ITEM], [F.desc("size"), "order_id"], min_orders - 1)
         .groupBy(ITEM)
         .agg(F.sort_array(F.collect_list("order_id")).alias("aside"))
     )
     kept = (
-        join_summary(sized, set_aside, ITEM, "left")
+        members.join(large, "order_id", "left")
+        .join(set_aside, ITEM, "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
         .where(~F.array_contains("aside", F.col("order_id")))
     )
     candidates = _count_pairs(kept, tile_items).where(F.col("met") + F.size("aside") >= min_orders)
     shared = _add_orders_set_aside(candidates, in_large).where(F.col("shared_orders") >= min_orders)
 
+    order_counts = members.groupBy(ITEM).count()
     for side in "ab":
-        order_counts = frequent.toDF(f"item_{side}", f"orders_{side}")
-        shared = join_summary(shared, order_counts, f"item_{side}")
-    all_orders = sizes.select(F.count("*").cast("double")).scalar()
+        of_side = order_counts.toDF(f"item_{side}", f"orders_{side}")
+        shared = join_summary(shared, of_side, f"item_{side}")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("shared_orders") * all_orders / by_chance
+    lift = F.col("shared_orders") * float(all_orders) / by_chance
     return shared.select(
         "item_a", "item_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwright.operators.sorted_arrays import count_up_to
-from stockwright.session import checkpoint_and_count, checkpoint_and_measure
+from stockwright.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 SLICE_ROWS_SETTING = "spark.stockwright.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -33,8 +33,11 @@ class Measure(Protocol):
     def inside(self, rows: WindowSpec) -> Column:
         """The measure over the rows of one slice."""
 
-    def summary(self, place: Column) -> Column:
-        """An aggregate with all that other slices need to know of this one."""
+    def summary(self, place: Column, is_cut: Column) -> Column:
+        """An aggregate with all that other slices need to know of this one.
+
+        `place` orders the rows. `is_cut` marks the last row of every slice that another follows.
+        """
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What the other slices of the key contribute to this one."""
@@ -56,7 +59,7 @@ class RunningSum:
     def inside(self, rows: WindowSpec) -> Column:
         return F.sum(self.value).over(_up_to(rows, Window.currentRow))
 
-    def summary(self, place: Column) -> Column:
+    def summary(self, place: Column, is_cut: Column) -> Column:
         return F.sum(self.value)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
@@ -87,7 +90,7 @@ class Latest:
     def inside(self, rows: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(_up_to(rows, Window.currentRow))
 
-    def summary(self, place: Column) -> Column:
+    def summary(self, place: Column, is_cut: Column) -> Column:
         return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
@@ -107,14 +110,14 @@ class Previous:
         # The struct tells "no row before" from "a null in the row before".
         return F.lag(F.struct(self.column)).over(rows)
 
-    def summary(self, place: Column) -> Column:
-        return F.max_by(F.struct(self.column), place)
+    def summary(self, place: Column, is_cut: Column) -> Column:
+        return F.max(F.when(is_cut, F.col(self.column)))
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lag(summary).over(slices)
 
     def combine(self, inside: Column, carry: Column) -> Column:
-        return F.coalesce(inside, carry)[self.column]
+        return F.when(inside.isNull(), carry).otherwise(inside[self.column])
 
 
 def row_position() -> Measure:
@@ -179,15 +182,19 @@ def _slice_hot_keys(
     if not most_cuts:
         return None
 
-    with_cuts = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").withColumns(
-        {"_is_hot": F.isnotnull("_cuts"), "_place": place}
+    placed = rows.withColumn("_place", place)
+    with_cuts = placed.join(F.broadcast(cuts), key == F.col("_key"), "left")
+    is_cut = F.get("_cuts", F.col("_passed") - 1)["_row"].eqNullSafe(F.col("_row"))
+    return count_up_to(with_cuts, "_passed", "_cuts", "_place", most_cuts).select(
+        *rows.columns,
+        F.isnotnull("_cuts").alias("_is_hot"),
+        is_cut.alias("_is_cut"),
+        (F.col("_passed") - is_cut.cast("int")).alias("_slice"),
     )
-    sliced = count_up_to(with_cuts, "_slice", "_cuts", "_place", most_cuts)
-    return sliced.drop("_key", "_cuts", "_place")
 
 
 def _sample_cuts(places: DataFrame, count: int) -> DataFrame:
-    """For each key with more rows than fit a slice, the sorted `_cuts` at which slices start.
+    """For each key with more rows than fit a slice, the sorted `_cuts`: rows that end a slice.
 
     The sample decides only how even the slices are, never the result of the scan.
     """
@@ -207,16 +214,16 @@ def _carries(
     sliced: DataFrame, keys: list[str], order: list[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """One row per slice, with what the other slices of its key contribute."""
-    place = F.struct(*order)
+    place, is_cut = F.struct(*order), F.col("_is_cut")
     summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(measure.summary(place).alias(f"_{name}") for name, measure in measures.items())
+        *(measure.summary(place, is_cut).alias(f"_{name}") for name, measure in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
         measure.carry(F.col(f"_{name}"), slices).alias(f"_carry_{name}")
         for name, measure in measures.items()
     )
-    return summaries.select(F.struct(*keys, "_slice").alias("_piece"), *carried)
+    return checkpoint(summaries.select(F.struct(*keys, "_slice").alias("_piece"), *carried))
 
 
 def sort_and_number(rows: DataFrame, *order: Column | str) -> DataFrame:

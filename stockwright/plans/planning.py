@@ -11,7 +11,6 @@ from stockwright.operators import (
     advice,
     allocation,
     lateness,
-    ledger,
     open_orders,
     pegging,
     projection,

@@ -21,7 +21,7 @@ from stockwright.sources.layout import CORE_TABLES, Table, header_of
 
 def import_folder(
     spark: SparkSession,
-    folder: str,
+    folder: str | ExportFolder,
     schema_name: str,
     location: str | None = None,
     policy: Policy = DEFAULT_POLICY,
@@ -36,7 +36,8 @@ def import_folder(
     Returns a lazy report with the row count of each table, each view and `stock_at_risk()`.
     """
     schema = Schema(spark, schema_name, location)
-    stored = raw_load.load_folder(ExportFolder(spark, folder), schema)
+    source = ExportFolder(spark, folder) if isinstance(folder, str) else folder
+    stored = raw_load.load_folder(source, schema)
     loaded = {table.name: table.headers for table in stored}
     sources = {
         table.name: f"({_as_core_table(schema, table, loaded.get(table.loaded_name, ()))})"
@@ -80,9 +81,10 @@ def imported_dataset(schema: Schema) -> Dataset:
 
 def _as_core_table(schema: Schema, table: Table, headers: Sequence[str]) -> str:
     """SQL that renames a loaded table's columns and reads its ids; empty if it has no headers."""
+    stored_as = raw_load.column_names([headers])
 
     def select_item(column: str) -> str:
-        text = header_of(column) if header_of(column) in headers else "CAST(NULL AS STRING)"
+        text = stored_as.get(header_of(column), "CAST(NULL AS STRING)")
         is_id = table.columns[column] is forms.identifier
         return f"{forms.identifier.sql(text) if is_id else text} AS {column}"
 

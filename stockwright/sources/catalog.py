@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.session import unique_name, work_folder
 from stockwright.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 def quoted(name: str) -> str:
     """A name as an SQL identifier."""
@@ -69,9 +73,11 @@ class Schema:
         """
         table, place = self.qualified(name), _location(self.spark, location)
         if self.has_table(name):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            earlier = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+            if earlier["type"] != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table; drop it or use another schema")
             self.spark.sql(f"DROP TABLE {table}")
+            log.info("%s moves from %s to %s", table, earlier["location"], location)
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {place}")
 
     def sql(self, query: str, **arguments) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockwright.operators.joins import broadcast_if_small, join_summary, union_all
 from stockwright.operators.scan import sort_and_number
-from stockwright.session import checkpoint
+from stockwright.session import checkpoint, small_table
 from stockwright.sources import records, storage
 from stockwright.sources.layout import CSV_SUFFIX, Table
 
@@ -34,19 +34,23 @@ class ExportFile:
 class ExportFolder:
     """The `.csv` files at any depth below `root`, named by their paths relative to it.
 
-    As everywhere in Spark, names that begin with `_` or `.` mark work in progress and are skipped.
     Large files are read in blocks by many tasks.
+
+    Spark's listing passes over names that begin with `_` or `.`. So that nothing is lost unseen,
+    such folders are searched as well, and reading fails if a `.csv` file itself has such a name.
+    With `skip_hidden` both are left out, which also spares a walk through the tree.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, skip_hidden: bool = False):
+        self.spark, self.root, self.skip_hidden = spark, root.rstrip("/"), skip_hidden
         self._root_length = len(unquote(urlsplit(storage.uri(spark, root)).path).rstrip("/"))
 
     def files(self) -> DataFrame:
         """One `file_path` per file. No file is opened."""
+        roots, hidden_files = self._roots_and_hidden_files()
         listing = self.spark.read.format("binaryFile").options(**_search(f"*{CSV_SUFFIX}"))
-        found = listing.load(storage.literal(self.root))
-        return found.select(self._relative("_metadata.file_path"))
+        found = listing.load(roots).select(self._relative("_metadata.file_path"))
+        return found.union(small_table(self.spark, zip(hidden_files), "file_path string"))
 
     def paths(self) -> list[str]:
         """The paths of all files, level by level and within a level in code point order."""
@@ -120,7 +124,7 @@ class ExportFolder:
         reader = self.spark.readStream.options(
             **_search(storage.literal(table.file_name)), **arrival_options(files_per_batch)
         )
-        return _with_origin(reader.text(storage.literal(self.root)))
+        return _with_origin(reader.text(self._roots_and_hidden_files()[0]))
 
     def number_lines(self, scanned: DataFrame) -> DataFrame:
         """Give freshly scanned lines their path and line number, without shuffling them.
@@ -140,9 +144,20 @@ class ExportFolder:
         )
 
     def _all_text(self) -> DataFrame:
-        return self.spark.read.options(**_search(f"*{CSV_SUFFIX}")).text(storage.literal(self.root))
+        roots, hidden_files = self._roots_and_hidden_files()
+        _refuse_hidden(hidden_files)
+        return self.spark.read.options(**_search(f"*{CSV_SUFFIX}")).text(roots)
+
+    def _roots_and_hidden_files(self) -> tuple[str, list[str]]:
+        """A glob for the root and each hidden folder below it, and the hidden `.csv` files."""
+        if self.skip_hidden:
+            return storage.literal(self.root), []
+        folders, files = storage.hidden_entries(self.spark, self.root)
+        csv_files = [path for path in files if path.endswith(CSV_SUFFIX)]
+        return storage.with_subfolders(self.root, folders), csv_files
 
     def _full(self, paths: Sequence[str]) -> list[str]:
+        _refuse_hidden([path for path in paths if storage.is_hidden(path.rpartition("/")[2])])
         return [storage.literal(f"{self.root}/{path}") for path in paths]
 
     def _relative(self, uri: str) -> Column:
@@ -158,6 +173,11 @@ def arrival_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
+def _refuse_hidden(paths: Sequence[str]) -> None:
+    if paths:
+        raise ValueError(f"Spark cannot read hidden files; rename or skip these: {sorted(paths)}")
+
+
 def _level_by_level(path: str) -> tuple[int, str]:
     return path.count("/"), path
 

@@ -6,9 +6,17 @@ They go through Hadoop, so they work on every store that the session can read.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
+LISTING_THREADS = 16
+
+# The names that Spark's file sources take for work in progress.
+_HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(\.|_[^=]*$|.*\._COPYING_$)")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,7 +25,14 @@ def _resolve(spark: SparkSession, path: str):
 
 def literal(path: str) -> str:
     """The path with its glob characters escaped, as readers need it to take it as it is."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def with_subfolders(folder: str, subfolders: Sequence[str]) -> str:
+    """One glob for a folder and some folders below it, since a stream takes a single path."""
+    # Expanding the braces uses up one level of escapes.
+    endings = "".join(f",/{literal(literal(subfolder))}" for subfolder in subfolders)
+    return literal(folder) + (f"{{{endings}}}" if endings else "")
 
 
 def uri(spark: SparkSession, path: str) -> str:
@@ -30,3 +45,29 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern; none if the folder does not exist."""
     file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's listing passes over a file or folder of this name."""
+    return _HIDDEN_NAME.match(name) is not None
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The relative paths of the hidden folders, and of the hidden files, at any depth."""
+    file_system, top = _resolve(spark, folder)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def entries(prefix: str) -> list[tuple[str, str, bool]]:
+        listed = file_system.listStatus(hadoop_path(top, f"./{prefix}"))
+        return [(prefix, entry.getPath().getName(), entry.isDirectory()) for entry in listed]
+
+    folders, files, level = [], [], [""]
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        while level:
+            found, level = pool.map(entries, level), []
+            for prefix, name, is_folder in chain.from_iterable(found):
+                if is_folder:
+                    level.append(f"{prefix}{name}/")
+                if is_hidden(name):
+                    (folders if is_folder else files).append(prefix + name)
+    return folders, files

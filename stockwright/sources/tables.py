@@ -24,8 +24,9 @@ class _Folders:
     def __init__(self, spark: SparkSession, parent: str, kind: str):
         self.spark, self.parent, self.kind = spark, parent, kind
 
-    def by_number(self) -> dict[int, str]:
-        markers = storage.glob(self.spark, self.parent, f"{self.kind}-*/_SUCCESS")
+    def by_number(self, only: int | None = None) -> dict[int, str]:
+        number = "*" if only is None else f"{only:010d}"
+        markers = storage.glob(self.spark, self.parent, f"{self.kind}-{number}-*/_SUCCESS")
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
@@ -54,7 +55,7 @@ class AppendTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is stored."""
-        return batch in self.batches()
+        return bool(self._batches.by_number(batch))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows, unless the batch is stored already."""
@@ -63,7 +64,7 @@ class AppendTable:
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of one."""
-        stored = self._batches.by_number()
+        stored = self._batches.by_number(batch)
         folders = list(stored.values()) if batch is None else [stored[batch]]
         return _read(self.spark, folders, self.schema)
 

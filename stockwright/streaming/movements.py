@@ -10,7 +10,6 @@ from stockwright.functions.quantities import units_in, units_out
 from stockwright.operators.movements import (
     ENRICHED_COLUMNS,
     MOVEMENT,
-    OCCURRED,
     dated_movements,
     item_movements,
     with_names,

@@ -42,6 +42,25 @@ def test_each_remedy_where_it_is_the_least_trouble(spark):
     )
 
 
+def test_scarce_substitutes_go_to_those_who_would_wait_longest(spark):
+    data = dataset(
+        spark,
+        stock_items=[item(1, "eggs (white)", lead_time_days=90), item(2, "eggs (brown)")],
+        stock_holdings=[holding(2, 6)],
+        **sales((1, 1, 4, 1), (2, 1, 4, 2), (3, 1, 4, 3)),
+        **purchases((1, 1, 4, 2), (2, 1, 4, 40)),
+    )
+    assert_same_rows(
+        advice.shortage_advice(data).select(*SHOWN, "substitute_name"),
+        [
+            (1, 1, "postpone", 4, day(2), None, None),
+            (2, 2, "substitute", 2, day(2), 2, "eggs (brown)"),
+            (2, 2, "postpone", 2, day(40), None, None),
+            (3, None, "substitute", 4, day(3), 2, "eggs (brown)"),
+        ],
+    )
+
+
 def advise_one_by_one(data_dir: str) -> list[tuple]:
     items = shared_rows(data_dir, "read_items")
     lead_times = {row["stock_item_id"]: row["lead_time_days"] for row in items}
@@ -64,6 +83,11 @@ def advise_one_by_one(data_dir: str) -> list[tuple]:
             if claim["supply_date"] is None or soonest < claim["supply_date"]:
                 claim["rush"] = max(soonest, claim["due_date"])
 
+    def wait(claim: dict) -> timedelta:
+        arrival = claim["rush"] or claim["supply_date"]
+        return arrival - claim["due_date"] if arrival else timedelta.max
+
+    claims.sort(key=wait, reverse=True)
     remedies = []
 
     def advise(claim: dict, action: str, units: int, ship_date, variant=None) -> None:

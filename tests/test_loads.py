@@ -96,6 +96,26 @@ def test_inventory_numbers_files_level_by_level(export):
     )
 
 
+def test_folders_that_spark_takes_for_hidden_are_loaded_once_unless_skipped(spark, export, schema):
+    folders = ("", "_old/", "a/.b,{c}/", "_old/x/_older/", "_day=1/", "_metadata/")
+    source = export({f"{f}Colors.csv": ["ColorID", str(n)] for n, f in enumerate(folders)})
+    assert sorted(source.paths()) == sorted(f"{folder}Colors.csv" for folder in folders)
+    assert source.lines().count() == 2 * len(folders)
+    raw_load.load_folder(source, schema)
+    assert_same_rows(schema.table("colors"), [(str(n),) for n in range(len(folders))])
+
+    raw_load.load_folder(ExportFolder(spark, source.root, skip_hidden=True), schema)
+    assert_same_rows(schema.table("colors"), [("0",), ("4",), ("5",)])
+
+
+@pytest.mark.parametrize("snapshots", [False, True])
+def test_a_hidden_file_is_listed_and_never_dropped_in_silence(export, schema, snapshots):
+    source = export({"a/_Colors.csv": ["ColorID", "1"]})
+    assert source.paths() == ["a/_Colors.csv"]
+    with pytest.raises(ValueError, match="hidden files.*a/_Colors.csv"):
+        raw_load.load_folder(source, schema, snapshots)
+
+
 def test_a_snapshot_replaces_rows_and_columns(export, schema):
     source = export(COLOURS)
     raw_load.load_folder(source, schema)

@@ -224,3 +224,11 @@ def test_thinning_keeps_every_key_but_few_of_a_flood_of_copies(spark):
     thinned = thin_copies(rows, "key")
     assert thinned.count() == 20_000 + 3
     assert rows.subtract(thinned).isEmpty()
+
+
+def test_a_restart_also_finds_files_in_hidden_folders(spark, tmp_path, folder):
+    job, inbox = files.HoldingsUpsert(spark, folder), tmp_path / "inbox"
+    for number, place in enumerate(["a", "_resent"]):
+        arrived = {f"{place}/{job.WATCHED.file_name}": ["StockItemID", str(number)]}
+        job.start(ExportFolder(spark, write_export(inbox, arrived))).awaitTermination()
+    assert_same_rows(job.read().select(ITEM), [(0,), (1,)])
