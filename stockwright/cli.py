@@ -1,4 +1,4 @@
-"""The command line: load an export, run a report, or watch a folder."""
+"""The command line: load an export, run a report, or keep a result current."""
 
 from __future__ import annotations
 
@@ -16,10 +16,12 @@ from stockwright.publish.importer import import_folder
 from stockwright.session import build_session
 from stockwright.sources import raw_load, typed_load
 from stockwright.sources.catalog import Schema
+from stockwright.sources.dataset import Dataset
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.prepare import prepare_tables
 from stockwright.sources.resumable_load import ResumableLoad
-from stockwright.streaming import files
+from stockwright.streaming import files, movements, orders
+from stockwright.streaming.job import parquet_streams
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,21 @@ WATCHERS = {
     "cold-room": files.ColdRoomMonitor,
 }
 
+# Each job over Parquet files, and what it starts with, given the streams, tables and policy.
+STREAMS = {
+    "enriched": (movements.EnrichedMovements, lambda new, tables, _: (new.stock_movements, tables)),
+    "balances": (movements.StockBalances, lambda new, *_: (new.stock_movements,)),
+    "daily-totals": (movements.DailyMovements, lambda new, *_: (new.stock_movements,)),
+    "open-demand": (
+        orders.OpenDemand,
+        lambda new, _, policy: (new.sales_order_lines, new.sales_orders, policy.today),
+    ),
+    "shortages": (
+        orders.ShortageWatch,
+        lambda new, tables, policy: (_with_lines_of(new, tables), policy),
+    ),
+}
+
 # The settings that some reports take, each with the way to read it.
 REPORT_SETTINGS = {
     "fragment": str,
@@ -116,6 +133,22 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a result current as Parquet files arrive, going on from where the last run stopped."""
+    job_class, inputs = STREAMS[options.job]
+    job = job_class(spark, options.target, options.interval)
+    new = parquet_streams(spark, options.inbox)
+    tables = Dataset.from_parquet(spark, options.data_dir)
+    job.start(*inputs(new, tables, _policy(options))).awaitTermination()
+    return job.read()
+
+
+def _with_lines_of(new: Dataset, tables: Dataset) -> Dataset:
+    return tables.replacing(
+        sales_order_lines=new.sales_order_lines, purchase_order_lines=new.purchase_order_lines
+    )
+
+
 def _warn_if_catalog_forgets(spark: SparkSession) -> None:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("this session has no metastore: the files will stay, but not their table names")
@@ -196,6 +229,11 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch, export)
     watch.add_argument("job", choices=list(WATCHERS))
-    watch.add_argument("target", help="the folder for the job's tables and progress")
-    watch.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
+    stream = add("stream", _stream, policy)
+    stream.add_argument("inbox", help="the folder with one subfolder per arriving table")
+    stream.add_argument("data_dir", help="the folder with the tables that stand still")
+    stream.add_argument("job", choices=list(STREAMS))
+    for command in (watch, stream):
+        command.add_argument("target", help="the folder for the job's tables and progress")
+        command.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
     return parser

@@ -2,14 +2,15 @@
 
 The rule is sequential: whether an order fits depends on which earlier ones did. Most orders can
 still be decided side by side, since the outcome is the same whatever happens before them. Each
-pass decides those, takes their units from the stock, and then plays through the earliest of the
-remaining orders, no more than one task's worth. The result is exactly that of the sequential rule.
+pass decides those and takes their units from the stock, which makes further orders certain. When
+few are left, or a pass decides few, one task plays through a bounded number of the earliest ones.
+The result is exactly that of the sequential rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import cycle, groupby
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -55,16 +56,17 @@ def _needs(unfilled_sales: DataFrame, holdings: DataFrame) -> DataFrame:
 
 def _decide_all(needs: DataFrame, count: int) -> DataFrame:
     """`order_id` and `released` for every order. Each pass decides at least the earliest one."""
-    verdicts = []
-    for decide in cycle((_decide_the_certain, _decide_the_earliest)):
-        verdicts.append(checkpoint(decide(needs, count)))
-        needs, count = checkpoint_and_count(_still_open(needs, verdicts[-1]))
-        if count == 0:
-            break
+    verdicts, side_by_side = [], True
+    while count or not verdicts:
+        decided = _decide_the_certain(needs) if side_by_side else _decide_the_earliest(needs, count)
+        verdicts.append(checkpoint(decided))
+        needs, left = checkpoint_and_count(_still_open(needs, verdicts[-1]))
+        side_by_side = not side_by_side or min(left, count - left) > slice_rows(needs)
+        count = left
     return union_all(verdicts)
 
 
-def _decide_the_certain(needs: DataFrame, count: int) -> DataFrame:
+def _decide_the_certain(needs: DataFrame) -> DataFrame:
     """Refuse what fails even if no earlier order ships; release what fits even if all do."""
     possible = F.col("need") <= F.col("stock")
     claims = scan(needs, [ITEM], TURN, claimed=RunningSum(F.when(possible, F.col("need"))))

@@ -17,6 +17,8 @@ from stockwright.sources.layout import ITEM
 SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1000
 HEAVY_KEY_COLUMNS = (ITEM, "customer_id", "supplier_id")
+# The sketches of all tasks are first merged into this many, so that no task gets a million of them.
+MERGE_GROUPS = 1024
 
 
 def _sales(movements: DataFrame) -> DataFrame:
@@ -85,17 +87,21 @@ def heavy_keys(
     by less than a tenth of the share, and the cut lies midway between the two limits.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    summaries = [
-        F.struct(
+
+    def sketch(column: str) -> Column:
+        return F.struct(
             F.lit(column).alias("column_name"),
-            F.count(column).alias("non_null_rows"),
-            F.expr(f"approx_top_k({column}, {reported}, {tracked})").alias("top"),
+            F.count(column).alias("filled"),
+            F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
         )
-        for column in columns
-    ]
+
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.array(*map(sketch, columns)).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("filled").alias("non_null_rows"), top.alias("top"))
         .select("column_name", F.inline("top").alias("key_value", "row_estimate"), "non_null_rows")
         .where(F.isnotnull("key_value"))
         .where(F.col("row_estimate") >= 0.75 * share * F.col("non_null_rows"))

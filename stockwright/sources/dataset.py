@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.sources import storage
 from stockwright.sources.layout import CORE_TABLES
 
 EXPORT_LINES = "export_lines"
@@ -24,7 +25,8 @@ class Dataset:
         """The tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
 
         def open_table(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).parquet(parquet_path(folder, name))
+            path = storage.literal(parquet_path(folder, name))
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
 
         return cls(open_table)
 

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.session import unique_name
 from stockwright.sources import storage
+from stockwright.sources.dataset import Dataset
 from stockwright.sources.folder import arrival_options
-from stockwright.sources.layout import Table
+from stockwright.sources.layout import CORE_TABLES, Table
 from stockwright.sources.tables import AppendTable, KeyedTable
 
 Store = Callable[[DataFrame, int], None]
@@ -35,6 +36,12 @@ def parquet_stream(
     return reader.parquet(storage.literal(folder))
 
 
+def parquet_streams(spark: SparkSession, inbox: str) -> Dataset:
+    """Every table as the stream of the Parquet files that arrive in `<inbox>/<table>`."""
+    tables = {table.name: table for table in CORE_TABLES}
+    return Dataset(lambda name: parquet_stream(spark, f"{inbox}/{name}", tables[name]))
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in `folder`.
 

@@ -5,7 +5,8 @@ import pytest
 from stockwright import cli
 from stockwright.plans.index import all_plans
 from stockwright.session import unique_name
-from tests.support import assert_same_rows, write_export
+from tests.builders import day, holding, item, movement, purchases, sales
+from tests.support import assert_same_rows, write_export, write_table, write_tables
 
 EXPORT = {
     "Warehouse.StockItems.csv": ["StockItemID;StockItemName", "98;Brown eggs", "204;Wheat thins"],
@@ -67,3 +68,27 @@ def test_resume_and_watch_go_on_from_their_folders(run, export, tmp_path):
         watched = run("watch", export, "holdings", tmp_path / "watched").select("quantity_on_hand")
         assert_same_rows(loaded, [(2,), (3,)])
         assert_same_rows(watched, [(5,), (2000,)])
+
+
+@pytest.mark.parametrize(
+    "job, column, value",
+    [
+        ("enriched", "stock_item_name", "eggs"),
+        ("balances", "balance", -3),
+        ("daily-totals", "units_out", 3),
+        ("open-demand", "quantity", -20),
+        ("shortages", "final_balance", -3),
+    ],
+)
+def test_stream_takes_in_the_inbox(run, tmp_path, job, column, value):
+    arrived = {**sales((1, 98, 20, 5)), **purchases((1, 98, 2, 4))}
+    for name, rows in {**arrived, "stock_movements": [movement(1, 98, day(0), -3)] * 2}.items():
+        write_table(tmp_path / "inbox" / name / "new.parquet", name, rows)
+    still = {
+        "stock_items": [item(98, "eggs", quantity_per_outer=6)],
+        "stock_holdings": [holding(98, 5)],
+        **{name: arrived[name] for name in ("sales_orders", "purchase_orders")},
+    }
+    tables = write_tables(tmp_path / "tables [1]", still)
+    result = run("stream", tmp_path / "inbox", tables, job, tmp_path / "job", "--in-units")
+    assert_same_rows(result.select(column), [(value,)])
