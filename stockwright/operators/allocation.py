@@ -24,6 +24,7 @@ from stockwright.session import checkpoint, checkpoint_and_count
 from stockwright.sources.layout import ITEM
 
 TURN = ("due_date", "order_id")
+MAX_SEQUENTIAL_ROWS = 50_000
 
 
 def ship_complete(unfilled_sales: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -61,11 +62,15 @@ def _decide_all(needs: DataFrame, count: int) -> DataFrame:
         decided = _decide_the_certain(needs) if side_by_side else _decide_the_earliest(needs, count)
         verdicts.append(checkpoint(decided))
         needs, left = checkpoint_and_count(_still_open(needs, verdicts[-1]))
-        side_by_side = not side_by_side or min(left, count - left) > slice_rows(needs)
+        side_by_side = not side_by_side or min(left, count - left) > _one_task_rows(needs)
         count = left
     return union_all(verdicts)
 
 
+def _one_task_rows(needs: DataFrame) -> int:
+    return min(slice_rows(needs), MAX_SEQUENTIAL_ROWS)
+
+
 def _decide_the_certain(needs: DataFrame) -> DataFrame:
     """Refuse what fails even if no earlier order ships; release what fits even if all do."""
     possible = F.col("need") <= F.col("stock")
@@ -83,9 +88,10 @@ def _decide_the_certain(needs: DataFrame) -> DataFrame:
 
 def _decide_the_earliest(needs: DataFrame, count: int) -> DataFrame:
     """Apply the sequential rule to as many of the earliest orders as fit into one task."""
-    if count > slice_rows(needs):
+    most = _one_task_rows(needs)
+    if count > most:
         orders = scan(needs.groupBy(*TURN).count(), [], TURN, rows=RunningSum("count"))
-        needs = needs.join(orders.where(F.col("rows") <= slice_rows(needs)), "order_id", "semi")
+        needs = needs.join(orders.where(F.col("rows") <= most), "order_id", "semi")
 
     def play_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left: dict[int, int] = {}

@@ -19,7 +19,8 @@ from stockwright.operators.sorted_arrays import count_up_to
 from stockwright.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 SLICE_ROWS_SETTING = "spark.stockwright.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+# One task sorts this many rows in less time than the two extra passes that slicing takes.
+DEFAULT_SLICE_ROWS = 500_000
 MAX_CUTS = 16_384
 SAMPLES_PER_CUT = 8
 

@@ -44,6 +44,18 @@ def test_plan_runs_on_empty_tables(spark, empty_dir, name):
     assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize("name", ["stock_at_risk", "supply_demand_pegging", "shortage_clusters"])
+def test_plan_survives_the_loss_of_all_that_executors_hold(spark, awkward_dir, tiny_slices, name):
+    context = spark.sparkContext._jsc
+    cached_before = set(context.getPersistentRDDs())
+    result = PLANS[name](spark, awkward_dir)
+    result.collect()
+
+    assert set(context.getPersistentRDDs()) <= cached_before
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert_matches_sql(result, awkward_dir, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", SORTED_PLANS)
 def test_listing_arrives_in_order_across_partitions(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
