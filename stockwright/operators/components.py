@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import join_summary
-from stockwright.session import checkpoint, checkpoint_and_count
+from stockwright.session import checkpoint, checkpoint_and_count, share_package
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     several partitions then link these into a smaller graph, which is contracted in turn. Survivors
     are chosen at random, so even a long chain needs only logarithmically many steps.
     """
+    share_package(edges.sparkSession)
     steps = []
     remaining = None
     while remaining != 0:
@@ -42,6 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` nodes, the smallest one that the edges from `a` to `b` connect it to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with the `root` of its component within each partition that it occurs in."""
 
@@ -52,13 +63,8 @@ def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
         nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
         by_priority = np.argsort(pd.util.hash_array(nodes ^ seed))
         a, b = np.argsort(by_priority)[numbered].reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
         nodes = nodes[by_priority]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[local_roots(a, b, len(nodes))]})
 
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))

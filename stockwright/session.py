@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -46,6 +48,14 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this library from where it lies, if it is not installed."""
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    paths = dict.fromkeys([*known, str(Path(__file__).resolve().parents[1])])
+    environment["PYTHONPATH"] = os.pathsep.join(paths)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
