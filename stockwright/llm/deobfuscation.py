@@ -61,7 +61,8 @@ LOOKALIKE_COST = 2.0
 DOUBLED_COST = 4.0
 STRETCHED_COST = 0.5
 SEPARATOR_COST = 1.0
-INNER_SIGN_COST = 5.0
+# A lookalike or separator inside a word that stays as it is, or a stretched letter that does.
+ODD_SPELLING_COST = 5.0
 
 ORDER = 4
 # Symbol 0 is the border of a word, 1 to 26 are a-z, and all other letters share the rest.
@@ -82,8 +83,15 @@ def _symbol(character: str) -> int:
 
 
 def _spelled(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the words in lower case, each word with an end mark."""
-    return to_code_points(pc.binary_join_element_wise(pc.utf8_lower(words), _END, ""))
+    """The code points of the words in lower case, each word with an end mark.
+
+    No language writes a letter four times in a row, so longer runs are cut to three.
+    """
+    points, bounds = to_code_points(pc.binary_join_element_wise(pc.utf8_lower(words), _END, ""))
+    repeated = ~starts_run(points)
+    surplus = np.flatnonzero(repeated & np.roll(repeated, 1) & np.roll(repeated, 2))
+    surplus = surplus[by_character(points[surplus], is_letter, bool)]
+    return np.delete(points, surplus), bounds - np.searchsorted(surplus, bounds)
 
 
 def _any_in_word(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -156,8 +164,9 @@ class _Lattice:
         inner = np.roll(spelling, 1) & np.roll(spelling, -1)
         separator = inner & by_character(points, SEPARATORS.__contains__, bool)
         repeated, stretched = _repeats(points)
-        is_digit = (points >= ord("0")) & (points <= ord("9"))
-        is_odd = lookalike & (is_digit | np.roll(letter, -1)) | letter & stretched
+        is_usual = (points == ord("!")) & ~np.roll(letter, -1)
+        is_usual |= (points == ord("(")) & ~np.roll(letter, 1)
+        is_odd = lookalike & ~is_usual | letter & stretched
         is_odd |= separator & (points != ord(" "))
 
         readings = [
@@ -174,7 +183,7 @@ class _Lattice:
         for at, _, _ in readings:
             fan[at] += 1
         arcs = bounds_of(fan)
-        writes, costs = np.repeat(points, fan), np.repeat(is_odd * INNER_SIGN_COST, fan)
+        writes, costs = np.repeat(points, fan), np.repeat(is_odd * ODD_SPELLING_COST, fan)
         for at, written, cost in readings:
             fan[at] -= 1
             writes[arcs[at] + fan[at]], costs[arcs[at] + fan[at]] = written, cost

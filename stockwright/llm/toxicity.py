@@ -1,9 +1,9 @@
 """Score texts for toxicity after undoing their obfuscation.
 
-A few words make a text toxic, however long it is. So the scorer is a sparse logistic model over
-stems, which are whole words or their beginnings. It picks its stems one at a time, each time the
-one that best explains the toxic examples that the others leave unexplained. No word list is built
-in: the labels decide, in any language.
+A few words make a text toxic, however long it is. So the scorer is a list of rules, each saying
+that a stem, a whole word or its beginning, is toxic from some density on. Rules are learned one at
+a time, each time the one that best marks the toxic examples that the others miss, for as long as
+that is more than chance explains. No word list is built in: the labels decide, in any language.
 """
 
 from __future__ import annotations
@@ -11,23 +11,33 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stockwright.llm.batches import Words, bounds_of, map_texts, ranges, sigmoid, text_batches
+from stockwright.llm.batches import (
+    Words,
+    bounds_of,
+    map_texts,
+    owners,
+    ranges,
+    sigmoid,
+    text_batches,
+)
 from stockwright.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from stockwright.llm.sampling import SampleSize, labelled_sample
 
 TRAINING_SAMPLE = SampleSize(rows=2500, bytes=10 << 20)
 THRESHOLD = 0.5
-STEM_LENGTHS = range(4, 11)
-# A stem's density is its uses per this many words, in a text lengthened by as many.
-DENSITY_WORDS = 150
+STEM_LENGTHS = range(3, 11)
+# A stem's density is its uses per word of a text lengthened by PRIOR_WORDS. Rules ask for one of
+# these levels, of which the first is mere presence.
+DENSITY_LEVELS = (0, 0.001, 0.002, 0.004, 0.007, 0.012)
+PRIOR_WORDS = 150
+# A rule must be right this many times as often as it is wrong.
+LEAST_ODDS = 3
 
-_RIDGE = 0.03
-_GAIN_RIDGE = 1.0
-_LEAST_GAIN = 0.05
 _TRAINING_BATCH_BYTES = 2 << 20
 
 
@@ -36,8 +46,8 @@ def _stems(vocabulary: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
     runs = pc.split_pattern_regex(vocabulary, r"[^\pL\pM]+")
     word, letters = runs.value_parent_indices().to_numpy(), runs.values
     lengths = pc.utf8_length(letters).to_numpy()
-    words, stems = [word[lengths > 0]], [pc.binary_join_element_wise(letters, "$", "")]
-    stems[0] = stems[0].filter(lengths > 0)
+    words = [word[lengths > 0]]
+    stems = [pc.binary_join_element_wise(letters.filter(lengths > 0), "$", "")]
     for length in STEM_LENGTHS:
         words.append(word[lengths >= length])
         stems.append(pc.utf8_slice_codeunits(letters.filter(lengths >= length), 0, length))
@@ -45,7 +55,7 @@ def _stems(vocabulary: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
 
 
 def _uses(words: Words, stems: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every text and each of the stems that it holds: the text, the stem, and its density."""
+    """For every text and each of the stems that it holds: the text, the stem, and its level."""
     word, found = _stems(words.vocabulary)
     stem = pc.index_in(found, stems).fill_null(-1).to_numpy()
     word, stem = word[stem >= 0], stem[stem >= 0]
@@ -57,119 +67,163 @@ def _uses(words: Words, stems: pa.StringArray) -> tuple[np.ndarray, np.ndarray,
     stem = stem[ranges(bounds_of(per_word)[codes], per_word[codes])]
     pairs, uses = np.unique(np.repeat(text, per_word[codes]) << 32 | stem, return_counts=True)
     text = (pairs >> 32).astype(np.int32)
-    density = np.log1p(uses / (1 + words.counts[text] / DENSITY_WORDS))
-    return text, pairs.astype(np.int32), density.astype(np.float32)
+    level = np.searchsorted(DENSITY_LEVELS, uses / (words.counts[text] + PRIOR_WORDS)) - 1
+    return text, pairs.astype(np.int32), level.astype(np.int8)
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Stems, the level that each must reach, and the probability of toxicity where it does.
+
+    `base_rate` is the probability for a text to which no rule applies.
+    """
+
+    stems: pa.StringArray
+    levels: np.ndarray
+    probabilities: np.ndarray
+    base_rate: float
+
+    def scores(self, words: Words) -> np.ndarray:
+        """For each text, the probability that any of the rules that apply to it is right."""
+        text, stem, level = _uses(words, self.stems)
+        harmless = np.log1p(-self.probabilities[stem]) * (level >= self.levels[stem])
+        return 1 - (1 - self.base_rate) * np.exp(np.bincount(text, harmless, len(words.counts)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The learned stems, with a row of two weights for each: for its presence and its density."""
+    """Restores texts and applies the rules to them."""
 
     deobfuscator: Deobfuscator
-    stems: pa.StringArray
-    weights: np.ndarray
-    bias: float
+    rules: Rules
 
     def scores(self, texts: pa.StringArray) -> pa.DoubleArray:
         """The probability that each text is toxic."""
-        text, stem, density = _uses(self.deobfuscator.restore_words(texts), self.stems)
-        evidence = self.weights[stem, 0] + self.weights[stem, 1] * density
-        return pa.array(sigmoid(np.bincount(text, evidence, len(texts)) + self.bias))
+        return pa.array(self.rules.scores(self.deobfuscator.restore_words(texts)))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, size: SampleSize = TRAINING_SAMPLE, max_stems: int = 400
+    docs: DataFrame, labels: DataFrame, size: SampleSize = TRAINING_SAMPLE
 ) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, label), where label 1 is toxic.
 
-    The language model is counted over all texts, and the stems are learned from a sample bounded by
+    The language model is counted over all texts, and the rules are learned from a sample bounded by
     `size`. Labels other than 0 and 1 are ignored. Without a toxic example, no text is toxic.
     """
     deobfuscator = fit_deobfuscator(docs)
     sample = labelled_sample(docs, labels.where("label IN (0, 1)"), size)
-    stems, weights, bias = learn_stems(
-        [deobfuscator.restore_words(t) for t in text_batches(sample.texts, _TRAINING_BATCH_BYTES)],
-        np.array(sample.labels, bool),
-        max_stems,
-    )
-    return ToxicityModel(deobfuscator, stems, weights, bias + sample.odds_correction())
-
-
-def learn_stems(
-    batches: list[Words], is_toxic: np.ndarray, max_stems: int
-) -> tuple[pa.StringArray, np.ndarray, float]:
-    """The stems, their weights and the bias, by forward selection."""
-    stems, text, stem, density = _candidates(batches, is_toxic)
-    # Feature 2 s is the presence of stem s, and 2 s + 1 its density.
-    text, feature = np.tile(text, 2), np.concatenate([2 * stem, 2 * stem + 1])
-    value = np.concatenate([np.ones_like(density), density])
-
-    chosen: list[int] = []
-    design = np.ones((len(is_toxic), 1))
-    fitted = _logistic_fit(design, is_toxic, np.zeros(1)) if is_toxic.any() else np.array([-20.0])
-    while len(stems) and len(chosen) < max_stems:
-        expected = sigmoid(design @ fitted)
-        slope = np.bincount(feature, (is_toxic - expected)[text] * value)
-        curve = np.bincount(feature, (expected * (1 - expected))[text] * value**2)
-        gain = slope.clip(0) ** 2 / (curve + _GAIN_RIDGE)
-        gain[chosen] = 0
-        if gain.max() < _LEAST_GAIN:
+    restored = map(deobfuscator.restore_words, text_batches(sample.texts, _TRAINING_BATCH_BYTES))
+    rules = learn_rules(list(restored), np.array(sample.labels, int), sample.odds_correction())
+    return ToxicityModel(deobfuscator, rules)
+
+
+def learn_rules(batches: list[Words], labels: np.ndarray, odds_correction: float = 0) -> Rules:
+    """The rules for these texts and their labels, by sequential covering.
+
+    An insult may happen never to stand alone in the sample. So when the texts that are left give
+    no further rule, those rules are added that all texts together prove and none that is left
+    speaks against.
+    """
+    if not labels.any():
+        return Rules(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0), 0.0)
+    weights = _shares_among_near_copies(batches, labels)
+    stems, text, stem, level = _candidates(batches, labels, weights)
+    names, shape = np.array(stems.to_pylist(), str), (2, len(stems), len(DENSITY_LEVELS))
+    cell = np.ravel_multi_index((labels[text], stem, level), shape) if len(stems) else stem
+
+    def assess(rivals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per stem and level: the clean and the toxic texts that reach it, and its evidence.
+
+        Evidence counts only beyond what chance gives to the luckiest of so many `rivals`.
+        """
+        counts = np.bincount(cell, weights[text], np.prod(shape)).reshape(shape)
+        clean, toxic = np.cumsum(counts[..., ::-1], axis=2)[..., ::-1]
+        evidence = _evidence(clean, toxic, *np.bincount(labels, weights))
+        is_precise = toxic * np.exp(odds_correction) >= LEAST_ODDS * clean
+        return clean, toxic, evidence * (is_precise & (evidence > np.log(max(rivals, 20))))
+
+    clean, toxic, overall = assess(sum(len(words.vocabulary) for words in batches))
+    chosen, is_new = [], np.ones(len(stems), bool)
+    while True:
+        clean_left, _, evidence = assess(len(stems))
+        if not evidence[is_new].any():
+            evidence = overall * (clean_left == 0)
+        if not evidence[is_new].any():
             break
-        chosen.append(int(gain.argmax()))
-        has_it = feature == chosen[-1]
-        design = np.column_stack([design, np.bincount(text[has_it], value[has_it], len(design))])
-        fitted = _logistic_fit(design, is_toxic, np.append(fitted, 0))
+        best, least = np.unravel_index((evidence * is_new[:, None]).argmax(), evidence.shape)
+        chosen.append((best, least))
+        is_new &= ~(np.char.startswith(names, names[best]) | np.char.startswith(names[best], names))
+        weights[text[(stem == best) & (level >= least)]] = 0
 
-    weights = np.zeros((len(stems), 2))
-    weights.flat[chosen] = fitted[1:]
-    used = weights.any(axis=1)
-    return stems.filter(used), weights[used], float(fitted[0])
+    def probability(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return sigmoid(np.log((toxic + 0.1) / (clean + 0.1)) + odds_correction)
+
+    rule = tuple(np.array(chosen, int).reshape(-1, 2).T)
+    base_rate = float(probability(*np.bincount(labels, weights)))
+    return Rules(stems.take(rule[0]), rule[1], probability(clean[rule], toxic[rule]), base_rate)
+
+
+def _evidence(clean: np.ndarray, toxic: np.ndarray, all_clean: float, all_toxic: float) -> np.ndarray:
+    """The log likelihood that labels gain if the texts that a rule marks have their own rate."""
+
+    def likelihood(*counts: np.ndarray) -> np.ndarray:
+        counts = np.clip(counts, 1e-12, None)
+        return (counts * np.log(counts / counts.sum(axis=0))).sum(axis=0)
+
+    apart = likelihood(clean, toxic) + likelihood(all_clean - clean, all_toxic - toxic)
+    return (apart - likelihood(all_clean, all_toxic)).round(6)
+
+
+def _shares_among_near_copies(batches: list[Words], labels: np.ndarray) -> np.ndarray:
+    """Weights that let near copies count as one text, lest all their words seem to mark a label.
+
+    They are found by a MinHash of their runs of four words.
+    """
+    minima = []
+    for words in batches:
+        hashes = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False))[words.codes]
+        text, least = owners(words.bounds), np.full(len(words.counts), 2**64 - 1, np.uint64)
+        for ahead in (1, 2):
+            following = np.roll(hashes, -ahead) * (np.roll(text, -ahead) == text)
+            hashes = pd.util.hash_array(3 * hashes + following)
+        np.minimum.at(least, text, hashes)
+        minima.append(least)
+    keys = np.concatenate(minima) ^ labels.astype(np.uint64)
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / sizes[group]
 
 
 def _candidates(
-    batches: list[Words], is_toxic: np.ndarray
+    batches: list[Words], labels: np.ndarray, weights: np.ndarray
 ) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
     """The stems that are clearly denser in toxic texts, and their uses as in `_uses`.
 
-    The longest come first, so that of stems that explain the same, the most specific is picked.
+    The longest come first, so that of stems that mark the same texts, the most specific is picked.
     """
-    every = pa.chunked_array([_stems(w.vocabulary)[1].unique() for w in batches], pa.string())
-    stems = every.unique()
-    stems = stems.take(pc.array_sort_indices(pc.utf8_length(stems), "descending"))
+    stems = pa.chunked_array([_stems(words.vocabulary)[1].unique() for words in batches]).unique()
+    stems = stems.take(pc.array_sort_indices(pc.utf8_length(stems), order="descending"))
+    shares = weights / np.bincount(labels, weights)[labels]
 
-    found, done = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
+    found, density, done = [], np.zeros((2, len(stems))), 0
     for words in batches:
-        text, stem, density = _uses(words, stems)
-        found.append((text + done, stem, density))
+        text, stem, level = _uses(words, stems)
+        text += done
+        np.add.at(density, (labels[text], stem), shares[text] * 2.0**level)
+        found.append((text, stem, level))
         done += len(words.counts)
-    text, stem, density = map(np.concatenate, zip(*found, strict=True))
-
-    def mean_density(texts: np.ndarray) -> np.ndarray:
-        return np.bincount(stem, density * texts[text], len(stems)) / max(texts.sum(), 1)
-
-    recurs = np.bincount(stem[is_toxic[text]], minlength=len(stems)) >= 2
-    is_candidate = recurs & (mean_density(is_toxic) > 4 * mean_density(~is_toxic))
-    kept = is_candidate[stem]
-    return stems.filter(is_candidate), text[kept], bounds_of(is_candidate)[stem[kept]], density[kept]
-
-
-def _logistic_fit(design: np.ndarray, outcome: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps from `weights`."""
-    for _ in range(50):
-        expected = sigmoid(design @ weights)
-        slope = design.T @ (outcome - expected) - _RIDGE * weights
-        curve = (design.T * (expected * (1 - expected))) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step / max(1, np.abs(step).max() / 2)
-        if np.abs(step).max() < 1e-3:
-            break
-    return weights
+
+    is_candidate = density[1] > LEAST_ODDS * density[0]
+    toxic_uses = np.concatenate([stem[labels[text] == 1] for text, stem, _ in found])
+    is_candidate &= np.bincount(toxic_uses, minlength=len(stems)) > 2
+    kept = ([column[is_candidate[part[1]]] for column in part] for part in found)
+    text, stem, level = map(np.concatenate, zip(*kept, strict=True))
+    return stems.filter(is_candidate), text, bounds_of(is_candidate)[stem], level
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, without a shuffle.
 
-    A null or empty text holds no stem, and so has the score of any harmless text.
+    No rule applies to a null or empty text, and so it has the score of any harmless one.
     """
     return docs.withColumn("score", map_texts(docs.sparkSession, model.scores, "double"))
 
