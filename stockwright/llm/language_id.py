@@ -91,9 +91,10 @@ class SuffixAutomaton:
         is_used = np.bincount(byte, minlength=256) > 0
         column, width = (np.cumsum(is_used) * is_used).astype(np.int32), int(is_used.sum()) + 1
         # An entry is twice the next state's place in the table, plus one if a new phrase begins.
-        restart = np.ones(width, np.int32)
-        restart[column[byte[source == 0]]] += 2 * width * target[source == 0]
-        table = np.tile(restart, target.max(initial=0) + 1)
+        dead_end = target.max(initial=0) + 1
+        restart = np.full(width, dead_end, np.int32)
+        restart[column[byte[source == 0]]] = target[source == 0]
+        table = np.tile(2 * width * restart + 1, dead_end + 1)
         table[source * width + column[byte]] = 2 * width * target
 
         starts, entry = np.empty(stretches.shape, bool), np.zeros(stretches.shape[1], np.int32)
