@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -22,10 +22,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def columns_of(rows: DataFrame) -> str:
+    """The names and types of the columns, as a table definition lists them."""
+    return _column_list(rows.dtypes)
+
+
+def _column_list(columns: Iterable[tuple[str, str]]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns)
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _location(spark: SparkSession, path: str) -> str:
     """A LOCATION clause. A catalog would take a relative path as lying inside its own folder."""
-    text = unquote(storage.uri(spark, path))
-    return "LOCATION '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {_text(unquote(storage.uri(spark, path)))}"
 
 
 class Schema:
@@ -56,29 +68,71 @@ class Schema:
         """Whether the schema has such a table or view."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def describe(self, name: str) -> dict:
+        """What the catalog knows of a table or view, such as its `type`; nothing if it is absent."""
+        if not self.has_table(name):
+            return {}
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        return json.loads(described.first()[0])
+
+    def replace_table(self, name: str, rows: DataFrame, comment: str = "") -> DataFrame:
         """Make the rows the whole contents of a table, whatever columns it had, and return it.
 
         They are written to a new folder first, so a failed load leaves the earlier table in use.
         """
-        folder = f"{self.location}/{unique_name(re.sub(r'[^a-z0-9]', '', name) or 'table')}"
-        rows.write.parquet(folder)
-        self.attach_table(name, folder, ", ".join(f"{quoted(c)} {t}" for c, t in rows.dtypes))
+        folder = storage.write_own(rows, self.location, re.sub(r"[^a-z0-9]", "", name) or "table")
+        self.attach_table(name, folder, columns_of(rows), comment)
         return self.table(name)
 
-    def attach_table(self, name: str, location: str, columns: str) -> None:
-        """Point a table name at existing Parquet files.
+    def attach_table(self, name: str, location: str, columns: str, comment: str = "") -> None:
+        """Point a table name at existing Parquet files; in one step if its columns stay the same.
 
-        A managed table of that name is refused, since dropping it would delete its files.
+        A managed table of that name is refused, since dropping it would delete its files. So is a
+        view, unless it has the same comment.
         """
         table, place = self.qualified(name), _location(self.spark, location)
-        if self.has_table(name):
-            earlier = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-            if earlier["type"] != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; drop it or use another schema")
-            self.spark.sql(f"DROP TABLE {table}")
-            log.info("%s moves from %s to %s", table, earlier["location"], location)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {place}")
+        earlier = self.describe(name)
+        same_comment = earlier.get("comment", "") == comment
+        is_external = earlier.get("type") == "EXTERNAL"
+        if earlier and not (is_external or earlier["type"] == "VIEW" and comment and same_comment):
+            raise ValueError(f"{table} is not an external table; drop it or use another schema")
+
+        stored_columns = [(c["name"], c["type"]["name"]) for c in earlier.get("columns", ())]
+        if is_external and same_comment and _column_list(stored_columns) == columns:
+            self.spark.sql(f"ALTER TABLE {table} SET {place}")
+        else:
+            self._forget(name, earlier)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet {place} COMMENT {_text(comment)}"
+            )
+        if is_external and _location(self.spark, earlier["location"]) != place:
+            self._discard_files(name, earlier)
+
+    def replace_view(self, name: str, query: str, comment: str = "") -> None:
+        """Make the name a view. If it was an external table, the files of that stay."""
+        if (earlier := self.describe(name)).get("type") == "EXTERNAL":
+            self._forget(name, earlier)
+        view = self.qualified(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_text(comment)} AS {query}")
+
+    def retire(self, comment: str, keep: Iterable[str]) -> None:
+        """Drop the views and external tables that have this comment, except those to `keep`."""
+        kept = set(map(self.qualified, keep))
+        for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect():
+            name = row.tableName
+            earlier = {} if self.qualified(name) in kept else self.describe(name)
+            if earlier.get("comment") == comment and earlier["type"] != "MANAGED":
+                self._forget(name, earlier)
+                self._discard_files(name, earlier)
+
+    def _forget(self, name: str, earlier: dict) -> None:
+        if earlier:
+            kind = "VIEW" if earlier["type"] == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+
+    def _discard_files(self, name: str, earlier: dict) -> None:
+        if "location" in earlier and not storage.discard(self.spark, earlier["location"]):
+            log.info("%s no longer uses %s", self.qualified(name), earlier["location"])
 
     def sql(self, query: str, **arguments) -> DataFrame:
         """Run a query whose names are looked up in this schema, as table functions require."""

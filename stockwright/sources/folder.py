@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import starmap
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from stockwright.operators.joins import broadcast_if_small, join_summary, union_all
 from stockwright.operators.scan import sort_and_number
-from stockwright.session import checkpoint, small_table
+from stockwright.session import checkpoint, small_table, work_folder
 from stockwright.sources import records, storage
+from stockwright.sources.catalog import quoted
 from stockwright.sources.layout import CSV_SUFFIX, Table
 
 # Small files are read together until a task has this much text, so that it writes no tiny file.
@@ -36,25 +40,27 @@ class ExportFolder:
 
     Large files are read in blocks by many tasks.
 
-    Spark's listing passes over names that begin with `_` or `.`. So that nothing is lost unseen,
-    such folders are searched as well, and reading fails if a `.csv` file itself has such a name.
-    With `skip_hidden` both are left out, which also spares a walk through the tree.
+    Spark passes over names that begin with `_` or `.`. So that nothing is lost, such folders are
+    searched as well, and such files are read from a copy in the shared folder. With `skip_hidden`
+    both are left out.
     """
 
     def __init__(self, spark: SparkSession, root: str, skip_hidden: bool = False):
         self.spark, self.root, self.skip_hidden = spark, root.rstrip("/"), skip_hidden
-        self._root_length = len(unquote(urlsplit(storage.uri(spark, root)).path).rstrip("/"))
 
-    def files(self) -> DataFrame:
-        """One `file_path` per file. No file is opened."""
-        roots, hidden_files = self._roots_and_hidden_files()
-        listing = self.spark.read.format("binaryFile").options(**_search(f"*{CSV_SUFFIX}"))
-        found = listing.load(roots).select(self._relative("_metadata.file_path"))
-        return found.union(small_table(self.spark, zip(hidden_files), "file_path string"))
+    def listing(self) -> dict[str, int]:
+        """The size of each file by its path: level by level, and then in code point order."""
+        sizes = dict(storage.walk(self.spark, self.root, self.skip_hidden))
+        paths = (p for p, size in sizes.items() if size is not None and p.endswith(CSV_SUFFIX))
+        return {path: sizes[path] for path in sorted(paths, key=_level_by_level)}
 
     def paths(self) -> list[str]:
-        """The paths of all files, level by level and within a level in code point order."""
-        return sorted((row.file_path for row in self.files().collect()), key=_level_by_level)
+        """The paths of all files, in the order of `listing`."""
+        return list(self.listing())
+
+    def files(self) -> DataFrame:
+        """One `file_path` per file. No file is opened."""
+        return small_table(self.spark, zip(self.listing()), "file_path string")
 
     def inventory(self) -> DataFrame:
         """The files numbered level by level, with their table and how many files share it."""
@@ -68,103 +74,107 @@ class ExportFolder:
             "file_path", "table_name", "depth", "files_with_name", file_count, "position"
         )
 
-    def describe(self, paths: Sequence[str] | None = None) -> list[ExportFile]:
-        """The given files, or all, level by level. Their headers are read by the executors."""
-        if paths is not None and not paths:
-            return []
-        text = self._all_text() if paths is None else self.spark.read.text(self._full(paths))
-        # Records begin with an id, so blanking those lines leaves next to nothing to aggregate.
-        unless_record = F.when(~F.col("value").rlike('^[" ]*[0-9]'), F.col("value"))
-        first_lines = (
-            text.select("_metadata.*", "value", F.monotonically_increasing_id().alias("row"))
-            .where("file_block_start = 0")
-            .groupBy("file_path", "file_size", unless_record.alias("text"))
-            .agg(F.min("row").alias("row"))
-            .groupBy("file_path", "file_size")
-            .agg(F.min_by("text", "row").alias("text"))
-            .select(self._relative("file_path"), "file_size", records.split_line(F.col("text")))
-        )
-        found = sorted(first_lines.collect(), key=lambda row: _level_by_level(row.file_path))
-        with_header = [ExportFile(path, size, tuple(names)) for path, size, names in found if names]
-        wanted = {row.file_path for row in found} if paths is None else set(paths)
-        if headless := wanted - {file.path for file in with_header}:
-            raise ValueError(f"these files do not begin with a header: {sorted(headless)}")
-        return with_header
+    def describe(self, listed: Mapping[str, int] | None = None) -> list[ExportFile]:
+        """A part of a `listing`, or all, with the headers. Files without a byte are left out."""
+        listed = self.listing() if listed is None else listed
+        paths = sorted((path for path, size in listed.items() if size), key=_level_by_level)
+        lines = dict(zip(paths, storage.first_lines(self.spark, self.root, paths), strict=True))
+        # Records begin with an id.
+        if headless := [path for path in paths if re.match('[" ]*([0-9]|$)', lines[path])]:
+            raise ValueError(f"these files do not begin with a header: {headless}")
+        return [ExportFile(path, listed[path], records.header_names(lines[path])) for path in paths]
 
     def read(self, files: Sequence[ExportFile], names: Mapping[str, str]) -> DataFrame:
         """The records of the files as text, with their `file_path`; `names` maps header to column.
 
         Files with the same header are read in one scan. Short records are padded with nulls and
-        surplus fields are dropped.
+        surplus fields are dropped. The lines are split as in `records`, because Spark's CSV reader
+        would drop a record that holds only a tab.
         """
         alike = defaultdict(list)
         for file in files:
             alike[file.header].append(file.path)
+        fields = records.split_line(F.col("line_text")).alias("fields")
 
         def scan(header: Sequence[str], paths: Sequence[str]) -> DataFrame:
-            rows = self.spark.read.csv(
-                self._full(paths),
-                schema=StructType([StructField(names[name], StringType()) for name in header]),
-                header=True,
-                sep=records.DELIMITER,
-                quote=records.QUOTE,
-                escape=records.QUOTE,
+            values = (
+                f"{records.decoded_sql(f'get(fields, {place})')} AS {quoted(names[name])}"
+                for place, name in enumerate(header)
+            )
+            return (
+                self.scan(paths)
+                .where(records.is_filled())
+                .select("uri", "block", fields)
+                .selectExpr(*values, "uri AS _uri", "if(block = 0, xxhash64(uri), 0) AS _start")
             )
-            return rows.select("*", self._relative("_metadata.file_path"))
 
         most_tasks = sum(file.size for file in files) // MIN_TASK_BYTES + 1
-        return union_all(starmap(scan, alike.items())).coalesce(most_tasks)
+        return (
+            union_all(starmap(scan, alike.items()))
+            .coalesce(most_tasks)
+            .where(~_begins_file(F.col("_start")))
+            .select("*", self.relative_path("_uri"))
+            .drop("_uri", "_start")
+        )
+
+    def scan(self, paths: Iterable[str]) -> DataFrame:
+        """Each `line_text` of the files, with the file's `uri` and the start of its `block`."""
+        full = {path: f"{self.root}/{path}" for path in paths}
+        if hidden := list(filter(storage.is_hidden, full)):
+            copies = storage.copy_files(self.spark, self.root, hidden, self._copies)
+            full.update(zip(hidden, copies, strict=True))
+        return _with_origin(self.spark.read.text(list(map(storage.literal, full.values()))))
 
     def lines(self) -> DataFrame:
         """All lines of all files as `file_path`, `line_no` and `line_text`."""
-        return self.number_lines(_with_origin(self._all_text()))
+        return self.number_lines(self.scan(self.listing()))
 
     def watch(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the lines of the table's files; pass each batch to `number_lines`."""
-        reader = self.spark.readStream.options(
-            **_search(storage.literal(table.file_name)), **arrival_options(files_per_batch)
+        entries = [] if self.skip_hidden else storage.walk(self.spark, self.root)
+        hidden = [path for path, size in entries if size is None and storage.is_hidden(path)]
+        text = self.spark.readStream.options(**arrival_options(files_per_batch)).text(
+            storage.with_subfolders(self.root, hidden),
+            recursiveFileLookup=True,
+            pathGlobFilter=storage.literal(table.file_name),
         )
-        return _with_origin(reader.text(self._roots_and_hidden_files()[0]))
+        return _with_origin(text)
 
     def number_lines(self, scanned: DataFrame) -> DataFrame:
-        """Give freshly scanned lines their path and line number, without shuffling them.
+        """Give freshly scanned lines their path and line number, without shuffling them."""
+        rows = checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
+        return self.place_lines(rows, rows).select("file_path", "line_no", "line_text")
+
+    def place_lines(self, chosen: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add `file_path` and `line_no` to some lines of a whole scan, stored with a rising `row`.
 
         Each block of a file counts its own lines and is shifted by the blocks before it.
         """
-        rows = checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
         lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
         shift = (lines_so_far - F.col("last_row")).alias("shift")
         blocks = (
-            rows.groupBy("uri", "block")
+            stored.groupBy("uri", "block")
             .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-            .select("uri", "block", self._relative("uri"), shift)
+            .select("uri", "block", self.relative_path("uri"), shift)
         )
-        return rows.join(broadcast_if_small(blocks), ["uri", "block"]).select(
-            "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
+        placed = chosen.join(broadcast_if_small(blocks), ["uri", "block"])
+        return placed.withColumn("line_no", F.col("row") + F.col("shift"))
+
+    def relative_path(self, uri: str) -> Column:
+        """The `file_path` for a scanned URI, which may be that of a hidden file's copy."""
+        root, copies = (
+            unquote(urlsplit(storage.uri(self.spark, folder)).path).rstrip("/")
+            for folder in (self.root, self._copies)
         )
-
-    def _all_text(self) -> DataFrame:
-        roots, hidden_files = self._roots_and_hidden_files()
-        _refuse_hidden(hidden_files)
-        return self.spark.read.options(**_search(f"*{CSV_SUFFIX}")).text(roots)
-
-    def _roots_and_hidden_files(self) -> tuple[str, list[str]]:
-        """A glob for the root and each hidden folder below it, and the hidden `.csv` files."""
-        if self.skip_hidden:
-            return storage.literal(self.root), []
-        folders, files = storage.hidden_entries(self.spark, self.root)
-        csv_files = [path for path in files if path.endswith(CSV_SUFFIX)]
-        return storage.with_subfolders(self.root, folders), csv_files
-
-    def _full(self, paths: Sequence[str]) -> list[str]:
-        _refuse_hidden([path for path in paths if storage.is_hidden(path.rpartition("/")[2])])
-        return [storage.literal(f"{self.root}/{path}") for path in paths]
-
-    def _relative(self, uri: str) -> Column:
         escaped_path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
         # In a path, unlike in a form, a plus sign is not a space.
         path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(self._root_length + 2)).alias("file_path")
+        around = f"^{re.escape(copies)}/[^/]+/|^{re.escape(root)}/|/{storage.COPY_NAME}$"
+        return F.regexp_replace(path, around, "").alias("file_path")
+
+    @cached_property
+    def _copies(self) -> str:
+        return work_folder(self.spark, "hidden_files")
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, str]:
@@ -173,17 +183,22 @@ def arrival_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
-def _refuse_hidden(paths: Sequence[str]) -> None:
-    if paths:
-        raise ValueError(f"Spark cannot read hidden files; rename or skip these: {sorted(paths)}")
+def _begins_file(start: Column) -> Column:
+    """Whether a line is its file's first. `start` is 0, or in a file's first block its hash."""
 
+    @F.arrow_udf("boolean")
+    def begins_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            starts = np.append(last, batch.to_numpy())
+            yield pa.array((starts[1:] != starts[:-1]) & (starts[1:] != 0))
+            last = starts[-1]
 
-def _level_by_level(path: str) -> tuple[int, str]:
-    return path.count("/"), path
+    return begins_file.asNondeterministic()(start)
 
 
-def _search(name_pattern: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
+def _level_by_level(path: str) -> tuple[int, str]:
+    return path.count("/"), path
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

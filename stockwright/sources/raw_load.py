@@ -52,18 +52,18 @@ def column_names(headers: Iterable[Sequence[str]]) -> dict[str, str]:
     return names
 
 
-def load_folder(folder: ExportFolder, schema: Schema, snapshots: bool = False) -> list[LoadedTable]:
+def load_folder(
+    folder: ExportFolder, schema: Schema, snapshots: bool = False, comment: str = ""
+) -> list[LoadedTable]:
     """Store one table per file name, replacing earlier contents. The tables load side by side.
 
     Files with the same name add up to one table, their columns matched by header name. If they
     are `snapshots`, each holds the whole table, and only the last one, level by level, is read.
     """
+    paths = wanted = folder.listing()
     if snapshots:
-        paths = folder.paths()
-        files = folder.describe(list({table_name_of(path): path for path in paths}.values()))
-    else:
-        files = folder.describe()
-        paths = [file.path for file in files]
+        wanted = dict({table_name_of(file[0]): file for file in paths.items()}.values())
+    files = folder.describe(wanted)
     chosen, found = files_by_table(files), Counter(map(table_name_of, paths))
     log.info("found %d files for %d tables in %s", len(paths), len(chosen), folder.root)
 
@@ -72,7 +72,7 @@ def load_folder(folder: ExportFolder, schema: Schema, snapshots: bool = False) -
         if replaced := found[name] - len(kept):
             log.info("%s replaces %d other files of table %s", *kept, replaced, name)
         columns = column_names(file.header for file in chosen[name])
-        schema.replace_table(name, folder.read(chosen[name], columns).drop("file_path"))
+        schema.replace_table(name, folder.read(chosen[name], columns).drop("file_path"), comment)
         return LoadedTable(name, kept, replaced, list(columns))
 
     return run_concurrently(folder.spark, load, chosen)

@@ -7,6 +7,8 @@ each record's place, its text and its true number of fields. Every file may have
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,16 @@ def split_line(line: Column) -> Column:
     return F.when(line.contains(QUOTE), with_quotes).otherwise(F.split(line, DELIMITER))
 
 
+def header_names(line: str) -> tuple[str, ...]:
+    """The names in a file's first line."""
+    return tuple(next(csv.reader([line], delimiter=DELIMITER, quotechar=QUOTE)))
+
+
+def decoded_sql(field: str) -> str:
+    """`decoded` as SQL, which is quicker to build for many columns."""
+    return f"nullif(replace({field}, '{QUOTE * 2}', '{QUOTE}'), '')"
+
+
 def decoded(field: Column) -> Column:
     """A field as text: doubled quotes made one, and null if it is empty."""
     return F.nullif(F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE)), F.lit(""))
@@ -65,19 +77,25 @@ def headers(lines: DataFrame) -> DataFrame:
     return _of_csv_files(lines).where("line_no = 1").select("file_path", table_name(), names)
 
 
+def is_filled() -> Column:
+    """Whether a line is not blank, that is, has any other character than a space."""
+    return F.trim("line_text") != ""
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines of `.csv` files that are neither header nor blank."""
-    return _of_csv_files(lines).where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    return _of_csv_files(lines).where((F.col("line_no") > 1) & is_filled())
 
 
 def records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Each record with its `fields` and its file's row in `files`, by default `headers`."""
-    files = headers(lines) if files is None else files
-    return (
-        record_lines(lines)
-        .join(broadcast_if_small(files), "file_path")
-        .withColumn("fields", once(split_line(F.col("line_text"))))
-    )
+    return with_fields(record_lines(lines), headers(lines) if files is None else files)
+
+
+def with_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Any lines with their `fields` and their file's row in `files`."""
+    of_file = lines.join(broadcast_if_small(files), "file_path")
+    return of_file.withColumn("fields", once(split_line(F.col("line_text"))))
 
 
 def has_right_width() -> Column:

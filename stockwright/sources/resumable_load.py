@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import batched, count, islice
 from urllib.parse import quote
 
@@ -46,11 +46,13 @@ class ResumableLoad:
             (number, _paths(self.started.read(number)))
             for number in sorted(started - self.finished.batches())
         ]
-        new = _paths(self.source.files().join(self.started.read(), "file_path", "anti"))
+        sizes = self.source.listing()
+        listed = small_table(self.spark, zip(sizes), LOG_SCHEMA)
+        new = _paths(listed.join(self.started.read(), "file_path", "anti"))
         fresh = zip(count(len(started)), batched(new, files_per_batch))
         work = list(islice([*interrupted, *fresh], max_batches))
         for number, paths in work:
-            self._load_batch(number, paths)
+            self._load_batch(number, {path: sizes[path] for path in paths})
         return sum(len(paths) for _, paths in work)
 
     def report(self) -> DataFrame:
@@ -71,7 +73,7 @@ class ResumableLoad:
             .select("file_path", records.table_name(), "row_count", "filled_count")
         )
 
-    def _load_batch(self, number: int, paths: Sequence[str]) -> None:
+    def _load_batch(self, number: int, paths: Mapping[str, int]) -> None:
         entry = small_table(self.spark, [(path,) for path in paths], LOG_SCHEMA).coalesce(1)
         self.started.append(entry, number)
         grouped = files_by_table(self.source.describe(paths))

@@ -1,21 +1,42 @@
 """The few file system calls that the readers and writers of Spark do not offer.
 
-They go through Hadoop, so they work on every store that the session can read.
+They work on every store that the session can read. Contents of files are handled by the executors
+through Arrow; only for a store that Arrow cannot reach does the driver step in, through Hadoop.
 """
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwright.session import small_table
 
 LISTING_THREADS = 16
+COPY_NAME = "copy"
 
 # The names that Spark's file sources take for work in progress.
 _HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(\.|_[^=]*$|.*\._COPYING_$)")
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+))", re.DOTALL)
+
+# The folders that `write_own` has made in this process, by URI. No others are ever removed.
+_own_folders: dict[str, str] = {}
+
+
+class Entry(NamedTuple):
+    """A file with its size in bytes, or a folder, which has none."""
+
+    path: str
+    size: int | None
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -41,33 +62,127 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def _entries(spark: SparkSession, statuses) -> list[Entry]:
+    """A Java array of statuses, fetched as one text rather than with several calls for each."""
+    found = _STATUS.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+    if len(found) != len(statuses or ()):
+        raise RuntimeError("the file system's listing could not be read")
+    return [Entry(path, int(size) if size else None) for path, size in found]
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern; none if the folder does not exist."""
     file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+    return [entry.path for entry in _entries(spark, file_system.globStatus(hadoop_path))]
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's listing passes over a file or folder of this name."""
-    return _HIDDEN_NAME.match(name) is not None
+def is_hidden(path: str) -> bool:
+    """Whether Spark's listing passes over a file or folder because of its own name."""
+    return _HIDDEN_NAME.match(path.rpartition("/")[2]) is not None
 
 
-def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
-    """The relative paths of the hidden folders, and of the hidden files, at any depth."""
+def walk(spark: SparkSession, folder: str, skip_hidden: bool = False) -> list[Entry]:
+    """Everything below a folder, with relative paths. Each level takes a few parallel calls."""
     file_system, top = _resolve(spark, folder)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    root = file_system.makeQualified(top).toString()
+    separator = spark._jvm.java.util.regex.Pattern.compile("\0")
+    to_paths = spark._jvm.org.apache.hadoop.util.StringUtils.stringToPath
 
-    def entries(prefix: str) -> list[tuple[str, str, bool]]:
-        listed = file_system.listStatus(hadoop_path(top, f"./{prefix}"))
-        return [(prefix, entry.getPath().getName(), entry.isDirectory()) for entry in listed]
+    def contents(folders: list[str]) -> list[Entry]:
+        paths = to_paths(separator.split("\0".join(folders)))
+        return _entries(spark, file_system.listStatus(paths))
 
-    folders, files, level = [], [], [""]
+    found, level = [], [root]
     with ThreadPoolExecutor(LISTING_THREADS) as pool:
         while level:
-            found, level = pool.map(entries, level), []
-            for prefix, name, is_folder in chain.from_iterable(found):
-                if is_folder:
-                    level.append(f"{prefix}{name}/")
-                if is_hidden(name):
-                    (folders if is_folder else files).append(prefix + name)
-    return folders, files
+            shares = filter(None, (level[n::LISTING_THREADS] for n in range(LISTING_THREADS)))
+            listed = chain.from_iterable(pool.map(contents, shares))
+            entries = [entry for entry in listed if not (skip_hidden and is_hidden(entry.path))]
+            found += entries
+            level = [entry.path for entry in entries if entry.size is None]
+    return [Entry(path[len(root) :].lstrip("/"), size) for path, size in found]
+
+
+def _in_arrow(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | None:
+    try:
+        return fs.FileSystem.from_uri(uri(spark, folder))
+    except (pa.ArrowException, OSError):
+        return None
+
+
+def _on_executors(spark: SparkSession, job: Callable[[str], str], paths: Sequence[str]) -> list[str]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = map(job, batch["path"].to_pylist())
+            yield batch.append_column("result", pa.array(results, pa.string()))
+
+    listed = small_table(spark, zip(paths), "path string")
+    results = dict(listed.mapInArrow(run, "path string, result string").collect()) if paths else {}
+    return [results[path] for path in paths]
+
+
+def _on_driver(job: Callable[[str], str], paths: Sequence[str]) -> list[str]:
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        return list(pool.map(job, paths))
+
+
+def first_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> list[str]:
+    """The first line of each file below a folder, without a byte order mark. No more is read."""
+    source = _in_arrow(spark, folder)
+
+    def with_arrow(path: str) -> str:
+        stream = source[0].open_input_stream(f"{source[1]}/{path}", compression=None)
+        with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
+            return text.readline().rstrip("\n")
+
+    def with_hadoop(path: str) -> str:
+        file_system, file = _resolve(spark, f"{folder}/{path}")
+        java = spark._jvm.java.io
+        text = java.BufferedReader(java.InputStreamReader(file_system.open(file), "UTF-8"))
+        try:
+            return (text.readLine() or "").removeprefix("\ufeff")
+        finally:
+            text.close()
+
+    return _on_executors(spark, with_arrow, paths) if source else _on_driver(with_hadoop, paths)
+
+
+def copy_files(spark: SparkSession, folder: str, paths: Sequence[str], into: str) -> list[str]:
+    """Copy each file below a folder to `<into>/<random>/<path>/COPY_NAME`; return those paths.
+
+    Each attempt has its own random name, so one that was given up cannot spoil a copy.
+    """
+    source, target, name = _in_arrow(spark, folder), _in_arrow(spark, into), COPY_NAME
+
+    def with_arrow(path: str) -> str:
+        place = f"{uuid.uuid4().hex}/{path}"
+        target[0].create_dir(f"{target[1]}/{place}")
+        fs.copy_files(f"{source[1]}/{path}", f"{target[1]}/{place}/{name}", source[0], target[0])
+        return f"{into}/{place}/{name}"
+
+    def with_hadoop(path: str) -> str:
+        copy = f"{into}/{uuid.uuid4().hex}/{path}/{name}"
+        ends = *_resolve(spark, f"{folder}/{path}"), *_resolve(spark, copy)
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, ends[0].getConf())
+        return copy
+
+    if source and target:
+        return _on_executors(spark, with_arrow, paths)
+    return _on_driver(with_hadoop, paths)
+
+
+def write_own(rows: DataFrame, parent: str, label: str, *partition_by: str) -> str:
+    """Write the rows to a new folder inside `parent`, which `discard` may remove, and return it."""
+    folder = f"{parent}/{label}_{uuid.uuid4().hex}"
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    _own_folders[uri(rows.sparkSession, folder)] = folder
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> bool:
+    """Remove the folder if this process made it with `write_own`; tell whether it did."""
+    own = _own_folders.pop(uri(spark, folder), None)
+    if own:
+        file_system, hadoop_path = _resolve(spark, own)
+        file_system.delete(hadoop_path, True)
+    return own is not None

@@ -11,10 +11,11 @@ from stockwright.functions import forms
 from stockwright.functions.forms import Form
 from stockwright.functions.quantities import total
 from stockwright.operators.joins import union_all
-from stockwright.session import checkpoint, run_concurrently, small_table, work_folder
-from stockwright.sources import records
+from stockwright.session import run_concurrently, small_table, work_folder
+from stockwright.sources import records, storage
 from stockwright.sources.catalog import Schema, quoted
-from stockwright.sources.layout import ALL_TABLES, TEXT, Table, header_of
+from stockwright.sources.folder import ExportFolder
+from stockwright.sources.layout import ALL_TABLES, TEXT, Table, header_of, table_name_of
 from stockwright.sources.raw_load import column_names
 
 REJECTS_TABLE = "rejected_records"
@@ -67,17 +68,20 @@ def _record_pattern() -> Column:
     return F.concat(F.lit("^"), fields, F.lit(r"\z"))
 
 
-def validate(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """All records with whether they are `accepted`. Pass the files' `headers` if they are at hand.
+def validate(lines: DataFrame) -> DataFrame:
+    """All records with whether they are `accepted`.
 
     A record must have as many fields as its header, an id in the first, and no unreadable value;
     missing values are allowed. One match of the whole line settles all of that.
     """
-    headers = records.headers(lines) if headers is None else headers
+    return _judged(records.record_lines(lines), records.headers(lines))
+
+
+def _judged(lines: DataFrame, headers: DataFrame) -> DataFrame:
     files = headers.withColumn("pattern", _record_pattern())
     # Unlike RLIKE, regexp_instr keeps a pattern compiled from one row to the next.
     accepted = F.regexp_instr("line_text", F.col("pattern")) > 0
-    return records.records(lines, files).withColumn("accepted", accepted).drop("pattern")
+    return records.with_fields(lines, files).withColumn("accepted", accepted).drop("pattern")
 
 
 def rejects(validated: DataFrame) -> DataFrame:
@@ -119,32 +123,45 @@ def typed(rows: DataFrame, table: Table) -> DataFrame:
     return table.read(rows).withColumns({column: forms.present(column) for column in texts})
 
 
-def load_typed(lines: DataFrame, schema: Schema) -> list[str]:
+def load_typed(source: ExportFolder, schema: Schema) -> list[str]:
     """Store one typed table per file name and REJECTS_TABLE; return the names of the former.
 
-    The export is validated in one pass and sorted into one folder per target table, so that each
-    table's job reads only its own records.
+    The export is read once, validated, and sorted into one folder per target table, so that each
+    table's job reads only its own records. That is the only intermediate copy. Line numbers are
+    worked out from it, and only for the lines that were not accepted.
     """
-    headers = checkpoint(records.headers(lines))
+    spark, files = schema.spark, source.describe()
+    headers = small_table(
+        spark,
+        [(file.path, table_name_of(file.path), file.header) for file in files],
+        "file_path string, table_name string, header array<string>",
+    )
     columns = _columns_by_table(headers)
+    lines = source.scan(file.path for file in files).select(
+        "*", F.monotonically_increasing_id().alias("row"), source.relative_path("uri")
+    )
     target = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("table_name"))
     accepted = F.col("accepted")
-    sorted_out = validate(lines, headers).withColumns(
-        {
-            "target": F.when(accepted, target).otherwise(0),
-            "line_text": F.when(~accepted, F.col("line_text")),
-        }
+    sorted_out = (
+        _judged(lines, headers)
+        .withColumn("target", F.when(accepted, target).otherwise(0))
+        .withColumn("line_text", F.when(~accepted, F.col("line_text")))
+        .drop("file_path")
     )
-    folder = work_folder(schema.spark, "validated")
-    sorted_out.write.partitionBy("target").parquet(folder)
-    staged = schema.spark.read.schema(sorted_out.schema).parquet(folder)
+    folder = storage.write_own(sorted_out, work_folder(spark, "load"), "validated", "target")
+    staged = spark.read.schema(sorted_out.schema).parquet(folder)
 
     def store(numbered: tuple[int, str]) -> None:
         number, name = numbered
         rows = staged.where(F.col("target") == number)
-        schema.replace_table(name, _read_fields(rows, columns[name]) if number else rejects(rows))
-
-    run_concurrently(schema.spark, store, enumerate([REJECTS_TABLE, *columns]))
+        if name == REJECTS_TABLE:
+            contents = rejects(records.record_lines(source.place_lines(rows, staged)))
+        else:
+            contents = _read_fields(rows, columns[name])
+        schema.replace_table(name, contents)
+
+    run_concurrently(spark, store, enumerate([REJECTS_TABLE, *columns]))
+    storage.discard(spark, folder)
     return list(columns)
 
 

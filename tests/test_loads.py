@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators import ledger
-from stockwright.sources import raw_load, records, typed_load
+from stockwright.sources import raw_load, records, storage, typed_load
 from stockwright.sources.catalog import Schema, quoted
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.layout import STOCK_HOLDINGS, table_name_of
@@ -108,12 +108,39 @@ def test_folders_that_spark_takes_for_hidden_are_loaded_once_unless_skipped(spar
     assert_same_rows(schema.table("colors"), [("0",), ("4",), ("5",)])
 
 
-@pytest.mark.parametrize("snapshots", [False, True])
-def test_a_hidden_file_is_listed_and_never_dropped_in_silence(export, schema, snapshots):
-    source = export({"a/_Colors.csv": ["ColorID", "1"]})
-    assert source.paths() == ["a/_Colors.csv"]
-    with pytest.raises(ValueError, match="hidden files.*a/_Colors.csv"):
-        raw_load.load_folder(source, schema, snapshots)
+@pytest.mark.parametrize("arrow_reaches_the_store", [True, False])
+def test_every_loader_takes_hidden_files_and_a_record_that_is_one_tab(
+    export, schema, tmp_path, monkeypatch, arrow_reaches_the_store
+):
+    if not arrow_reaches_the_store:
+        monkeypatch.setattr(storage, "_in_arrow", lambda *_: None)
+    lines = ["NoteID", "1", "\t", " ", "NoteID"]
+    source = export({"a b/_Notes.csv": lines, ".Notes.csv": lines[:2]})
+    as_text = [("1",), ("\t",), ("NoteID",)]
+
+    raw_load.load_folder(source, schema, snapshots=True)
+    assert_same_rows(schema.table("_notes"), as_text)
+    raw_load.load_folder(source, schema)
+    assert_same_rows(schema.table("_notes"), [*as_text, ("1",)])
+
+    resumable = ResumableLoad(source, str(tmp_path / "tables"))
+    resumable.run()
+    counted = resumable.report().select("file_path", "row_count")
+    assert_same_rows(counted, [("a b/_Notes.csv", 3), (".Notes.csv", 1)])
+
+    typed_load.load_typed(source, schema)
+    assert_same_rows(schema.table("_notes"), [(1,), (1,)])
+    rejected = schema.table(typed_load.REJECTS_TABLE).select("file_path", "line_no")
+    assert_same_rows(rejected, [("a b/_Notes.csv", 3), ("a b/_Notes.csv", 5)])
+
+
+def test_listing_takes_no_call_per_file_or_folder(spark, export, monkeypatch):
+    source = export({f"{n}/Colors.csv": ["ColorID"] for n in range(3000)})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+    assert len(source.listing()) == 3000
+    assert sum(command.startswith("c\n") for command, *_ in calls) < 200
 
 
 def test_a_snapshot_replaces_rows_and_columns(export, schema):
@@ -173,7 +200,7 @@ def test_typed_load_reads_values_and_keeps_bad_records_apart(export, schema):
     ]
     readings = ["ColdRoomTemperatureID;Temperature;RecordedWhen", "9;-3,5;2016-05-31 01:02:03"]
     files = {"a/Sales.Orders.csv": orders, "Warehouse.ColdRoomTemperatures.csv": readings}
-    names = typed_load.load_typed(export(files).lines(), schema)
+    names = typed_load.load_typed(export(files), schema)
 
     assert_same_rows(
         schema.table("sales_orders"), [(1, date(2016, 6, 5), 41, 'a;"b"'), (2, None, None, None)]
