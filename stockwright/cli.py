@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.plans.index import all_plans
 from stockwright.policy import DEFAULT_POLICY, Policy
-from stockwright.publish.importer import import_folder
-from stockwright.session import build_session
+from stockwright.publish.importer import import_folder, update_table
+from stockwright.session import build_session, small_table
 from stockwright.sources import raw_load, typed_load
-from stockwright.sources.catalog import Schema
+from stockwright.sources.catalog import Schema, quoted
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.prepare import prepare_tables
@@ -72,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "report" and (unused := _unused_settings(options)):
         parser.error(f"{options.name} does not take {', '.join(unused)}")
+    if options.command == "watch" and options.data_dir and options.job != "holdings":
+        parser.error("only the holdings start from a table")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -89,13 +91,24 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return import_folder(spark, source, options.schema, options.location, policy, options.legacy)
 
 
+def _edit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Set values in rows of an imported table, by their id, and show these rows."""
+    _warn_if_catalog_forgets(spark)
+    schema = Schema(spark, options.schema)
+    key = schema.table(options.table).columns[0]
+    values = dict(options.set)
+    columns = ", ".join(f"{quoted(name)} string" for name in (key, *values))
+    edits = small_table(spark, [(row_id, *values.values()) for row_id in options.ids], columns)
+    return update_table(schema, options.table, edits).join(edits, key, "semi")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load an export into one table per file name."""
     _warn_if_catalog_forgets(spark)
     source = _source(spark, options)
     schema = Schema(spark, options.schema, options.location)
     if options.mode == "typed":
-        return typed_load.describe_load(schema, typed_load.load_typed(source.lines(), schema))
+        return typed_load.describe_load(schema, typed_load.load_typed(source, schema))
     if options.mode == "snapshots":
         tables = raw_load.load_folder(source, schema, snapshots=True)
         return raw_load.describe_snapshots(schema, tables)
@@ -129,6 +142,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take in a table's files as they arrive, going on from where the last run stopped."""
     job = WATCHERS[options.job](spark, options.target, options.interval)
+    if options.data_dir:
+        job.table.initialise(Dataset.from_parquet(spark, options.data_dir).stock_holdings)
     job.start(_source(spark, options)).awaitTermination()
     return job.read()
 
@@ -172,6 +187,13 @@ def _unused_settings(options: argparse.Namespace) -> list[str]:
     return [_flag(name) for name in _given_settings(options) if name not in wanted]
 
 
+def _assignment(text: str) -> tuple[str, str | None]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text} is not COLUMN=VALUE")
+    return name, value or None
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -215,6 +237,11 @@ def _parser() -> argparse.ArgumentParser:
     add("import", _import, export, schema, policy).add_argument(
         "--legacy", metavar="SCHEMA", help="a second schema for the objects' legacy names"
     )
+    edit = add("edit", _edit)
+    edit.add_argument("schema", help="the schema that was imported into")
+    edit.add_argument("table", help="such as warehouse_stockitems")
+    edit.add_argument("ids", nargs="+", help="the values of the table's first column")
+    edit.add_argument("--set", nargs="+", required=True, type=_assignment, metavar="COLUMN=VALUE")
     add("load", _load, export, schema).add_argument(
         "--mode", choices=("text", "snapshots", "typed"), default="text"
     )
@@ -229,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch, export)
     watch.add_argument("job", choices=list(WATCHERS))
+    watch.add_argument("--data-dir", help="the tables whose holdings the first run starts from")
     stream = add("stream", _stream, policy)
     stream.add_argument("inbox", help="the folder with one subfolder per arriving table")
     stream.add_argument("data_dir", help="the folder with the tables that stand still")

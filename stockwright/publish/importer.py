@@ -5,19 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwright import templates
 from stockwright.functions import forms
 from stockwright.operators.edits import overlay
-from stockwright.operators.joins import union_all
+from stockwright.operators.joins import narrow_to, union_all
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
 from stockwright.publish.legacy import publish_legacy_names
 from stockwright.sources import raw_load
-from stockwright.sources.catalog import Schema
+from stockwright.sources.catalog import Schema, columns_of, quoted
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.layout import CORE_TABLES, Table, header_of
 
+# By this comment an import knows the tables of the imports before it from all others.
+IMPORTED = "Imported from an export."
+
+_NO_TEXT = "CAST(NULL AS STRING)"
+
 
 def import_folder(
     spark: SparkSession,
@@ -29,23 +36,26 @@ def import_folder(
 ) -> DataFrame:
     """Load all `.csv` files below `folder` into a schema and publish the stock objects over them.
 
-    Every step replaces what an earlier run left, so the import can be run again at any time, also
-    after it stopped halfway. `location` is where a schema that is new keeps its files.
-    With `legacy_schema_name`, that schema gets the same objects under their legacy names.
+    Every step replaces what an earlier run left, and tables of an earlier import that this export
+    lacks are retired. So the import can be run again at any time, also after it stopped halfway.
+    `location` is where a schema that is new keeps its files. With `legacy_schema_name`, that schema
+    gets the same tables, and the objects under their legacy names.
 
     Returns a lazy report with the row count of each table, each view and `stock_at_risk()`.
     """
     schema = Schema(spark, schema_name, location)
     source = ExportFolder(spark, folder) if isinstance(folder, str) else folder
-    stored = raw_load.load_folder(source, schema)
+    stored = raw_load.load_folder(source, schema, comment=IMPORTED)
     loaded = {table.name: table.headers for table in stored}
-    sources = {
-        table.name: f"({_as_core_table(schema, table, loaded.get(table.loaded_name, ()))})"
-        for table in CORE_TABLES
-    }
+    sources = {}
+    for table in CORE_TABLES:
+        headers = loaded.get(table.loaded_name, ())
+        sources[table.name] = f"({_as_core_table(schema, table, headers)})"
+        sources[objects.in_full(table)] = f"({_as_core_table(schema, table, headers, True)})"
     objects.publish(schema, sources, policy)
     if legacy_schema_name:
-        publish_legacy_names(Schema(spark, legacy_schema_name), schema, sources, policy)
+        publish_legacy_names(Schema(spark, legacy_schema_name), schema, sources, policy, loaded)
+    schema.retire(IMPORTED, keep=[*loaded, *objects.VIEWS])
 
     tables = raw_load.row_counts(schema, list(loaded)).selectExpr(
         "'table' AS object_kind", "table_name AS object_name", "row_count AS result"
@@ -57,10 +67,48 @@ def import_folder(
 def update_table(schema: Schema, table_name: str, edits: DataFrame) -> DataFrame:
     """Edit rows of an imported table by its id, the first column; the views follow at once.
 
-    `edits` has that column and those to set, under their header names. Returns the stored table.
+    `edits` has that column and those to set, under their header names; ids match as exact text.
+    Only edited rows are written. From the first edit until the next import, the name stands for a
+    view that puts `<name>__edited` in place of those rows of `<name>__loaded`. Returns the table.
     """
-    rows = schema.table(table_name)
-    return schema.replace_table(table_name, overlay(rows, edits, rows.columns[0]))
+    loaded, edited = f"{table_name}__loaded", f"{table_name}__edited"
+    described = schema.describe(table_name)
+    is_first_edit = "location" in described
+    if is_first_edit:
+        columns = columns_of(schema.table(table_name))
+        schema.attach_table(loaded, described["location"], columns, IMPORTED)
+
+    key = schema.table(loaded).columns[0]
+    merged = (
+        f"SELECT * FROM {schema.qualified(loaded)} "
+        f"ANTI JOIN {schema.qualified(edited)} USING ({quoted(key)}) "
+        f"UNION ALL SELECT * FROM {schema.qualified(edited)}"
+    )
+    ids = edits.select(F.col(key).cast("string"))
+    if is_first_edit:
+        touched = narrow_to(schema.table(loaded), ids)
+    else:
+        touched = narrow_to(schema.spark.sql(merged), ids.union(schema.table(edited).select(key)))
+    schema.replace_table(edited, overlay(touched, edits, key), IMPORTED)
+    schema.replace_view(table_name, merged, IMPORTED)
+    return schema.table(table_name)
+
+
+def item_catalogue(schema: Schema) -> DataFrame:
+    """Every imported item in words: its colour, packages, supplier and stock groups."""
+
+    def loaded(argument: str) -> str:
+        """A table's first column as the number `id`, and further columns, which it may lack."""
+        name, *wanted = argument.split()
+        stored = schema.table(name).columns if schema.has_table(name) else []
+        key = forms.identifier.sql(quoted(stored[0]) if stored else _NO_TEXT)
+        texts = (column if column in stored else f"{_NO_TEXT} AS {column}" for column in wanted)
+        source = f"FROM {schema.qualified(name)}" if stored else "WHERE false"
+        return f"(SELECT {key} AS id, {', '.join(texts)} {source})"
+
+    values = {"loaded": loaded, "id": forms.identifier.sql, "object": schema.qualified}
+    texts = templates.sql_files(__package__)
+    return schema.spark.sql(templates.render("item_catalogue", texts, values))
 
 
 def imported_dataset(schema: Schema) -> Dataset:
@@ -79,14 +127,23 @@ def imported_dataset(schema: Schema) -> Dataset:
     return Dataset(open_table)
 
 
-def _as_core_table(schema: Schema, table: Table, headers: Sequence[str]) -> str:
-    """SQL that renames a loaded table's columns and reads its ids; empty if it has no headers."""
+def _as_core_table(
+    schema: Schema, table: Table, headers: Sequence[str], with_added: bool = False
+) -> str:
+    """SQL that renames a loaded table's columns and reads its ids; empty if it has no headers.
+
+    `with_added` also passes on the columns that the layout lacks, under their header names.
+    """
     stored_as = raw_load.column_names([headers])
+    items = []
+    for column, form in table.columns.items():
+        text = stored_as.pop(header_of(column), _NO_TEXT)
+        items.append(f"{forms.identifier.sql(text) if form is forms.identifier else text} AS {column}")
 
-    def select_item(column: str) -> str:
-        text = stored_as.get(header_of(column), "CAST(NULL AS STRING)")
-        is_id = table.columns[column] is forms.identifier
-        return f"{forms.identifier.sql(text) if is_id else text} AS {column}"
+    own = (*table.columns, "expected_lead_days", "average_lead_days")
+    taken = {name.lower() for column in own for name in (column, header_of(column))}
+    for name in stored_as.values() if with_added else ():
+        items.append(f"{quoted(name)} AS {quoted(f'{name}_added' if name.lower() in taken else name)}")
 
     source = f"FROM {schema.qualified(table.loaded_name)}" if headers else "WHERE false"
-    return f"SELECT {', '.join(map(select_item, table.columns))} {source}"
+    return f"SELECT {', '.join(items)} {source}"

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from stockwright import templates
+from stockwright.operators import ledger
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.publish import objects
-from stockwright.sources.catalog import Schema
+from stockwright.sources.catalog import Schema, quoted
 from stockwright.sources.layout import CORE_TABLES, header_of
 
 # The legacy names of the six views.
@@ -33,37 +34,63 @@ COLUMN_NAMES = {
     "stock_lead_time_days": "Stock_LeadTimeDays",
 }
 
+_OWN_COLUMNS = {
+    *(column for table in CORE_TABLES for column in table.columns),
+    *ledger.CHANGE_COLUMNS,
+    *ledger.ITEM_COLUMNS,
+    ledger.BALANCE,
+    "expected_lead_days",
+    "average_lead_days",
+}
+_TWIN = "A table under its header names."
+
 
 def publish_legacy_names(
-    legacy: Schema, published: Schema, sources: Mapping[str, str], policy: Policy = DEFAULT_POLICY
+    legacy: Schema,
+    published: Schema,
+    sources: Mapping[str, str],
+    policy: Policy = DEFAULT_POLICY,
+    loaded: Iterable[str] | None = None,
 ) -> None:
-    """Create or replace in `legacy` a twin of each of the `sources` and `published` objects."""
+    """Create or replace in `legacy` a twin of each table and of each of the `published` objects.
+
+    The tables are those that an import has `loaded` into `published`, or else the `sources`.
+    Twins of any other tables are retired.
+    """
     if legacy.name.lower() == published.name.lower():
         raise ValueError("the legacy names need a schema of their own")
 
-    def create_view(name: str, columns: Iterable[str], source: str) -> None:
-        query = f"SELECT {_select_list(columns)} FROM {source}"
-        legacy.spark.sql(f"CREATE OR REPLACE VIEW {legacy.qualified(name)} AS {query}")
+    if loaded is None:
+        tables = {t.loaded_name: _select(t.columns, sources[t.name]) for t in CORE_TABLES}
+    else:
+        tables = {name: f"SELECT * FROM {published.qualified(name)}" for name in loaded}
+    for name, query in tables.items():
+        legacy.replace_view(name, query, _TWIN)
+    legacy.retire(_TWIN, keep=[*tables, *VIEW_NAMES.values()])
 
-    for table in CORE_TABLES:
-        create_view(table.loaded_name, table.columns, sources[table.name])
     columns = {view: published.table(view).columns for view in VIEW_NAMES}
     for view, name in VIEW_NAMES.items():
-        create_view(name, columns[view], published.qualified(view))
+        legacy.replace_view(name, _select(columns[view], published.qualified(view)))
 
+    # The functions declare INT, which holds any two exported quantities but not packs in units.
+    as_int = () if policy.in_units else ("quantity", ledger.BALANCE)
     texts = {**objects.definitions(policy), **templates.sql_files(__package__, "sql/legacy")}
     values = {
         **objects.placeholders(published, sources, policy),
         "legacy": legacy.qualified,
-        "ledger_row": _select_list(columns["stock_ledger"]),
+        "ledger_row": ", ".join(_renamed(c, c in as_int) for c in columns["stock_ledger"]),
     }
     for name in FUNCTIONS:
         legacy.spark.sql(templates.render(name, texts, values))
 
 
-def _select_list(columns: Iterable[str]) -> str:
-    def renamed(column: str) -> str:
-        value = f"string({column})" if column.endswith("_id") else column
-        return f"{value} AS {COLUMN_NAMES.get(column, header_of(column))}"
+def _select(columns: Iterable[str], source: str) -> str:
+    return f"SELECT {', '.join(map(_renamed, columns))} FROM {source}"
+
 
-    return ", ".join(map(renamed, columns))
+def _renamed(column: str, as_int: bool = False) -> str:
+    """A column under its legacy name. One that an export has added has that name already."""
+    if column not in _OWN_COLUMNS:
+        return quoted(column)
+    value = f"string({column})" if column.endswith("_id") else column
+    return f"{f'int({value})' if as_int else value} AS {COLUMN_NAMES.get(column, header_of(column))}"

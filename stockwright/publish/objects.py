@@ -40,6 +40,8 @@ ITEM_LOOKUPS = ("purchase_unfilled", "sales_unfilled", "find_item", "item_invent
 
 # The most copies of one ledger row that a single task writes out in one go.
 COPIES_PER_RUN = 65_536
+# Lines of one order and item share a window if their ids differ only in so many last bits.
+LINE_BITS = 12
 
 
 def attach_parquet(
@@ -51,6 +53,11 @@ def attach_parquet(
     return {table.name: schema.qualified(table.name) for table in tables}
 
 
+def in_full(table: Table) -> str:
+    """The key under which `sources` may give a table together with columns beyond its layout."""
+    return f"{table.name}_in_full"
+
+
 def publish(
     schema: Schema,
     sources: Mapping[str, str],
@@ -73,9 +80,11 @@ def definitions(policy: Policy) -> dict[str, str]:
 def placeholders(schema: Schema, sources: Mapping[str, str], policy: Policy) -> templates.Values:
     """What fills the definitions: tables, readers of text values, and the policy's settings."""
     return {
+        **{in_full(table): sources[table.name] for table in CORE_TABLES if table.name in sources},
         **sources,
         **{name: form.sql for name, form in FORMS.items()},
         "object": schema.qualified,
+        "line_bits": f"{LINE_BITS:d}",
         "copies_per_run": f"{COPIES_PER_RUN:d}",
         "today": f"DATE '{policy.today:%Y-%m-%d}'",
         "low_stock": f"{policy.low_stock:d}",

@@ -3,6 +3,6 @@ RETURNS TABLE
 COMMENT 'The whole ledger of every item whose expected quantity ever falls below zero.'
 RETURN
   SELECT ${ledger_row}
-  FROM (${numbered_ledger})
+  FROM (${whole_ledger})
   WHERE is_short
   ORDER BY StockItemID, position

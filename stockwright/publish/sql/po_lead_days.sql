@@ -3,5 +3,5 @@ COMMENT 'Purchase orders with the days between ordering and expected delivery.'
 AS
 SELECT ${object:day_interval}(${iso:expected_delivery_date}, ${iso:order_date})
          AS expected_lead_days,
-       purchase_order_id, supplier_id, order_date, expected_delivery_date, comments
-FROM ${purchase_orders}
+       *
+FROM ${purchase_orders_in_full}

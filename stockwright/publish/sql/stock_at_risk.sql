@@ -3,6 +3,6 @@ RETURNS TABLE (${ledger_columns})
 COMMENT 'The whole ledger of every item whose expected quantity ever falls below zero.'
 RETURN
   SELECT * EXCEPT (is_short)
-  FROM (${numbered_ledger})
+  FROM (${whole_ledger})
   WHERE is_short
   ORDER BY string(stock_item_id), position

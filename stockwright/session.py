@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a table keeps its first file listing, and views miss files that are added.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Checkpoints are written with this serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # These three shorten planning and compiling, which is most of the time of a lookup.

@@ -56,6 +56,19 @@ def test_import_publishes_the_objects(run, export, schema):
     assert schema.sql("SELECT * FROM find_item('EGGS')").count() == 1
 
 
+def test_edit_changes_imported_rows(run, export, schema):
+    run("import", export, schema.name)
+    edited = run("edit", schema.name, "warehouse_stockitems", 98, "--set", "StockItemName=a=b")
+    assert_same_rows(edited, [("98", "a=b")])
+    assert schema.sql("SELECT * FROM find_item('a=b')").count() == 1
+
+
+def test_watched_holdings_start_from_the_known_ones(run, export, tmp_path):
+    tables = write_tables(tmp_path / "tables", {"stock_holdings": [holding(1, 7), holding(98, 9)]})
+    watched = run("watch", export, "holdings", tmp_path / "watched", "--data-dir", tables)
+    assert_same_rows(watched.select("quantity_on_hand"), [(7,), (5,), (2000,)])
+
+
 @pytest.mark.parametrize("mode, rows", [("text", 3), ("snapshots", 3), ("typed", 2)])
 def test_load(run, export, schema, mode, rows):
     run("load", export, schema.name, "--mode", mode)

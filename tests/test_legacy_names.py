@@ -22,10 +22,11 @@ EXPORT = {
         "OrderLineID;OrderID;StockItemID;Quantity;PickingCompletedWhen",
         "11;1;98;7;NULL",
     ],
-    "Purchasing.Suppliers.csv": ["SupplierID;SupplierName", "2;Hens", "10;Mill"],
+    "Purchasing.Suppliers.csv": ["SupplierID;SupplierName;BuyerID", "2;Hens;B7", "10;Mill;"],
+    "Warehouse.Colors.csv": ["ColorID;ColorName", "1;Red"],
     "Purchasing.PurchaseOrders.csv": [
-        "PurchaseOrderID;SupplierID;OrderDate;ExpectedDeliveryDate",
-        "5;10;2016-05-01;2016-05-04",
+        "PurchaseOrderID;SupplierID;OrderDate;ExpectedDeliveryDate;Buyer",
+        "5;10;2016-05-01;2016-05-04;Kim",
         "6;2;2016-05-30;2016-06-09",
     ],
     "Purchasing.PurchaseOrderLines.csv": [
@@ -41,6 +42,10 @@ LEDGER_OF_98 = [
 ]
 
 ANSWERS = {
+    "SELECT ColorName FROM warehouse_colors": [("Red",)],
+    "SELECT max(Buyer) FROM vw_purchasing_purchaseorders": [("Kim",)],
+    "SELECT max(BuyerID) FROM vw_purchasing_suppliers": [("B7",)],
+    "SELECT DISTINCT typeof(Quantity) FROM stock_at_risk()": [("int",)],
     "SELECT * FROM find_stockitemid('brown eggs')": [("98", "Brown eggs")],
     "SELECT StockItemID FROM find_stockitemid('br_wn%egg')": [("204",), ("98",)],
     "SELECT * FROM get_stock_inventory('98')": LEDGER_OF_98,

@@ -1,24 +1,29 @@
 """The published views and functions, against the DataFrame operators."""
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright import Policy
+from stockwright import Dataset, Policy
 from stockwright.operators import ledger, search
 from stockwright.plans.index import all_plans
 from stockwright.publish import importer, objects
 from stockwright.session import small_table, unique_name
 from stockwright.sources.catalog import Schema
+from stockwright.sources.dataset import SCHEMAS
 from tests.builders import day, holding, item, sales
 from tests.support import (
     Stop,
     assert_same_rows,
+    files_in,
+    final_plan,
     settings,
     stopping_at,
     tuples,
     write_export,
+    write_table,
     write_tables,
 )
 
@@ -138,3 +143,84 @@ def test_repeated_ids_of_an_import_each_count_as_a_row(run_import, schema):
         "SELECT position, expected_quantity_on_hand, stock_item_name FROM item_inventory(1)"
     )
     assert_same_rows(rows, [(1, 3, "old"), (1, 3, "new"), (2, 7, "old"), (2, 7, "new")])
+
+
+def test_edits_add_up_write_only_their_rows_and_end_with_the_next_import(spark, run_import, schema):
+    run_import(EXPORT)
+    name = "warehouse_stockitems"
+    loaded_files = set(schema.table(name).inputFiles())
+    for edit in ((98, "5"), (98, "5"), (7, "6")):
+        importer.update_table(schema, name, small_table(spark, [edit], "StockItemID int, ColorID string"))
+    assert tuples(schema.table(f"{name}__edited")) == [("98", "eggs", "5")]
+    assert loaded_files < set(schema.table(name).inputFiles())
+
+    run_import(EXPORT)
+    assert_same_rows(schema.table(name), [("98", "eggs", "1"), ("204", "thins", "2")])
+    assert not schema.has_table(f"{name}__edited")
+
+
+def test_a_later_export_leaves_nothing_of_the_earlier_one(spark, schema, tmp_path):
+    legacy = Schema(spark, unique_name("legacy"))
+    schema.replace_table("own_notes", spark.range(1))
+    smaller = {path: lines for path, lines in EXPORT.items() if path != "Sales.Orders.csv"}
+    for name, files in (("first", EXPORT), ("second", smaller)):
+        export = write_export(tmp_path / name, files)
+        importer.import_folder(spark, export, schema.name, legacy_schema_name=legacy.name)
+
+    assert not schema.has_table("sales_orders") and not legacy.has_table("sales_orders")
+    assert schema.table("sales_unfilled").isEmpty()
+    assert importer.imported_dataset(schema).sales_orders.isEmpty()
+    assert schema.table("own_notes").count() == 1
+    assert len(list((tmp_path / "schema").iterdir())) == len(smaller) + 1
+
+
+def test_files_that_the_library_did_not_write_outlive_their_table(spark, schema, tmp_path):
+    tables = write_tables(tmp_path / "tables", {})
+    objects.attach_parquet(schema, tables)
+    given = files_in(tables)
+    schema.replace_table("stock_items", spark.range(1))
+    assert files_in(tables) == given
+
+
+def test_views_follow_files_that_are_added_to_a_table(spark, tmp_path):
+    for name in SCHEMAS:
+        write_table(tmp_path / f"{name}.parquet" / "first.parquet", name, [])
+    schema = published_over(spark, str(tmp_path), tmp_path / "schema")
+    assert schema.table("po_lead_days").count() == 0
+    later = tmp_path / "purchase_orders.parquet" / "later.parquet"
+    write_table(later, "purchase_orders", [{"purchase_order_id": 1}])
+    assert schema.table("po_lead_days").count() == 1
+
+
+def test_one_item_in_one_huge_order_is_numbered_in_many_windows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "LINE_BITS", 4)
+    lines = ((1 + (n % 50 == 0), 98, n % 7 - 2, 5) for n in range(800))
+    tables = write_tables(tmp_path / "tables", sales(*lines) | {"stock_items": [item(98)]})
+    called = published_over(spark, tables, tmp_path).sql("SELECT * FROM item_inventory(98)")
+    assert tuples(called) == tuples(ledger.item_inventory(Dataset.from_parquet(spark, tables), 98))
+    assert re.search(r"windowspecdefinition\([^)]*piece#\d+, order_line_id#", final_plan(called))
+
+
+def test_ids_with_a_long_common_prefix_are_numbered_without_a_single_task(spark, tmp_path):
+    ids = [-5, 1, 10, 10**4, 10**18, *(10**12 + 37 * n for n in range(300))]
+    rows = {"stock_items": [item(n, "eggs") for n in ids], "stock_holdings": [holding(n, 1) for n in ids]}
+    schema = published_over(spark, write_tables(tmp_path / "tables", rows), tmp_path / "schema")
+    found = schema.sql("SELECT position, stock_item_id FROM find_item('eggs')")
+    assert tuples(found) == list(enumerate(sorted(ids, key=str), 1))
+    assert "SinglePartition" not in final_plan(found)
+
+
+def test_the_catalogue_names_what_the_lookup_tables_know(run_import, schema):
+    lists = {
+        "Warehouse.Colors.csv": ["ColorID;ColorName", " 1;Brown", "1;Tan"],
+        "Warehouse.StockGroups.csv": ["StockGroupID;StockGroupName", "1;Fresh", "2;Dairy"],
+        "Warehouse.StockItemStockGroups.csv": [
+            "StockItemStockGroupID;StockItemID;StockGroupID",
+            *(f"{n};98;{n % 3}" for n in range(5)),
+        ],
+    }
+    run_import(EXPORT | lists)
+    assert_same_rows(
+        importer.item_catalogue(schema).select("stock_item_id", "color_name", "stock_groups"),
+        [(98, "Brown", "Dairy|Fresh"), (98, "Tan", "Dairy|Fresh"), (204, None, "")],
+    )
