@@ -34,6 +34,8 @@ class BloomFilter:
 
         If that would exceed MAX_FILTER_BITS, it errs more often, and the cascade grows longer.
         """
+        if 4 * count > MAX_FILTER_BITS:
+            raise ValueError(f"{count} keys do not fit a filter; split the list")
         bits = min(count * -math.log2(error_rate) / math.log(2), MAX_FILTER_BITS)
         size = math.ceil(bits / 64)
         hashes = max(1, round(bits / count * math.log(2)))

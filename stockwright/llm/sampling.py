@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.batches import valid_text
 from stockwright.llm.text import or_empty
-from stockwright.operators.joins import top_per_key
+from stockwright.operators.joins import broadcast_if_small, top_per_key
 from stockwright.session import checkpoint
 
 
@@ -57,9 +57,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
         .select("label", "key", "bytes")
         .distinct()
     )
+    population = broadcast_if_small(examples.groupBy("label").count())
+    # Hashes are spread evenly, so this leaves each label's task about twice the rows that it needs.
+    is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * size.rows + 64) / F.col("count")
+    lowest = examples.join(population, "label").where(is_low)
     shortest_first = Window.partitionBy("label").orderBy("bytes", "key")
     chosen = (
-        top_per_key(examples, ["label"], ["key"], size.rows)
+        top_per_key(lowest, ["label"], ["key"], size.rows)
         .withColumn("so_far", F.sum("bytes").over(shortest_first))
         .where((F.col("so_far") <= size.bytes) | (F.col("so_far") == F.col("bytes")))
     )
@@ -74,5 +78,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
     return Sample(
         sample["text"].combine_chunks().cast(pa.string()),
         sample["label"].to_pylist(),
-        dict(examples.groupBy("label").count().collect()),
+        dict(population.collect()),
     )

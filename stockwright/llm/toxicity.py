@@ -163,7 +163,9 @@ def learn_rules(batches: list[Words], labels: np.ndarray, odds_correction: float
     return Rules(stems.take(rule[0]), rule[1], probability(clean[rule], toxic[rule]), base_rate)
 
 
-def _evidence(clean: np.ndarray, toxic: np.ndarray, all_clean: float, all_toxic: float) -> np.ndarray:
+def _evidence(
+    clean: np.ndarray, toxic: np.ndarray, all_clean: float, all_toxic: float
+) -> np.ndarray:
     """The log likelihood that labels gain if the texts that a rule marks have their own rate."""
 
     def likelihood(*counts: np.ndarray) -> np.ndarray:

@@ -50,8 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def _keys_like(rules: DataFrame) -> Column:
     """A URL's keys with as many labels and path characters as some rule, each led by its rank."""
-    shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
-    (shapes,) = rules.agg(F.collect_set(shape)).first()
+    shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
     listed = ", ".join(f"array({labels}, {chars})" for labels, chars in shapes)
 
     def key(shape: Column) -> Column:

@@ -26,6 +26,7 @@ from stockwright.session import (
 SHARD_COMPONENTS = 1 << 20
 BLOCK_QUERIES = 1024
 
+_MOST_TASKS = 200_000
 _LARGEST_SQUARE = 2.0**63 * (1 - 1e-9)
 _PAGE_COLUMNS = (
     "shard long, page long, is_leaf boolean, targets array<long>, vectors array<long>, "
@@ -96,7 +97,7 @@ def search(
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     # A task's work follows pages times queries, not its bytes, so its size is not left to Spark.
-    tasks = (last_shard + 1) * max(blocks, 1)
+    tasks = min((last_shard + 1) * max(blocks, 1), _MOST_TASKS)
     page_side, query_side = (
         side.repartition(tasks, "shard", "block").groupBy("shard", "block")
         for side in (

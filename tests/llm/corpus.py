@@ -33,8 +33,8 @@ CLASHING_NAMES = (
 
 def prose(random: Random, words: int, language: str = "en") -> str:
     """Invented words of one to three syllables."""
-    syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    parts = (random.choices(SYLLABLES[language], k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 LONG_TEXT = prose(Random(0), 30_000)
@@ -64,7 +64,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
     """Rows of doc_id, text and `more` columns, with clashing ones added, in several partitions."""
-    return with_clashing_columns(small_table(spark, rows, f"doc_id long, text string{more}")).coalesce(3)
+    plain = small_table(spark, rows, f"doc_id long, text string{more}")
+    return with_clashing_columns(plain).coalesce(3)
 
 
 def labelled(spark: SparkSession, examples: list[tuple], kind: str = "int") -> list[DataFrame]:

@@ -27,7 +27,8 @@ TEXTS = st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), max
 
 def test_prefix_sums_carry_a_hot_key_across_ranges(spark):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", None, str(n % 9)]), n, n % 7 or None) for n in range(3000)]
+    keys = (random.choice(["hot", "hot", None, str(n % 9)]) for n in range(3000))
+    rows = [(key, n, n % 7 or None) for n, key in enumerate(keys)]
     so_far, expected = Counter(), []
     for key, place, value in rows:
         expected.append((key, place, value, so_far[key]))

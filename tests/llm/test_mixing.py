@@ -55,7 +55,8 @@ def test_each_source_gives_its_target_to_the_word(rows, mix):
 
     shares = mix.shares().collect()
     for row in shares:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
         partial[row.source] += row.taken % max(row.size, 1) > 0

@@ -38,7 +38,8 @@ def connected(nodes, edges) -> set[frozenset]:
 
 def groups_within(prints: set[int], distance: int) -> set[frozenset]:
     pairs = combinations(prints, 2)
-    return connected(prints, (p for p in pairs if ((p[0] ^ p[1]) & ALL_BITS).bit_count() <= distance))
+    near = ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance)
+    return connected(prints, near)
 
 
 @pytest.fixture(scope="module")
