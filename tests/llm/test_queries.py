@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from stockwright import templates
 from stockwright.llm import queries
+from stockwright.llm.__main__ import main
 from tests.llm.corpus import ODD_DOCS, WORD_BPE, documents, token_bytes, words_of
 from tests.support import assert_same_rows
 
@@ -96,7 +97,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     # The insults are made up for the test.
     toxic = third + " 1d10t m0r0n $cum"
     planted = [first, first.encode().upper().decode(), second, second.replace(" ", "  "), toxic]
-    rows = [(n, text, "ab"[len(text or "") % 2]) for n, text in [*ODD_DOCS, *enumerate(planted, 20)]]
+    texts = [*ODD_DOCS, *enumerate(planted, 20)]
+    rows = [(doc_id, text, "ab"[len(text or "") % 2]) for doc_id, text in texts]
 
     docs, results = documents(spark, rows, ", source string"), []
     for name, stage in corpus_pipeline.STAGES:
@@ -114,3 +116,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     assert after == pytest.approx(before, abs=1) and len(mixed) > len({r.text for r in mixed})
     tokens = sum(len(token_bytes(WORD_BPE, row.text, 2)) // 4 for row in mixed)
     assert sum(piece.length for piece in pieces) == tokens
+
+
+def test_the_command_line_stores_the_result(spark, sample_dir, tmp_path):
+    main(["nearest_vectors", sample_dir, str(tmp_path / "result")])
+    assert set(pd.read_parquet(tmp_path / "result")["rank"]) == set(range(1, 11))
