@@ -18,6 +18,7 @@ from stockwright.llm.text import lower_ascii
 from stockwright.operators.joins import broadcast_if_small, join_summary, union_all
 from stockwright.session import checkpoint, work_folder
 from stockwright.sources import storage
+from stockwright.sources.folder import arrival_options
 from stockwright.sources.tables import AppendTable
 from stockwright.streaming.job import StreamJob
 
@@ -36,8 +37,9 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _locator() -> Column:
-    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")
+def _locator(scanned: DataFrame) -> Column:
+    origin = scanned.metadataColumn("_metadata")
+    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
 
 
 class ExactDeduplicator(StreamJob):
@@ -62,18 +64,18 @@ class ExactDeduplicator(StreamJob):
         """Read the documents (doc_id, text) in a Parquet file, or arriving in a folder of them."""
         parent, slash, name = storage.literal(path.rstrip("/")).rpartition("/")
         # A stream takes a single file only if it is named by a pattern.
-        docs = self.spark.readStream.schema(_SOURCE_COLUMNS).load(
-            f"{parent}{slash}{{{name}}}", "parquet", maxBytesPerTrigger=batch_bytes
-        )
+        pattern = f"{parent}{slash}{{{name}}}"
+        reader = self.spark.readStream.schema(_SOURCE_COLUMNS).options(**arrival_options(None))
+        docs = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        # Led by the time of its batch, the least arrival of a digest stays the same for good.
+        batch_time = F.current_timestamp().alias("batch_time")
+        arrival = F.struct(batch_time, "doc_id", _locator(docs).alias("locator"))
         # Both branches below read this one shuffle, so each text is read and hashed once.
         arrivals = docs.select(
-            self._digest(lower_ascii("text")).alias("digest"), "doc_id", _locator()
-        ).repartition("locator")
-        arrival = F.struct(F.current_timestamp().alias("batch_time"), "doc_id", "locator")
-        states = (
-            arrivals.withColumn("arrival", arrival)
-            .groupBy("digest")
-            .agg(F.min("arrival").alias("first"), F.count(F.lit(1)).alias("seen"))
+            self._digest(lower_ascii("text")).alias("digest"), arrival.alias("arrival")
+        ).repartition("arrival")
+        states = arrivals.groupBy("digest").agg(
+            F.min("arrival").alias("first"), F.count(F.lit(1)).alias("seen")
         )
         both = union_all([arrivals, states.where("seen > 1")])
         return self._start_stateful(both, self.ledger, self._store, "update")
@@ -81,7 +83,7 @@ class ExactDeduplicator(StreamJob):
     def _store(self, batch: DataFrame, number: int) -> None:
         with self._adaptive(batch) as rows:
             stored = checkpoint(rows)
-        arrivals = stored.where("seen IS NULL").select("digest", "doc_id", "locator")
+        arrivals = stored.where("seen IS NULL").select("digest", "arrival.*")
         states = stored.where("seen IS NOT NULL").select("digest", "first", "seen")
         met = arrivals.join(broadcast_if_small(states), "digest", "left")
         is_hit = F.expr("seen IS NOT NULL AND locator != first.locator")
@@ -105,7 +107,7 @@ class ExactDeduplicator(StreamJob):
         )
         files = [unquote(file) for (file,) in wanted.select("locator.file").distinct().collect()]
         texts = self.spark.read.schema(_SOURCE_COLUMNS).parquet(*map(storage.literal, files))
-        fetched = texts.select(_locator(), "text").join(wanted, "locator")
+        fetched = texts.select(_locator(texts).alias("locator"), "text").join(wanted, "locator")
 
         first_leads = Window.partitionBy("digest", "lot").orderBy(F.asc_nulls_first("is_hit"))
         so_far = first_leads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -150,17 +152,26 @@ def exact_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of `docs` (doc_id, text) for each different text, with all its columns.
 
-    The stream needs files, so the rows are first written to the shared folder.
+    The stream needs files. Unless the rows come straight from Parquet, they are therefore first
+    written to the shared folder.
     """
-    spark = docs.sparkSession
-    folder = work_folder(spark, "documents")
-    others = [name for name in docs.columns if name != "text"]
-    docs.select(
-        F.col("doc_id").cast("long"), "text", F.struct("*").dropFields("text").alias("others")
-    ).write.parquet(folder)
-
-    dropped = exact_duplicate_groups(spark, folder).where("NOT kept").select("locator")
-    staged = spark.read.parquet(storage.literal(folder)).select("*", _locator())
-    return staged.join(broadcast_if_small(dropped), "locator", "anti").select(
-        *(F.col("others")[name].alias(name) if name in others else name for name in docs.columns)
-    )
+    spark, path = docs.sparkSession, _parquet_source(docs)
+    if path is None:
+        docs.write.parquet(path := work_folder(spark, "documents"))
+    stored = spark.read.schema(docs.schema).parquet(storage.literal(path))
+    groups = exact_duplicate_groups(spark, path)
+    dropped = broadcast_if_small(groups.where("NOT kept").select("locator"))
+    return stored.join(dropped, _locator(stored) == dropped["locator"], "anti")
+
+
+def _parquet_source(docs: DataFrame) -> str | None:
+    """The Parquet file or folder that `docs` reads as it is, if there is one."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    files = set(docs.inputFiles())
+    if not files:
+        return None
+    root = plan.relation().location().rootPaths().head().toString()
+    whole = docs.sparkSession.read.schema(docs.schema).parquet(storage.literal(root))
+    return root if set(whole.inputFiles()) == files else None
