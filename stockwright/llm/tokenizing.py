@@ -42,8 +42,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts as `encode(text, add_special_tokens=False)` does, and appends `end_id`.
 
-    Only the process that creates it reads the file. Each worker remembers the ids of the chunks
-    that it has met, up to MEMORY_BYTES, and then forgets the half that it met last: the rarer one.
+    A text that spells out a special token, such as `<|endoftext|>`, gets ordinary ids for it.
+    Only the process that creates the encoder reads the file. Each worker remembers the ids of the
+    chunks that it has met, up to MEMORY_BYTES, and then forgets the later and rarer half.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -65,6 +66,7 @@ class TextEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer

@@ -85,7 +85,9 @@ def lowered(text: str | None) -> str:
 
 @cache
 def tokenizer(name: str) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_path(name))
+    loaded = Tokenizer.from_file(tokenizer_path(name))
+    loaded.encode_special_tokens = True
+    return loaded
 
 
 def token_bytes(name: str, text: str | None, end_id: int) -> bytes:
