@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.llm import exact_dedup, queries, simhash, toxicity
 from stockwright.session import work_folder
+from stockwright.sources import storage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +47,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared folder and reread, and removed once the next is complete.
+    """
     docs, folder = queries.table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    previous = None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = storage.write_own(stage(spark, docs, sf_dir), folder, name)
+        if previous:
+            storage.discard(spark, previous)
+        docs, previous = spark.read.parquet(storage.literal(written)), written
     return docs
