@@ -9,113 +9,163 @@ are tried in the order in which they trouble the customer:
 4. `postpone`: agree the date on which the purchase arrives anyway.
 5. `escalate`: no dated supply is in sight, so a buyer has to decide.
 
-Rushing one purchase takes nothing from another order, but spare stock is scarce. It goes where it
-helps most: first to units that would have no date at all, then to those that would wait longest.
+Rushing one purchase takes nothing from another order, but spare stock is scarce. A substitute also
+frees the supply that its order would have used, so an item's n-th substitute saves a late unit on
+every day on which the item lacks n units or more. All variants of a product pool what they can
+spare, and it goes where it saves the most days. That leaves the fewest units without a date, then
+the fewest days of waiting, and offers no substitute where the ordered item can come in time.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.quantities import at_least_zero, lead_time_days
-from stockwright.operators import ledger, pegging, projection, shortages
-from stockwright.operators.joins import join_summary
-from stockwright.operators.scan import RunningSum, scan
+from stockwright.functions import forms
+from stockwright.functions.quantities import at_least_zero, lead_time_days, total
+from stockwright.functions.text import product_of
+from stockwright.operators import ledger, pegging
+from stockwright.operators.daily import by_day, days_so_far
+from stockwright.operators.joins import join_summary, union_all
+from stockwright.operators.matching import match_units
+from stockwright.operators.scan import RunningSum, Total, scan
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.session import checkpoint
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 
-MAX_LEAD_DAYS = 36_500
+# How many days a shortage lasts that no supply ends: more than any that does end.
+_EVER = 1 << 40
+_LINE = ["order_type", "order_line_id"]
 
-_CLAIM = ("order_line_id", "source", "purchase_order_line_id")
-_SWAPS = "array<struct<units: bigint, substitute_id: bigint>>"
 
+def shortage_advice(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per sales line, remedy and source of the units. Purchases always count in units."""
+    items = data.stock_items.select(
+        ITEM, product_of(forms.present("stock_item_name")).alias("product"), lead_time_days()
+    )
+    lines = checkpoint(
+        pegging.supply_and_demand(data, replace(policy, in_units=True)).join(items, ITEM)
+    )
+    planned_day = at_least_zero(F.datediff("day", F.lit(policy.today)))
+    variants = lines.where(F.isnotnull("product")).withColumn(
+        "day", F.when(F.isnotnull("day"), planned_day)
+    )
+    spare = checkpoint(_spare_stock(variants))
+    swapped = checkpoint(_swapped_sales(lines, _swaps_by_day(variants, spare), policy.today))
+
+    remaining = lines.join(swapped.select(*_LINE, "swapped"), _LINE, "left").withColumn(
+        "units", F.col("units") - F.zeroifnull("swapped")
+    )
+    late = pegging.peg(remaining.where("units > 0")).where(pegging.is_exposed()).join(items, ITEM)
+    return _with_names(union_all([_substitutes(swapped, spare), _waits(late, policy.today)]), data)
 
-def shortage_advice(data: Dataset, policy: Policy = DEFAULT_POLICY, choices: int = 3) -> DataFrame:
-    """One row per remedy for each sales line's late units from one source.
 
-    The units of a line's remedies add up to its late units, and no spare stock is offered twice.
-    `choices` is the number of variants, nearest in price first, that a customer may be offered.
-    """
-    late = pegging.peg_demand(data, policy).where(pegging.is_exposed())
-    claims = _with_rush_date(late, data.stock_items, policy.today)
-    claims = _with_substitutes(claims, _spare_variants(data, policy, choices), choices)
-    return _with_names(_remedies(claims), data)
+def _daily_lack(lines: DataFrame, day: Column) -> DataFrame:
+    """Per item and day, the units that it will `lack` by then; undated supply never comes."""
+    sign = F.when(ledger.is_type(ledger.SALES), 1).otherwise(-1)
+    return (
+        lines.where(day.isNotNull())
+        .groupBy(ITEM, "product", day.alias("day"))
+        .agg(
+            F.sum(sign * F.col("units")).alias("lack"),
+            total(F.when(ledger.is_type(ledger.ON_HAND), F.col("units"))).alias("on_hand"),
+        )
+        .withColumn("lack", F.sum("lack").over(days_so_far()))
+    )
 
 
-def _with_rush_date(late: DataFrame, items: DataFrame, today: date) -> DataFrame:
-    """Add the day to ask the supplier for, where that is earlier than the purchase's own date."""
-    soonest = (
-        items.select(ITEM, lead_time_days())
-        .where(F.col("lead_time_days").between(0, MAX_LEAD_DAYS))
-        .select(ITEM, F.date_add(F.lit(today), "lead_time_days").alias("soonest"))
+def _spare_stock(variants: DataFrame) -> DataFrame:
+    """The units on hand that each item can `spare` for good, without rushing anything."""
+    return (
+        _daily_lack(variants, F.col("day"))
+        .groupBy(ITEM, "product")
+        .agg(F.least(F.sum("on_hand"), -F.max("lack")).alias("spare"))
+        .where("spare > 0")
     )
-    gains_time = F.isnull("supply_date") | (F.col("soonest") < F.col("supply_date"))
-    can_rush = (F.col("source") == ledger.PURCHASE) & F.isnotnull("soonest") & gains_time
-    rush_date = F.when(can_rush, F.greatest("soonest", "due_date"))
-    return late.join(soonest, ITEM, "left").withColumn("rush_date", rush_date).drop("soonest")
 
 
-def _spare_variants(data: Dataset, policy: Policy, choices: int) -> DataFrame:
-    """Each short item's substitutes, with the units on hand that they can `spare` for good."""
-    lowest = checkpoint(
-        projection.daily_balances(data, policy).groupBy(ITEM).agg(F.min("balance").alias("lowest"))
+def _swaps_by_day(variants: DataFrame, spare: DataFrame) -> DataFrame:
+    """Per item and day from today, how many of the units due then get a substitute."""
+    can_rush = ledger.is_type(ledger.PURCHASE) & (F.col("lead_time_days") >= 0)
+    lacking = checkpoint(
+        _daily_lack(variants, F.least("day", F.when(can_rush, F.col("lead_time_days"))))
+        .withColumn("days", F.coalesce(F.lead("day").over(by_day()) - F.col("day"), F.lit(_EVER)))
+        .where("lack > 0")
+    )
+    # A band holds the units between two depths of an item's shortage; they save the same days.
+    deepest_first = Window.partitionBy(ITEM).orderBy(F.desc("lack"), "day")
+    bands = lacking.select(
+        ITEM,
+        "product",
+        (F.col("lack") - F.lead("lack", 1, 0).over(deepest_first)).alias("units"),
+        (-F.sum("days").over(deepest_first)).alias("turn"),
     )
-    variants = shortages.substitutes(
-        lowest.where(F.col("lowest") < 0), data.stock_items, data.stock_holdings, choices
+    queue = scan(
+        union_all([bands.where("units > 0"), spare]),
+        ["product"],
+        ["turn", ITEM],
+        asked=RunningSum("units"),
+        pool=Total("spare"),
     )
-    spare = F.least("substitute_on_hand", "lowest")
-    return checkpoint(
-        variants.join(lowest.withColumnRenamed(ITEM, "substitute_id"), "substitute_id", "left")
-        .select(ITEM, "position", "substitute_id", spare.alias("spare"))
+    unmet = at_least_zero(F.col("asked") - F.col("pool"))
+    granted = queue.groupBy(ITEM).agg(F.sum(at_least_zero(F.col("units") - unmet)).alias("granted"))
+    return (
+        lacking.join(granted, ITEM)
+        .withColumn("so_far", F.least("granted", F.max("lack").over(days_so_far())))
+        .withColumn("swaps", F.col("so_far") - F.lag("so_far", 1, 0).over(by_day()))
+        .where("swaps > 0")
+        .select(ITEM, "day", "swaps")
     )
 
 
-def _with_substitutes(claims: DataFrame, variants: DataFrame, choices: int) -> DataFrame:
-    """Hand out spare stock, first choices first and worst off first, into a list of `swaps`."""
-    # Negative for a claim that has to wait, and null, which sorts first, for one without a date.
-    slack = F.datediff("due_date", F.coalesce("rush_date", "supply_date"))
-    rushed_in_time, in_turn = F.col("slack").eqNullSafe(0), ["slack", "due_date", *_CLAIM]
-    claims = claims.withColumns({"slack": slack, "swaps": F.array().cast(_SWAPS)})
-    for choice in range(1, choices + 1):
-        asking = claims.join(variants.where(F.col("position") == choice), ITEM, "left")
-        asks = F.when(F.isnotnull("substitute_id") & ~rushed_in_time, F.col("units")).otherwise(0)
-        queue = scan(asking, ["substitute_id"], in_turn, asked=RunningSum(asks))
-        left_at_turn = F.col("spare") - (F.col("asked") - asks)
-        served = queue.withColumn("given", F.least(asks, at_least_zero(left_at_turn)))
-
-        swap = F.struct(F.col("given").alias("units"), "substitute_id")
-        claims = served.withColumns(
-            {"swaps": F.concat("swaps", F.array(swap)), "units": F.col("units") - F.col("given")}
-        ).select(*claims.columns)
-        given = served.groupBy("substitute_id").agg(F.sum("given").alias("given"))
-        variants = (
-            join_summary(variants, given, "substitute_id", "left")
-            .withColumn("spare", F.col("spare") - F.zeroifnull("given"))
-            .drop("given")
-        )
-    return claims
+def _swapped_sales(lines: DataFrame, swaps: DataFrame, today: date) -> DataFrame:
+    """The sales with `swapped` units: of those due on the same day, the last ones."""
+    dated = swaps.withColumn("day", F.date_add(F.lit(today), "day"))
+    sales = scan(
+        join_summary(lines.where(ledger.is_type(ledger.SALES)), dated, [ITEM, "day"]),
+        [ITEM, "day"],
+        ["order_line_id"],
+        so_far=RunningSum("units"),
+        due=Total("units"),
+    )
+    left = F.col("swaps") - (F.col("due") - F.col("so_far"))
+    return sales.withColumn("swapped", F.least("units", left)).where("swapped > 0")
+
+
+def _substitutes(swapped: DataFrame, spare: DataFrame) -> DataFrame:
+    """Name the variant for each swapped unit; those with the most to spare are used first."""
+    wanted = swapped.withColumns({"is_demand": F.lit(True), "units": F.col("swapped")})
+    offered = spare.selectExpr("*", "false AS is_demand", "spare AS units", "-spare AS turn")
+    line = F.struct(ITEM, "order_id", "order_line_id", F.col("day").alias("due_date"))
+    both = union_all([wanted, offered]).withColumn("line", line)
+    return match_units(both, "product", ["turn", ITEM, "day", "order_line_id"]).select(
+        "demand.*",
+        "units",
+        F.lit("substitute").alias("action"),
+        F.col("demand.due_date").alias("ship_date"),
+        F.col("supply")[ITEM].alias("substitute_id"),
+    )
 
 
-def _remedies(claims: DataFrame) -> DataFrame:
-    """One row for each swap of a claim and one for the rest of its units."""
-    rest = F.array(F.struct("units", F.lit(None).alias("substitute_id"))).cast(_SWAPS)
-    kept = [column for column in claims.columns if column not in ("units", "swaps")]
-    parts = claims.select(*kept, F.inline(F.concat("swaps", rest))).where(F.col("units") > 0)
-    swapped = F.isnotnull("substitute_id")
+def _waits(late: DataFrame, today: date) -> DataFrame:
+    """The remedies for the units that are still late once the substitutes have freed supply."""
+    # An undated purchase gains from any day that the calendar has.
+    days_to_supply = F.datediff(F.coalesce("supply_date", F.lit(date.max)), F.lit(today))
+    can_rush = (F.col("source") == ledger.PURCHASE) & F.col("lead_time_days").between(
+        0, days_to_supply - 1
+    )
+    rush_date = F.when(can_rush, F.greatest(F.date_add(F.lit(today), "lead_time_days"), "due_date"))
     action = (
-        F.when(swapped, "substitute")
-        .when(F.col("rush_date") == F.col("due_date"), "rush")
-        .when(F.isnotnull("rush_date"), "rush_and_postpone")
+        F.when(rush_date == F.col("due_date"), "rush")
+        .when(can_rush, "rush_and_postpone")
         .when(F.isnotnull("supply_date"), "postpone")
         .otherwise("escalate")
     )
-    ship_date = F.when(swapped, F.col("due_date")).otherwise(F.coalesce("rush_date", "supply_date"))
-    return parts.withColumns({"action": action, "ship_date": ship_date})
+    return late.withColumns({"action": action, "ship_date": F.coalesce(rush_date, "supply_date")})
 
 
 def _with_names(remedies: DataFrame, data: Dataset) -> DataFrame:

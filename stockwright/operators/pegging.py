@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.quantities import at_least_zero, total_value
 from stockwright.operators import ledger
-from stockwright.operators.scan import Latest, RunningSum, Total, scan
+from stockwright.operators.matching import match_units
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
@@ -17,45 +17,14 @@ UNCOVERED = "UNCOVERED"
 
 
 def peg_demand(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give an item's n-th unit of demand its n-th unit of supply; one row per sale and source.
-
-    Supply and demand each lay their rows end to end on the item's axis of units. Wherever a row
-    of either kind starts, a stretch begins that belongs to one sale and one source. So a merge of
-    the two sequences finds all matches, and sales are never joined with purchases.
-    """
-    merged = scan(
-        _unit_ranges(data, policy), [ITEM], ["start"], sale=Latest("demand"), cover=Latest("supply")
-    )
-    sale, cover = F.col("sale"), F.col("cover")
-    both_began = sale.isNotNull() & cover.isNotNull()
-    shared_units = F.when(both_began, F.least(sale["end"], cover["end"]) - F.col("start"))
-    parts = F.array(
-        F.struct(shared_units.alias("units"), cover),
-        F.struct(F.col("demand.uncovered").alias("units"), F.lit(None).alias("cover")),
-    )
-    delay = F.datediff(cover["day"], sale["day"])
-    return (
-        merged.select(ITEM, sale, F.inline(parts))
-        .where(F.col("units") > 0)
-        .select(
-            sale["order_line_id"].alias("order_line_id"),
-            F.coalesce(cover["order_type"], F.lit(UNCOVERED)).alias("source"),
-            cover["order_line_id"].alias("purchase_order_line_id"),
-            sale["order_id"].alias("order_id"),
-            ITEM,
-            "units",
-            sale["day"].alias("due_date"),
-            cover["day"].alias("supply_date"),
-            F.when(delay.isNotNull(), at_least_zero(delay)).alias("days_late"),
-            cover["order_id"].alias("purchase_order_id"),
-        )
-    )
+    """Give an item's n-th unit of demand its n-th unit of supply; one row per sale and source."""
+    return peg(supply_and_demand(data, policy))
 
 
-def _unit_ranges(data: Dataset, policy: Policy) -> DataFrame:
-    """Each sale (`demand`) and each needed source (`supply`) with its `start` among the units."""
-    is_sale = ledger.is_type(ledger.SALES)
-    rows = (
+def supply_and_demand(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stock, purchases and sales of known items, copies once, with `day` and positive `units`."""
+    sign = F.when(ledger.is_type(ledger.SALES), -1).otherwise(1)
+    return (
         ledger.stock_changes(data, policy)
         .select(
             ITEM,
@@ -63,31 +32,36 @@ def _unit_ranges(data: Dataset, policy: Policy) -> DataFrame:
             "order_id",
             "order_line_id",
             F.col("inventory_impact_date").alias("day"),
-            F.when(is_sale, -F.col("quantity")).otherwise(F.col("quantity")).alias("units"),
+            (sign * F.col("quantity")).alias("units"),
         )
         .where(F.col("units") > 0)
         .distinct()
         .join(data.stock_items, ITEM, "semi")
-        .withColumn("undated", F.isnull("day"))
     )
-    # Sales sort last, so on a sale `supplied` is the item's whole supply.
-    laid_out = scan(
-        rows,
-        [ITEM],
-        ["order_type", "undated", "day", "order_line_id"],
-        supplied=RunningSum(F.when(~is_sale, F.col("units"))),
-        demanded=RunningSum(F.when(is_sale, F.col("units"))),
-        whole_demand=Total(F.when(is_sale, F.col("units"))),
+
+
+def peg(lines: DataFrame) -> DataFrame:
+    """Match rows as `supply_and_demand` gives them: stock first, then by day, undated ones last."""
+    described = lines.withColumns(
+        {
+            "is_demand": ledger.is_type(ledger.SALES),
+            "undated": F.isnull("day"),
+            "line": F.struct("order_type", "order_id", "order_line_id", "day"),
+        }
     )
-    end = F.when(is_sale, F.col("demanded")).otherwise(F.col("supplied"))
-    line = F.struct("order_type", "order_id", "order_line_id", "day", end.alias("end"))
-    uncovered = F.least("units", F.col("demanded") - F.col("supplied"))
-    start = end - F.col("units")
-    return laid_out.where(start < F.col("whole_demand")).select(
+    sale, cover = F.col("demand"), F.col("supply")
+    delay = F.datediff(cover["day"], sale["day"])
+    return match_units(described, ITEM, ["order_type", "undated", "day", "order_line_id"]).select(
+        sale["order_line_id"].alias("order_line_id"),
+        F.coalesce(cover["order_type"], F.lit(UNCOVERED)).alias("source"),
+        cover["order_line_id"].alias("purchase_order_line_id"),
+        sale["order_id"].alias("order_id"),
         ITEM,
-        start.alias("start"),
-        F.when(is_sale, line.withField("uncovered", uncovered)).alias("demand"),
-        F.when(~is_sale, line).alias("supply"),
+        "units",
+        sale["day"].alias("due_date"),
+        cover["day"].alias("supply_date"),
+        F.when(delay.isNotNull(), at_least_zero(delay)).alias("days_late"),
+        cover["order_id"].alias("purchase_order_id"),
     )
 
 

@@ -1,15 +1,21 @@
-"""Shortage advice on a worked example, and against handing out remedies one claim at a time."""
+"""Shortage advice on worked examples, against trying every plan, and by its properties."""
 
-from collections import defaultdict
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import date
+from itertools import combinations
+from random import Random
 
 import pytest
 
-from stockwright.operators import advice
+from stockwright import Dataset, Policy
+from stockwright.functions import forms
+from stockwright.functions.text import product_of
+from stockwright.operators import advice, pegging
 from stockwright.plans import planning
 from stockwright.policy import TODAY
+from stockwright.sources.layout import ITEM
 from tests.builders import day, holding, item, purchases, sales
-from tests.support import assert_same_rows, dataset, shared_rows
+from tests.support import assert_same_rows, dataset, tuples
 
 SHOWN = ("order_line_id", "purchase_order_line_id", "action", "units", "ship_date", "substitute_id")
 
@@ -42,81 +48,112 @@ def test_each_remedy_where_it_is_the_least_trouble(spark):
     )
 
 
-def test_scarce_substitutes_go_to_those_who_would_wait_longest(spark):
-    data = dataset(
-        spark,
-        stock_items=[item(1, "eggs (white)", lead_time_days=90), item(2, "eggs (brown)")],
-        stock_holdings=[holding(2, 6)],
-        **sales((1, 1, 4, 1), (2, 1, 4, 2), (3, 1, 4, 3)),
-        **purchases((1, 1, 4, 2), (2, 1, 4, 40)),
-    )
+def advice_on_eggs(spark, spare: int, **orders):
+    """White eggs cannot be rushed, and brown ones are in stock."""
+    items = [item(1, "eggs (white)", lead_time_days=90), item(2, "eggs (brown)")]
+    data = dataset(spark, stock_items=items, stock_holdings=[holding(2, spare)], **orders)
+    return advice.shortage_advice(data)
+
+
+def test_scarce_substitutes_go_where_they_save_the_most_waiting(spark):
+    orders = sales((1, 1, 4, 1), (2, 1, 4, 2), (3, 1, 4, 3))
+    orders |= purchases((1, 1, 4, 2), (2, 1, 4, 40))
     assert_same_rows(
-        advice.shortage_advice(data).select(*SHOWN, "substitute_name"),
+        advice_on_eggs(spark, 6, **orders).select(*SHOWN, "substitute_name"),
         [
-            (1, 1, "postpone", 4, day(2), None, None),
-            (2, 2, "substitute", 2, day(2), 2, "eggs (brown)"),
-            (2, 2, "postpone", 2, day(40), None, None),
-            (3, None, "substitute", 4, day(3), 2, "eggs (brown)"),
+            (1, None, "substitute", 4, day(1), 2, "eggs (brown)"),
+            (3, None, "substitute", 2, day(3), 2, "eggs (brown)"),
+            (3, 2, "postpone", 2, day(40), None, None),
         ],
     )
 
 
-def advise_one_by_one(data_dir: str) -> list[tuple]:
-    items = shared_rows(data_dir, "read_items")
-    lead_times = {row["stock_item_id"]: row["lead_time_days"] for row in items}
-    balances = defaultdict(list)
-    for row in shared_rows(data_dir, "ledger_days"):
-        balances[row["stock_item_id"]].append(row["balance"])
-    variants, spare = {}, {}
-    for row in shared_rows(data_dir, "substitute_items"):
-        variant = variants[row["stock_item_id"], row["position"]] = row["substitute_id"]
-        spare[variant] = min([row["substitute_on_hand"], *balances[variant]])
-
-    claims = [c for c in shared_rows(data_dir, "supply_demand_pegging") if c["days_late"] != 0]
-    claims.sort(
-        key=lambda c: (c["due_date"], c["order_line_id"], c["source"], c["purchase_order_line_id"])
+@pytest.mark.parametrize("spare", [4, 100])
+def test_supply_that_a_substitute_frees_serves_the_next_order_on_time(spark, spare):
+    orders = sales((1, 1, 4, 1), (2, 1, 4, 35)) | purchases((1, 1, 4, 30), (2, 1, 4, 40))
+    found = advice_on_eggs(spark, spare, **orders).select(*SHOWN)
+    assert_same_rows(found, [(1, None, "substitute", 4, day(1), 2)])
+
+
+def test_any_variant_with_spare_stock_is_offered_and_packs_count_in_units(spark):
+    data = dataset(
+        spark,
+        stock_items=[item(n, f"eggs ({n})", unit_price=n, quantity_per_outer=6) for n in range(5)],
+        stock_holdings=[*(holding(n, 5) for n in (1, 2, 3)), holding(4, 500)],
+        **sales((1, 0, 22, 3), *((1, n, 5, 3) for n in (1, 2, 3))),
+        **purchases((1, 0, 2, 1)),
+    )
+    found = advice.shortage_advice(data).select(*SHOWN)
+    assert_same_rows(found, [(1, None, "substitute", 10, day(3), 4)])
+
+
+def test_no_other_use_of_the_spare_stock_is_better(spark):
+    def trouble(sold: tuple, bought: list) -> tuple[int, int]:
+        """The units without a date and the days of waiting, for single units as (item, day)."""
+        undated = waiting = 0
+        for item_id in {n for n, _ in sold}:
+            due, coming = (sorted(d for n, d in part if n == item_id) for part in (sold, bought))
+            undated += max(len(due) - len(coming), 0)
+            waiting += sum(max(b - a, 0) for a, b in zip(due, coming + [999] * 9, strict=False))
+        return undated, waiting
+
+    random, items, sold, bought, best = Random(2), [], [], [], []
+    for first in range(0, 90, 3):
+        items += [item(n, f"product {first} ({n})") for n in range(first, first + 3)]
+        asked, coming = (
+            [(first + random.randrange(2), random.randint(1, 30)) for _ in range(units)]
+            for units in (7, random.randint(4, 8))
+        )
+        best.append(min(trouble(left, coming) for left in combinations(asked, 5)))
+        sold, bought = sold + asked, bought + coming
+
+    data = dataset(
+        spark,
+        stock_items=items,
+        stock_holdings=[holding(n, 2) for n in range(2, 90, 3)],
+        **sales(*((order, n, 1, due) for order, (n, due) in enumerate(sold))),
+        **purchases(*((order, n, 1, due) for order, (n, due) in enumerate(bought))),
     )
-    for claim in claims:
-        lead_time, claim["rush"] = lead_times[claim["stock_item_id"]], None
-        if claim["source"] == "PURCHASE" and lead_time in range(advice.MAX_LEAD_DAYS + 1):
-            soonest = TODAY + timedelta(lead_time)
-            if claim["supply_date"] is None or soonest < claim["supply_date"]:
-                claim["rush"] = max(soonest, claim["due_date"])
-
-    def wait(claim: dict) -> timedelta:
-        arrival = claim["rush"] or claim["supply_date"]
-        return arrival - claim["due_date"] if arrival else timedelta.max
-
-    claims.sort(key=wait, reverse=True)
-    remedies = []
-
-    def advise(claim: dict, action: str, units: int, ship_date, variant=None) -> None:
-        if units > 0:
-            ids = claim["order_line_id"], claim["purchase_order_line_id"]
-            remedies.append((*ids, action, units, ship_date, variant))
-            claim["units"] -= units
-
-    for claim in claims:
-        if claim["rush"] == claim["due_date"]:
-            advise(claim, "rush", claim["units"], claim["rush"])
-    for choice in (1, 2, 3):
-        for claim in claims:
-            if (variant := variants.get((claim["stock_item_id"], choice))) is not None:
-                given = min(claim["units"], spare[variant])
-                spare[variant] -= given
-                advise(claim, "substitute", given, claim["due_date"], variant)
-    for claim in claims:
-        if claim["rush"]:
-            advise(claim, "rush_and_postpone", claim["units"], claim["rush"])
-        else:
-            action = "postpone" if claim["supply_date"] else "escalate"
-            advise(claim, action, claim["units"], claim["supply_date"])
-    return remedies
+    rows = advice.shortage_advice(data).collect()
+    assert [
+        sum(row.units for row in rows if row.action == "escalate"),
+        sum(row.units * ((row.ship_date or day(999)) - row.due_date).days for row in rows),
+    ] == [sum(figures) for figures in zip(*best, strict=True)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_advice_is_that_of_going_through_the_claims_in_turn(spark, request, tiny_slices, folder):
+def test_nobody_waits_while_stock_lies_idle(spark, request, tiny_slices, folder):
     data_dir = request.getfixturevalue(folder)
-    expected = advise_one_by_one(data_dir)
-    assert len({action for _, _, action, *_ in expected}) >= 3
-    assert_same_rows(planning.shortage_advice(spark, data_dir).select(*SHOWN), expected)
+    data = Dataset.from_parquet(spark, data_dir)
+    name = forms.present("stock_item_name")
+    product = dict(tuples(data.stock_items.select(ITEM, product_of(name))))
+    remedies = planning.shortage_advice(spark, data_dir).collect()
+    assert len({row.action for row in remedies}) >= 3
+
+    # The changes of each item's stock if the advice is followed and no purchase is rushed.
+    changes, on_hand = defaultdict(Counter), Counter()
+    for line in pegging.supply_and_demand(data, Policy(in_units=True)).collect():
+        sign = -1 if line.order_type == "SALES" else 1
+        changes[line[ITEM]][max(line.day or date.max, TODAY)] += sign * line.units
+        on_hand[line[ITEM]] += line.units * (line.order_type == "ON-HAND")
+    for row in remedies:
+        changes[row[ITEM]][row.due_date] += row.units
+        if row.action == "substitute":
+            assert product[row.substitute_id] == product[row[ITEM]] is not None
+            changes[row.substitute_id][TODAY] -= row.units
+            on_hand[row.substitute_id] -= row.units
+        elif row.action != "escalate":
+            changes[row[ITEM]][row.expected_delivery_date or date.max] -= row.units
+
+    def stock(item_id: int, on: date) -> int:
+        return sum(units for when, units in changes[item_id].items() if when <= on)
+
+    lowest = {n: min(stock(n, on) for on in {TODAY, *changes[n]} - {date.max}) for n in changes}
+    assert min(lowest.values()) >= 0 and min(on_hand.values()) >= 0
+    can_spare = {product[n] for n in changes if min(lowest[n], on_hand[n]) > 0} - {None}
+    for row in remedies:
+        if row.action not in ("substitute", "rush"):
+            assert product[row[ITEM]] not in can_spare
+            until = row.ship_date or date.max
+            days = (on for on in changes[row[ITEM]] if row.due_date <= on < until)
+            assert not any(stock(row[ITEM], on) for on in days)
