@@ -39,6 +39,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
     count = F.size("words")
     shingle = F.concat_ws(" ", *(F.get("words", F.col("at") + n) for n in range(shingle_words)))
+    starts = F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0)))
     hashed = (
         docs.select(
             F.monotonically_increasing_id().alias("row"),
@@ -46,19 +47,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             _text_hash(),
             words(lower_ascii("text")).alias("words"),
         )
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0)))))
+        .withColumn("at", F.explode(starts))
         .withColumn("hash", F.when(count > 0, F.xxhash64(shingle)).otherwise(0))
     )
     # Each sum counts two bits, one in either half of a long.
     votes = hashed.groupBy("row", "doc_id", "text_hash").agg(
         F.count(F.lit(1)).alias("shingles"),
-        F.array(*(F.expr(f"sum(hash >> {n} & {1 << 32 | 1})") for n in range(32))).alias("votes"),
+        *(F.expr(f"sum(hash >> {n} & {1 << 32 | 1}) AS votes{n}") for n in range(32)),
     )
-    fingerprint = F.expr(
-        "aggregate(sequence(0, 63), 0L, (bits, n) -> bits | "
-        f"bigint(2 * (votes[n % 32] >> (n & 32) & {(1 << 32) - 1}) > shingles) << n)"
+    bits = (
+        f"bigint(2 * (votes{n % 32} >> {n & 32} & {(1 << 32) - 1}) > shingles) << {n}"
+        for n in range(_BITS)
     )
-    return votes.select("doc_id", "text_hash", fingerprint.alias("fingerprint"))
+    return votes.selectExpr("doc_id", "text_hash", f"{' | '.join(bits)} AS fingerprint")
 
 
 def _text_hash() -> Column:
@@ -126,7 +127,7 @@ def _visits(rows: DataFrame, ring: Ring) -> DataFrame:
     """Each row once for every `bucket` that it visits."""
     singles = np.uint64(1) << np.arange(_BITS, dtype=np.uint64)
     second = ([0, *singles.view(np.int64)[ring.bits(first + 1)]] for first in range(ring.segments))
-    options = F.array(*(F.expr(f"array({', '.join(f'{bit}L' for bit in bits)})") for bits in second))
+    options = F.array(*(F.lit(np.array(bits)) for bits in second))
     return (
         rows.withColumn("cleared", F.explode(F.get(options, "first")))
         .where("bucket & cleared = cleared")
@@ -136,7 +137,7 @@ def _visits(rows: DataFrame, ring: Ring) -> DataFrame:
 
 
 def _with_tiles(entries: DataFrame, hosts: DataFrame, ring: Ring, tile_rows: int) -> DataFrame:
-    """Cut each crowded bucket into a grid, where a visitor meets each host in exactly one `tile`."""
+    """Cut each crowded bucket into a grid: a visitor meets each host in exactly one `tile`."""
     crowded = (
         hosts.groupBy("first", "bucket")
         .agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("parts"))
@@ -246,7 +247,7 @@ def drop_near_duplicates(
         .count()
         .where("NOT kept OR count > 1")
     )
-    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", _text_hash()).alias("identity"))
+    rows = docs.select(F.struct("*"), F.struct("doc_id", _text_hash())).toDF("doc", "identity")
     kept = rows.join(broadcast_if_small(exceptions.select("identity")), "identity", "anti")
     repeated = exceptions.where("kept").select("identity")
     if not repeated.isEmpty():
