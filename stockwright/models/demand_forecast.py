@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import at_least_zero, total
@@ -21,8 +21,6 @@ RATE_SPANS = {
     "last_year": (-52, -1),
     "same_season": (-54, -45),
 }
-TRAINING_ORIGINS = 4
-MIN_EXAMPLES = 500
 # A first issue last week does not mean one every week.
 MIN_AGE_WEEKS = 4
 
@@ -30,9 +28,10 @@ MIN_AGE_WEEKS = 4
 def forecast_demand(issues: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
     """For each item issued before `first_week`, its forecast and actual units in `weeks` weeks.
 
-    Single items sell too seldom to fit a model each. So the forecast is replayed at a few earlier
-    origins, and one regression learns from all items how to mix an item's recent, long-run and
-    seasonal rates. With too few examples to learn from, the rate of the last two months is used.
+    Single items sell too seldom to fit a model each. So the forecast is replayed every `weeks`
+    weeks back to each item's first issue, and one regression learns from all of these how to mix
+    an item's recent, long-run and seasonal rates. If no item is old enough for a single replay,
+    the forecast is the rate of the last month.
     """
     examples = checkpoint(_examples(issues, first_week, weeks))
     rates = [F.col(name) for name in RATE_SPANS]
@@ -42,8 +41,8 @@ def forecast_demand(issues: DataFrame, first_week: date, weeks: int = 4) -> Data
         # The variance of demand grows with its level; without this, the best sellers decide alone.
         (1 / (1 + F.col("last_year"))).alias("weight"),
     )
-    forecast = F.col("last_two_months")
-    if training.count() >= MIN_EXAMPLES:
+    forecast = F.col("last_month")
+    if not training.isEmpty():
         regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
         forecast = at_least_zero(linear_score(regression.fit(training), rates))
     return (
@@ -61,7 +60,7 @@ def forecast_demand(issues: DataFrame, first_week: date, weeks: int = 4) -> Data
 def _examples(issues: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """Per item and `origin` week: the rates before the origin and the `actual` units after it."""
     week = F.floor(F.datediff("day", F.lit(first_week)) / 7)
-    origins = F.explode(F.sequence(F.lit(-TRAINING_ORIGINS * weeks), F.lit(0), F.lit(weeks)))
+    origins = F.explode(F.sequence(F.lit(0), F.col("launch") + 1, F.lit(-weeks)))
     offset = F.col("week") - F.col("origin")
 
     def units_between(first: int, last: int) -> Column:
@@ -77,12 +76,12 @@ def _examples(issues: DataFrame, first_week: date, weeks: int) -> DataFrame:
     return (
         issues.groupBy(ITEM, week.alias("week"))
         .agg(F.sum("units").alias("units"))
+        .withColumn("launch", F.min("week").over(Window.partitionBy(ITEM)))
+        .where("launch < 0")
         .withColumn("origin", origins)
         .groupBy(ITEM, "origin")
         .agg(
-            F.min(offset).alias("first_offset"),
             *(rate(*span).alias(name) for name, span in RATE_SPANS.items()),
             F.array(*(units_between(ahead, ahead) for ahead in range(weeks))).alias("actual"),
         )
-        .where("first_offset < 0")
     )

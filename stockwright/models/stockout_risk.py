@@ -13,19 +13,21 @@ from stockwright.models.linear import feature_vector, linear_score
 from stockwright.session import checkpoint
 from stockwright.sources.layout import ITEM
 
-TRAINING_SNAPSHOTS = 10
 OUTFLOW_SPANS = (28, 91, 364)
-MIN_EXAMPLES_PER_OUTCOME = 10
 
 
-def stockout_risk(history: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
+def stockout_risk(
+    history: DataFrame, cutoff: date, horizon_days: int = 28, training_snapshots: int = 10
+) -> DataFrame:
     """For each item in stock on the cut-off day, its `risk` of running out and whether it did.
 
-    A logistic regression learns from snapshots of all items at earlier days, each far enough back
-    for its outcome to be known by the cut-off. With too few examples of either outcome, the risk is
-    the share that the recent outflow has of outflow and stock together.
+    A logistic regression learns from `training_snapshots` snapshots of all items, one horizon apart
+    and each far enough back for its outcome to be known by the cut-off. If they show only one of
+    the two outcomes, nothing can be fitted, and the risk is the share that the recent outflow has
+    of outflow and stock together.
     """
-    snapshots = checkpoint(_snapshots(history, cutoff, horizon_days))
+    origins = [cutoff - timedelta(horizon_days * n) for n in range(training_snapshots + 1)]
+    snapshots = checkpoint(_snapshots(history, origins, horizon_days))
     balance, usual_outflow = F.col("balance"), F.col("out_91") * horizon_days / 91
     risk = usual_outflow / (usual_outflow + balance)
     features = [
@@ -38,7 +40,7 @@ def stockout_risk(history: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     ]
     past = snapshots.where(F.col("origin") < cutoff)
     outcomes = past.select(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
-    if min(outcomes) >= MIN_EXAMPLES_PER_OUTCOME:
+    if all(outcomes):
         label = F.col("ran_out").cast("int").alias("label")
         training = past.select(feature_vector(features), label)
         model = LogisticRegression(regParam=0.001, maxIter=30).fit(training)
@@ -48,9 +50,8 @@ def stockout_risk(history: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     )
 
 
-def _snapshots(history: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _snapshots(history: DataFrame, origins: list[date], horizon_days: int) -> DataFrame:
     """Per item in stock on an `origin` day: what was known of it then, and whether it `ran_out`."""
-    origins = [cutoff - timedelta(horizon_days * n) for n in range(TRAINING_SNAPSHOTS + 1)]
     age = F.datediff("origin", "day")
     units_out, is_empty = F.col("units_out"), F.col("closing_balance") <= 0
 

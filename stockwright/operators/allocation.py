@@ -2,37 +2,34 @@
 
 The rule is sequential: whether an order fits depends on which earlier ones did. Most orders can
 still be decided side by side, since the outcome is the same whatever happens before them. Each
-pass decides those and takes their units from the stock, which makes further orders certain. When
-few are left, or a pass decides few, one task plays through a bounded number of the earliest ones.
-The result is exactly that of the sequential rule.
+pass decides those and takes their units from the stock, which makes further orders certain.
+
+The result is exactly that of the sequential rule. The number of passes is the length of the longest
+chain of orders in which each is in doubt until the one before is decided. It does not grow with the
+number of orders as such, but a chain through all of them would take a pass for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import forms
 from stockwright.functions.quantities import at_least_zero
 from stockwright.operators.joins import join_summary, union_all
-from stockwright.operators.scan import RunningSum, scan, slice_rows
+from stockwright.operators.scan import RunningSum, scan
 from stockwright.session import checkpoint, checkpoint_and_count
 from stockwright.sources.layout import ITEM
 
 TURN = ("due_date", "order_id")
-MAX_SEQUENTIAL_ROWS = 50_000
 
 
 def ship_complete(unfilled_sales: DataFrame, holdings: DataFrame) -> DataFrame:
     """One row per order: whether it is released, or else the lowest item that blocks it."""
-    needs, count = checkpoint_and_count(_needs(unfilled_sales, holdings))
+    needs = checkpoint(_needs(unfilled_sales, holdings))
     taken = F.when(F.col("released"), F.col("need"))
     replayed = scan(
-        needs.join(_decide_all(needs, count), "order_id"), [ITEM], TURN, taken=RunningSum(taken)
+        needs.join(_decide_all(needs), "order_id"), [ITEM], TURN, taken=RunningSum(taken)
     )
     blocks = ~F.col("released") & (F.col("need") > F.col("stock") - F.col("taken"))
     return replayed.groupBy("order_id", "due_date").agg(
@@ -55,22 +52,15 @@ def _needs(unfilled_sales: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def _decide_all(needs: DataFrame, count: int) -> DataFrame:
+def _decide_all(needs: DataFrame) -> DataFrame:
     """`order_id` and `released` for every order. Each pass decides at least the earliest one."""
-    verdicts, side_by_side = [], True
-    while count or not verdicts:
-        decided = _decide_the_certain(needs) if side_by_side else _decide_the_earliest(needs, count)
-        verdicts.append(checkpoint(decided))
-        needs, left = checkpoint_and_count(_still_open(needs, verdicts[-1]))
-        side_by_side = not side_by_side or min(left, count - left) > _one_task_rows(needs)
-        count = left
+    verdicts, undecided = [], None
+    while undecided != 0:
+        verdicts.append(checkpoint(_decide_the_certain(needs)))
+        needs, undecided = checkpoint_and_count(_still_open(needs, verdicts[-1]))
     return union_all(verdicts)
 
 
-def _one_task_rows(needs: DataFrame) -> int:
-    return min(slice_rows(needs), MAX_SEQUENTIAL_ROWS)
-
-
 def _decide_the_certain(needs: DataFrame) -> DataFrame:
     """Refuse what fails even if no earlier order ships; release what fits even if all do."""
     possible = F.col("need") <= F.col("stock")
@@ -86,29 +76,6 @@ def _decide_the_certain(needs: DataFrame) -> DataFrame:
     )
 
 
-def _decide_the_earliest(needs: DataFrame, count: int) -> DataFrame:
-    """Apply the sequential rule to as many of the earliest orders as fit into one task."""
-    most = _one_task_rows(needs)
-    if count > most:
-        orders = scan(needs.groupBy(*TURN).count(), [], TURN, rows=RunningSum("count"))
-        needs = needs.join(orders.where(F.col("rows") <= most), "order_id", "semi")
-
-    def play_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left: dict[int, int] = {}
-        verdicts = []
-        rows = (row for batch in batches for row in batch.itertuples())
-        for order_id, lines in groupby(rows, lambda row: row.order_id):
-            after = {n.stock_item_id: left.get(n.stock_item_id, n.stock) - n.need for n in lines}
-            released = min(after.values()) >= 0
-            if released:
-                left.update(after)
-            verdicts.append((order_id, released))
-        yield pd.DataFrame(verdicts, columns=["order_id", "released"])
-
-    in_turn = needs.repartition(1).sortWithinPartitions(*TURN)
-    return in_turn.mapInPandas(play_through, "order_id bigint, released boolean")
-
-
 def _still_open(needs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The needs of undecided orders, with the stock that the released ones leave.
 

@@ -204,7 +204,6 @@ def _sample_cuts(places: DataFrame, count: int) -> DataFrame:
     spaced = F.filter(in_order, lambda _, i: (i > 0) & (i % SAMPLES_PER_CUT == 0))
     return (
         places.sample(min(1.0, sample_size / count), seed=0)
-        .limit(MAX_CUTS * SAMPLES_PER_CUT)
         .groupBy("_key")
         .agg(spaced.alias("_cuts"))
         .where(F.size("_cuts") > 0)

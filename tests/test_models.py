@@ -165,3 +165,26 @@ def test_demand_segments_recover_planted_seasons(spark):
     pairs = set(tuples(segmented.select("peak_month", "segment")))
     assert sorted(peak for peak, _ in pairs) == list(peaks)
     assert sorted(segment for _, segment in pairs) == list(range(5))
+
+
+def test_a_handful_of_items_is_enough_to_learn_that_demand_grows(spark):
+    growth = {FIRST_WEEK + timedelta(weeks=week): 1.1 ** (week + 30) for week in range(-24, 4)}
+    rows = [
+        movement(10 * on.toordinal() + n, n, on, -round(n * factor), 1)
+        for n in range(1, 6)
+        for on, factor in growth.items()
+    ]
+    forecast = forecast_demand(movements.issues(frame(spark, "stock_movements", rows)), FIRST_WEEK)
+    predicted, actual = forecast.groupBy().sum("forecast_units", "actual_units").first()
+    assert predicted == pytest.approx(actual, rel=0.1)
+
+
+def test_a_handful_of_stockouts_is_enough_to_learn_from(spark):
+    # Without any outflow before, the small stocks were all taken at once.
+    long_ago, lately = RISK_CUTOFF - timedelta(100), RISK_CUTOFF - timedelta(10)
+    stocks = {1: 2, 2: 3, 3: 900, 4: 800}
+    rows = [movement(n, n, long_ago, units) for n, units in stocks.items()]
+    rows += [movement(5, 1, lately, -2), movement(6, 2, lately, -3), movement(7, 5, lately, 2)]
+    balances = history.balance_history(frame(spark, "stock_movements", rows))
+    risk = dict(tuples(stockout_risk(balances, RISK_CUTOFF).select("stock_item_id", "risk")))
+    assert risk[5] > 10 * risk[3] > 0
