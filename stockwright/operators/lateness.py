@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,9 @@ def shortages_if_late(
     The ledger takes expected dates at their word. Here each open purchase is put off by its
     supplier's delay; an overdue or undated one counts from today, and one from a supplier without
     past deliveries keeps its date. The `planned_` columns are null for an item that is not short
-    if all comes on time.
+    if all comes on time. Purchases always count in units, like stock and sales.
     """
+    policy = replace(policy, in_units=True)
     delays = supplier_delays(data.purchase_order_lines, data.purchase_orders, share)
     delay_of_order = join_summary(data.purchase_orders, delays, SUPPLIER).select(
         F.col(ORDER).alias("order_id"), "delay"

@@ -12,6 +12,7 @@ from stockwright.functions.dates import days_of, month_of
 from stockwright.functions.quantities import total, total_value
 from stockwright.operators.joins import join_summary, union_all
 from stockwright.operators.scan import RunningSum, Total, row_position, scan
+from stockwright.session import checkpoint
 from stockwright.sources.layout import INVOICES, ITEM, SALES_LINES, SALES_ORDERS, STOCK_MOVEMENTS
 
 PICKED = "picking_completed_when"
@@ -116,32 +117,53 @@ def cycle_times(orders: DataFrame, lines: DataFrame, invoices: DataFrame) -> Dat
     )
 
 
-def shipment_mismatches(lines: DataFrame, invoices: DataFrame, movements: DataFrame) -> DataFrame:
-    """Orders and items whose picked units differ from those that left the stock on an invoice.
+def shipment_mismatches(
+    lines: DataFrame, orders: DataFrame, invoices: DataFrame, movements: DataFrame
+) -> DataFrame:
+    """Orders and items whose picked units differ from those that left the stock.
 
-    Copies count once, and returns are no shipments. An invoice number that was used for several
-    orders is put down to the lowest, so that no movement counts twice.
+    An issue is traced to its order by its invoice; a number that was used for several orders is put
+    down to the lowest. Issues that cannot be traced are listed by customer and item as `untraced`,
+    so every issue either matches or is in the result. Picked units without an issue are
+    `no_invoice` if the order has none or its customer has untraced issues of the item: they may
+    well have left. Only otherwise are they `not_shipped` or `short_shipped`. Copies count once.
     """
     order_of_invoice = invoices.groupBy("invoice_id").agg(F.min("order_id").alias("order_id"))
     picked = SALES_LINES.read_once(lines.where(forms.time.fits(PICKED))).select(
         "order_id", ITEM, F.col("quantity").alias("picked")
     )
-    outgoing = STOCK_MOVEMENTS.read_once(movements.dropna(subset=["invoice_id", "customer_id"]))
-    shipped = join_summary(outgoing, order_of_invoice, "invoice_id").select(
-        "order_id", ITEM, (-F.col("quantity")).alias("shipped")
+    issues = (
+        STOCK_MOVEMENTS.read_once(movements.where(F.isnotnull("customer_id")))
+        .where("quantity < 0")
+        .groupBy("invoice_id", "customer_id", ITEM)
+        .agg(F.sum(-F.col("quantity")).alias("shipped"))
     )
-    picked_units, shipped_units = F.col("picked_units"), F.col("shipped_units")
-    status = (
-        F.when(shipped_units == 0, "not_shipped")
-        .when(picked_units == 0, "not_picked")
-        .when(shipped_units < picked_units, "short_shipped")
-        .otherwise("over_shipped")
+    shipped = join_summary(issues, order_of_invoice, "invoice_id", "left").withColumn(
+        "customer_id", F.when(F.isnull("order_id"), F.col("customer_id"))
     )
-    return (
-        union_all([picked.where("picked > 0"), shipped.where("shipped > 0")])
-        .dropna(subset=["order_id", ITEM])
-        .groupBy("order_id", ITEM)
+    picked_units, shipped_units = F.col("picked_units"), F.col("shipped_units")
+    differing = checkpoint(
+        union_all([picked.where("picked > 0 AND order_id IS NOT NULL"), shipped])
+        .groupBy("order_id", "customer_id", ITEM)
         .agg(total("picked").alias("picked_units"), total("shipped").alias("shipped_units"))
         .where(picked_units != shipped_units)
-        .withColumn("status", status)
     )
+
+    untraced = differing.where(F.isnull("order_id"))
+    in_doubt = untraced.select("customer_id", ITEM, F.lit(True).alias("in_doubt"))
+    status = (
+        F.when(picked_units == 0, "not_picked")
+        .when(shipped_units > picked_units, "over_shipped")
+        .when(F.isnull("count") | F.col("in_doubt"), "no_invoice")
+        .when(shipped_units == 0, "not_shipped")
+        .otherwise("short_shipped")
+    )
+    traced = (
+        differing.where(F.isnotnull("order_id"))
+        .drop("customer_id")
+        .join(orders.select("order_id", "customer_id"), "order_id", "left")
+        .join(order_of_invoice.groupBy("order_id").count(), "order_id", "left")
+        .join(in_doubt, ["customer_id", ITEM], "left")
+        .select(*differing.columns, status.alias("status"))
+    )
+    return traced.unionByName(untraced.withColumn("status", F.lit("untraced")))

@@ -93,7 +93,7 @@ def shipment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the units picked for a sales order differ from those that left the warehouse."""
     data = Dataset.from_parquet(spark, data_dir)
     return sales.shipment_mismatches(
-        data.sales_order_lines, data.sales_invoices, data.stock_movements
+        data.sales_order_lines, data.sales_orders, data.sales_invoices, data.stock_movements
     )
 
 

@@ -8,10 +8,12 @@ delays AS (
   GROUP BY supplier_id
 ),
 flows AS (
-  SELECT stock_item_id, is_late, coalesce(quantity, 0) AS quantity,
+  SELECT stock_item_id, is_late,
+         coalesce(quantity, 0) * if(order_type = 'PURCHASE', pack, 1) AS quantity,
          greatest(coalesce(inventory_impact_date, ${today}), ${today})
            + CAST(if(is_late AND order_type = 'PURCHASE', coalesce(delay, 0), 0) AS INT) AS day
   FROM (SELECT *, unnest([false, true]) AS is_late FROM (${ledger_rows}))
+  JOIN (SELECT stock_item_id, pack FROM (${read_items})) USING (stock_item_id)
   LEFT JOIN orders ON order_id = purchase_order_id
   LEFT JOIN delays USING (supplier_id)
 ),
