@@ -16,6 +16,8 @@ from stockwright.operators.joins import join_summary
 from stockwright.operators.sorted_arrays import count_up_to
 from stockwright.sources.layout import ITEM
 
+_RUN_DAYS = 64
+
 
 def by_day() -> WindowSpec:
     """An item's days in order."""
@@ -44,18 +46,28 @@ def with_recurrence(
 
     `step` gets that earlier value, `start` at first, and the day's row as a struct.
     """
+
+    def values_over(parts: Column, first: Column, advance: Callable) -> Column:
+        return F.aggregate(
+            parts,
+            F.array(first),
+            lambda so_far, part: F.concat(so_far, F.array(advance(F.element_at(so_far, -1), part))),
+        )
+
+    # Appending to an array copies it. So a first pass keeps only the value that each run of days
+    # starts with, and a second one fills in the runs.
     others = [column for column in days.columns if column not in (ITEM, "day")]
     series = F.sort_array(F.collect_list(F.struct("day", *others)))
-    values = F.aggregate(
-        "series",
-        F.array(start),
-        lambda so_far, day: F.concat(so_far, F.array(step(F.element_at(so_far, -1), day))),
-    )
-    with_values = F.transform("series", lambda day, i: day.withField(name, F.get("values", i + 1)))
+    firsts = F.sequence(F.lit(1), F.size("series"), F.lit(_RUN_DAYS))
+    starts = values_over(F.col("runs"), start, lambda value, run: F.aggregate(run, value, step))
+    with_values = F.transform("runs", lambda day, i: day.withField(name, F.get("values", i + 1)))
     return (
         days.groupBy(ITEM)
         .agg(series.alias("series"))
-        .withColumn("values", values)
+        .withColumn("runs", F.transform(firsts, lambda first: F.slice("series", first, _RUN_DAYS)))
+        .withColumn("starts", starts)
+        .select(ITEM, F.inline(F.arrays_zip("runs", "starts")))
+        .withColumn("values", values_over(F.col("runs"), F.col("starts"), step))
         .select(ITEM, F.inline(with_values))
     )
 

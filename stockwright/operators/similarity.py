@@ -20,6 +20,7 @@ from stockwright.sources.layout import ITEM
 HASHES_PER_BAND = 8
 MISS_RATE = 0.003
 MAX_BUCKET = 64
+TILE_ITEMS = 64
 
 
 def similar_names(
@@ -45,11 +46,24 @@ def similar_names(
     repeated = names.where(F.col("items") > 1).selectExpr(
         "name AS name_a", "name AS name_b", "1.0D AS similarity"
     )
-    bearers = named.join(names, "text").select("name", ITEM)
+    return _item_pairs(union_all([alike, repeated]), names, named)
+
+
+def _item_pairs(pairs: DataFrame, names: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs of items for pairs of names. A much-used name is spread over tasks in tiles."""
+    tiles = divide_up(F.col("items"), F.lit(TILE_ITEMS))
+    own_tile = F.pmod(F.xxhash64(ITEM), tiles)
+    bearers = join_summary(named, names, "text").select("name", ITEM, own_tile)
+    every_tile = names.select("name", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # An explicit number keeps Spark from merging partitions that are small only before the join.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        union_all([alike, repeated])
-        .join(bearers.toDF("name_a", "a"), "name_a")
-        .join(bearers.toDF("name_b", "b"), "name_b")
+        pairs.join(every_tile.toDF("name_a", "tile_a"), "name_a")
+        .join(every_tile.toDF("name_b", "tile_b"), "name_b")
+        .repartition(tasks, "name_a", "tile_a")
+        .join(bearers.toDF("name_a", "a", "tile_a"), ["name_a", "tile_a"])
+        .repartition(tasks, "name_b", "tile_b")
+        .join(bearers.toDF("name_b", "b", "tile_b").hint("shuffle_hash"), ["name_b", "tile_b"])
         .where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
         .toDF("item_a", "item_b", "similarity")

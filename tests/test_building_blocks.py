@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.forms import READABLE_DAYS
 from stockwright.operators import scan as scans
 from stockwright.operators.components import connected_components
-from stockwright.operators.daily import join_as_of
+from stockwright.operators.daily import join_as_of, with_recurrence
 from stockwright.operators.edits import overlay
 from stockwright.operators.joins import broadcast_if_small, join_summary, narrow_to
 from stockwright.operators.quantiles import MEDIAN, exact_quantiles
@@ -211,3 +211,11 @@ def test_overlay_refuses_unclear_edits(spark, edits, schema, complaint):
     rows = small_table(spark, [(1, 1)], "id bigint, n int")
     with pytest.raises(ValueError, match=complaint):
         overlay(rows, small_table(spark, edits, schema), "id")
+
+
+def test_a_recurrence_runs_through_a_very_long_series(spark):
+    numbers = spark.range(70_000)
+    days = numbers.selectExpr("98 AS stock_item_id", "date_from_unix_date(id) AS day", "id")
+    start = F.lit(0).cast("bigint")
+    summed = with_recurrence(days, "sum", start, lambda so_far, day: so_far + day["id"])
+    assert summed.where("sum = id * (id + 1) DIV 2").count() == 70_000

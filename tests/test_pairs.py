@@ -8,6 +8,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockwright.operators import baskets, similarity
 from stockwright.plans import quality
@@ -76,3 +77,10 @@ def test_items_ordered_together_with_orders_of_every_size(spark, tile_items):
 
     rows = frame(spark, "sales_order_lines", ({"order_id": o, ITEM: i} for o, i in lines))
     assert_same_rows(baskets.items_ordered_together(rows, tile_items=tile_items), expected)
+
+
+def test_the_pairs_of_one_much_used_name_come_from_many_tasks(spark):
+    items = frame(spark, "stock_items", [item(n, "the same name") for n in range(4000)])
+    per_task = tuples(similarity.similar_names(items).groupBy(F.spark_partition_id()).count())
+    assert sum(count for _, count in per_task) == math.comb(4000, 2)
+    assert max(count for _, count in per_task) < math.comb(4000, 2) / 3
