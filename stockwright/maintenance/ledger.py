@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.functions import forms
 from stockwright.operators.joins import broadcast_if_small, union_all
-from stockwright.operators.ledger import LEDGER_SCHEMA, of_items, running_ledger
+from stockwright.operators.ledger import ITEM_TABLES, LEDGER_SCHEMA, running_ledger
 from stockwright.policy import DEFAULT_POLICY, Policy
-from stockwright.session import checkpoint_and_count, run_concurrently
+from stockwright.session import checkpoint, checkpoint_and_count, run_concurrently
 from stockwright.sources import layout, records
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM, LEDGER_TABLES, Table
@@ -33,14 +34,18 @@ class _Change:
 
 
 class StoredLedger:
-    """The running ledger in `folder`, beside copies of the six tables that it is built from."""
+    """The running ledger in `folder`, beside copies of the six tables that it is built from.
+
+    The copies are sorted by id, with open lines apart from closed ones. A refresh reads the open
+    lines and the stretches of ids that it needs, and skips the rest of the history.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.policy = spark, policy
         self.ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, [ITEM])
         self.inputs = {
-            table: KeyedTable(spark, f"{folder}/{table.name}", table.schema, [table.key])
-            for table in LEDGER_TABLES
+            t: KeyedTable(spark, f"{folder}/{t.name}", t.schema, [t.key], sorted_by=_order_of(t))
+            for t in LEDGER_TABLES
         }
 
     def initialise(self, data: Dataset) -> None:
@@ -62,10 +67,7 @@ class StoredLedger:
 
         before = {table: stored.read() for table, stored in self.inputs.items()}
         touched = broadcast_if_small(_touched_items(before, changes))
-        after = Dataset.of(
-            **{t.name: _merged(rows, changes.get(t), t) for t, rows in before.items()}
-        )
-        self.ledger.replace(touched, self._ledger_of(of_items(after, touched)))
+        self.ledger.replace(touched, self._ledger_of(self._after(changes, touched)))
         run_concurrently(self.spark, lambda t: self.inputs[t].upsert(changes[t].rows), changes)
         return touched.count()
 
@@ -78,10 +80,35 @@ class StoredLedger:
         rows, count = checkpoint_and_count(self.inputs[table].differing(exported))
         return _Change(rows, broadcast_if_small(rows.select(table.key))) if count else None
 
+    def _after(self, changes: Mapping[Table, _Change], items: DataFrame) -> Dataset:
+        """The changed tables, as far as the ledger of these items reads them."""
+
+        def with_ids(table: Table, ids: DataFrame) -> dict[str, DataFrame]:
+            found = _merged(self.inputs[table].lookup(ids), changes.get(table), table)
+            return {table.name: found}
+
+        def narrowed(table: Table) -> dict[str, DataFrame]:
+            if table not in ORDER_LINES:
+                return with_ids(table, items)
+            header, completed_on = ORDER_LINES[table]
+            lines = _merged(self.inputs[table].read(), changes.get(table), table)
+            lines = checkpoint(lines.where(forms.is_open(completed_on)).join(items, ITEM, "semi"))
+            return {table.name: lines} | with_ids(header, lines.select(header.key).distinct())
+
+        found = run_concurrently(self.spark, narrowed, ITEM_TABLES)
+        return Dataset.of(**{name: rows for tables in found for name, rows in tables.items()})
+
     def _ledger_of(self, data: Dataset) -> DataFrame:
         return running_ledger(data, self.policy).drop("position")
 
 
+def _order_of(table: Table) -> list[Column | str]:
+    if table not in ORDER_LINES:
+        return [table.key]
+    # Dates and times sort before the text of an open line, so statistics tell the two apart.
+    return [F.col(ORDER_LINES[table][1]) >= forms.NULL_TEXT, table.key]
+
+
 def _merged(rows: DataFrame, change: _Change | None, table: Table) -> DataFrame:
     if change is None:
         return rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.session import checkpoint_and_measure
 
 BROADCAST_BYTES = 128 << 20
+KEY_RANGES = 32
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -31,6 +33,21 @@ def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(broadcast_if_small(keys), keys.columns, "semi")
 
 
+def covering_ranges(keys: DataFrame) -> Column:
+    """A filter that holds for every value of the one whole-number column of `keys`, and few others.
+
+    Unlike a join, it reaches the scan, where it skips the parts of sorted files that lie between.
+    """
+    (name,) = keys.columns
+    key = F.col(name)
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.floor(key / float((greatest - least) // KEY_RANGES + 1))
+    ranges = keys.dropna().groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file system calls that the readers and writers of Spark do not offer.
 
 They work on every store that the session can read. Contents of files are handled by the executors
-through Arrow; only for a store that Arrow cannot reach does the driver step in, through Hadoop.
+through Arrow; only for a store that Arrow cannot reach does this process step in, through Hadoop.
 """
 
 from __future__ import annotations
@@ -110,7 +110,9 @@ def _in_arrow(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | N
         return None
 
 
-def _on_executors(spark: SparkSession, job: Callable[[str], str], paths: Sequence[str]) -> list[str]:
+def _on_executors(
+    spark: SparkSession, job: Callable[[str], str], paths: Sequence[str]
+) -> list[str]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = map(job, batch["path"].to_pylist())
@@ -121,7 +123,7 @@ def _on_executors(spark: SparkSession, job: Callable[[str], str], paths: Sequenc
     return [results[path] for path in paths]
 
 
-def _on_driver(job: Callable[[str], str], paths: Sequence[str]) -> list[str]:
+def _in_threads(job: Callable[[str], str], paths: Sequence[str]) -> list[str]:
     with ThreadPoolExecutor(LISTING_THREADS) as pool:
         return list(pool.map(job, paths))
 
@@ -144,7 +146,7 @@ def first_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> list[
         finally:
             text.close()
 
-    return _on_executors(spark, with_arrow, paths) if source else _on_driver(with_hadoop, paths)
+    return _on_executors(spark, with_arrow, paths) if source else _in_threads(with_hadoop, paths)
 
 
 def copy_files(spark: SparkSession, folder: str, paths: Sequence[str], into: str) -> list[str]:
@@ -168,7 +170,7 @@ def copy_files(spark: SparkSession, folder: str, paths: Sequence[str], into: str
 
     if source and target:
         return _on_executors(spark, with_arrow, paths)
-    return _on_driver(with_hadoop, paths)
+    return _in_threads(with_hadoop, paths)
 
 
 def write_own(rows: DataFrame, parent: str, label: str, *partition_by: str) -> str:

@@ -8,12 +8,12 @@ recognised by its number, and no file is ever overwritten or deleted. A table ha
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import narrow_to, union_all
+from stockwright.operators.joins import broadcast_if_small, covering_ranges, union_all
 from stockwright.session import checkpoint, checkpoint_and_count, small_table
 from stockwright.sources import storage
 
@@ -30,16 +30,17 @@ class _Folders:
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
-    def write(self, rows: DataFrame, number: int) -> None:
+    def write(self, rows: DataFrame, number: int, partition_by: str | None = None) -> None:
         folder = f"{self.parent}/{self.kind}-{number:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=partition_by)
 
 
 def _read(spark: SparkSession, folders: Sequence[str], schema: str | None) -> DataFrame:
     if schema and not folders:
         return small_table(spark, [], schema)
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return reader.parquet(*map(storage.literal, folders))
+    return reader.parquet(*map(storage.literal, folders), recursiveFileLookup=True)
 
 
 class AppendTable:
@@ -57,10 +58,23 @@ class AppendTable:
         """Whether the batch is stored."""
         return bool(self._batches.by_number(batch))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows, unless the batch is stored already."""
-        if not self.has_batch(batch):
+    def append(self, rows: DataFrame, batch: int, part: Column | None = None) -> None:
+        """Store the rows, unless the batch is stored already; in one subfolder for each `part`."""
+        if self.has_batch(batch):
+            return
+        if part is None:
             self._batches.write(rows, batch)
+        else:
+            by_part = rows.withColumn("part", part).hint("rebalance", "part")
+            self._batches.write(by_part, batch, "part")
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows that were appended with one of these parts. No other file is opened."""
+        complete = set(self._batches.by_number().values())
+        pattern = f"*/part={{{','.join(map(str, parts))}}}"
+        found = storage.glob(self.spark, self._batches.parent, pattern)
+        folders = [folder for folder in found if folder.rpartition("/")[0] in complete]
+        return _read(self.spark, folders, self.schema)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of one."""
@@ -68,17 +82,13 @@ class AppendTable:
         folders = list(stored.values()) if batch is None else [stored[batch]]
         return _read(self.spark, folders, self.schema)
 
-    def read_before(self, batch: int) -> DataFrame:
-        """The rows of the batches that came before one."""
-        folders = [folder for n, folder in self._batches.by_number().items() if n < batch]
-        return _read(self.spark, folders, self.schema)
-
 
 class KeyedTable:
     """A table whose rows are replaced by key, at a cost that follows the size of the change.
 
     It consists of a snapshot and the changes since. After `max_changes` of these a new snapshot is
     written; older folders are then no longer read and can be left to the store's retention rules.
+    Snapshots are `sorted_by` these columns, so a `lookup` or a filter skips most of their files.
     """
 
     def __init__(
@@ -88,8 +98,9 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_changes: int = 32,
+        sorted_by: Sequence[Column | str] = (),
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema, self.sorted_by = spark, schema, sorted_by
         self.keys, self.max_changes = list(keys), max_changes
         self._snapshots = _Folders(spark, folder, "snapshot")
         self._changes = _Folders(spark, folder, "change")
@@ -97,12 +108,25 @@ class KeyedTable:
     def initialise(self, rows: DataFrame) -> None:
         """Store the first contents. A table that has some already is left alone."""
         if not self._snapshots.by_number():
-            self._snapshots.write(rows, 0)
+            self._write_snapshot(rows, 0)
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._read_only(lambda rows: rows)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of the `keys`, which may be values of any columns."""
+        keys = broadcast_if_small(keys)
+        is_numeric = [kind for _, kind in keys.dtypes] == ["bigint"]
+        nearby = covering_ranges(keys) if is_numeric else F.lit(True)
+        return self._read_only(
+            lambda rows: rows.where(nearby).join(keys, keys.columns, "semi").select(*rows.columns)
+        )
+
+    def _read_only(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows are `narrowed` before they meet the changes, which may need a shuffle."""
         snapshot, changes, _ = self._current()
-        base = _read(self.spark, snapshot, self.schema)
+        base = narrowed(_read(self.spark, snapshot, self.schema))
         if not changes:
             return base
         flags = "_version bigint, _is_row boolean, _replaces boolean"
@@ -113,7 +137,7 @@ class KeyedTable:
         outdated = (F.struct(*self.keys) == F.col("_key")) & (
             F.zeroifnull("_version") < F.col("_replaced_in")
         )
-        rows = union_all([base, changed.where("_is_row")])
+        rows = union_all([base, narrowed(changed.where("_is_row"))])
         return rows.join(replaced, outdated, "anti").select(*base.columns)
 
     def has_batch(self, batch: int) -> bool:
@@ -135,7 +159,7 @@ class KeyedTable:
     def differing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows, one per key, that an upsert would change something with."""
         rows = checkpoint(rows)
-        stored = narrow_to(self.read(), rows.select(*self.keys))
+        stored = self.lookup(rows.select(*self.keys))
         same = stored.groupBy(F.struct(*rows.columns).alias("_stored")).count().where("count = 1")
         return rows.join(same, F.struct(*rows.columns) == F.col("_stored"), "anti")
 
@@ -161,7 +185,10 @@ class KeyedTable:
             return
         self._changes.write(change.withColumn("_version", F.lit(version).cast("bigint")), version)
         if len(changes) + 1 >= self.max_changes:
-            self._snapshots.write(self.read(), version)
+            self._write_snapshot(self.read(), version)
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        self._snapshots.write(rows.orderBy(*self.sorted_by) if self.sorted_by else rows, version)
 
 
 def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,6 +112,7 @@ class ColdRoomMonitor(FileJob):
 
     The windows that a batch touches are worked out afresh from the stored readings in them. So late
     and repeated readings are handled exactly, and no state grows with the number of readings.
+    Readings are stored by day, and a batch reads only the days that it touches.
     """
 
     WATCHED = layout.COLD_ROOM_READINGS
@@ -133,14 +135,13 @@ class ColdRoomMonitor(FileJob):
         return self.table.read()
 
     def _store(self, lines: DataFrame, number: int) -> None:
-        self.readings.append(cold_room.readings(records.sound_records(lines, self.WATCHED)), number)
-        new = self.readings.read(number)
-        micros = F.unix_micros("recorded_at")
-        first, last = new.select(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return
-        reach = F.lit(cold_room.WINDOW_LENGTH)
-        since = F.timestamp_micros(F.lit(first)) - reach
-        until = F.timestamp_micros(F.lit(last)) + reach
-        in_span = self.readings.read().where(F.col("recorded_at").between(since, until))
-        self.table.upsert(cold_room.windows_touched_by(new, in_span), number)
+        def day(shift: timedelta) -> Column:
+            return F.floor((F.unix_seconds("recorded_at") + shift.total_seconds()) / 86_400)
+
+        arrived = cold_room.readings(records.sound_records(lines, self.WATCHED))
+        self.readings.append(arrived, number, day(timedelta()))
+        new, reach = self.readings.read(number), cold_room.WINDOW_LENGTH
+        days = new.select(F.explode(F.array(day(-reach), day(reach)))).distinct().collect()
+        if days:
+            nearby = self.readings.read_parts([row[0] for row in days])
+            self.table.upsert(cold_room.windows_touched_by(new, nearby), number)

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwright.operators import ledger, open_orders, projection
-from stockwright.operators.joins import broadcast_if_small, narrow_to, union_all
+from stockwright.operators.joins import broadcast_if_small, union_all
 from stockwright.policy import DEFAULT_POLICY, TODAY, Policy
 from stockwright.session import checkpoint
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.streaming.copies import thin_copies
 from stockwright.streaming.job import StreamJob
 
+# The lines of an order are spread over so many keys of the join. A job cannot change this later.
+ORDER_SALTS = 8
+
 
 class OpenDemand(StreamJob):
     """Matches unpicked sales lines with their orders, whichever of the two arrives first.
 
-    Open lines and future orders are stored as they arrive, and each batch is joined with what is
-    stored. Unlike a join between streams, these joins can split an order that has a huge number
-    of lines, and they keep no state on the executors.
+    Open lines and future orders wait in the state of a join between the two streams, so a batch
+    looks up only its own orders.
     """
 
     SCHEMA = (
@@ -31,51 +39,31 @@ class OpenDemand(StreamJob):
         "quantity bigint, inventory_impact_date date"
     )
 
-    @property
-    def arrivals(self) -> AppendTable:
-        """Lines, which have no date yet, and orders, which have no line id."""
-        return AppendTable(self.spark, f"{self.folder}/arrivals", self.SCHEMA)
-
     @property
     def table(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/demand", self.SCHEMA)
 
     def start(self, lines: DataFrame, orders: DataFrame, today: date = TODAY) -> StreamingQuery:
-        relevant = [open_orders.unpicked_lines(lines), open_orders.orders_due_after(orders, today)]
-        return self._start(union_all(relevant), self._store)
+        line = "order_line_id"
+        unpicked = thin_copies(open_orders.unpicked_lines(lines), line).withColumn(
+            "salt", F.pmod(F.hash(line), F.lit(ORDER_SALTS))
+        )
+        due = open_orders.orders_due_after(orders, today).withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), F.lit(ORDER_SALTS - 1)))
+        )
+        matched = unpicked.join(due, ["order_id", "salt"]).drop("salt").dropDuplicates([line])
+        return self._start_stateful(matched, self.table, self.table.append, "append")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _store(self, batch: DataFrame, number: int) -> None:
-        line, due = "order_line_id", "inventory_impact_date"
-
-        def match(lines: DataFrame, orders: DataFrame) -> DataFrame:
-            dates = orders.where(F.isnotnull(due)).select("order_id", due)
-            return lines.where(F.isnotnull(line)).drop(due).join(dates, "order_id")
-
-        self.arrivals.append(batch.distinct(), number)
-        new, earlier = self.arrivals.read(number), self.arrivals.read_before(number)
-        matched = checkpoint(
-            union_all([match(new, self.arrivals.read()), match(earlier, new)]).distinct()
-        )
-        passed_on = narrow_to(self.table.read(), matched.select(line))
-        self.table.append(matched.join(passed_on, line, "anti"), number)
-
 
 class ShortageWatch(StreamJob):
     """Keeps the list of items that will run short, as sales and purchase lines stream in.
 
-    Each batch is stored summed by item and day, and only the items in it are judged again.
+    Each item's net quantity per day is keyed state, and only the items in a batch are judged again.
     """
 
-    @property
-    def flows(self) -> AppendTable:
-        schema = (
-            "stock_item_id bigint, order_type string, inventory_impact_date date, quantity bigint"
-        )
-        return AppendTable(self.spark, f"{self.folder}/flows", schema)
-
     @property
     def table(self) -> KeyedTable:
         schema = (
@@ -89,15 +77,46 @@ class ShortageWatch(StreamJob):
         on_hand = ledger.on_hand_changes(data.stock_holdings, policy)
 
         def store(batch: DataFrame, number: int) -> None:
-            summed = batch.groupBy(ITEM, "order_type", "inventory_impact_date")
-            self.flows.append(summed.agg(F.sum("quantity").alias("quantity")), number)
-            touched = broadcast_if_small(self.flows.read(number).select(ITEM).distinct())
-            changes = union_all([self.flows.read(), on_hand]).join(touched, ITEM, "semi")
+            with self._adaptive(batch) as rows:
+                flows = checkpoint(rows.withColumn("order_type", F.lit(ledger.PURCHASE)))
+            touched = broadcast_if_small(flows.select(ITEM).distinct())
+            changes = union_all([flows, on_hand.join(touched, ITEM, "semi")])
             items = data.stock_items.join(touched, ITEM, "semi")
             self.table.replace(touched, projection.shortages_of(changes, items, policy), number)
 
         self.table.initialise(projection.shortages_of(on_hand, data.stock_items, policy))
-        return self._start(ledger.open_changes(data, policy), store)
+        flows = _net_flows(ledger.open_changes(data, policy), policy.today)
+        return self._start_stateful(flows, self.table, store, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _net_flows(changes: DataFrame, today: date) -> DataFrame:
+    """For each item in a batch, its net quantity on every day, over all batches so far.
+
+    Tasks sum their own rows first, so the calendar bounds what a hot item sends and keeps.
+    """
+
+    def sum_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by([ITEM, "day"]).aggregate([("net", "sum")])
+            yield from sums.rename_columns({"net_sum": "net"}).to_batches()
+
+    def add(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        net = Counter(dict(zip(*state.get, strict=True)) if state.exists else {})
+        for part in parts:
+            for day, quantity in zip(part["day"].tolist(), part["net"].tolist(), strict=True):
+                net[day] += quantity
+        state.update((list(net), list(net.values())))
+        yield pd.DataFrame({ITEM: key[0], "day": list(net), "net": list(net.values())})
+
+    day = F.unix_date(F.greatest("inventory_impact_date", F.lit(today))).cast("bigint")
+    rows = changes.select(ITEM, day.alias("day"), F.zeroifnull("quantity").alias("net"))
+    columns, kept = f"{ITEM} bigint, day bigint, net bigint", "days array<int>, net array<bigint>"
+    return (
+        rows.mapInArrow(sum_by_day, columns)
+        .groupBy(ITEM)
+        .applyInPandasWithState(add, columns, kept, "update", GroupStateTimeout.NoTimeout)
+        .selectExpr(ITEM, "date_from_unix_date(day) AS inventory_impact_date", "net AS quantity")
+    )

@@ -126,7 +126,8 @@ def rows_scanned(rows: DataFrame) -> int:
         fresh = rows.select("*")
         fresh.collect()
     leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 

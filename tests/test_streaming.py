@@ -19,13 +19,14 @@ from stockwright.sources.tables import AppendTable, KeyedTable
 from stockwright.streaming import files, orders
 from stockwright.streaming import movements as movement_jobs
 from stockwright.streaming.copies import thin_copies
-from stockwright.streaming.job import parquet_stream
+from stockwright.streaming.job import parquet_stream, parquet_streams
 from tests import awkward_data, builders
 from tests.builders import day, holding, item
 from tests.support import (
     Stop,
     assert_same_rows,
     dataset,
+    rows_scanned,
     settings,
     tuples,
     write_export,
@@ -232,3 +233,44 @@ def test_a_restart_also_finds_files_in_hidden_folders(spark, tmp_path, folder):
         arrived = {f"{place}/{job.WATCHED.file_name}": ["StockItemID", str(number)]}
         job.start(ExportFolder(spark, write_export(inbox, arrived))).awaitTermination()
     assert_same_rows(job.read().select(ITEM), [(0,), (1,)])
+
+
+def test_a_small_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path):
+    rows = builders.sales(*((n, n, 1, 5) for n in range(300)))
+    data = dataset(spark, stock_items=[item(n) for n in range(300)], **rows)
+    new = parquet_streams(spark, str(tmp_path))
+    demand = orders.OpenDemand(spark, str(tmp_path / "demand"))
+    watch = orders.ShortageWatch(spark, str(tmp_path / "watch"))
+    for name in ("sales_orders", "purchase_order_lines"):
+        write_table(tmp_path / name / "all.parquet", name, rows.get(name, []))
+
+    name = "sales_order_lines"
+    for lines in (rows[name][1:], rows[name][:1]):
+        write_table(tmp_path / name / f"{len(lines)}.parquet", name, lines)
+        streamed = {table: new.table(table) for table in (name, "purchase_order_lines")}
+        runs = [
+            demand.start(new.table(name), new.sales_orders),
+            watch.start(data.replacing(**streamed)),
+        ]
+        for run in runs:
+            run.awaitTermination()
+    for run in runs:
+        assert {state["numRowsUpdated"] for state in run.lastProgress["stateOperators"]} == {1}
+    assert demand.read().count() == watch.read().count() == 300
+
+
+def test_readings_months_apart_open_none_of_the_days_between(spark, tmp_path, folder, monkeypatch):
+    job, seen = files.ColdRoomMonitor(spark, folder), []
+    work_out = cold_room.windows_touched_by
+
+    def watched(new, stored):
+        seen.append(rows_scanned(stored))
+        return work_out(new, stored)
+
+    monkeypatch.setattr(cold_room, "windows_touched_by", watched)
+    header = "ColdRoomTemperatureID;ColdRoomSensorNumber;RecordedWhen;Temperature"
+    for place, days in (("a", range(-60, 0, 3)), ("b", (-90, 0))):
+        lines = [header, *(f"1;1;{day(n)} 12:00:00;4" for n in days)]
+        inbox = write_export(tmp_path / "inbox", {f"{place}/{job.WATCHED.file_name}": lines})
+        job.start(ExportFolder(spark, inbox)).awaitTermination()
+    assert seen == [20, 2]
