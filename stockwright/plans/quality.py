@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import audits, similarity
-from stockwright.sources import inspection, typed_load
+from stockwright.sources import changes, inspection, typed_load
 from stockwright.sources.catalog import Schema
 from stockwright.sources.dataset import Dataset
 
@@ -41,6 +41,11 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.header_drift(Dataset.from_parquet(spark, data_dir).export_lines)
 
 
+def export_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the export would add to the tables, and the columns that it would change."""
+    return changes.export_changes(Dataset.from_parquet(spark, data_dir))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every column of the export, proposed from its values alone."""
     return inspection.infer_forms(Dataset.from_parquet(spark, data_dir).export_lines)

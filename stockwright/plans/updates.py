@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.maintenance.items import ItemCatalogue, compare_items, version_history
 from stockwright.maintenance.ledger import StoredLedger
 from stockwright.maintenance.movements import MovementStore
+from stockwright.maintenance.sales_mart import build_mart, monthly_revenue
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.session import small_table, work_folder
 from stockwright.sources import records, typed_load
@@ -95,3 +96,10 @@ def supplier_typed_load(
         "delivery_location_lat",
         "delivery_location_long",
     )
+
+
+def sales_mart(spark: SparkSession, data_dir: str, schema_name: str | None = None) -> DataFrame:
+    """Store the sales mart, and show its revenue and tax by month and kind of customer."""
+    schema = Schema(spark, schema_name) if schema_name else Schema.for_one_run(spark, "mart")
+    build_mart(Dataset.from_parquet(spark, data_dir), schema)
+    return monthly_revenue(schema)

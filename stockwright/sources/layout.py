@@ -251,6 +251,18 @@ STOCK_GROUPS = Table(
     {"stock_group_id": identifier, "stock_group_name": TEXT},
 )
 
+CUSTOMER_CATEGORIES = Table(
+    "customer_categories",
+    "Sales.CustomerCategories.csv",
+    {"customer_category_id": identifier, "customer_category_name": TEXT},
+)
+
+BUYING_GROUPS = Table(
+    "buying_groups",
+    "Sales.BuyingGroups.csv",
+    {"buying_group_id": identifier, "buying_group_name": TEXT},
+)
+
 # The tables that the stock ledger is built from.
 LEDGER_TABLES = (
     SALES_LINES,

@@ -1,15 +1,19 @@
 """Stored tables and the jobs that bring them up to date."""
 
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.maintenance import sales_mart
 from stockwright.maintenance.items import ItemCatalogue
 from stockwright.maintenance.ledger import StoredLedger
 from stockwright.maintenance.movements import MovementStore
+from stockwright.operators.open_orders import unpicked_lines
 from stockwright.session import small_table
-from stockwright.sources.layout import ITEM
+from stockwright.sources.changes import export_changes
+from stockwright.sources.layout import ITEM, SALES_LINES
 from stockwright.sources.tables import AppendTable, KeyedTable
 from tests.builders import day, holding, item, movement, sales
 from tests.support import (
@@ -19,6 +23,9 @@ from tests.support import (
     export_lines,
     files_in,
     frame,
+    line_rows,
+    rows_scanned,
+    settings,
     stopping_at,
     tuples,
 )
@@ -36,7 +43,7 @@ def test_a_batch_is_stored_once_and_a_failed_write_not_at_all(spark, tmp_path):
     for batch in (0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_same_rows(table.read(), [(0,), (1,)])
-    assert tuples(table.read_before(1)) == [(0,)]
+    assert tuples(table.read(0)) == [(0,)]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
@@ -126,3 +133,62 @@ def test_a_refresh_redoes_touched_items_only_and_survives_a_stop(spark, tmp_path
         stored.read().select(ITEM, "inventory_impact_date", "expected_quantity_on_hand"),
         [*on_hand, (2, day(1), 6), (3, day(9), 8), (4, day(1), 9)],
     )
+
+
+def test_a_refresh_skips_the_closed_lines_of_an_unrelated_history(spark, tmp_path):
+    data = dataset(spark, stock_items=[item(1)], **sales((1, 1, 4, 1), (1, 1, 2, 1)))
+
+    def rows_read(files: int) -> tuple[int, int]:
+        """For the lookup of one line, and for the open lines, with about 1,000 lines per file."""
+        history = spark.range(10, 1000 * files).selectExpr(
+            "id", "id", "2", "'1'", "'1.00'", "'2015-01-01 00:00:00'"
+        )
+        every_line = data.sales_order_lines.union(history)
+        stored = StoredLedger(spark, str(tmp_path / str(files)))
+        in_files = {"spark.sql.shuffle.partitions": str(files)}
+        with settings(spark, in_files | {"spark.sql.adaptive.enabled": "false"}):
+            stored.initialise(data.replacing(sales_order_lines=every_line))
+        lines = stored.inputs[SALES_LINES]
+        one = lines.lookup(small_table(spark, [(500,)], "order_line_id bigint"))
+        assert one.count() == 1
+        return rows_scanned(one), rows_scanned(unpicked_lines(lines.read()))
+
+    # At most the file with the wanted id and the one with the open lines are read.
+    assert max(*rows_read(files=4), *rows_read(files=24)) < 2500
+
+
+def test_the_mart_accounts_for_every_line_and_a_rebuild_replaces_it(spark, schema):
+    tables = sales((1, 7, 2, 1), (1, 8, 3, 1), (1, 7, "x", 1), (2, 7, 1, 1))
+    tables["sales_orders"] = [{"order_id": 1, "customer_id": 5, "order_date": "03/02/2016"}]
+    priced = [row | {"unit_price": "1,5"} for row in tables["sales_order_lines"]]
+    tables["sales_order_lines"] = priced * 2
+    for _ in range(2):
+        sales_mart.build_mart(dataset(spark, stock_items=[item(7, tax_rate=10)], **tables), schema)
+
+    unknown = sales_mart.UNKNOWN
+    facts = schema.table(sales_mart.FACTS).select("customer_id", ITEM)
+    assert_same_rows(facts, [(unknown, 7), (unknown, unknown)])
+    refused = schema.table(sales_mart.REFUSED).select("order_line_id", "reason")
+    assert_same_rows(refused, [(3, "no_quantity"), (4, "unknown_order")])
+    report = [("2016-02", None, None, 2, 1, Decimal("7.5"), Decimal("0.3"))]
+    assert_same_rows(sales_mart.monthly_revenue(schema), report)
+
+
+def test_the_change_report_compares_values_as_read_with_every_row_of_an_id(spark):
+    invoices = [{"invoice_id": 1, "order_id": n, "customer_id": n} for n in (5, 6)]
+    files = {
+        "Warehouse.StockItems.csv": [
+            "StockItemID;StockItemName;UnitPrice;Added",
+            *("1;old;9;", "1;;1,50;x", "2;Eggs;3;", "3;new;1;", "x;unsound;1;"),
+        ],
+        "Sales.Invoices.csv": ["InvoiceID;OrderID;CustomerID", "1;5;6"],
+    }
+    items = [item(1, "", unit_price=1.5), item(2, "eggs", unit_price=3, brand="b")]
+    data = dataset(spark, stock_items=items, sales_invoices=invoices, export_lines=line_rows(files))
+    assert_same_rows(
+        export_changes(data).drop("file_path"),
+        [
+            ("stock_items", 2, "changed", "brand,stock_item_name", 4),
+            ("stock_items", 3, "new", "", 5),
+        ],
+    )
