@@ -138,12 +138,13 @@ def _as_core_table(
     items = []
     for column, form in table.columns.items():
         text = stored_as.pop(header_of(column), _NO_TEXT)
-        items.append(f"{forms.identifier.sql(text) if form is forms.identifier else text} AS {column}")
+        items.append(f"{form.sql(text) if form is forms.identifier else text} AS {column}")
 
     own = (*table.columns, "expected_lead_days", "average_lead_days")
     taken = {name.lower() for column in own for name in (column, header_of(column))}
     for name in stored_as.values() if with_added else ():
-        items.append(f"{quoted(name)} AS {quoted(f'{name}_added' if name.lower() in taken else name)}")
+        free_name = f"{name}_added" if name.lower() in taken else name
+        items.append(f"{quoted(name)} AS {quoted(free_name)}")
 
     source = f"FROM {schema.qualified(table.loaded_name)}" if headers else "WHERE false"
     return f"SELECT {', '.join(items)} {source}"

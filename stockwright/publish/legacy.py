@@ -93,4 +93,5 @@ def _renamed(column: str, as_int: bool = False) -> str:
     if column not in _OWN_COLUMNS:
         return quoted(column)
     value = f"string({column})" if column.endswith("_id") else column
-    return f"{f'int({value})' if as_int else value} AS {COLUMN_NAMES.get(column, header_of(column))}"
+    name = COLUMN_NAMES.get(column, header_of(column))
+    return f"int({value}) AS {name}" if as_int else f"{value} AS {name}"

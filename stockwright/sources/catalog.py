@@ -69,7 +69,7 @@ class Schema:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def describe(self, name: str) -> dict:
-        """What the catalog knows of a table or view, such as its `type`; nothing if it is absent."""
+        """What the catalog knows of a table or view, such as its `type`; empty if it is absent."""
         if not self.has_table(name):
             return {}
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")

@@ -42,7 +42,8 @@ def test_the_published_ledger_reads_each_table_once(spark, sample_dir, schema):
 
 
 def test_the_ledger_takes_one_window_shuffle_and_no_global_sort(spark, sample_dir):
-    before_the_checkpoint = final_plan(ledger.stock_changes(Dataset.from_parquet(spark, sample_dir)))
+    data = Dataset.from_parquet(spark, sample_dir)
+    before_the_checkpoint = final_plan(ledger.stock_changes(data))
     assert before_the_checkpoint.count("FileScan") == 5
     plan = before_the_checkpoint + final_plan(stock.stock_ledger(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1

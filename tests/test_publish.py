@@ -150,7 +150,8 @@ def test_edits_add_up_write_only_their_rows_and_end_with_the_next_import(spark,
     name = "warehouse_stockitems"
     loaded_files = set(schema.table(name).inputFiles())
     for edit in ((98, "5"), (98, "5"), (7, "6")):
-        importer.update_table(schema, name, small_table(spark, [edit], "StockItemID int, ColorID string"))
+        edits = small_table(spark, [edit], "StockItemID int, ColorID string")
+        importer.update_table(schema, name, edits)
     assert tuples(schema.table(f"{name}__edited")) == [("98", "eggs", "5")]
     assert loaded_files < set(schema.table(name).inputFiles())
 
@@ -203,7 +204,10 @@ def test_one_item_in_one_huge_order_is_numbered_in_many_windows(spark, tmp_path,
 
 def test_ids_with_a_long_common_prefix_are_numbered_without_a_single_task(spark, tmp_path):
     ids = [-5, 1, 10, 10**4, 10**18, *(10**12 + 37 * n for n in range(300))]
-    rows = {"stock_items": [item(n, "eggs") for n in ids], "stock_holdings": [holding(n, 1) for n in ids]}
+    rows = {
+        "stock_items": [item(n, "eggs") for n in ids],
+        "stock_holdings": [holding(n, 1) for n in ids],
+    }
     schema = published_over(spark, write_tables(tmp_path / "tables", rows), tmp_path / "schema")
     found = schema.sql("SELECT position, stock_item_id FROM find_item('eggs')")
     assert tuples(found) == list(enumerate(sorted(ids, key=str), 1))
