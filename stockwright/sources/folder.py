@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import starmap
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -15,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import broadcast_if_small, join_summary, union_all
+from stockwright.functions.evaluation import once
+from stockwright.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_summary
 from stockwright.operators.scan import sort_and_number
 from stockwright.session import checkpoint, small_table, work_folder
 from stockwright.sources import records, storage
@@ -47,6 +46,7 @@ class ExportFolder:
 
     def __init__(self, spark: SparkSession, root: str, skip_hidden: bool = False):
         self.spark, self.root, self.skip_hidden = spark, root.rstrip("/"), skip_hidden
+        self._copies = work_folder(spark, "hidden_files")
 
     def listing(self) -> dict[str, int]:
         """The size of each file by its path: level by level, and then in code point order."""
@@ -87,35 +87,31 @@ class ExportFolder:
     def read(self, files: Sequence[ExportFile], names: Mapping[str, str]) -> DataFrame:
         """The records of the files as text, with their `file_path`; `names` maps header to column.
 
-        Files with the same header are read in one scan. Short records are padded with nulls and
-        surplus fields are dropped. The lines are split as in `records`, because Spark's CSV reader
-        would drop a record that holds only a tab.
+        All files are read in one scan. Short records are padded with nulls and surplus fields are
+        dropped. The lines are split as in `records`, because Spark's CSV reader would drop a record
+        that holds only a tab.
         """
-        alike = defaultdict(list)
-        for file in files:
-            alike[file.header].append(file.path)
-        fields = records.split_line(F.col("line_text")).alias("fields")
-
-        def scan(header: Sequence[str], paths: Sequence[str]) -> DataFrame:
-            values = (
-                f"{records.decoded_sql(f'get(fields, {place})')} AS {quoted(names[name])}"
-                for place, name in enumerate(header)
-            )
-            return (
-                self.scan(paths)
-                .where(records.is_filled())
-                .select("uri", "block", fields)
-                .selectExpr(*values, "uri AS _uri", "if(block = 0, xxhash64(uri), 0) AS _start")
-            )
-
         most_tasks = sum(file.size for file in files) // MIN_TASK_BYTES + 1
-        return (
-            union_all(starmap(scan, alike.items()))
-            .coalesce(most_tasks)
-            .where(~_begins_file(F.col("_start")))
-            .select("*", self.relative_path("_uri"))
-            .drop("_uri", "_start")
+        is_record, parts = self._record_columns
+        lines = self.scan(file.path for file in files).coalesce(most_tasks)
+        rows = lines.where(is_record).select(*parts)
+
+        if len({file.header for file in files}) == 1:
+            place = {name: files[0].header.index(name) for name in names}
+        else:
+            place = {name: f"places[{number}]" for number, name in enumerate(names)}
+            layouts = [
+                (file.path, [file.header.index(n) if n in file.header else None for n in names])
+                for file in files
+            ]
+            by_file = small_table(self.spark, layouts, "file_path string, places array<int>")
+            is_small = sum(len(file.path) + 4 * len(names) for file in files) <= BROADCAST_BYTES
+            rows = rows.join(F.broadcast(by_file) if is_small else by_file, "file_path")
+        values = (
+            f"{records.decoded_sql(f'get(fields, {place[name]})')} AS {quoted(column)}"
+            for name, column in names.items()
         )
+        return rows.selectExpr(*values, "file_path")
 
     def scan(self, paths: Iterable[str]) -> DataFrame:
         """Each `line_text` of the files, with the file's `uri` and the start of its `block`."""
@@ -173,8 +169,11 @@ class ExportFolder:
         return F.regexp_replace(path, around, "").alias("file_path")
 
     @cached_property
-    def _copies(self) -> str:
-        return work_folder(self.spark, "hidden_files")
+    def _record_columns(self) -> tuple[Column, list[Column]]:
+        """Whether a scanned line is a record, and its path and fields. All tables share these."""
+        is_header = _begins_file(F.expr("if(block = 0, xxhash64(uri), 0)"))
+        fields = once(records.split_line(F.col("line_text"))).alias("fields")
+        return ~is_header & records.is_filled(), [self.relative_path("uri"), fields]
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, str]:
