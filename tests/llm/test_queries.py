@@ -13,7 +13,7 @@ from stockwright import templates
 from stockwright.llm import queries
 from stockwright.llm.__main__ import main
 from tests.llm.corpus import ODD_DOCS, WORD_BPE, documents, token_bytes, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 STATEMENTS = templates.sql_files(queries.__package__)
@@ -66,6 +66,18 @@ def test_query_matches_its_sql(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.packed_pieces])
+def test_query_survives_the_loss_of_all_that_executors_hold(spark, sample_dir, query):
+    context = spark.sparkContext._jsc
+    cached_before = set(context.getPersistentRDDs())
+    result = query(spark, sample_dir)
+    before = tuples(result)
+
+    assert set(context.getPersistentRDDs()) <= cached_before
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert_same_rows(result, before)
+
+
 @pytest.mark.parametrize(
     "query, table, truth, folds, fold",
     [
