@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from stockwright.llm.text import or_empty
 from stockwright.session import share_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and numpy would otherwise each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def valid_text(text: Column | str) -> Column:
@@ -44,6 +50,7 @@ def map_texts(
         for batch in batches:
             for texts in text_batches(batch):
                 yield shared.value(texts)
+                release_memory()
 
     return apply(valid_text("text"))
 

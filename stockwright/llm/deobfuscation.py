@@ -25,6 +25,7 @@ from stockwright.llm.batches import (
     map_texts,
     owners,
     ranges,
+    release_memory,
     runs_up_to,
     starts_run,
     text_batches,
@@ -104,8 +105,8 @@ def _repeats(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))
 
 
-def count_grams(texts: pa.StringArray) -> np.ndarray:
-    """How often each sequence of ORDER symbols occurs in the plainly written words of the texts."""
+def count_grams(texts: pa.StringArray, counts: np.ndarray) -> None:
+    """Add to `counts` each sequence of ORDER symbols in the plainly written words of the texts."""
     words = Words.of(texts)
     points, bounds = _spelled(words.vocabulary)
     symbols = by_character(points, _symbol, np.int32)
@@ -119,14 +120,16 @@ def count_grams(texts: pa.StringArray) -> np.ndarray:
         unbroken &= np.roll(letter, back)
         grams += np.roll(symbols, back) * unbroken * SYMBOLS**back
     weights = np.repeat(uses, np.diff(bounds)) * (grams > 0)
-    return np.bincount(grams, weights, SYMBOLS**ORDER).astype(np.int64)
+    np.add.at(counts, grams, weights)
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """The probability of each last symbol after the others, interpolated as by Witten and Bell."""
     shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / SYMBOLS
-    kinds = (counts > 0).sum(axis=-1, keepdims=True).clip(1)
-    return (counts + kinds * shorter) / (counts.sum(axis=-1, keepdims=True) + kinds)
+    kinds = (counts > 0).sum(axis=-1, keepdims=True).clip(1).astype(counts.dtype)
+    mixed = kinds * shorter + counts
+    mixed /= counts.sum(axis=-1, keepdims=True) + kinds
+    return mixed
 
 
 def _join_spaced(words: Words) -> Words:
@@ -198,11 +201,13 @@ class Deobfuscator:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Deobfuscator:
-        """The model for the sum of the results of `count_grams`."""
+        """The model for what `count_grams` has counted."""
+        costs = _smoothed(np.asarray(counts, np.float32).reshape((SYMBOLS,) * ORDER)).ravel()
         # The floor keeps a word that the corpus lacks possible, however large the corpus is.
-        costs = -np.log(_smoothed(counts.reshape((SYMBOLS,) * ORDER)).ravel() + 1e-5)
+        costs += 1e-5
+        np.negative(np.log(costs, out=costs), out=costs)
         costs[0] = 0
-        return cls(costs.astype(np.float32))
+        return cls(costs)
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The likeliest plain texts, in lower case and with one space between words."""
@@ -285,7 +290,7 @@ def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
         .agg(F.sum("uses").alias("uses"))
         .toArrow()
     )
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    counts = np.zeros(SYMBOLS**ORDER, np.float32)
     counts[found["gram"].to_numpy()] = found["uses"].to_numpy()
     return Deobfuscator.from_counts(counts)
 
@@ -294,7 +299,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for batch in batches:
         for texts in text_batches(batch["text"]):
-            counts += count_grams(texts)
+            count_grams(texts, counts)
+            release_memory()
     grams = np.flatnonzero(counts)
     yield pa.record_batch({"gram": grams, "uses": counts[grams]})
 

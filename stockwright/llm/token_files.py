@@ -85,7 +85,7 @@ def _gather(
     pending, tokens = [], 0
     for batch in batches:
         done = 0
-        for texts in text_batches(batch["text"], min(BATCH_BYTES, 2 * block_tokens)):
+        for texts in text_batches(batch["text"], 2 * min(BATCH_BYTES, block_tokens)):
             ids, bounds = encoder.encode(texts)
             pending.append((batch["doc_id"].slice(done, len(texts)), np.diff(bounds), ids))
             done, tokens = done + len(texts), tokens + len(ids)

@@ -6,7 +6,6 @@ such borders, the library encodes each different chunk once, and the ids are put
 
 from __future__ import annotations
 
-import json
 import os
 from functools import cached_property
 from itertools import chain
@@ -76,8 +75,7 @@ class TextEncoder:
         """Whether this is a byte-level tokenizer that gives the same ids for a cut text."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, _LATIN_LETTERS, *(f"a \n {t}, b{t} c" for t in added)])
-        pre_tokenizer = json.dumps(json.loads(self._definition)["pre_tokenizer"])
-        return "ByteLevel" in pre_tokenizer and np.array_equal(
+        return "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and np.array_equal(
             self._by_chunks(probes)[0], self._whole(probes)[0]
         )
 

@@ -22,6 +22,7 @@ from stockwright.llm.batches import (
     map_texts,
     owners,
     ranges,
+    release_memory,
     sigmoid,
     text_batches,
 )
@@ -38,8 +39,6 @@ PRIOR_WORDS = 150
 # A rule must be right this many times as often as it is wrong.
 LEAST_ODDS = 3
 
-_TRAINING_BATCH_BYTES = 2 << 20
-
 
 def _stems(vocabulary: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
     """The stems of all runs of letters, and the word that each is in. A whole run ends in "$"."""
@@ -112,8 +111,9 @@ def fit_toxicity(
     """
     deobfuscator = fit_deobfuscator(docs)
     sample = labelled_sample(docs, labels.where("label IN (0, 1)"), size)
-    restored = map(deobfuscator.restore_words, text_batches(sample.texts, _TRAINING_BATCH_BYTES))
+    restored = map(deobfuscator.restore_words, text_batches(sample.texts))
     rules = learn_rules(list(restored), np.array(sample.labels, int), sample.odds_correction())
+    release_memory()
     return ToxicityModel(deobfuscator, rules)
 
 
@@ -195,6 +195,21 @@ def _shares_among_near_copies(batches: list[Words], labels: np.ndarray) -> np.nd
     return 1 / sizes[group]
 
 
+def _recurring_stems(batches: list[Words], labels: np.ndarray) -> pa.StringArray:
+    """The stems that the toxic texts use more than twice, which is a small part of all."""
+    counted, done = [], 0
+    for words in batches:
+        is_toxic = np.repeat(labels[done : done + len(words.counts)], words.counts)
+        uses = np.bincount(words.codes, is_toxic, len(words.vocabulary))
+        word, stems = _stems(words.vocabulary.filter(uses > 0))
+        found = pa.table({"stem": stems, "uses": uses[uses > 0][word]})
+        counted.append(found.group_by("stem", use_threads=False).aggregate([("uses", "sum")]))
+        done += len(words.counts)
+    every = pa.concat_tables(counted).group_by("stem", use_threads=False)
+    totals = every.aggregate([("uses_sum", "sum")])
+    return totals.filter(pc.field("uses_sum_sum") > 2)["stem"].combine_chunks()
+
+
 def _candidates(
     batches: list[Words], labels: np.ndarray, weights: np.ndarray
 ) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
@@ -202,12 +217,13 @@ def _candidates(
 
     The longest come first, so that of stems that mark the same texts, the most specific is picked.
     """
-    stems = pa.chunked_array([_stems(words.vocabulary)[1].unique() for words in batches]).unique()
+    stems = _recurring_stems(batches, labels)
     stems = stems.take(pc.array_sort_indices(pc.utf8_length(stems), order="descending"))
     shares = weights / np.bincount(labels, weights)[labels]
 
     found, density, done = [], np.zeros((2, len(stems))), 0
     for words in batches:
+        release_memory()
         text, stem, level = _uses(words, stems)
         text += done
         np.add.at(density, (labels[text], stem), shares[text] * 2.0**level)
