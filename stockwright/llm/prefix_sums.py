@@ -21,14 +21,18 @@ def with_prefix_sums(
     is broadcast. The sort reads `rows` twice: checkpoint them first if they are costly.
     """
     passed_on = [name for name in rows.columns if name not in values]
+    # Ties are spread by their partition, which, unlike a row's number, is the same in a task that
+    # runs again. They are numbered only once they are in their range.
     packed = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.lit(0), *keys).alias("key"),
-        F.struct(*order, F.monotonically_increasing_id()).alias("place"),
+        F.struct(*order, F.spark_partition_id()).alias("place"),
         F.struct(*(value.alias(name) for name, value in values.items())).alias("value"),
     )
     ranged = checkpoint(
-        packed.repartitionByRange("key", "place").withColumn("range", F.spark_partition_id())
+        packed.repartitionByRange("key", "place").withColumns(
+            {"range": F.spark_partition_id(), "tie": F.monotonically_increasing_id()}
+        )
     )
 
     def sums_before(window) -> Column:
@@ -43,7 +47,7 @@ def with_prefix_sums(
         "key", "range", sums_before(by_range).alias("carry"), F.rank().over(by_range).alias("nth")
     ).where("nth > 1")
     summed = ranged.withColumn(
-        "inside", sums_before(Window.partitionBy("key", "range").orderBy("place"))
+        "inside", sums_before(Window.partitionBy("key", "range").orderBy("place", "tie"))
     ).join(F.broadcast(carries), ["key", "range"], "left")
     return summed.select(
         *(F.col("row")[name].alias(name) for name in passed_on),

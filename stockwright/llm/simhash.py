@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     starts = F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0)))
     hashed = (
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            F.spark_partition_id().alias("part"),
             "doc_id",
             _text_hash(),
             words(lower_ascii("text")).alias("words"),
@@ -50,8 +50,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         .withColumn("at", F.explode(starts))
         .withColumn("hash", F.when(count > 0, F.xxhash64(shingle)).otherwise(0))
     )
+    # Repeated rows of a partition vote together, so the shuffle does not depend on their order.
     # Each sum counts two bits, one in either half of a long.
-    votes = hashed.groupBy("row", "doc_id", "text_hash").agg(
+    votes = hashed.groupBy("part", "doc_id", "text_hash").agg(
+        F.count_if(F.col("at") == 0).alias("repeats"),
         F.count(F.lit(1)).alias("shingles"),
         *(F.expr(f"sum(hash >> {n} & {1 << 32 | 1}) AS votes{n}") for n in range(32)),
     )
@@ -59,7 +61,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         f"bigint(2 * (votes{n % 32} >> {n & 32} & {(1 << 32) - 1}) > shingles) << {n}"
         for n in range(_BITS)
     )
-    return votes.selectExpr("doc_id", "text_hash", f"{' | '.join(bits)} AS fingerprint")
+    prints = votes.selectExpr("doc_id", "text_hash", "repeats", f"{' | '.join(bits)} fingerprint")
+    return prints.withColumn("repeats", F.expr("explode(sequence(1, repeats))")).drop("repeats")
 
 
 def _text_hash() -> Column:
@@ -117,7 +120,7 @@ def links(distinct: DataFrame, ring: Ring, tile_rows: int = TILE_ROWS) -> DataFr
     return (
         _with_tiles(entries, hosts, ring, tile_rows)
         .repartition(*tile)
-        .sortWithinPartitions("bucket", "first", "tile", "is_visitor")
+        .sortWithinPartitions("bucket", "first", "tile", "is_visitor", "fingerprint")
         .select(*(F.col(name).cast("long") for name in (*tile, "is_visitor", "fingerprint")))
         .mapInArrow(lambda batches: _link_tiles(batches, ring), "a long, b long")
     )
