@@ -11,7 +11,15 @@ from stockwright.functions import forms
 from stockwright.functions.quantities import lead_time_days, pack_size
 from stockwright.operators import open_orders
 from stockwright.operators.joins import union_all
-from stockwright.operators.scan import Measure, Previous, RunningSum, Total, row_position, scan
+from stockwright.operators.scan import (
+    Measure,
+    Previous,
+    RunningSum,
+    Total,
+    row_position,
+    scan,
+    scan_where_any,
+)
 from stockwright.policy import DEFAULT_POLICY, Policy
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM, LEDGER_TABLES
@@ -149,13 +157,14 @@ def item_inventory(data: Dataset, item_id: int, policy: Policy = DEFAULT_POLICY)
     return two_row_ledger(data.replacing(**of_item), policy).orderBy("position")
 
 
-def at_risk(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """The whole ledger of each item whose expected quantity ever falls below zero.
+def two_row_at_risk(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The whole two-row ledger of each item whose expected quantity ever falls below zero."""
+    return _at_risk(data, policy, _two_row_sum(), before=Previous("quantity"))
 
-    The catalogue is narrowed rather than the ledger, so the entries go through a single join.
-    """
-    short_ids = entries.where(F.col(BALANCE) < 0).select(ITEM).distinct()
-    return as_ledger(entries, items.join(short_ids, ITEM, "semi").hint("rebalance"))
+
+def running_at_risk(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The whole running ledger of each item whose balance ever falls below zero."""
+    return _at_risk(data, policy, F.col("so_far"), so_far=RunningSum("quantity"))
 
 
 def compare_risk_methods(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -188,15 +197,23 @@ def compare_risk_methods(data: Dataset, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def _scan_items(changes: DataFrame, policy: Policy, **measures: Measure) -> DataFrame:
-    """Take the measures in ledger order and keep the items that need attention.
+    """Take the measures in ledger order and keep the items that need attention."""
+    return scan(changes, [ITEM], LEDGER_ORDER, **_counters(policy), **measures).where("reasons > 0")
+
 
-    Counting an item's reasons in the same scan spares a second pass over the order tables.
+def _at_risk(data: Dataset, policy: Policy, balance: Column, **measures: Measure) -> DataFrame:
+    """The ledger of the items whose `balance`, made from the measures, is ever negative."""
+    changes, measures = stock_changes(data, policy), _counters(policy) | measures
+    short = scan_where_any(changes, [ITEM], LEDGER_ORDER, balance < 0, **measures)
+    return as_ledger(short.where("reasons > 0").withColumn(BALANCE, balance), data.stock_items)
+
+
+def _counters(policy: Policy) -> dict[str, Measure]:
+    """A row's `position`, and its item's `reasons` to be in the ledger.
+
+    Counting the reasons in the same scan spares a second pass over the order tables.
     """
-    reasons = Total(needs_attention(policy).cast("int"))
-    scanned = scan(
-        changes, [ITEM], LEDGER_ORDER, position=row_position(), reasons=reasons, **measures
-    )
-    return scanned.where(F.col("reasons") > 0)
+    return {"position": row_position(), "reasons": Total(needs_attention(policy).cast("int"))}
 
 
 def _two_row_sum() -> Column:

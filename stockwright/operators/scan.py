@@ -26,6 +26,8 @@ SAMPLES_PER_CUT = 8
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
+# With `_is_hot` among a window's keys, a filter on it is applied before the shuffle.
+_SLICE = ("_is_hot", "_slice")
 
 
 class Measure(Protocol):
@@ -140,6 +142,33 @@ def scan(
     even a mass of identical rows is spread over many slices. The rows are checkpointed and then
     shuffled once. Only the cuts and one summary per slice are broadcast, and MAX_CUTS bounds both.
     """
+    return _scan(rows, keys, order, measures).select(*rows.columns, *measures)
+
+
+def scan_where_any(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], test: Column, /, **measures: Measure
+) -> DataFrame:
+    """The `scan` of those keys of which some row passes `test`, which may use the measures.
+
+    A key is decided in the task that scans it. Only hot keys are scanned a second time, to tell
+    their slices of each other; MAX_CUTS bounds that broadcast too.
+    """
+    scanned, keys = _scan(rows, keys, order, measures), list(keys) or ["_all"]
+    if "_slice" not in scanned.columns:
+        passes = F.bool_or(test).over(Window.partitionBy(*keys))
+    else:
+        key = F.struct(*keys)
+        passing = scanned.where(F.col("_is_hot") & test).select(key.alias("_passing")).distinct()
+        scanned = scanned.join(F.broadcast(checkpoint(passing)), key == F.col("_passing"), "left")
+        in_slice = F.bool_or(test).over(Window.partitionBy(*keys, *_SLICE))
+        passes = in_slice | F.isnotnull("_passing")
+    return scanned.withColumn("_passes", passes).where("_passes").select(*rows.columns, *measures)
+
+
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """The rows with their measures, and still with the columns that they are partitioned by."""
     numbered, count = checkpoint_and_count(
         rows.withColumns({"_all": F.lit(True), "_row": F.monotonically_increasing_id()})
     )
@@ -152,14 +181,15 @@ def scan(
         )
     else:
         carries = _carries(sliced.where("_is_hot"), keys, order, measures)
-        scanned = _measure_inside(sliced, [*keys, "_slice"], order, measures).join(
+        scanned = _measure_inside(sliced, [*keys, *_SLICE], order, measures).join(
             F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_piece"), "left"
         )
-    results = (
-        measure.combine(F.col(f"_{name}"), F.col(f"_carry_{name}")).alias(name)
-        for name, measure in measures.items()
+    return scanned.withColumns(
+        {
+            name: measure.combine(F.col(f"_{name}"), F.col(f"_carry_{name}"))
+            for name, measure in measures.items()
+        }
     )
-    return scanned.select(*rows.columns, *results)
 
 
 def _measure_inside(

@@ -21,15 +21,23 @@ from stockwright.sources.layout import ITEM
 def rush_candidates(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Purchase lines due after their item runs short that its lead time lets arrive before."""
     today = F.lit(policy.today)
+    changes = ledger.stock_changes(data, policy)
+    entries = scan(changes, [ITEM], ledger.LEDGER_ORDER, balance=RunningSum("quantity"))
     savable = (
-        ledger.running_entries(data, policy)
-        .where(F.col(ledger.BALANCE) < 0)
+        entries.where("balance < 0")
         .groupBy(ITEM)
         .agg(F.min("inventory_impact_date").alias("first_short_date"))
         .join(data.stock_items.select(ITEM, lead_time_days()), ITEM)
         .where(F.col("lead_time_days").between(0, F.datediff("first_short_date", today)))
     )
-    purchases = ledger.open_purchases(data, policy)
+    # These need no balance, so they come straight from the scan's checkpoint.
+    purchases = entries.where(ledger.is_type(ledger.PURCHASE)).selectExpr(
+        "order_line_id AS purchase_order_line_id",
+        "order_id AS purchase_order_id",
+        ITEM,
+        "quantity",
+        "inventory_impact_date AS expected_delivery_date",
+    )
     return (
         join_summary(purchases, savable, ITEM)
         .where(F.col("expected_delivery_date") > F.col("first_short_date"))

@@ -44,8 +44,7 @@ def stock_ledger_running(
 
 def stock_at_risk(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ledger of each item whose two-row quantity goes negative, sorted by its id as text."""
-    data = Dataset.from_parquet(spark, data_dir)
-    at_risk = ledger.at_risk(ledger.two_row_entries(data, policy), data.stock_items)
+    at_risk = ledger.two_row_at_risk(Dataset.from_parquet(spark, data_dir), policy)
     return at_risk.orderBy(F.col(ITEM).cast("string"), "position")
 
 
@@ -53,8 +52,7 @@ def stock_at_risk_running(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The ledger of each item whose running balance goes negative."""
-    data = Dataset.from_parquet(spark, data_dir)
-    return ledger.at_risk(ledger.running_entries(data, policy), data.stock_items)
+    return ledger.running_at_risk(Dataset.from_parquet(spark, data_dir), policy)
 
 
 def risk_method_comparison(

@@ -81,6 +81,17 @@ def test_scan_gives_the_same_rows_however_it_slices(spark, slice_rows):
         assert_same_rows(scanned, scanned_by_hand(list(by_key.values())))
 
 
+@pytest.mark.parametrize("slice_rows", [12, 1000])
+def test_one_passing_row_keeps_its_whole_key(spark, slice_rows):
+    sizes = {None: 100, 1: 100, 2: 100, 3: 2, 4: 2}
+    step = {None: 1, 1: 2, 2: 0, 3: 100, 4: None}
+    rows = [(key, day, step[key]) for key, size in sizes.items() for day in range(size)]
+    table, test = small_table(spark, rows, SCHEMA), F.col("so_far") == 100
+    with settings(spark, {scans.SLICE_ROWS_SETTING: str(slice_rows)}):
+        kept = scans.scan_where_any(table, ["key"], ["day"], test, so_far=RunningSum("value"))
+        assert_same_rows(kept, [(k, day, n, n * (day + 1)) for k, day, n in rows if n])
+
+
 def test_scan_without_keys_takes_all_rows_as_one_sequence(spark, tiny_slices):
     rows = [(0, day, value) for _, day, value in skewed_rows()]
     scanned = scan_with_every_measure(small_table(spark, rows, SCHEMA), [])

@@ -51,8 +51,8 @@ def test_running_ledger(data):
 
 
 def test_the_two_row_figure_warns_of_an_item_that_never_runs_short(data):
-    by_two_rows = ledger.at_risk(ledger.two_row_entries(data), data.stock_items)
-    by_balance = ledger.at_risk(ledger.running_entries(data), data.stock_items)
+    by_two_rows = ledger.two_row_at_risk(data)
+    by_balance = ledger.running_at_risk(data)
     assert_same_rows(by_two_rows.select(*SHOWN), expected(0, {1, 20}))
     assert_same_rows(by_balance.select(*SHOWN), expected(1, {1}))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockwright import Dataset
 from stockwright.operators import ledger, movements
-from stockwright.plans import stock, suppliers
+from stockwright.plans import planning, stock, suppliers
 from stockwright.publish import objects
 from tests.support import final_plan, settings
 
@@ -50,6 +50,19 @@ def test_the_ledger_takes_one_window_shuffle_and_no_global_sort(spark, sample_di
     assert "rangepartitioning" not in plan and "SinglePartition" not in plan
 
 
+def test_stock_at_risk_is_found_in_one_pass_over_the_ledger(spark, sample_dir):
+    plan = final_plan(stock.stock_at_risk_running(spark, sample_dir))
+    assert plan.count("Scan ExistingRDD") == plan.count("Exchange hashpartitioning") == 1
+    assert "ReusedExchange" not in plan
+
+
+def test_rush_candidates_read_no_order_table_again(spark, sample_dir):
+    with settings(spark, FULL_PLAN_TEXT):
+        plan = final_plan(planning.rush_candidates(spark, sample_dir))
+    assert plan.count("FileScan") == len(scans(plan, "stock_items")) == 1
+    assert plan.count("Window [") == 1
+
+
 def test_lead_days_need_no_shuffle(spark, sample_dir):
     assert "Exchange" not in final_plan(suppliers.po_lead_days(spark, sample_dir))
 
