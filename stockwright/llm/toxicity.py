@@ -8,6 +8,7 @@ that is more than chance explains. No word list is built in: the labels decide,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from stockwright.llm.batches import (
     owners,
     ranges,
     release_memory,
+    runs_up_to,
     sigmoid,
     text_batches,
 )
@@ -39,35 +41,46 @@ PRIOR_WORDS = 150
 # A rule must be right this many times as often as it is wrong.
 LEAST_ODDS = 3
 
+_WORDS_AT_ONCE = 30_000
 
-def _stems(vocabulary: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
-    """The stems of all runs of letters, and the word that each is in. A whole run ends in "$"."""
+
+def _stems(vocabulary: pa.StringArray) -> Iterator[tuple[np.ndarray, pa.StringArray]]:
+    """The stems of all runs of letters, and the word that each is in. A whole run ends in "$".
+
+    Together they are many times as large as the words, so they come one length at a time.
+    """
     runs = pc.split_pattern_regex(vocabulary, r"[^\pL\pM]+")
     word, letters = runs.value_parent_indices().to_numpy(), runs.values
     lengths = pc.utf8_length(letters).to_numpy()
-    words = [word[lengths > 0]]
-    stems = [pc.binary_join_element_wise(letters.filter(lengths > 0), "$", "")]
+    yield word[lengths > 0], pc.binary_join_element_wise(letters.filter(lengths > 0), "$", "")
     for length in STEM_LENGTHS:
-        words.append(word[lengths >= length])
-        stems.append(pc.utf8_slice_codeunits(letters.filter(lengths >= length), 0, length))
-    return np.concatenate(words), pa.concat_arrays(stems)
+        is_long = lengths >= length
+        yield word[is_long], pc.utf8_slice_codeunits(letters.filter(is_long), 0, length)
 
 
 def _uses(words: Words, stems: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every text and each of the stems that it holds: the text, the stem, and its level."""
-    word, found = _stems(words.vocabulary)
-    stem = pc.index_in(found, stems).fill_null(-1).to_numpy()
-    word, stem = word[stem >= 0], stem[stem >= 0]
+    matches = []
+    for word, found in _stems(words.vocabulary):
+        stem = pc.index_in(found, stems).fill_null(-1).to_numpy()
+        matches.append((word[stem >= 0], stem[stem >= 0]))
+    word, stem = map(np.concatenate, zip(*matches, strict=True))
     stem = stem[np.argsort(word, kind="stable")]
     per_word = np.bincount(word, minlength=len(words.vocabulary))
+    firsts = bounds_of(per_word)
 
-    at = np.flatnonzero(per_word[words.codes])
-    codes, text = words.codes[at], np.searchsorted(words.bounds, at, side="right") - 1
-    stem = stem[ranges(bounds_of(per_word)[codes], per_word[codes])]
-    pairs, uses = np.unique(np.repeat(text, per_word[codes]) << 32 | stem, return_counts=True)
-    text = (pairs >> 32).astype(np.int32)
-    level = np.searchsorted(DENSITY_LEVELS, uses / (words.counts[text] + PRIOR_WORDS)) - 1
-    return text, pairs.astype(np.int32), level.astype(np.int8)
+    def of_texts(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        start, stop = words.bounds[part.start], words.bounds[part.stop]
+        at = start + np.flatnonzero(per_word[words.codes[start:stop]])
+        codes, text = words.codes[at], np.searchsorted(words.bounds, at, side="right") - 1
+        held = stem[ranges(firsts[codes], per_word[codes])]
+        pairs, uses = np.unique(np.repeat(text, per_word[codes]) << 32 | held, return_counts=True)
+        text = (pairs >> 32).astype(np.int32)
+        level = np.searchsorted(DENSITY_LEVELS, uses / (words.counts[text] + PRIOR_WORDS)) - 1
+        return text, pairs.astype(np.int32), level.astype(np.int8)
+
+    parts = [*runs_up_to(words.counts, _WORDS_AT_ONCE)] or [slice(0, 0)]
+    return tuple(map(np.concatenate, zip(*map(of_texts, parts), strict=True)))
 
 
 @dataclass(frozen=True)
@@ -197,17 +210,27 @@ def _shares_among_near_copies(batches: list[Words], labels: np.ndarray) -> np.nd
 
 def _recurring_stems(batches: list[Words], labels: np.ndarray) -> pa.StringArray:
     """The stems that the toxic texts use more than twice, which is a small part of all."""
-    counted, done = [], 0
+    vocabularies, counted, done = [], [], 0
     for words in batches:
         is_toxic = np.repeat(labels[done : done + len(words.counts)], words.counts)
         uses = np.bincount(words.codes, is_toxic, len(words.vocabulary))
-        word, stems = _stems(words.vocabulary.filter(uses > 0))
-        found = pa.table({"stem": stems, "uses": uses[uses > 0][word]})
-        counted.append(found.group_by("stem", use_threads=False).aggregate([("uses", "sum")]))
+        vocabularies.append(words.vocabulary.filter(uses > 0))
+        counted.append(uses[uses > 0])
         done += len(words.counts)
-    every = pa.concat_tables(counted).group_by("stem", use_threads=False)
-    totals = every.aggregate([("uses_sum", "sum")])
-    return totals.filter(pc.field("uses_sum_sum") > 2)["stem"].combine_chunks()
+
+    vocabulary, uses = _added_up(pa.concat_arrays(vocabularies), np.concatenate(counted))
+    recurring = []
+    for word, found in _stems(vocabulary):
+        release_memory()
+        stems, totals = _added_up(found, uses[word])
+        recurring.append(stems.filter(totals > 2))
+    return pa.concat_arrays(recurring)
+
+
+def _added_up(texts: pa.StringArray, uses: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """Each different text with the sum of its uses."""
+    coded = texts.dictionary_encode()
+    return coded.dictionary, np.bincount(coded.indices.to_numpy(), uses)
 
 
 def _candidates(
@@ -221,21 +244,22 @@ def _candidates(
     stems = stems.take(pc.array_sort_indices(pc.utf8_length(stems), order="descending"))
     shares = weights / np.bincount(labels, weights)[labels]
 
-    found, density, done = [], np.zeros((2, len(stems))), 0
-    for words in batches:
-        release_memory()
-        text, stem, level = _uses(words, stems)
-        text += done
+    def uses_by_batch(wanted: pa.StringArray) -> Iterator[tuple[np.ndarray, ...]]:
+        done = 0
+        for words in batches:
+            release_memory()
+            text, stem, level = _uses(words, wanted)
+            yield text + done, stem, level
+            done += len(words.counts)
+
+    density, toxic_uses = np.zeros((2, len(stems))), np.zeros(len(stems))
+    for text, stem, level in uses_by_batch(stems):
         np.add.at(density, (labels[text], stem), shares[text] * 2.0**level)
-        found.append((text, stem, level))
-        done += len(words.counts)
+        toxic_uses += np.bincount(stem, labels[text], len(stems))
 
-    is_candidate = density[1] > LEAST_ODDS * density[0]
-    toxic_uses = np.concatenate([stem[labels[text] == 1] for text, stem, _ in found])
-    is_candidate &= np.bincount(toxic_uses, minlength=len(stems)) > 2
-    kept = ([column[is_candidate[part[1]]] for column in part] for part in found)
-    text, stem, level = map(np.concatenate, zip(*kept, strict=True))
-    return stems.filter(is_candidate), text, bounds_of(is_candidate)[stem], level
+    # Finding the uses of these few again takes far less memory than keeping those of all stems.
+    stems = stems.filter((density[1] > LEAST_ODDS * density[0]) & (toxic_uses > 2))
+    return stems, *map(np.concatenate, zip(*uses_by_batch(stems), strict=True))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
