@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.quantities import total
 from stockwright.operators.joins import union_all
 from stockwright.session import run_concurrently, small_table
-from stockwright.sources.catalog import Schema, quoted
+from stockwright.sources.catalog import Schema
 from stockwright.sources.folder import ExportFile, ExportFolder
 from stockwright.sources.layout import table_name_of
 
@@ -83,18 +83,15 @@ def profile_columns(schema: Schema, tables: Sequence[LoadedTable]) -> DataFrame:
     names = [(table.name, header) for table in tables for header in table.headers]
     number = {name: n for n, name in enumerate(names)}
 
-    def cells(table: LoadedTable) -> DataFrame:
-        stored = schema.table(table.name)
-        values = ", ".join(map(quoted, stored.columns))
-        first = number[table.name, table.headers[0]]
-        return stored.selectExpr(f"posexplode(array({values}))").selectExpr(
-            f"pos + {first} AS number", "col AS value"
-        )
+    def cells(table: LoadedTable) -> str:
+        first, stored = number[table.name, table.headers[0]], schema.qualified(table.name)
+        return f"SELECT pos + {first}, col FROM (SELECT posexplode(array(*)) FROM {stored})"
 
-    nothing = small_table(schema.spark, [], "number int, value string")
+    # One statement is analysed once, whereas a chain of unions is analysed again for every table.
+    nothing = "SELECT 0 AS number, '' AS value WHERE false"
     count = F.col("count")
     figures = (
-        union_all([nothing, *map(cells, tables)])
+        schema.spark.sql(" UNION ALL ".join([nothing, *map(cells, tables)]))
         .groupBy("number", "value")
         .count()
         .groupBy("number")
