@@ -72,8 +72,10 @@ _CONTEXTS = SYMBOLS ** (ORDER - 1)
 
 _END = "\n"
 _NOTHING = -1
-# Longer words are decoded in consecutive windows of this many characters.
+# Longer words are decoded in windows of this many characters. Each also reads a margin on either
+# side, within which paths merge, so that a border does not change the reading.
 _WINDOW = 96
+_MARGIN = 32
 _CHARACTERS_AT_ONCE = 100_000
 
 
@@ -227,19 +229,21 @@ class Deobfuscator:
         windows = bounds_of(in_doubt * -(-np.diff(bounds) // _WINDOW))
         word = owners(windows)
         starts = bounds[word] + (np.arange(len(word)) - windows[word]) * _WINDOW
-        lengths = np.minimum(bounds[word + 1] - starts, _WINDOW)
+        firsts = np.maximum(starts - _MARGIN, bounds[word])
+        lengths = np.minimum(starts + _WINDOW + _MARGIN, bounds[word + 1]) - firsts
 
         symbols = by_character(lattice.writes.clip(0), _symbol, np.int64)
         written = points.copy()
         for part in runs_up_to(lengths, _CHARACTERS_AT_ONCE):
-            for at, arcs in self._viterbi(lattice, symbols, starts[part], lengths[part]):
-                written[at] = lattice.writes[arcs]
+            for window, at, arcs in self._viterbi(lattice, symbols, firsts[part], lengths[part]):
+                is_own = (at - starts[part][window]) // _WINDOW == 0
+                written[at[is_own]] = lattice.writes[arcs[is_own]]
         return from_code_points(written, bounds, (written != _NOTHING) & (written != ord(_END)))
 
     def _viterbi(
         self, lattice: _Lattice, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The characters and their arcs on the best path of each window, from the back.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The windows, their characters and the arcs on their best paths, from the back.
 
         All windows advance together, one character a step. Of the paths of a window that end in
         the same context, only the cheapest survives.
@@ -267,7 +271,7 @@ class Deobfuscator:
         on_path = open_paths
         for step, (window, parent, arc, ended) in reversed(list(enumerate(trail))):
             on_path = np.concatenate([on_path, ended])
-            yield starts[window[on_path]] + step, arc[on_path]
+            yield window[on_path], starts[window[on_path]] + step, arc[on_path]
             on_path = parent[on_path]
 
 

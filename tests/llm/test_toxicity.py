@@ -91,6 +91,16 @@ def test_viterbi_finds_a_cheapest_path(model, words):
         assert costs[reading] == pytest.approx(min(costs.values()))
 
 
+def test_an_insult_is_found_wherever_it_stands_in_a_long_spaced_out_text(model, monkeypatch):
+    before = (("thing" * 30)[-letters:] for letters in range(35, 110))
+    texts = [", ".join(map(" ".join, (start, "idiot", "erly" * 30))) for start in before]
+    assert all(is_toxic(model, *texts))
+
+    in_windows = model.deobfuscator.restore(pa.array(texts))
+    monkeypatch.setattr(deobfuscation, "_WINDOW", 1000)
+    assert in_windows == model.deobfuscator.restore(pa.array(texts))
+
+
 def test_only_the_toxic_go_even_if_the_insults_end_a_long_text(spark, model):
     docs = documents(spark, [*ODD_DOCS, (9, LONG_TEXT + " stupid 1diot")])
     assert_same_rows(toxicity.drop_toxic(docs, model), documents(spark, ODD_DOCS))
