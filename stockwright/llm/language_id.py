@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.batches import (
-    bounds_of,
     by_character,
     from_code_points,
     is_letter,
     map_texts,
-    owners,
     to_bytes,
     to_code_points,
 )
@@ -29,8 +27,8 @@ from stockwright.llm.sampling import SampleSize, labelled_sample
 
 UNDETERMINED = "und"
 TRAINING_SAMPLE = SampleSize(rows=200, bytes=128 << 10)
-# A phrase also ends after every so many bytes of a text, so that all stretches advance together.
-STRETCH_BYTES = 256
+# Stretches of this length are parsed side by side. The phrases do not depend on it.
+STRETCH_BYTES = 1000
 
 
 def letters_only(texts: pa.StringArray) -> pa.StringArray:
@@ -82,27 +80,47 @@ class SuffixAutomaton:
         edges = ((state, *move) for state, own in enumerate(moves) for move in own.items())
         return cls(len(text), np.fromiter(edges, (np.int32, 3)).T.copy())
 
-    def phrase_starts(self, stretches: np.ndarray) -> np.ndarray:
-        """Whether a phrase begins at each byte of `stretches`, which holds a text in each column.
+    def phrase_starts(self, data: np.ndarray, stretch: int = STRETCH_BYTES) -> np.ndarray:
+        """Whether a phrase of the greedy parse begins at each byte of `data`.
 
-        A byte that the automaton's text lacks is a phrase by itself.
+        A byte that the automaton's text lacks is a phrase by itself. All stretches first advance
+        together, as if a phrase began with each. The true parse is then carried across each border
+        until both begin a phrase at the same byte, from where on they are the same.
+        """
+        table, column, dead_end = self._moves()
+        symbols = np.pad(column[data], (0, -len(data) % stretch))
+        starts = np.empty(len(symbols), bool)
+        entries = np.full(len(symbols) // stretch, dead_end, np.int32)
+        for step in range(min(stretch, len(data))):
+            entries = table.take((entries >> 1) + symbols[step::stretch])
+            starts[step::stretch] = entries & 1
+
+        moves, symbol_at, begins = map(memoryview, (table, symbols, starts))
+        borders, at = range(stretch, len(data), stretch), 0
+        for border, entry in zip(borders, entries[:-1].tolist(), strict=True):
+            if border <= at:
+                continue
+            for at in range(border, len(data)):
+                entry = moves[(entry >> 1) + symbol_at[at]]
+                if entry & 1 and begins[at]:
+                    break
+                begins[at] = entry & 1
+        return starts[: len(data)]
+
+    def _moves(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The table of moves, each byte's column in it, and the entry that no byte continues.
+
+        An entry is twice the next state's place in the table, plus one if a new phrase begins.
         """
         source, byte, target = self.edges
         is_used = np.bincount(byte, minlength=256) > 0
-        column, width = (np.cumsum(is_used) * is_used).astype(np.int32), int(is_used.sum()) + 1
-        # An entry is twice the next state's place in the table, plus one if a new phrase begins.
-        dead_end = target.max(initial=0) + 1
+        column, width = (np.cumsum(is_used) * is_used).astype(np.int16), int(is_used.sum()) + 1
+        dead_end = int(target.max(initial=0)) + 1
         restart = np.full(width, dead_end, np.int32)
         restart[column[byte[source == 0]]] = target[source == 0]
         table = np.tile(2 * width * restart + 1, dead_end + 1)
         table[source * width + column[byte]] = 2 * width * target
-
-        starts, entry = np.empty(stretches.shape, bool), np.zeros(stretches.shape[1], np.int32)
-        for step, current in enumerate(stretches):
-            entry = table.take((entry >> 1) + column.take(current))
-            starts[step] = entry & 1
-        starts[:1] = True
-        return starts
+        return table, column, 2 * width * dead_end
 
 
 @dataclass(frozen=True)
@@ -125,16 +143,10 @@ class LanguageModel:
 
     def _costs(self, texts: pa.StringArray) -> np.ndarray:
         """Per language and text, the number of phrases, weighed by what each costs to name."""
-        data, bounds = to_bytes(letters_only(texts))
-        first_stretch = bounds_of(-(-np.diff(bounds) // STRETCH_BYTES))
-        text = owners(first_stretch)
-        left = np.diff(bounds)[text] - (np.arange(len(text)) - first_stretch[text]) * STRETCH_BYTES
-        is_filled = np.arange(STRETCH_BYTES)[:, None] < left
-        stretches = np.zeros(is_filled.shape, np.uint8)
-        stretches.T[is_filled.T] = data
-
+        # No automaton knows the line break, so it ends the last phrase and is one by itself.
+        data, bounds = to_bytes(pc.binary_join_element_wise(letters_only(texts), "\n", ""))
         phrases = [
-            np.bincount(text, (each.phrase_starts(stretches) & is_filled).sum(axis=0), len(texts))
+            np.add.reduceat(each.phrase_starts(data), bounds[:-1], dtype=np.int32) - 1
             for each in self.automata.values()
         ]
         bits = np.log2([2 + each.length for each in self.automata.values()])

@@ -5,10 +5,16 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from stockwright.llm.language_id import SuffixAutomaton, fit_languages, letters_only, with_language
+from stockwright.llm.language_id import (
+    LanguageModel,
+    SuffixAutomaton,
+    fit_languages,
+    letters_only,
+    with_language,
+)
 from tests.llm.corpus import ODD_DOCS, SYLLABLES, documents, labelled, prose
 
 
@@ -24,18 +30,29 @@ def model(spark):
     return fit_languages(*labelled(spark, examples(1) + odd, "string"))
 
 
-@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-@settings(deadline=None, database=None, max_examples=300)
-def test_phrases_are_the_longest_that_the_known_text_holds(known, text):
+@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40), st.integers(1, 50))
+@example("a" * 7, "a" * 40, 3)
+@settings(deadline=None, database=None, max_examples=600)
+def test_phrases_are_the_longest_that_the_known_text_holds(known, text, stretch):
     starts = [0]
     for end in range(1, len(text)):
         if text[starts[-1] : end + 1] not in known:
             starts.append(end)
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    found = SuffixAutomaton.of(known.encode()).phrase_starts(column)
+    data = np.frombuffer(text.encode(), np.uint8)
+    found = SuffixAutomaton.of(known.encode()).phrase_starts(data, stretch)
     assert np.flatnonzero(found).tolist() == starts
 
 
+def test_a_match_of_any_length_is_one_phrase():
+    text = prose(Random(4), 2000)
+    whole = f" {text} ".encode()
+    middle = len(whole) // 512 * 256
+    known = {"halves": whole[middle:] + b"#" + whole[:middle], "whole": whole + b"#"}
+    model = LanguageModel({name: SuffixAutomaton.of(each) for name, each in known.items()})
+    (found,) = model.predict(pa.array([text])).to_pylist()
+    assert found == {"lang_pred": "whole", "score": pytest.approx(1 / (1 + np.exp(1 - 2)))}
+
+
 def test_only_letters_count():
     found = letters_only(pa.array(["Ça, 12 ВОТ!", "", "..."]))
     assert found.to_pylist() == [" ça вот ", " ", " "]
