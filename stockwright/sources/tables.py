@@ -83,6 +83,39 @@ class AppendTable:
         return _read(self.spark, folders, self.schema)
 
 
+class StreamTable(AppendTable):
+    """An `AppendTable` for many small batches, which must come in the order of their numbers.
+
+    Every `merge_every` batches are written once more as one folder of well-sized files. Reading the
+    table opens only those and the later batches; the merged ones can be left to retention rules.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge_every: int = 64):
+        super().__init__(spark, folder, schema)
+        self.merge_every = merge_every
+        self._merged = _Folders(spark, folder, "merged")
+
+    def append(self, rows: DataFrame, batch: int, part: Column | None = None) -> None:
+        """Store the batch. If a stop prevents a merge, the next one takes its batches too."""
+        super().append(rows, batch, part)
+        if (batch + 1) % self.merge_every == 0 and (later := self._current()[1]):
+            together = _read(self.spark, list(later.values()), self.schema)
+            self._merged.write(together.hint("rebalance"), max(later))
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        if batch is not None:
+            return super().read(batch)
+        merged, later = self._current()
+        return _read(self.spark, [*merged.values(), *later.values()], self.schema)
+
+    def _current(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The merged folders by their last batch, and the batches after them."""
+        merged = self._merged.by_number()
+        last = max(merged, default=-1)
+        return merged, {n: folder for n, folder in self._batches.by_number().items() if n > last}
+
+
 class KeyedTable:
     """A table whose rows are replaced by key, at a cost that follows the size of the change.
 

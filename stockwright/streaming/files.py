@@ -18,7 +18,7 @@ from stockwright.sources import layout, records, typed_load
 from stockwright.sources.dataset import LINES_SCHEMA
 from stockwright.sources.folder import ExportFolder
 from stockwright.sources.layout import ITEM, Table
-from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.sources.tables import AppendTable, KeyedTable, StreamTable
 from stockwright.streaming.job import StreamJob
 
 PLACE_SCHEMA = "file_path string, line_no bigint"
@@ -46,13 +46,13 @@ class MovementIngest(FileJob):
     WATCHED = layout.STOCK_MOVEMENTS
 
     @property
-    def table(self) -> AppendTable:
+    def table(self) -> StreamTable:
         schema = f"{self.WATCHED.typed_schema}, {PLACE_SCHEMA}"
-        return AppendTable(self.spark, f"{self.folder}/movements", schema)
+        return StreamTable(self.spark, f"{self.folder}/movements", schema)
 
     @property
-    def rejects(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/rejects", typed_load.REJECTS_SCHEMA)
+    def rejects(self) -> StreamTable:
+        return StreamTable(self.spark, f"{self.folder}/rejects", typed_load.REJECTS_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -89,8 +89,8 @@ class HoldingsUpsert(FileJob):
         return KeyedTable(self.spark, f"{self.folder}/holdings", schema, [ITEM])
 
     @property
-    def unsound_lines(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/unsound_lines", LINES_SCHEMA)
+    def unsound_lines(self) -> StreamTable:
+        return StreamTable(self.spark, f"{self.folder}/unsound_lines", LINES_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.WATCHED.read(self.table.read()).withColumnRenamed("file_path", "source_file")

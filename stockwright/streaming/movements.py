@@ -16,7 +16,7 @@ from stockwright.operators.movements import (
 )
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
-from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.sources.tables import KeyedTable, StreamTable
 from stockwright.streaming.copies import thin_copies
 from stockwright.streaming.job import StreamJob
 
@@ -25,9 +25,9 @@ class EnrichedMovements(StreamJob):
     """Passes each movement on once, with the names of its item, type, customer and supplier."""
 
     @property
-    def table(self) -> AppendTable:
+    def table(self) -> StreamTable:
         types = (f"{c} {'bigint' if c.endswith('_id') else 'string'}" for c in ENRICHED_COLUMNS)
-        return AppendTable(self.spark, f"{self.folder}/movements", ", ".join(types))
+        return StreamTable(self.spark, f"{self.folder}/movements", ", ".join(types))
 
     def start(self, movements: DataFrame, names: Dataset) -> StreamingQuery:
         def store(batch: DataFrame, number: int) -> None:

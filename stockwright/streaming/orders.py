@@ -19,7 +19,7 @@ from stockwright.policy import DEFAULT_POLICY, TODAY, Policy
 from stockwright.session import checkpoint
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
-from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.sources.tables import KeyedTable, StreamTable
 from stockwright.streaming.copies import thin_copies
 from stockwright.streaming.job import StreamJob
 
@@ -40,8 +40,8 @@ class OpenDemand(StreamJob):
     )
 
     @property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/demand", self.SCHEMA)
+    def table(self) -> StreamTable:
+        return StreamTable(self.spark, f"{self.folder}/demand", self.SCHEMA)
 
     def start(self, lines: DataFrame, orders: DataFrame, today: date = TODAY) -> StreamingQuery:
         line = "order_line_id"

@@ -14,7 +14,7 @@ from stockwright.operators.open_orders import unpicked_lines
 from stockwright.session import small_table
 from stockwright.sources.changes import export_changes
 from stockwright.sources.layout import ITEM, SALES_LINES
-from stockwright.sources.tables import AppendTable, KeyedTable
+from stockwright.sources.tables import AppendTable, KeyedTable, StreamTable
 from tests.builders import day, holding, item, movement, sales
 from tests.support import (
     Stop,
@@ -46,6 +46,25 @@ def test_a_batch_is_stored_once_and_a_failed_write_not_at_all(spark, tmp_path):
     assert tuples(table.read(0)) == [(0,)]
 
 
+def test_small_batches_are_merged_once_also_after_a_stop_or_a_replay(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), "id bigint", merge_every=3)
+
+    def append(batch: int) -> None:
+        table.append(spark.range(2 * batch, 2 * batch + 2, numPartitions=2), batch)
+
+    for batch in (0, 1, 2, 2, 3, 4):
+        append(batch)
+    with stopping_at(StreamTable, "_current", 1), pytest.raises(Stop):
+        append(5)
+    assert_same_rows(table.read(), spark.range(12))
+
+    for batch in (6, 7, 8, 9):
+        append(batch)
+    assert_same_rows(table.read(), spark.range(20))
+    assert_same_rows(table.read(4), spark.range(8, 10))
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
     random, keys = Random(8), [None, *range(6)]
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=3)
