@@ -22,10 +22,9 @@ from stockwright.sources.folder import arrival_options
 from stockwright.sources.tables import AppendTable
 from stockwright.streaming.job import StreamJob
 
-# A batch of this size keeps a large cluster busy, and its hits can usually still be broadcast.
-BATCH_BYTES = 64 << 30
 HITS_PER_TASK = 256
 
+_BLOCK_ROWS = 4096
 _SOURCE_COLUMNS = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
 # `variant` is null for a text that equals the first with its digest, and else the text itself.
@@ -42,6 +41,27 @@ def _locator(scanned: DataFrame) -> Column:
     return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
 
 
+def _place(locator: Column) -> tuple[Column, Column]:
+    """The block of consecutive rows that a locator points into, and the row's number in it."""
+    block = F.struct(locator["file"].alias("file"), F.floor(locator["row"] / _BLOCK_ROWS))
+    return block, (locator["row"] % _BLOCK_ROWS).cast("short")
+
+
+def _filter_by_locators(scanned: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The rows of a Parquet scan that have ("semi") or lack ("anti") a `locator` in `listed`.
+
+    Gathered by block, a locator takes a few bytes. So the list can be broadcast, and the texts stay
+    where they are, up to some 25 million locators; beyond that it is a shuffle join.
+    """
+    block, row = _place(F.col("locator"))
+    blocks = broadcast_if_small(
+        listed.groupBy(block.alias("block")).agg(F.collect_set(row).alias("rows"))
+    )
+    block, row = _place(_locator(scanned))
+    is_listed = (block == blocks["block"]) & F.array_contains(blocks["rows"], row)
+    return scanned.join(blocks, is_listed, how)
+
+
 class ExactDeduplicator(StreamJob):
     """Sorts the documents of arriving files into classes of equal texts.
 
@@ -60,13 +80,17 @@ class ExactDeduplicator(StreamJob):
         self._digest = digest
         self.ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_COLUMNS)
 
-    def start(self, path: str, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
-        """Read the documents (doc_id, text) in a Parquet file, or arriving in a folder of them."""
+    def start(self, path: str, files_per_batch: int | None = None) -> StreamingQuery:
+        """Read the documents (doc_id, text) in a Parquet file, or arriving in a folder of them.
+
+        Every batch reads again the files that hold the first texts of its hits. By default all
+        that has arrived is therefore one batch, and a backlog of any size is read just twice.
+        """
         parent, slash, name = storage.literal(path.rstrip("/")).rpartition("/")
         # A stream takes a single file only if it is named by a pattern.
         pattern = f"{parent}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(_SOURCE_COLUMNS).options(**arrival_options(None))
-        docs = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        reader = self.spark.readStream.schema(_SOURCE_COLUMNS)
+        docs = reader.options(**arrival_options(files_per_batch)).parquet(pattern)
         # Led by the time of its batch, the least arrival of a digest stays the same for good.
         batch_time = F.current_timestamp().alias("batch_time")
         arrival = F.struct(batch_time, "doc_id", _locator(docs).alias("locator"))
@@ -97,7 +121,7 @@ class ExactDeduplicator(StreamJob):
         its own copy of the first text.
         """
         lot = F.pmod(F.xxhash64("locator"), F.ceil(F.col("seen") / HITS_PER_TASK)).alias("lot")
-        wanted = broadcast_if_small(
+        wanted = checkpoint(
             union_all(
                 [
                     hits.select("digest", lot, "doc_id", "locator", F.lit(True).alias("is_hit")),
@@ -107,7 +131,11 @@ class ExactDeduplicator(StreamJob):
         )
         files = [unquote(file) for (file,) in wanted.select("locator.file").distinct().collect()]
         texts = self.spark.read.schema(_SOURCE_COLUMNS).parquet(*map(storage.literal, files))
-        fetched = texts.select(_locator(texts).alias("locator"), "text").join(wanted, "locator")
+        fetched = (
+            _filter_by_locators(texts, wanted, "semi")
+            .select(_locator(texts).alias("locator"), "text")
+            .join(wanted, "locator")
+        )
 
         first_leads = Window.partitionBy("digest", "lot").orderBy(F.asc_nulls_first("is_hit"))
         so_far = first_leads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -159,9 +187,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     if path is None:
         docs.write.parquet(path := work_folder(spark, "documents"))
     stored = spark.read.schema(docs.schema).parquet(storage.literal(path))
-    groups = exact_duplicate_groups(spark, path)
-    dropped = broadcast_if_small(groups.where("NOT kept").select("locator"))
-    return stored.join(dropped, _locator(stored) == dropped["locator"], "anti")
+    dropped = exact_duplicate_groups(spark, path).where("NOT kept")
+    return _filter_by_locators(stored, dropped, "anti")
 
 
 def _parquet_source(docs: DataFrame) -> str | None:

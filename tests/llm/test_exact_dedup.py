@@ -1,6 +1,7 @@
 """Streaming deduplication against grouping the texts, across batches, stops and collisions."""
 
 from collections import defaultdict
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -9,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from stockwright.llm import exact_dedup
 from stockwright.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, sha256
+from stockwright.operators.joins import broadcast_if_small
 from stockwright.sources.tables import AppendTable
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, lowered
-from tests.support import assert_same_rows, settings, stopping_at
+from tests.support import assert_same_rows, final_plan, settings, stopping_at
 
 ROWS = [
     *ODD_DOCS,
@@ -88,3 +91,18 @@ def test_one_whole_row_of_each_text_stays(spark, tmp_path, is_plain_scan):
     assert set(map(tuple, kept.select("doc_id", "text").collect())) <= set(ROWS)
     expected = [(doc_id, "locator") for doc_id, _, _, stays in grouped(ROWS) if stays]
     assert_same_rows(kept.select("doc_id", "locator"), expected)
+
+
+@pytest.mark.parametrize("limit", [0, 50_000], ids=["shuffled", "broadcast"])
+def test_many_copies_in_long_files_are_dropped_by_a_short_list(spark, tmp_path, monkeypatch, limit):
+    texts = [f"text {n % 50 if n % 3 == 0 else n}" for n in range(20_000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "block": texts, "rows": texts})
+    pq.write_table(table[:9000], tmp_path / "a.parquet", row_group_size=2500)
+    pq.write_table(table[9000:], tmp_path / "b.parquet")
+    monkeypatch.setattr(exact_dedup, "broadcast_if_small", partial(broadcast_if_small, limit=limit))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path)))
+        assert ("Exchange hashpartitioning" in final_plan(kept)) == (limit == 0)
+        largest_ids = {text: doc_id for doc_id, text in enumerate(texts)}
+        assert_same_rows(kept.select("text", "doc_id"), largest_ids.items())
