@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockwright.llm.batches import valid_text
 from stockwright.llm.text import or_empty
-from stockwright.operators.joins import broadcast_if_small, top_per_key
-from stockwright.session import checkpoint
+from stockwright.operators.joins import broadcast_if_small
+from stockwright.session import checkpoint, small_table
 
 
 @dataclass(frozen=True)
@@ -58,15 +61,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
         .distinct()
     )
     population = broadcast_if_small(examples.groupBy("label").count())
-    # Hashes are spread evenly, so this leaves each label's task about twice the rows that it needs.
+    # Hashes are spread evenly, so this leaves each label about twice the rows that it needs.
     is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * size.rows + 64) / F.col("count")
-    lowest = examples.join(population, "label").where(is_low)
-    shortest_first = Window.partitionBy("label").orderBy("bytes", "key")
-    chosen = (
-        top_per_key(lowest, ["label"], ["key"], size.rows)
-        .withColumn("so_far", F.sum("bytes").over(shortest_first))
-        .where((F.col("so_far") <= size.bytes) | (F.col("so_far") == F.col("bytes")))
-    )
+    lowest = examples.join(population, "label").where(is_low).select("label", "key", "bytes")
+    columns = f"label {examples.schema['label'].dataType.simpleString()}, key long"
+    chosen = small_table(docs.sparkSession, _within(size, lowest.collect()), columns)
     sample = (
         docs.select(key, "text")
         .join(F.broadcast(chosen), "key")
@@ -80,3 +79,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sam
         sample["label"].to_pylist(),
         dict(population.collect()),
     )
+
+
+def _within(size: SampleSize, candidates: list[Row]) -> Iterator[tuple[object, int]]:
+    """The label and key of those candidates (label, key, bytes) that the bounds leave room for."""
+    for label, own in groupby(sorted(candidates), attrgetter("label")):
+        so_far = 0
+        for length, key in sorted((row.bytes, row.key) for row in islice(own, size.rows)):
+            so_far += length
+            if so_far <= size.bytes or so_far == length:
+                yield label, key
