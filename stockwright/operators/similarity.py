@@ -1,4 +1,8 @@
-"""Catalogue entries with nearly the same name."""
+"""Catalogue entries with nearly the same name.
+
+Every join here names its strategy. Spark takes the size of the trigrams and buckets from that of
+the compressed catalogue, even after a checkpoint, and would broadcast tables a hundred times that.
+"""
 
 from __future__ import annotations
 
@@ -14,13 +18,15 @@ from stockwright.functions import forms, text
 from stockwright.functions.evaluation import once
 from stockwright.functions.quantities import divide_up
 from stockwright.operators.joins import join_summary, union_all
-from stockwright.session import checkpoint, checkpoint_and_count
+from stockwright.partitioning import spread
+from stockwright.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from stockwright.sources.layout import ITEM
 
 HASHES_PER_BAND = 8
 MISS_RATE = 0.003
 MAX_BUCKET = 64
 TILE_ITEMS = 64
+BITMAP_WORDS = 4
 
 
 def similar_names(
@@ -38,9 +44,7 @@ def similar_names(
         F.length("text") >= 3
     )
     names = checkpoint(
-        named.groupBy("text")
-        .agg(F.min(ITEM).alias("name"), F.count("*").alias("items"))
-        .withColumn("pieces", text.trigrams_of(F.col("text")))
+        named.groupBy("text").agg(F.min(ITEM).alias("name"), F.count("*").alias("items"))
     )
     alike = _verified(_candidates(names, threshold, max_bucket), names, threshold)
     repeated = names.where(F.col("items") > 1).selectExpr(
@@ -53,15 +57,15 @@ def _item_pairs(pairs: DataFrame, names: DataFrame, named: DataFrame) -> DataFra
     """The pairs of items for pairs of names. A much-used name is spread over tasks in tiles."""
     tiles = divide_up(F.col("items"), F.lit(TILE_ITEMS))
     own_tile = F.pmod(F.xxhash64(ITEM), tiles)
-    bearers = join_summary(named, names, "text").select("name", ITEM, own_tile)
-    every_tile = names.select("name", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    bearers = join_summary(named, names.hint("merge"), "text").select("name", ITEM, own_tile)
+    every_tile = names.select("name", F.explode(F.sequence(F.lit(0), tiles - 1))).hint("merge")
     # An explicit number keeps Spark from merging partitions that are small only before the join.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         pairs.join(every_tile.toDF("name_a", "tile_a"), "name_a")
         .join(every_tile.toDF("name_b", "tile_b"), "name_b")
         .repartition(tasks, "name_a", "tile_a")
-        .join(bearers.toDF("name_a", "a", "tile_a"), ["name_a", "tile_a"])
+        .join(bearers.toDF("name_a", "a", "tile_a").hint("merge"), ["name_a", "tile_a"])
         .repartition(tasks, "name_b", "tile_b")
         .join(bearers.toDF("name_b", "b", "tile_b").hint("shuffle_hash"), ["name_b", "tile_b"])
         .where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b")))
@@ -70,7 +74,7 @@ def _item_pairs(pairs: DataFrame, names: DataFrame, named: DataFrame) -> DataFra
     )
 
 
-def _band_keys(pieces: Column, threshold: Fraction) -> Column:
+def _band_keys(hashed_pieces: Column, threshold: Fraction) -> Column:
     """One bucket key per MinHash band, with enough bands to reach MISS_RATE at the threshold."""
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - float(threshold) ** HASHES_PER_BAND))
     odd_factors = np.random.default_rng(0).integers(2**63, size=(bands, HASHES_PER_BAND)) | 1
@@ -86,75 +90,130 @@ def _band_keys(pieces: Column, threshold: Fraction) -> Column:
                 keys[:, band] += np.minimum.reduceat(hashes * factor, starts)
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), bands).cast(pa.list_(pa.int64()))
 
-    return band_keys(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+    return band_keys(hashed_pieces)
+
+
+def _bitmap(hashed_pieces: Column) -> Column:
+    """BITMAP_WORDS words of 64 bits, in which each piece sets one bit."""
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap(piece_hashes: pa.Array) -> pa.Array:
+        hashes = piece_hashes.flatten().to_numpy()
+        owners = np.repeat(np.arange(len(piece_hashes)), np.diff(piece_hashes.offsets.to_numpy()))
+        words = np.zeros(len(piece_hashes) * BITMAP_WORDS, dtype=np.int64)
+        places = owners * BITMAP_WORDS + (hashes >> 6) % BITMAP_WORDS
+        np.bitwise_or.at(words, places, 1 << (hashes & 63))
+        return pa.FixedSizeListArray.from_arrays(words, BITMAP_WORDS).cast(pa.list_(pa.int64()))
+
+    return bitmap(hashed_pieces)
+
+
+def _may_reach(a: Column, b: Column, threshold: Fraction) -> Column:
+    """Whether the outlines of two names allow the threshold, as those of all similar names do.
+
+    Each bit in which the bitmaps differ stands for another piece that only one of the names has.
+    """
+    bits = sum(F.bit_count(a["bitmap"][n].bitwiseXOR(b["bitmap"][n])) for n in range(BITMAP_WORDS))
+    unshared = F.greatest(bits, F.abs(a["size"] - b["size"]))
+    allowed = (1 - threshold) / (1 + threshold)
+    return unshared * allowed.denominator <= (a["size"] + b["size"]) * allowed.numerator
 
 
 def _candidates(names: DataFrame, threshold: Fraction, max_bucket: int) -> DataFrame:
-    """Names that share a bucket. Only buckets of at most `max_bucket` names are paired outright."""
-    placed = checkpoint(names.select("name", _band_keys(F.col("pieces"), threshold).alias("keys")))
-    placed = placed.select("name", F.explode("keys").alias("bucket"))
-    shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    placed = checkpoint(join_summary(placed, shared_buckets, "bucket"))
+    """Names that share a bucket. Only buckets of at most `max_bucket` names are paired outright.
 
-    small = placed.where(F.col("count") <= max_bucket).select("bucket", "name")
+    Chance meetings grow faster than the catalogue, so they are ruled out in the task that makes
+    them, before any pair is shuffled.
+    """
+    placed, count = checkpoint_and_count(_in_shared_buckets(names, threshold))
+    smaller, larger = F.col("smaller"), F.col("larger")
+    small = placed.where(F.col("count") <= max_bucket).select("bucket", "outline")
+    small = spread(small, count, "bucket")
     pairs = (
-        small.toDF("bucket", "name_a")
-        .join(small.toDF("bucket", "name_b"), "bucket")
-        .where(F.col("name_a") < F.col("name_b"))
-        .drop("bucket")
+        small.toDF("bucket", "smaller")
+        .join(small.toDF("bucket", "larger").hint("merge"), "bucket")
+        .select(smaller, larger)
+    )
+    crowded, pieces = checkpoint_and_measure(
+        placed.where(F.col("count") > max_bucket).drop("count"), F.sum("outline.size")
+    )
+    if pieces:
+        pairs = pairs.unionByName(_sharing_a_rare_piece(crowded, pieces, names, threshold))
+    ids = smaller["name"], larger["name"]
+    return (
+        pairs.where(_may_reach(smaller, larger, threshold) & (smaller < larger))
+        .select(F.least(*ids).alias("name_a"), F.greatest(*ids).alias("name_b"))
+        .distinct()
     )
-    crowded, count = checkpoint_and_count(placed.where(F.col("count") > max_bucket).drop("count"))
-    if count:
-        pairs = pairs.unionByName(_sharing_a_rare_piece(crowded, names, threshold))
-    return pairs.distinct()
 
 
-def _sharing_a_rare_piece(crowded: DataFrame, names: DataFrame, threshold: Fraction) -> DataFrame:
+def _in_shared_buckets(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `outline` of each name in each `bucket` that holds several, with their `count`."""
+    names = names.withColumn("pieces", once(text.trigrams_of(F.col("text"))))
+    hashed = F.transform("pieces", lambda piece: F.xxhash64(piece))
+    size = F.size("pieces").cast("bigint")
+    outline = F.struct(size.alias("size"), "name", _bitmap(hashed).alias("bitmap"))
+    sketches, count = checkpoint_and_measure(
+        names.select("name", outline.alias("outline"), _band_keys(hashed, threshold).alias("keys")),
+        F.sum(F.size("keys")),
+    )
+    placed = sketches.select("name", F.explode("keys").alias("bucket"))
+    shared = spread(placed, count, "bucket").groupBy("bucket").count().where(F.col("count") > 1)
+    return (
+        join_summary(placed, shared.hint("shuffle_hash"), "bucket")
+        .join(sketches.select("name", "outline").hint("shuffle_hash"), "name")
+        .select("bucket", "count", "outline")
+    )
+
+
+def _sharing_a_rare_piece(
+    crowded: DataFrame, piece_count: int, names: DataFrame, threshold: Fraction
+) -> DataFrame:
     """The pairs within crowded buckets that pass the prefix filter, which loses no similar pair.
 
     With all pieces ordered rarest first, two sets that overlap in k pieces share one outside the
     last k - 1 of each (Xiao et al., "Efficient similarity joins for near duplicate detection").
     """
-    pieces = names.join(crowded, "name", "semi").select(
-        "name", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")
-    )
-    rarest_first = Window.partitionBy("name").orderBy("count", "piece")
-    ranked = join_summary(pieces, pieces.groupBy("piece").count(), "piece").withColumn(
-        "rank", F.row_number().over(rarest_first)
+    crowded = crowded.withColumn("name", F.col("outline.name")).hint("shuffle_hash")
+    pieces = (
+        names.join(crowded, "name", "semi")
+        .select("name", once(text.trigrams_of(F.col("text"))).alias("pieces"))
+        .select("name", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
     )
+    counted = join_summary(pieces, pieces.groupBy("piece").count().hint("shuffle_hash"), "piece")
+    rank = F.row_number().over(Window.partitionBy("name").orderBy("count", "piece"))
 
-    def prefixes(overlap: Fraction, side: str) -> DataFrame:
+    def in_prefix(overlap: Fraction) -> Column:
         needed = divide_up(F.col("size") * overlap.numerator, F.lit(overlap.denominator))
-        prefix = ranked.where(F.col("rank") <= F.col("size") - needed + 1)
-        return prefix.join(crowded, "name").select(
-            "bucket", "piece", F.struct("size", "name").alias(side)
-        )
+        return F.col("rank") <= F.col("size") - needed + 1
+
+    rarest = spread(counted, piece_count, "name").withColumn("rank", rank)
+    rarest = checkpoint(rarest.where(in_prefix(threshold)))
+
+    def prefixes(overlap: Fraction, side: str) -> DataFrame:
+        placed = rarest.where(in_prefix(overlap)).join(crowded, "name")
+        placed = placed.select("bucket", "piece", F.col("outline").alias(side))
+        return spread(placed, math.ceil(2 * (1 - threshold) * piece_count), "bucket", "piece")
 
-    smaller, larger = F.col("smaller.name"), F.col("larger.name")
     return (
         prefixes(2 * threshold / (1 + threshold), "smaller")
-        .join(prefixes(threshold, "larger"), ["bucket", "piece"])
-        .where(F.col("smaller") < F.col("larger"))
-        .select(F.least(smaller, larger), F.greatest(smaller, larger))
-        .toDF("name_a", "name_b")
+        .join(prefixes(threshold, "larger").hint("merge"), ["bucket", "piece"])
+        .select("smaller", "larger")
     )
 
 
 def _verified(candidates: DataFrame, names: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates that reach the threshold. Sets too unequal in size are not intersected."""
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    pieces = names.select("name", "pieces")
+    """The candidates that reach the threshold. Texts are shuffled, not their far larger pieces."""
+    texts = names.select("name", "text").hint("merge")
     size_a, size_b = (F.size(side).cast("bigint") for side in ("of_a", "of_b"))
     shared = F.col("shared").cast("bigint")
     either = size_a + size_b - shared
     return (
-        candidates.join(pieces.toDF("name_a", "of_a"), "name_a")
-        .join(pieces.toDF("name_b", "of_b"), "name_b")
-        .where(reaches(F.least(size_a, size_b), F.greatest(size_a, size_b)))
+        candidates.join(texts.toDF("name_a", "text_a"), "name_a")
+        .join(texts.toDF("name_b", "text_b"), "name_b")
+        .withColumn("of_a", once(text.trigrams_of(F.col("text_a"))))
+        .withColumn("of_b", once(text.trigrams_of(F.col("text_b"))))
         .withColumn("shared", once(F.size(F.array_intersect("of_a", "of_b"))))
-        .where(reaches(shared, either))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("name_a", "name_b", (shared / either).alias("similarity"))
     )

@@ -120,6 +120,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plans of all that it ran, checkpoints included."""
+
+    def recorded() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [runs.apply(place) for place in range(runs.size())]
+
+    plans, before = [], {run.executionId() for run in recorded()}
+    yield plans
+    new = (run for run in recorded() if run.executionId() not in before)
+    plans.extend(run.physicalPlanDescription() for run in new)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the files give up to compute `rows`, after skipping what they can."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators import baskets, similarity
+from stockwright.partitioning import TASK_ROWS_SETTING
 from stockwright.plans import quality
 from stockwright.sources.layout import ITEM
 from tests.builders import item
-from tests.support import assert_same_rows, frame, shared_rows, tuples
+from tests.support import assert_same_rows, frame, plans_run, settings, shared_rows, tuples
 
 
 def all_similar_pairs(items: list[dict]) -> dict[tuple[int, int], float]:
@@ -59,6 +60,22 @@ def test_similar_names_among_many_with_one_stem(spark, max_bucket):
     assert_finds_the_similar(found, items)
 
 
+def test_similar_names_broadcast_nothing_however_small_the_file_looks(spark, sample_dir):
+    items = spark.read.parquet(f"{sample_dir}/stock_items.parquet")
+    with settings(spark, {TASK_ROWS_SETTING: "2000"}), plans_run(spark) as plans:
+        found = similarity.similar_names(items, max_bucket=2)
+        assert_finds_the_similar(found, shared_rows(sample_dir, "read_items"))
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_names_right_at_the_threshold_are_not_ruled_out_by_their_bitmaps(spark):
+    # The two names of a pair share 8 of their 10 pieces, and no letter with another pair.
+    texts = ["".join(chr(0x4E00 + 12 * pair + n) for n in range(12)) for pair in range(100)]
+    names = [name for letters in texts for name in (letters[:-1], letters[1:])]
+    items = [item(number, name) for number, name in enumerate(names)]
+    assert_finds_the_similar(similarity.similar_names(frame(spark, "stock_items", items)), items)
+
+
 @pytest.mark.parametrize("tile_items", [2, 7, baskets.TILE_ITEMS])
 def test_items_ordered_together_with_orders_of_every_size(spark, tile_items):
     random = Random(5)
