@@ -13,6 +13,9 @@ from stockwright.session import checkpoint_and_measure
 
 BROADCAST_BYTES = 128 << 20
 KEY_RANGES = 32
+# A table estimated above so many bytes is counted, and not broadcast if it has over so many rows.
+UNCOUNTED_BYTES = 1 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -61,6 +64,28 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a table with few rows per key to many rows, of which any share may lack the key.
+
+    The rows stream past a hash table and are never sorted, so a task holds only its part of
+    `table`. Those without a key are spread by `row_id`, of the key's type, not sent to one task.
+    """
+    if _suits_a_broadcast(table):
+        return rows.join(table, key, "left")
+    wanted = F.col("_wanted")
+    # The second test follows from the first, but makes `row_id` a part of the shuffle key.
+    matches = (F.col(key) == wanted) & (F.coalesce(key, row_id) == wanted)
+    hashed = table.withColumnRenamed(key, "_wanted").hint("shuffle_hash")
+    return rows.join(hashed, matches, "left").drop("_wanted")
+
+
+def _suits_a_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would broadcast the table, and not just because it compresses well."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= limit and (size <= UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.dates import month_of
 from stockwright.functions.quantities import units_in, units_out
+from stockwright.operators.joins import look_up
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 
@@ -62,17 +63,17 @@ def issues(movements: DataFrame) -> DataFrame:
 def with_names(movements: DataFrame, data: Dataset) -> DataFrame:
     """The movements with the names of their item, type, customer and supplier; null if unknown.
 
-    Only the type list has a fixed size, so Spark is left to choose each join from measured sizes.
-    The long item names are attached last and travel through no other join.
+    Most movements lack a supplier or a customer. The long item names are attached late, and travel
+    through no other join than that with the short list of types.
     """
-    suppliers = data.purchasing_suppliers.select("supplier_id", "supplier_name")
-    return (
-        movements.join(suppliers, "supplier_id", "left")
-        .join(data.sales_customers.select("customer_id", "customer_name"), "customer_id", "left")
-        .join(data.stock_items.select(ITEM, "stock_item_name"), ITEM, "left")
-        .join(data.transaction_types, "transaction_type_id", "left")
-        .select(*ENRICHED_COLUMNS)
-    )
+    for names in (
+        data.purchasing_suppliers.select("supplier_id", "supplier_name"),
+        data.sales_customers.select("customer_id", "customer_name"),
+        data.stock_items.select(ITEM, "stock_item_name"),
+        data.transaction_types.select("transaction_type_id", "transaction_type_name"),
+    ):
+        movements = look_up(movements, names, names.columns[0], MOVEMENT)
+    return movements.select(*ENRICHED_COLUMNS)
 
 
 def enriched(data: Dataset) -> DataFrame:
@@ -81,7 +82,7 @@ def enriched(data: Dataset) -> DataFrame:
     Purchase order ids are unique, so matching them could change nothing and is left out.
     """
     invoice_ids = data.sales_invoices.select("invoice_id")
-    return with_names(data.stock_movements.join(invoice_ids, "invoice_id", "left"), data)
+    return with_names(look_up(data.stock_movements, invoice_ids, "invoice_id", MOVEMENT), data)
 
 
 def rollup(movements: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from stockwright import Dataset
 from stockwright.operators import ledger, movements
 from stockwright.plans import planning, stock, suppliers
 from stockwright.publish import objects
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, tuples
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
@@ -76,3 +76,16 @@ def test_enrichment_forces_no_broadcast_and_splits_a_hot_item(spark, sample_dir,
     plan = final_plan(movements.enriched(data.replacing(stock_movements=hot)))
     assert "Broadcast" not in plan
     assert re.search(r"skew=true\) \[stock_item_id", plan)
+
+
+def test_enrichment_sorts_nothing_and_spreads_missing_keys(spark, sample_dir, joins_as_at_scale):
+    data = Dataset.from_parquet(spark, sample_dir)
+    keys = [c for c in data.stock_movements.columns[1:] if c.endswith("_id")]
+    keeps_keys = F.col(movements.MOVEMENT) % 10 == 0
+    sparse = data.stock_movements.withColumns({c: F.when(keeps_keys, F.col(c)) for c in keys})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        enriched = movements.enriched(data.replacing(stock_movements=sparse))
+        plan = final_plan(enriched)
+        per_task = [count for _, count in tuples(enriched.groupBy(F.spark_partition_id()).count())]
+    assert "Sort" not in plan
+    assert max(per_task) < sum(per_task) / 3
