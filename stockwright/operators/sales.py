@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.dates import days_of, month_of
 from stockwright.functions.quantities import total, total_value
-from stockwright.operators.joins import join_summary, union_all
+from stockwright.operators.joins import look_up, union_all
+from stockwright.operators.movements import MOVEMENT
 from stockwright.operators.scan import RunningSum, Total, row_position, scan
-from stockwright.session import checkpoint
+from stockwright.partitioning import spread
+from stockwright.session import checkpoint, checkpoint_and_count
 from stockwright.sources.layout import INVOICES, ITEM, SALES_LINES, SALES_ORDERS, STOCK_MOVEMENTS
 
 PICKED = "picking_completed_when"
@@ -22,8 +24,9 @@ BACKLOG_FIGURES = ("open_lines", "open_units", "open_orders", "overdue_lines")
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Items ranked by the revenue of their picked lines, classed by the share of those before."""
     quantity, price = F.col("quantity"), F.col("unit_price")
+    is_picked = F.isnotnull(ITEM) & forms.time.fits(PICKED)
     revenues = (
-        SALES_LINES.read_once(lines.where(F.isnotnull(ITEM) & forms.time.fits(PICKED)))
+        SALES_LINES.read_once(lines.where(is_picked), lines.count())
         .where((quantity > 0) & (price > 0))
         .groupBy(ITEM)
         .agg(total_value(quantity, price).alias("revenue"))
@@ -128,23 +131,29 @@ def shipment_mismatches(
     `no_invoice` if the order has none or its customer has untraced issues of the item: they may
     well have left. Only otherwise are they `not_shipped` or `short_shipped`. Copies count once.
     """
-    order_of_invoice = invoices.groupBy("invoice_id").agg(F.min("order_id").alias("order_id"))
-    picked = SALES_LINES.read_once(lines.where(forms.time.fits(PICKED))).select(
+    line_count, invoice_count, movement_count = lines.count(), invoices.count(), movements.count()
+    order_of_invoice = (
+        spread(invoices, invoice_count, "invoice_id")
+        .groupBy("invoice_id")
+        .agg(F.min("order_id").alias("order_id"))
+    )
+    picked = SALES_LINES.read_once(lines.where(forms.time.fits(PICKED)), line_count).select(
         "order_id", ITEM, F.col("quantity").alias("picked")
     )
     issues = (
-        STOCK_MOVEMENTS.read_once(movements.where(F.isnotnull("customer_id")))
+        STOCK_MOVEMENTS.read_once(movements.where(F.isnotnull("customer_id")), movement_count)
         .where("quantity < 0")
-        .groupBy("invoice_id", "customer_id", ITEM)
-        .agg(F.sum(-F.col("quantity")).alias("shipped"))
+        .select(MOVEMENT, "invoice_id", "customer_id", ITEM, (-F.col("quantity")).alias("shipped"))
     )
-    shipped = join_summary(issues, order_of_invoice, "invoice_id", "left").withColumn(
+    shipped = look_up(issues, order_of_invoice, "invoice_id", MOVEMENT).withColumn(
         "customer_id", F.when(F.isnull("order_id"), F.col("customer_id"))
     )
     picked_units, shipped_units = F.col("picked_units"), F.col("shipped_units")
-    differing = checkpoint(
-        union_all([picked.where("picked > 0 AND order_id IS NOT NULL"), shipped])
-        .groupBy("order_id", "customer_id", ITEM)
+    units = union_all([picked.where("picked > 0 AND order_id IS NOT NULL"), shipped])
+    keys = ("order_id", "customer_id", ITEM)
+    differing, differing_count = checkpoint_and_count(
+        spread(units, line_count + movement_count, *keys)
+        .groupBy(*keys)
         .agg(total("picked").alias("picked_units"), total("shipped").alias("shipped_units"))
         .where(picked_units != shipped_units)
     )
@@ -158,11 +167,16 @@ def shipment_mismatches(
         .when(shipped_units == 0, "not_shipped")
         .otherwise("short_shipped")
     )
+    joined_count = differing_count + orders.count() + invoice_count
+
+    def by_order(rows: DataFrame) -> DataFrame:
+        # Order ids compress so well that Spark would otherwise broadcast millions of them.
+        return spread(rows.where(F.isnotnull("order_id")), joined_count, "order_id").hint("merge")
+
     traced = (
-        differing.where(F.isnotnull("order_id"))
-        .drop("customer_id")
-        .join(orders.select("order_id", "customer_id"), "order_id", "left")
-        .join(order_of_invoice.groupBy("order_id").count(), "order_id", "left")
+        by_order(differing.drop("customer_id"))
+        .join(by_order(orders.select("order_id", "customer_id")), "order_id", "left")
+        .join(by_order(order_of_invoice).groupBy("order_id").count(), "order_id", "left")
         .join(in_doubt, ["customer_id", ITEM], "left")
         .select(*differing.columns, status.alias("status"))
     )

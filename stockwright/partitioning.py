@@ -25,3 +25,14 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def without_copies(rows: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
+    """One row for each key. The rows are counted, unless they are a stream or `at_most` is known.
+
+    Nearly all keys differ, so merging copies before the shuffle would only make each reading task
+    hold its whole input.
+    """
+    if not rows.isStreaming:
+        rows = spread(rows, rows.count() if at_most is None else at_most, key)
+    return rows.dropDuplicates([key])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stockwright.functions.forms import Form, dec2, dec3, dec7, dmy, identifier, iso, time, whole
+from stockwright.partitioning import without_copies
 
 CSV_SUFFIX = ".csv"
 TEXT = None
@@ -65,9 +66,12 @@ class Table:
         formed = {c: form for c, form in self.columns.items() if form not in (TEXT, identifier)}
         return rows.withColumns({column: form(column) for column, form in formed.items()})
 
-    def read_once(self, rows: DataFrame) -> DataFrame:
-        """Like `read`, with the copies of a row made one. Only columns in use are shuffled."""
-        return self.read(rows).dropDuplicates([self.key])
+    def read_once(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Like `read`, with the copies of a row made one. Only columns in use are shuffled.
+
+        Telling that there are `at_most` so many rows saves counting them.
+        """
+        return without_copies(self.read(rows), self.key, at_most)
 
 
 STOCK_ITEMS = Table(

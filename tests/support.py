@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -120,19 +120,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def plans_run(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the plans of all that it ran, checkpoints included."""
-
-    def recorded() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return [runs.apply(place) for place in range(runs.size())]
-
-    plans, before = [], {run.executionId() for run in recorded()}
-    yield plans
-    new = (run for run in recorded() if run.executionId() not in before)
-    plans.extend(run.physicalPlanDescription() for run in new)
+def plans_run(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """The rows that `build` returns, and the physical plans of these and of all its checkpoints."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", recording)
+        result = build()
+    return result, "\n".join([*plans, final_plan(result)])
 
 
 def rows_scanned(rows: DataFrame) -> int:

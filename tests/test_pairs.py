@@ -62,10 +62,10 @@ def test_similar_names_among_many_with_one_stem(spark, max_bucket):
 
 def test_similar_names_broadcast_nothing_however_small_the_file_looks(spark, sample_dir):
     items = spark.read.parquet(f"{sample_dir}/stock_items.parquet")
-    with settings(spark, {TASK_ROWS_SETTING: "2000"}), plans_run(spark) as plans:
-        found = similarity.similar_names(items, max_bucket=2)
-        assert_finds_the_similar(found, shared_rows(sample_dir, "read_items"))
-    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    with settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        found, plans = plans_run(spark, lambda: similarity.similar_names(items, max_bucket=2))
+    assert_finds_the_similar(found, shared_rows(sample_dir, "read_items"))
+    assert "Join" in plans and "BroadcastExchange" not in plans
 
 
 def test_names_right_at_the_threshold_are_not_ruled_out_by_their_bitmaps(spark):
