@@ -9,6 +9,7 @@ from stockwright.functions import forms
 from stockwright.functions.dates import month_of
 from stockwright.functions.quantities import units_in, units_out
 from stockwright.operators.joins import look_up
+from stockwright.partitioning import without_copies
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.layout import ITEM
 
@@ -44,7 +45,7 @@ def dated_movements(movements: DataFrame) -> DataFrame:
         forms.whole("quantity").alias("quantity"),
     )
     # Few rows are unreadable, and filtering last lets each text be parsed once instead of twice.
-    return read.dropDuplicates([MOVEMENT]).where(F.isnotnull("day") & F.isnotnull("quantity"))
+    return without_copies(read, MOVEMENT).where(F.isnotnull("day") & F.isnotnull("quantity"))
 
 
 def item_movements(movements: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from stockwright.functions.quantities import at_least_zero, pack_size, total_val
 from stockwright.operators.daily import days_before, join_as_of, with_recurrence
 from stockwright.operators.joins import join_summary, union_all
 from stockwright.operators.movements import MOVEMENT, item_movements
+from stockwright.partitioning import spread
 from stockwright.sources.layout import ITEM, PURCHASE_LINES, STOCK_HOLDINGS
 
 PRICE = "expected_unit_price_per_outer"
@@ -45,13 +46,16 @@ def cost_issues(issues: DataFrame, lines: DataFrame, items: DataFrame) -> DataFr
 def moving_average_cost(lines: DataFrame, movements: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's average unit cost after each day of delivery, weighted with the stock before."""
     outers, price = F.col("received_outers"), F.col(PRICE)
+    line_count = lines.count()
     receipts = (
-        PURCHASE_LINES.read_once(lines)
+        PURCHASE_LINES.read_once(lines, line_count)
         .where(F.isnotnull("last_receipt_date") & (outers > 0) & (price > 0))
         .select(ITEM, F.col("last_receipt_date").alias("day"), outers, price)
     )
+    changes = union_all([receipts, item_movements(movements).select(ITEM, "day", "quantity")])
+    count = line_count + movements.count()
     days = (
-        union_all([receipts, item_movements(movements).select(ITEM, "day", "quantity")])
+        spread(changes, count, ITEM, "day")
         .groupBy(ITEM, "day")
         .agg(
             F.sum("quantity").alias("moved"),
@@ -60,7 +64,8 @@ def moving_average_cost(lines: DataFrame, movements: DataFrame, items: DataFrame
         )
     )
     delivery_days = (
-        days.withColumn("stock_before", at_least_zero(F.sum("moved").over(days_before())))
+        spread(days, count, ITEM)
+        .withColumn("stock_before", at_least_zero(F.sum("moved").over(days_before())))
         .where(F.isnotnull("outers"))
         .join(items.select(ITEM, pack_size().alias("pack")), ITEM)
         .withColumn("received_units", F.col("outers") * F.col("pack"))

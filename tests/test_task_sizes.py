@@ -19,6 +19,12 @@ SHUFFLES = {
         "stock_item_transaction_id": "stock_movements",
         "order_id": "sales_orders",
     },
+    "moving_average_cost": {
+        "purchase_order_line_id": "purchase_order_lines",
+        "stock_item_transaction_id": "stock_movements",
+        "stock_item_id": "stock_movements",
+    },
+    "stock_balance_history": {"stock_item_transaction_id": "stock_movements"},
 }
 
 
