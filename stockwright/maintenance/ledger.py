Read the export once in ledger_incremental_refresh

Symptom: A refresh scanned the whole export twelve times, for the headers and the records of each of its six tables.
Evidence: On the large input those scans were 9.6 million of 24.6 million rows read; Parquet cannot skip by the end of a file path.
Fix: One pass copies the wanted lines, unsorted and unshuffled, to a folder per table, which is removed once the changes are found. The helper for temporary settings moves to session.py to serve this write too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 868 s, shuffle 1.51 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2973 -> 2999 s, shuffle 16.64 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 11.20 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 588 -> 588 MB; with hot keys, at 1 GB of input CPU 869 -> 747 s, shuffle 1.50 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.84 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -60,7 +60,8 @@ class StoredLedger:
         The ledger is written before the copies. If the refresh stops in between, the next one
         still sees the remaining differences and arrives at the same rows.
         """
-        found = run_concurrently(self.spark, lambda t: self._change(t, lines), LEDGER_TABLES)
+        with records.lines_by_table(lines, LEDGER_TABLES) as of_table:
+            found = run_concurrently(self.spark, lambda t: self._change(t, of_table[t]), of_table)
         changes = {t: change for t, change in zip(LEDGER_TABLES, found, strict=True) if change}
         if not changes:
             return 0

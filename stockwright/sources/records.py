@@ -8,6 +8,8 @@ each record's place, its text and its true number of fields. Every file may have
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from stockwright.functions import forms
 from stockwright.functions.evaluation import once
 from stockwright.operators.joins import broadcast_if_small, top_per_key
+from stockwright.session import default_settings, work_folder
+from stockwright.sources import storage
 from stockwright.sources.layout import CSV_SUFFIX, Table, header_of
 
 DELIMITER = ";"
@@ -114,6 +118,31 @@ def lines_of(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where((path == table.file_name) | path.endswith(f"/{table.file_name}"))
 
 
+@contextmanager
+def lines_by_table(lines: DataFrame, tables: Sequence[Table]) -> Iterator[dict[Table, DataFrame]]:
+    """The `lines_of` several tables, from a single pass over the export.
+
+    No scan can skip by the end of a path, so the lines are first copied to one folder per table,
+    and the headers to another. The copy ends with the block: checkpoint what must outlive it.
+    """
+    spark, header_part = lines.sparkSession, "headers"
+    part = F.when(F.col("line_no") == 1, header_part).otherwise(file_name())
+    wanted = lines.where(file_name().isin([t.file_name for t in tables])).withColumn("part", part)
+    # While it may open more files than there are parts, a task does not sort its lines by part.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 2)}
+    with default_settings(spark, open_files):
+        folder = storage.write_own(wanted, work_folder(spark, "export"), "lines", "part")
+
+    try:
+        copy = spark.read.schema(wanted.schema).parquet(storage.literal(folder))
+        yield {
+            t: lines_of(copy.where(F.col("part").isin(header_part, t.file_name)).drop("part"), t)
+            for t in tables
+        }
+    finally:
+        storage.discard(spark, folder)
+
+
 def as_table(found: DataFrame, table: Table) -> DataFrame:
     """Records as rows of the table (ids as numbers, all else text), followed by their place."""
     texts = [field(header_of(column)).alias(column) for column in table.columns]

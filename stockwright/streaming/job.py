@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.session import unique_name
+from stockwright.session import default_settings, unique_name
 from stockwright.sources import storage
 from stockwright.sources.dataset import Dataset
 from stockwright.sources.folder import arrival_options
@@ -76,7 +76,7 @@ class StreamJob(ABC):
             else:
                 store(batch, number)
 
-        with _defaults(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return self._start(stream, store_or_replay, mode)
 
     @contextmanager
@@ -88,16 +88,3 @@ class StreamJob(ABC):
             yield self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
         finally:
             self.spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, just while a stream copies the session."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

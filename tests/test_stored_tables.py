@@ -11,14 +11,16 @@ from stockwright.maintenance.items import ItemCatalogue
 from stockwright.maintenance.ledger import StoredLedger
 from stockwright.maintenance.movements import MovementStore
 from stockwright.operators.open_orders import unpicked_lines
-from stockwright.session import small_table
+from stockwright.session import shared_folder, small_table
+from stockwright.sources import records
 from stockwright.sources.changes import export_changes
-from stockwright.sources.layout import ITEM, SALES_LINES
+from stockwright.sources.layout import ITEM, SALES_LINES, SALES_ORDERS, STOCK_ITEMS
 from stockwright.sources.tables import AppendTable, KeyedTable, StreamTable
 from tests.builders import day, holding, item, movement, sales
 from tests.support import (
     Stop,
     assert_same_rows,
+    counting_reads,
     dataset,
     export_lines,
     files_in,
@@ -176,6 +178,37 @@ def test_a_refresh_skips_the_closed_lines_of_an_unrelated_history(spark, tmp_pat
     assert max(*rows_read(files=4), *rows_read(files=24)) < 2500
 
 
+def test_a_refresh_reads_the_export_once_and_leaves_no_copy_of_it(spark, tmp_path):
+    stored = StoredLedger(spark, str(tmp_path))
+    stored.initialise(dataset(spark, stock_items=[item(1)], stock_holdings=[holding(1, 5)]))
+    recounts = ["StockItemID;QuantityOnHand", "1;6", "1;7"]
+    lines, read = counting_reads(export_lines(spark, {"Warehouse.StockItemHoldings.csv": recounts}))
+    work_files = files_in(f"{shared_folder(spark)}/stockwright")
+
+    assert stored.refresh(lines) == 1
+    assert stored.refresh(export_lines(spark, {})) == 0
+    assert_same_rows(stored.read().select(ITEM, "quantity"), [(1, 7)])
+    assert read.value == len(recounts)
+    assert files_in(f"{shared_folder(spark)}/stockwright") == work_files
+
+
+def test_each_table_gets_all_its_own_lines_however_odd_and_reads_no_other_records(spark):
+    # The broken lines and misnamed files are made up for the test.
+    orders = ["OrderID;Comments", "1;a", "1;a", "", "x;b", "2"]
+    misnamed = ("Sales.Orders.CSV", "OldSales.Orders.csv", "Sales.Orders.csv/notes.txt")
+    files = dict.fromkeys(("Sales.Orders.csv", "_a=1/[b]/Sales.Orders.csv", *misnamed), orders)
+    rows = line_rows(files | {STOCK_ITEMS.file_name: ["StockItemID", *map(str, range(100))]})
+    with_nulls = [rows[1] | {column: None} for column in rows[1]]
+    lines = frame(spark, "export_lines", [*rows, *rows[:2], *with_nulls])
+
+    with records.lines_by_table(lines, [SALES_ORDERS, SALES_LINES, STOCK_ITEMS]) as of_table:
+        for table, found in of_table.items():
+            assert_same_rows(found, records.lines_of(lines, table))
+        assert of_table[SALES_LINES].isEmpty()
+        assert rows_scanned(of_table[SALES_ORDERS]) < 20
+        assert rows_scanned(records.headers(of_table[STOCK_ITEMS])) < 5
+
+
 def test_the_mart_accounts_for_every_line_and_a_rebuild_replaces_it(spark, schema):
     tables = sales((1, 7, 2, 1), (1, 8, 3, 1), (1, 7, "x", 1), (2, 7, 1, 1))
     tables["sales_orders"] = [{"order_id": 1, "customer_id": 5, "order_date": "03/02/2016"}]
