Build the first ledger of ledger_incremental_refresh from its stored copies

Symptom: Storing the first ledger scanned every sales and purchase line once more, although only open lines enter it.
Evidence: On the large input it read 2,461,897 lines, while the copies written by the same call keep open lines apart from closed ones.
Fix: Write the copies first and build the ledger from them, so that Parquet statistics skip the closed lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 868 s, shuffle 1.51 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2973 -> 2999 s, shuffle 16.64 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 11.20 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 588 -> 588 MB; with hot keys, at 1 GB of input CPU 869 -> 747 s, shuffle 1.50 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.84 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -49,10 +49,14 @@ class StoredLedger:
         }
 
     def initialise(self, data: Dataset) -> None:
-        """Store the copies and their ledger; whatever is stored already stays."""
+        """Store the copies and their ledger; whatever is stored already stays.
+
+        The ledger is built from the copies, where a scan for the open lines skips the closed ones.
+        """
         contents = {stored: data.table(table.name) for table, stored in self.inputs.items()}
-        contents[self.ledger] = self._ledger_of(data)
         run_concurrently(self.spark, lambda stored: stored.initialise(contents[stored]), contents)
+        copies = Dataset.of(**{table.name: stored.read() for table, stored in self.inputs.items()})
+        self.ledger.initialise(self._ledger_of(copies))
 
     def refresh(self, lines: DataFrame) -> int:
         """Apply an export and return the number of items whose ledger was redone.

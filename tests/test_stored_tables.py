@@ -10,6 +10,7 @@ from stockwright.maintenance import sales_mart
 from stockwright.maintenance.items import ItemCatalogue
 from stockwright.maintenance.ledger import StoredLedger
 from stockwright.maintenance.movements import MovementStore
+from stockwright.operators.ledger import running_ledger
 from stockwright.operators.open_orders import unpicked_lines
 from stockwright.session import shared_folder, small_table
 from stockwright.sources import records
@@ -178,6 +179,15 @@ def test_a_refresh_skips_the_closed_lines_of_an_unrelated_history(spark, tmp_pat
     assert max(*rows_read(files=4), *rows_read(files=24)) < 2500
 
 
+def test_the_first_ledger_takes_no_pass_of_its_own_over_the_given_lines(spark, awkward, tmp_path):
+    lines, read = counting_reads(awkward.sales_order_lines)
+    stored = StoredLedger(spark, str(tmp_path))
+    stored.initialise(awkward.replacing(sales_order_lines=lines))
+    assert_same_rows(stored.read(), running_ledger(awkward).drop("position"))
+    # Sorting the copy takes two passes, the first of them to sample the ranges.
+    assert read.value <= 2 * awkward.sales_order_lines.count()
+
+
 def test_a_refresh_reads_the_export_once_and_leaves_no_copy_of_it(spark, tmp_path):
     stored = StoredLedger(spark, str(tmp_path))
     stored.initialise(dataset(spark, stock_items=[item(1)], stock_holdings=[holding(1, 5)]))
