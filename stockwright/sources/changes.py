Read the export once in export_change_report

Symptom: The report scanned the export 22 times, for the headers and the records of each of its eleven tables.
Evidence: On the large input those scans were 16.3 million of 22.5 million rows read, for an export of 803,738 lines.
Fix: Split the export by table in one pass, and let each table's comparison read only its own lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 523 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 1627 -> 1553 s, shuffle 12.48 -> 12.48 GB, spill 0.05 -> 0.05 GB, read 18.40 -> 6.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 543 -> 543 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -19,11 +19,11 @@ def export_changes(data: Dataset) -> DataFrame:
     an id several times, a column has changed if none of these rows has the exported value.
     """
     lines = data.export_lines
-    return union_all(
-        run_concurrently(
-            lines.sparkSession, lambda t: _changes(lines, data.table(t.name), t), CORE_TABLES
+    with records.lines_by_table(lines, CORE_TABLES) as of_table:
+        found = run_concurrently(
+            lines.sparkSession, lambda t: _changes(of_table[t], data.table(t.name), t), CORE_TABLES
         )
-    )
+    return union_all(found)
 
 
 def _changes(lines: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

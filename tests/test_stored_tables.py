@@ -254,3 +254,25 @@ def test_the_change_report_compares_values_as_read_with_every_row_of_an_id(spark
             ("stock_items", 3, "new", "", 5),
         ],
     )
+
+
+def test_the_change_report_reads_the_export_once_whatever_its_lines_hold(spark):
+    # The broken records are made up for the test.
+    files = {
+        "Sales.Invoices.csv": ["InvoiceID;OrderID", "1;5", "2;6", "", ";7", "3"],
+        "a/Sales.Invoices.csv": ["InvoiceID;CustomerID", "1;8"],
+        "a/Sales.Orders.csv": ["OrderID"],
+    }
+    rows = line_rows(files)
+    with_nulls = [rows[2] | {column: None} for column in rows[2]]
+    lines, read = counting_reads(frame(spark, "export_lines", [*rows, *rows, *with_nulls]))
+    invoices = [{"invoice_id": n, "order_id": 5} for n in (1, 1, None)]
+
+    assert_same_rows(
+        export_changes(dataset(spark, sales_invoices=invoices).replacing(export_lines=lines)),
+        [
+            ("sales_invoices", 1, "changed", "customer_id,order_id", "a/Sales.Invoices.csv", 2),
+            ("sales_invoices", 2, "new", "", "Sales.Invoices.csv", 3),
+        ],
+    )
+    assert read.value == 2 * len(rows) + len(with_nulls)
