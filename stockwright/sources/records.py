Keep the parsing tasks of export_change_report and ledger_incremental_refresh small

Symptom: Once the export was split by table, Spark packed several of a table's files into one task, which then sorted more records.
Fix: Give each file of the split a task of its own, and let the scans for headers and for records open only their own folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 523 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 1627 -> 1553 s, shuffle 12.48 -> 12.48 GB, spill 0.05 -> 0.05 GB, read 18.40 -> 6.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 543 -> 543 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -126,7 +126,8 @@ def lines_by_table(lines: DataFrame, tables: Sequence[Table]) -> Iterator[dict[T
     and the headers to another. The copy ends with the block: checkpoint what must outlive it.
     """
     spark, header_part = lines.sparkSession, "headers"
-    part = F.when(F.col("line_no") == 1, header_part).otherwise(file_name())
+    is_header = F.col("line_no").eqNullSafe(1)
+    part = F.when(is_header, header_part).otherwise(file_name())
     wanted = lines.where(file_name().isin([t.file_name for t in tables])).withColumn("part", part)
     # While it may open more files than there are parts, a task does not sort its lines by part.
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 2)}
@@ -135,10 +136,16 @@ def lines_by_table(lines: DataFrame, tables: Sequence[Table]) -> Iterator[dict[T
 
     try:
         copy = spark.read.schema(wanted.schema).parquet(storage.literal(folder))
-        yield {
-            t: lines_of(copy.where(F.col("part").isin(header_part, t.file_name)).drop("part"), t)
-            for t in tables
-        }
+        first_lines = copy.where(is_header & (F.col("part") == header_part))
+
+        def copied(table: Table) -> DataFrame:
+            others = copy.where(~is_header & (F.col("part") == table.file_name))
+            return lines_of(first_lines.union(others).drop("part"), table)
+
+        # With one file each, tasks get no more of a table's lines than from the export itself.
+        task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with default_settings(spark, {"spark.sql.files.openCostInBytes": task_bytes}):
+            yield {table: copied(table) for table in tables}
     finally:
         storage.discard(spark, folder)
 

@@ -219,6 +219,19 @@ def test_each_table_gets_all_its_own_lines_however_odd_and_reads_no_other_record
         assert rows_scanned(records.headers(of_table[STOCK_ITEMS])) < 5
 
 
+def test_the_lines_of_a_table_are_not_gathered_in_fewer_tasks_than_the_export_has(spark):
+    lines = spark.range(2, 202, numPartitions=20).selectExpr(
+        f"'{SALES_ORDERS.file_name}' AS file_path", "id AS line_no", "string(id) AS line_text"
+    )
+    with (
+        settings(spark, {"spark.sql.files.minPartitionNum": "1"}),
+        records.lines_by_table(lines, [SALES_ORDERS]) as of_table,
+    ):
+        per_task = of_table[SALES_ORDERS].groupBy(F.spark_partition_id()).count()
+        assert [count for _, count in tuples(per_task)] == [10] * 20
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_the_mart_accounts_for_every_line_and_a_rebuild_replaces_it(spark, schema):
     tables = sales((1, 7, 2, 1), (1, 8, 3, 1), (1, 7, "x", 1), (2, 7, 1, 1))
     tables["sales_orders"] = [{"order_id": 1, "customer_id": 5, "order_date": "03/02/2016"}]
